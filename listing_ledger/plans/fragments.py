@@ -1,0 +1,86 @@
+"""Jobs over the archived fragments that expose single stages of a load."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_ledger.operators import attributes, changelog, ratings
+from listing_ledger.operators.attributes import VISIT
+from listing_ledger.operators.frames import checkpointed
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import Table
+
+USUAL_ATTRIBUTES = (
+    "downloads",
+    "avg_rating",
+    "no_of_ratings",
+    "app_size",
+    "price",
+    "min_os_version",
+    "libraries",
+    "privacy_score",
+    *(f"star_{stars}" for stars in range(6)),
+)
+
+
+def tag_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every changelog entry with typed dates, tagged as install milestone or version update."""
+    tagged = changelog.tag_entries(read_table(spark, data_dir, "changelog_entries"))
+    return tagged.select(*VISIT, "pos", "app_name", "date", "status", "installs", "update")
+
+
+def app_summary(spark: SparkSession, data_dir: str, tidy: bool = False) -> DataFrame:
+    """Per batch and app: when it was released, in which category, and its last two install milestones."""
+    return changelog.app_summary(read_table(spark, data_dir, "changelog_entries"), tidy)
+
+
+def last_two_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last two install milestones of every app in every batch, released or not."""
+    return changelog.last_two_milestones(read_table(spark, data_dir, "changelog_entries"))
+
+
+def first_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's first release over all crawls, with a tidy category."""
+    return changelog.first_releases(read_table(spark, data_dir, "changelog_entries"))
+
+
+def widen_attributes(spark: SparkSession, data_dir: str, keys: Sequence[str] = USUAL_ATTRIBUTES) -> DataFrame:
+    """One row per visit, with a text column for each of the given attribute keys."""
+    rows = attributes.attribute_rows(read_table(spark, data_dir, "info_tiles"), read_table(spark, data_dir, "star_cells"))
+    return attributes.widen(attributes.visit_attributes(rows), attributes.AttributeColumns(keys))
+
+
+def decode_rating_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of every visit's rating payload, with its kind and its value as written."""
+    return ratings.decode_items(_visit_payloads(spark, data_dir).drop("app_name"))
+
+
+def rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating history at one row per chart point instead of one per item."""
+    accepted = ratings.check_payloads(_visit_payloads(spark, data_dir)).where(F.isnull("reason"))
+    return ratings.point_rows(accepted, [*VISIT, "app_name"]).select(
+        *VISIT, "point_pos", "app_name", "rating_history_date", "rating_moving_avg", "rating_status"
+    )
+
+
+def quarantine_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every visit's payload the reason why it cannot be loaded, if any, and store those for inspection."""
+    refused = F.isnotnull("reason")
+    verdicts = checkpointed(
+        ratings.check_payloads(_visit_payloads(spark, data_dir)).select(
+            *VISIT,
+            "app_name",
+            "reason",
+            F.array_size("items").cast("bigint").alias("item_count"),
+            F.when(refused, F.col("payload")).alias("payload"),
+        )
+    )
+    Table(output_folder(spark, output_dir, "quarantine") / "payload_quarantine").append(verdicts.where(refused))
+    return verdicts.drop("payload")
+
+
+def _visit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payload per visit, however often it was delivered."""
+    return read_table(spark, data_dir, "rating_payloads").select(*VISIT, "app_name", "payload").distinct()

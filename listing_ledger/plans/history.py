@@ -1,0 +1,112 @@
+"""Jobs that build the download and rating histories."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_ledger.history.load import LoadOptions, PageLoad, PayloadLoad, Warehouse, visit_rejects
+from listing_ledger.history.rows import DERIVED_COLUMNS, ENTRY_COLUMNS, download_rows_from_fragments
+from listing_ledger.operators import crawl
+from listing_ledger.operators.frames import checkpointed, quoted, spread
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_sheet, write_sheet
+
+# Jobs stamp a fixed load time unless told otherwise, so that their results can be reproduced.
+OPTIONS = LoadOptions(load_time=datetime(2025, 1, 1))
+
+# The download history stores every attribute it finds. These are the ones that its jobs return.
+HEADLINE_ATTRIBUTES = ("downloads", "app_size", "price", "star_1", "star_2", "star_3", "star_4", "star_5")
+
+
+def scrape_to_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: LoadOptions = OPTIONS,
+    sheet_csv: str | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Load the sheet's enabled developers from stored pages into both histories, and report per batch.
+
+    The sheet is the ``watchlist`` table, or ``sheet_csv`` if given. If it enables no row, this raises
+    :class:`SheetError` and writes nothing. Running again under the same ``load_id`` adds no rows.
+    """
+    sheet = read_sheet(spark, sheet_csv) if sheet_csv else read_stored_sheet(spark, data_dir)
+    if sheet.where(crawl.is_enabled()).isEmpty():
+        raise SheetError("no row of the control sheet is enabled")
+    load = _page_load(spark, data_dir, sheet, options)
+    return load.report(*load.append_to(_warehouse(spark, output_dir), load_id))
+
+
+def developer_urls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Export the control sheet as CSV, and give each enabled row of the export its developer's page."""
+    export = (output_folder(spark, output_dir, "sheet") / "watchlist.csv").path
+    write_sheet(read_stored_sheet(spark, data_dir), export)
+    return crawl.enabled_batches(read_sheet(spark, export), options.base_url).drop("url")
+
+
+def follow_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """List each batch's app links with the stored page they lead to; those without one go to the rejects."""
+    batches = crawl.enabled_batches(read_table(spark, data_dir, "watchlist"), options.base_url)
+    links = crawl.batch_links(batches, read_table(spark, data_dir, "developer_pages"), options.layout)
+    links = links.where(F.isnotnull("page_seq"))
+    visits = checkpointed(crawl.follow_links(links, read_table(spark, data_dir, "app_pages")))
+    _warehouse(spark, output_dir).rejects.append(visit_rejects(visits))
+    return visits.select("batch_id", "page_seq", "link", "fetch_id", "app_name")
+
+
+def download_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Append the download history of the archived fragments, and return the new rows."""
+    fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
+    rows = download_rows_from_fragments(*fragments, options.load_time, options.tidy, options.with_change_type)
+    return _with_attributes(_warehouse(spark, output_dir).downloads.append(rows), HEADLINE_ATTRIBUTES)
+
+
+def rating_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Append the rating history of the archived payloads, and return the new rows."""
+    warehouse = _warehouse(spark, output_dir)
+    load = PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options.load_time)
+    warehouse.rejects.append(load.rejects())
+    return warehouse.ratings.append(load.rating_rows())
+
+
+def download_history_from_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Append the download history of the stored pages that the sheet leads to, and return the new rows."""
+    load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
+    return _with_attributes(_warehouse(spark, output_dir).downloads.append(load.download_rows()), HEADLINE_ATTRIBUTES)
+
+
+def rating_history_from_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Append the rating history of the stored pages that the sheet leads to, and return the new rows."""
+    load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
+    return _warehouse(spark, output_dir).ratings.append(load.rating_rows())
+
+
+def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    return Warehouse(output_folder(spark, output_dir, "history"))
+
+
+def _page_load(spark: SparkSession, data_dir: str, sheet: DataFrame, options: LoadOptions) -> PageLoad:
+    pages = (read_table(spark, data_dir, name) for name in ("developer_pages", "app_pages"))
+    return PageLoad(sheet, *pages, options)
+
+
+def _with_attributes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    found = history.columns
+    attributes = [quoted(key) if key in found else F.lit(None).cast("string").alias(key) for key in keys]
+    return history.select(*ENTRY_COLUMNS, *attributes, *DERIVED_COLUMNS)

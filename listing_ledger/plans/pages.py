@@ -1,0 +1,61 @@
+"""Jobs that read one kind of content out of every stored page."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_ledger.operators import crawl, pages
+from listing_ledger.operators.frames import checkpointed, spread
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import Table
+
+
+def latest_page_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the latest fetch of each app page per run, and list them with their length and number of fetches."""
+    table = Table(output_folder(spark, output_dir, "snapshots") / "page_snapshots")
+    snapshots = table.append(crawl.page_snapshots(read_table(spark, data_dir, "app_pages")))
+    html_chars = F.length("html").cast("bigint").alias("html_chars")
+    return snapshots.select("run_id", "url", "fetch_id", "fetched_at", "final_url", "app_name", html_chars, "fetches")
+
+
+def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every app page the reason why it cannot be loaded, if any, and store those pages for inspection."""
+    verdicts = checkpointed(pages.check_pages(_app_html(spark, data_dir)).select("fetch_id", "reason"))
+    refused = read_table(spark, data_dir, "app_pages").join(verdicts.where(F.isnotnull("reason")), "fetch_id")
+    Table(output_folder(spark, output_dir, "quarantine") / "page_quarantine").append(refused)
+    return verdicts
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app links of every developer page, as absolute addresses in page order."""
+    developer_pages = read_table(spark, data_dir, "developer_pages").select("fetch_id", "url", "html")
+    return pages.page_links(spread(developer_pages)).select("fetch_id", "pos", "link")
+
+
+def extract_site_links(spark: SparkSession, data_dir: str, selector: str = "nav a") -> DataFrame:
+    """The links that a CSS selector picks from the pages of any site, as written and as resolved."""
+    return pages.page_links(spread(read_table(spark, data_dir, "pages")), selector).drop("url")
+
+
+def extract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog entries of every app page, with the site's own change type."""
+    return pages.page_entries(_app_html(spark, data_dir))
+
+
+def extract_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute tiles of every app page, as cleaned keys and values."""
+    return pages.page_tiles(_app_html(spark, data_dir))
+
+
+def extract_star_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star histogram of every app page: the vote text for each number of lit stars."""
+    return pages.page_star_votes(_app_html(spark, data_dir))
+
+
+def extract_rating_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undecoded rating chart literal of every app page."""
+    return pages.page_payloads(_app_html(spark, data_dir))
+
+
+def _app_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "app_pages").select("fetch_id", "html"))

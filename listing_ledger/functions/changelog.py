@@ -77,6 +77,16 @@ def listed_category(description: Column) -> Column:
     return first_capture(description, r"(?dm)^(?>.*? in )(.+) for ")
 
 
+def version_note(description: Column) -> Column:
+    """What a version entry says beyond the site's own words, such as ``Updated to Version 2.1: ``."""
+    return F.regexp_replace(description, rf"(?dm)^.*?{VERSION} \d[\w.]*+:?(?: in .+ for .*)?", "")
+
+
+def wording(description: Column) -> Column:
+    """The description with every number replaced by ``#``, such as ``Version #``."""
+    return F.regexp_replace(description, "[0-9][0-9.,]*", "#")
+
+
 def is_price_change(description: Column) -> Column:
     """Whether the whole entry reads ``Price changed from A to B``."""
     return description.startswith("Price changed from ") & description.rlike(_PRICE_CHANGE)

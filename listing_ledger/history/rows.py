@@ -43,6 +43,7 @@ DERIVED_COLUMNS = (
     "app_category",
     "release_year",
 )
+HEADLINE_ATTRIBUTES = ("downloads", "app_size", "price", "star_1", "star_2", "star_3", "star_4", "star_5")
 RATING_COLUMNS = (*PLACE_COLUMNS, "rating_history_date", "rating_moving_avg", "rating_status", "inserted_at")
 
 # Names that an attribute cannot take: the history's own, and those of the input it is built from.
@@ -97,6 +98,12 @@ def rating_rows(accepted: DataFrame, load_time: datetime) -> DataFrame:
     return _stamped(item_rows(accepted, [*VISIT, "app_name"]), load_time).select(*RATING_COLUMNS)
 
 
+def headline_columns(downloads: DataFrame) -> DataFrame:
+    """A download history with a fixed schema: only the :data:`HEADLINE_ATTRIBUTES`, null if never found."""
+    missing = {key: F.lit(None).cast("string") for key in HEADLINE_ATTRIBUTES if key not in downloads.columns}
+    return downloads.withColumns(missing).select(*ENTRY_COLUMNS, *HEADLINE_ATTRIBUTES, *DERIVED_COLUMNS)
+
+
 def _stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.withColumn("inserted_at", timestamp_literal(load_time))
 

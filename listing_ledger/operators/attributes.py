@@ -47,8 +47,11 @@ def tile_attributes(tiles: DataFrame) -> DataFrame:
 
 
 def star_attributes(cells: DataFrame) -> DataFrame:
-    """The same for every pair of vote and star cell. Stars take precedence over tiles of the same key."""
-    pairs = cells.select("*", F.posexplode(star_pairs(F.col("votes"), F.col("srcs"))).alias("place", "pair"))
+    """The same for every pair of vote and star cell. Stars take precedence over tiles of the same key.
+
+    A block without pairs gives one row with a null key, so that its visit is not lost.
+    """
+    pairs = cells.select("*", F.posexplode_outer(star_pairs(F.col("votes"), F.col("srcs"))).alias("place", "pair"))
     return pairs.select("*", "pair.*", _precedence(1, F.col("place")).alias("precedence"))
 
 
@@ -66,13 +69,13 @@ def with_column_keys(rows: DataFrame, reserved: Collection[str]) -> DataFrame:
 def visit_attributes(rows: DataFrame, visit: Sequence[str] = VISIT) -> DataFrame:
     """One row per visit with the map ``attributes``. Repeats are dropped before anything is collected."""
     winners = last_per_group(rows, [*visit, "key"], ["precedence"])
-    entries = F.collect_list(F.struct("key", "value"))
+    entries = F.collect_list(F.when(F.isnotnull("key"), F.struct("key", "value")))
     return winners.groupBy(*visit).agg(F.map_from_entries(entries).alias("attributes"))
 
 
 def find_columns(rows: DataFrame, limit: int = MAX_ATTRIBUTE_COLUMNS) -> AttributeColumns:
     """The columns needed for every ``key`` among the rows, in alphabetical order."""
-    commonest = rows.groupBy("key").count().orderBy(F.desc("count"), "key").limit(limit + 1).collect()
+    commonest = rows.groupBy("key").count().dropna().orderBy(F.desc("count"), "key").limit(limit + 1).collect()
     return AttributeColumns(sorted(row.key for row in commonest[:limit]), len(commonest) > limit)
 
 

@@ -70,9 +70,8 @@ def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout =
     )
     listed = lookup(batches, listings, ["run_id", "developer_url"]).withColumn("reason", reason)
     links = listed.select("*", F.posexplode_outer("hrefs").alias("page_seq", "href")).drop("hrefs")
-    return with_computed(links, link=resolve_url(F.col("developer_url"), F.col("href"))).select(
-        "batch_id", "run_id", "url", "developer_url", F.col("page_seq").cast("bigint"), "link", "reason"
-    )
+    resolved = with_computed(links, link=resolve_url(F.col("developer_url"), F.col("href")))
+    return resolved.withColumn("page_seq", F.col("page_seq").cast("bigint")).drop("href")
 
 
 def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:

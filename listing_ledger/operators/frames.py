@@ -20,7 +20,7 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a column that
@@ -35,7 +35,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def checkpointed_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """:func:`checkpointed`, with aggregates of the rows gathered in the same pass."""
     observation = Observation()
     saved = checkpointed(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))

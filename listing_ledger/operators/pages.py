@@ -213,6 +213,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         tile_pairs(F.col("tiles")).alias("tiles"),
         block_pairs(F.col("blocks")).alias("stars"),
         "payload",
+        F.array_size("payloads").cast("bigint").alias("matching_scripts"),
         "items",
         "reason",
     )

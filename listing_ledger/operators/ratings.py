@@ -111,6 +111,11 @@ def daily_ratings(payloads: DataFrame) -> DataFrame:
     return latest_ratings(rated_points(payloads)).select("app_name", "day", "rating")
 
 
+def current_ratings(payloads: DataFrame) -> DataFrame:
+    """One ``rating`` per ``app_name``: the last of its :func:`daily_ratings`."""
+    return last_per_group(rated_points(payloads), ["app_name"], ["day", *RATING_RECENCY]).select("app_name", "rating")
+
+
 def _typed_items(points: Column) -> Column:
     """Flatten points into structs. ``ends_point`` holds the point's position on its last item only."""
 

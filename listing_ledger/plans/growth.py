@@ -1,0 +1,74 @@
+"""Reports on installs, releases and prices, from the archived changelog."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from listing_ledger.analytics import estimates, growth, market, releases
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import Table
+
+
+def install_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each app took from one install level to the next, and at what daily rate."""
+    return growth.install_growth(_entries(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten apps of each category whose latest step up was the fastest."""
+    return growth.top_movers(_entries(spark, data_dir))
+
+
+def days_to_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the apps of each category usually take from release to each install level."""
+    return growth.days_to_milestone(_entries(spark, data_dir))
+
+
+def monthly_install_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The installs known in each category at the end of every month."""
+    return growth.monthly_install_base(_entries(spark, data_dir))
+
+
+def milestone_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how likely an app of a given age is to be still short of 10,000 installs."""
+    return growth.milestone_survival(_entries(spark, data_dir))
+
+
+def release_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps and installs by release year and category, with subtotals and a grand total."""
+    return market.release_cohorts(_entries(spark, data_dir))
+
+
+def developer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each watched developer has published, and how widely it is installed."""
+    return market.developer_portfolio(_entries(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
+def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's installs a few developers hold."""
+    return market.category_concentration(_entries(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
+def update_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each app ships, and how long ago it last did."""
+    return releases.update_cadence(_entries(spark, data_dir))
+
+
+def update_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts in which a developer updated several of its apps."""
+    return releases.update_waves(_entries(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
+def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each app cost from when to when, and how many install levels it reached at that price."""
+    return releases.price_periods(_entries(spark, data_dir))
+
+
+def approx_updated_apps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store monthly sketches of the apps that shipped, and estimate their number per month, year and overall."""
+    table = Table(output_folder(spark, output_dir, "sketches") / "update_sketches", "month date, sketch binary")
+    table.append(estimates.monthly_update_sketches(_entries(spark, data_dir)))
+    return estimates.updated_apps(table.read())
+
+
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "changelog_entries")

@@ -1,15 +1,14 @@
 """Jobs that build the download and rating histories."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_ledger.history.load import LoadOptions, PageLoad, PayloadLoad, Warehouse, visit_rejects
-from listing_ledger.history.rows import DERIVED_COLUMNS, ENTRY_COLUMNS, download_rows_from_fragments
+from listing_ledger.history.load import LoadOptions, PageLoad, PayloadLoad, Warehouse, resume_load, visit_rejects
+from listing_ledger.history.rows import download_rows_from_fragments, headline_columns
 from listing_ledger.operators import crawl
-from listing_ledger.operators.frames import checkpointed, quoted, spread
+from listing_ledger.operators.frames import checkpointed, spread
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_sheet, write_sheet
@@ -17,9 +16,6 @@ from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_she
 # Jobs stamp a fixed load time unless told otherwise, so that their results can be reproduced.
 OPTIONS = LoadOptions(load_time=datetime(2025, 1, 1))
 
-# The download history stores every attribute it finds. These are the ones that its jobs return.
-HEADLINE_ATTRIBUTES = ("downloads", "app_size", "price", "star_1", "star_2", "star_3", "star_4", "star_5")
-
 
 def scrape_to_history(
     spark: SparkSession,
@@ -68,7 +64,7 @@ def download_history(
     """Append the download history of the archived fragments, and return the new rows."""
     fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
     rows = download_rows_from_fragments(*fragments, options.load_time, options.tidy, options.with_change_type)
-    return _with_attributes(_warehouse(spark, output_dir).downloads.append(rows), HEADLINE_ATTRIBUTES)
+    return headline_columns(_warehouse(spark, output_dir).downloads.append(rows))
 
 
 def rating_history(
@@ -86,7 +82,7 @@ def download_history_from_pages(
 ) -> DataFrame:
     """Append the download history of the stored pages that the sheet leads to, and return the new rows."""
     load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
-    return _with_attributes(_warehouse(spark, output_dir).downloads.append(load.download_rows()), HEADLINE_ATTRIBUTES)
+    return headline_columns(_warehouse(spark, output_dir).downloads.append(load.download_rows()))
 
 
 def rating_history_from_pages(
@@ -97,6 +93,15 @@ def rating_history_from_pages(
     return _warehouse(spark, output_dir).ratings.append(load.rating_rows())
 
 
+def resume_interrupted_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """Add to each history the archived batches that it still lacks, and report per batch what was added."""
+    names = ("changelog_entries", "info_tiles", "star_cells", "rating_payloads")
+    fragments = (read_table(spark, data_dir, name) for name in names)
+    return resume_load(*fragments, _warehouse(spark, output_dir), options.load_time)
+
+
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(output_folder(spark, output_dir, "history"))
 
@@ -104,9 +109,3 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
 def _page_load(spark: SparkSession, data_dir: str, sheet: DataFrame, options: LoadOptions) -> PageLoad:
     pages = (read_table(spark, data_dir, name) for name in ("developer_pages", "app_pages"))
     return PageLoad(sheet, *pages, options)
-
-
-def _with_attributes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    found = history.columns
-    attributes = [quoted(key) if key in found else F.lit(None).cast("string").alias(key) for key in keys]
-    return history.select(*ENTRY_COLUMNS, *attributes, *DERIVED_COLUMNS)

@@ -1,0 +1,27 @@
+"""Reports on how stored pages point to each other."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from listing_ledger.analytics import links
+from listing_ledger.operators.frames import spread
+from listing_ledger.sources.crawl import read_table
+
+
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address that each app address leads to today, which ties renamed listings together."""
+    return links.resolve_redirects(read_table(spark, data_dir, "app_pages"))
+
+
+def developer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of developer accounts that share apps or have handed apps to each other."""
+    return links.developer_networks(spread(read_table(spark, data_dir, "developer_pages")))
+
+
+def related_app_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the site's related-app links promote each app."""
+    return links.related_app_rank(spread(read_table(spark, data_dir, "app_pages")))
+
+
+def discovery_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps a crawl would find by also following related-app links, and after how many clicks."""
+    return links.discovery_depth(spread(read_table(spark, data_dir, "app_pages")))

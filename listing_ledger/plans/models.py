@@ -1,0 +1,56 @@
+"""Jobs that train a model and apply it. The supervised ones append their held-out quality to a table."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_ledger.models import clusters, forecasts, labels
+from listing_ledger.models.holdout import Scored
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import Table
+
+
+def classify_change_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A change type for every description of every app, learned from the entries that the site labelled."""
+    return _report("classify_change_type", labels.classify_change_type(_entries(spark, data_dir)), output_dir)
+
+
+def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A category for every app, guessed from its name."""
+    return _report("predict_category", labels.predict_category(_entries(spark, data_dir)), output_dir)
+
+
+def forecast_next_milestone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The days that an app can be expected to need from each install level to the next."""
+    return _report("forecast_next_milestone", forecasts.forecast_next_milestone(_entries(spark, data_dir)), output_dir)
+
+
+def predict_abandonment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Each app's risk of going without a new version for the year after ``cutoff``."""
+    return _report("predict_abandonment", forecasts.predict_abandonment(_entries(spark, data_dir), cutoff), output_dir)
+
+
+def star_profile_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sort apps into four segments by how their votes are spread, and store what each segment looks like."""
+    apps, segments = clusters.star_profile_segments(read_table(spark, data_dir, "star_cells"))
+    Table(output_folder(spark, output_dir, "models") / "star_segments").replace(segments)
+    return apps
+
+
+def release_note_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What version notes are about, and how each theme's share moves from year to year."""
+    return clusters.release_note_topics(_entries(spark, data_dir))
+
+
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "changelog_entries")
+
+
+def _report(model: str, scored: Scored, output_dir: str | None) -> DataFrame:
+    table = Table(output_folder(scored.quality.sparkSession, output_dir, "models") / "model_quality")
+    table.append(scored.quality.select(F.lit(model).alias("model"), "*"))
+    return scored.predictions

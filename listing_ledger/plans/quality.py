@@ -1,0 +1,100 @@
+"""Reports on the health of the crawl and the consistency of what it brought back."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_ledger.analytics import estimates
+from listing_ledger.operators.frames import checkpointed, spread
+from listing_ledger.operators.pages import check_pages
+from listing_ledger.quality import changes, coverage, dates, entries, layouts, recovery
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import Table, union_by_name
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each run was asked to fetch is in the page store."""
+    return coverage.crawl_coverage(*_read(spark, data_dir, "crawl_runs", "watchlist", "developer_pages", "app_pages"))
+
+
+def incomplete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that did not reach all four fragment tables."""
+    tables = _read(spark, data_dir, "changelog_entries", "info_tiles", "star_cells", "rating_payloads")
+    return coverage.incomplete_visits(*tables)
+
+
+def recrawl_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which developers are most likely to have news, and so are worth enabling in the sheet."""
+    return coverage.recrawl_priority(*_read(spark, data_dir, "changelog_entries", "watchlist"))
+
+
+def approx_crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of how many entries the crawls of any two months have in common."""
+    return estimates.crawl_overlap(read_table(spark, data_dir, "changelog_entries"))
+
+
+def changelog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog entries that the site added, backdated or withdrew between crawls."""
+    return changes.changelog_revisions(read_table(spark, data_dir, "changelog_entries"))
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps that came to or went from each developer's page between runs."""
+    return changes.listing_changes(spread(read_table(spark, data_dir, "developer_pages")))
+
+
+def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes, and so which columns of the history, come and go from run to run."""
+    return changes.attribute_drift(*_read(spark, data_dir, "info_tiles", "watchlist", "crawl_runs"))
+
+
+def changelog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the raw changelog's dates were spelled in each crawl month."""
+    return entries.changelog_profile(read_table(spark, data_dir, "changelog_entries"))
+
+
+def tag_type_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the version and install tags line up with the site's own labels."""
+    return entries.tag_type_agreement(read_table(spark, data_dir, "changelog_entries"))
+
+
+def frequent_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest kinds of changelog entry, and which of them no tag picks up."""
+    return entries.frequent_wordings(read_table(spark, data_dir, "changelog_entries"))
+
+
+def milestone_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The milestones at which an app's install count went backwards."""
+    return entries.milestone_regressions(read_table(spark, data_dir, "changelog_entries"))
+
+
+def install_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits on which the downloads tile and the changelog tell different install counts."""
+    return entries.install_tile_check(*_read(spark, data_dir, "changelog_entries", "info_tiles"))
+
+
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date text of the changelog and the rating charts, read without a list of formats."""
+    payloads = spread(read_table(spark, data_dir, "rating_payloads"))
+    return dates.read_all_dates(read_table(spark, data_dir, "changelog_entries"), payloads)
+
+
+def page_layout_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each page's layout, and report the layouts in use with how well the selectors fit them."""
+    pages = [
+        spread(read_table(spark, data_dir, name)).select(F.lit(name).alias("source"), "fetch_id", "fetched_at", "html")
+        for name in ("app_pages", "developer_pages")
+    ]
+    table = Table(output_folder(spark, output_dir, "layouts") / "page_layouts")
+    return layouts.layout_groups(table.append(layouts.page_layouts(union_by_name(pages))))
+
+
+def recover_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog entries, tiles and votes that can be saved from pages which a load refuses."""
+    pages = read_table(spark, data_dir, "app_pages").select("fetch_id", "html")
+    verdicts = check_pages(spread(pages)).select("fetch_id", "reason")
+    return recovery.salvage(pages.join(checkpointed(verdicts.where(F.isnotnull("reason"))), "fetch_id"))
+
+
+def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]

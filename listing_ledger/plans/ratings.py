@@ -1,0 +1,58 @@
+"""Reports on rating series and star votes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from listing_ledger.analytics import estimates, ratings, votes
+from listing_ledger.operators.frames import spread
+from listing_ledger.operators.ratings import current_ratings, daily_ratings
+from listing_ledger.sources.crawl import read_table
+
+
+def rating_at_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that each app had when it reached each install level."""
+    return ratings.rating_at_milestone(read_table(spark, data_dir, "changelog_entries"), _daily(spark, data_dir))
+
+
+def update_rating_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each app's mean rating moved between the 30 days before and after each of its versions."""
+    return ratings.update_rating_impact(read_table(spark, data_dir, "changelog_entries"), _daily(spark, data_dir))
+
+
+def monthly_rating_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's ratings as a regular monthly series."""
+    return ratings.monthly_rating_panel(_daily(spark, data_dir))
+
+
+def rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an app stood half a star or more below its peak of the past 60 days."""
+    return ratings.rating_drop_alerts(_daily(spark, data_dir))
+
+
+def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each app's rating is going up, going down or flat."""
+    return ratings.rating_trend(_daily(spark, data_dir))
+
+
+def category_rating_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each app's latest rating places it within its category."""
+    latest = current_ratings(spread(read_table(spark, data_dir, "rating_payloads")))
+    return ratings.category_rating_rank(read_table(spark, data_dir, "changelog_entries"), latest)
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated low, middle and high rating of every month."""
+    return estimates.rating_quantiles(_daily(spark, data_dir))
+
+
+def star_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's current votes and mean stars, and a score that trusts few votes less."""
+    return votes.star_scores(read_table(spark, data_dir, "star_cells"))
+
+
+def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each app gathers votes between crawls."""
+    return votes.vote_velocity(read_table(spark, data_dir, "star_cells"))
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_ratings(spread(read_table(spark, data_dir, "rating_payloads")))

@@ -1,0 +1,67 @@
+"""Jobs that backfill the maintained tables from the archive, one crawl month at a time.
+
+Run against an ``output_dir`` that already holds the table, they bring it up to date.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from listing_ledger.operators.frames import spread
+from listing_ledger.operators.ratings import rated_points
+from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.folders import output_folder
+from listing_ledger.sources.tables import KeyedTable, Table, union_by_name
+from listing_ledger.upkeep import attributes, cleaning, current
+from listing_ledger.upkeep.backfill import monthly_loads
+
+
+def merge_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all recrawls into a changelog that holds each entry once, with its first and last sighting."""
+    table = current.changelog_table(output_folder(spark, output_dir, "changelog") / "merged_changelog")
+    return _backfill(table, current.entry_sightings(read_table(spark, data_dir, "changelog_entries")), "last_seen")
+
+
+def upsert_daily_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold overlapping and revised charts into one current rating per app and day."""
+    table = current.ratings_table(output_folder(spark, output_dir, "ratings") / "daily_ratings")
+    points = rated_points(spread(read_table(spark, data_dir, "rating_payloads")))
+    return _backfill(table, points, "fetched_at").select("app_name", "day", "rating", "fetched_at")
+
+
+def upsert_app_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold the summaries of all batches into one current row per app."""
+    table = current.catalog_table(output_folder(spark, output_dir, "catalog") / "app_catalog")
+    entries, sheet = read_table(spark, data_dir, "changelog_entries"), read_table(spark, data_dir, "watchlist")
+    return _backfill(table, current.catalog_candidates(entries, sheet), "seen_at")
+
+
+def attribute_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each attribute's values as validity periods: the earlier months in bulk, then the newest on top."""
+    versions = attributes.AttributeVersions(output_folder(spark, output_dir, "attributes"))
+    months = list(monthly_loads(read_table(spark, data_dir, "info_tiles")).values())
+    for load in filter(None, (months[:-1], months[-1:])):
+        versions.apply(union_by_name(load))
+    return versions.read()
+
+
+def append_evolving_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append each month's tiles with the columns that it happens to have, and profile the combined table."""
+    table = Table(output_folder(spark, output_dir, "attributes") / "visit_attributes")
+    tiles = read_table(spark, data_dir, "info_tiles")
+    for month, load in (monthly_loads(tiles) or {"empty": tiles}).items():
+        table.append(attributes.wide_tiles(load), month)
+    return attributes.column_profile(table.read())
+
+
+def drop_repeated_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the changelog without repeated deliveries and repeated links, and report what each batch lost."""
+    entries = read_table(spark, data_dir, "changelog_entries")
+    table = Table(output_folder(spark, output_dir, "changelog") / "cleaned_changelog", entries.schema)
+    table.replace(cleaning.first_visits_only(entries))
+    return cleaning.cleaning_report(entries, table.read())
+
+
+def _backfill(table: KeyedTable, rows: DataFrame, time: str) -> DataFrame:
+    """Upsert the newest month first, so that the table is current before the older months are filled in."""
+    for load in reversed(monthly_loads(rows, time).values()):
+        table.upsert(load)
+    return table.read()

@@ -46,16 +46,19 @@ class Table:
         """Whether the load of this name is complete."""
         return any(change[2] == load_id for change in self._changes())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later changes do not affect the returned frame."""
-        spark = self.folder.spark
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The rows as they are now, optionally only the columns of ``schema``.
+
+        Later changes do not affect the returned frame. Given any schema, an unwritten table reads as empty.
+        """
+        spark, schema = self.folder.spark, schema or self.schema
         groups = [[part.path for part in parts] for parts in self._current() if parts]
         if groups:
-            reader = spark.read.schema(self.schema) if self.schema else spark.read.option("mergeSchema", True)
+            reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
             return union_by_name([reader.parquet(*paths) for paths in groups])
-        if self.schema is None:
+        if schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return spark.createDataFrame([], self.schema).limit(0)
+        return spark.createDataFrame([], schema).limit(0)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add a load and return its rows as stored. Appending under a ``load_id`` again adds nothing."""
@@ -121,11 +124,11 @@ class KeyedTable(Table):
         super().__init__(folder, schema)
         self.combine = combine
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current row of every key."""
         _, pending = self._current()
-        rows = super().read()
-        return self.combine(rows) if pending else rows
+        rows = super().read(schema)
+        return self.combine(super().read()).select(rows.columns) if pending else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys that are new and update those that are known."""

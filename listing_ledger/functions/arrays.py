@@ -16,22 +16,17 @@ def zip_shortest(left: Column, right: Column, combine: Callable[[Column, Column]
     return F.slice(F.zip_with(left, right, combine), 1, F.least(F.array_size(left), F.array_size(right)))
 
 
-def fill_forward(items: Column, starts_run: Callable[[Column], Column]) -> Column:
-    """Replace each item by the nearest one at or before it that satisfies ``starts_run``.
+def run_bounds(items: Column, starts_run: Callable[[Column], Column]) -> Column:
+    """Cut an array before each item that satisfies ``starts_run``, giving each run's ``start`` and ``end``.
 
-    The first item always starts a run. Each run is written out in one step, so the work is linear in the
-    length of the array, where a fold that appends item by item would be quadratic.
+    Positions count from 0 and the end is exclusive. Items ahead of the first start belong to no run.
     """
-    starts = F.array_compact(F.transform(items, lambda item, at: F.when((at == 0) | starts_run(item), at)))
 
-    def runs(offsets: Column) -> Column:
-        def run(offset: Column, index: Column) -> Column:
-            end = F.coalesce(F.get(offsets, index + 1), F.array_size(items))
-            return F.array_repeat(F.get(items, offset), end - offset)
+    def bounds(starts: Column) -> Column:
+        ends = F.slice(F.array_append(starts, F.array_size(items)), 2, F.array_size(starts))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-        return F.flatten(F.transform(offsets, run))
-
-    return let(starts, runs)
+    return let(F.array_remove(F.transform(items, lambda item, at: F.when(starts_run(item), at).otherwise(-1)), -1), bounds)
 
 
 def last_value_by_key(pairs: Column) -> Column:

@@ -1,95 +1,61 @@
-"""Decoding of the script literal behind a page's rating chart.
+"""The script literal behind a page's rating chart.
 
 A payload is a list of series, such as ``[{key:'Rating',values:[['2024-01-05',4.3,{annotationText:'x'}]]}]``.
 Only the first series counts. Each inner list of its ``values`` is a *point*, and each member of a point is an
-*item*. Items are kept as variants, because their meaning depends on their type: ``4.5`` is a rating, and
-``'4.5'`` is a bad date.
+*item*, held as a token of :mod:`~listing_ledger.functions.literals`. An item's type says what it is: a string
+is a date, a number is a rating, and an object is a note.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import let
+from listing_ledger.functions.literals import array_members, decode_literal, decode_plain, object_entry, plain_literal, string_value
 from listing_ledger.functions.text import first_capture
 
 # How a script assigns the payload, and the key under which an object item holds its note.
 PAYLOAD_ASSIGNMENT = "var ratingHistoryData = "
 ANNOTATION_KEY = "annotationText"
 
-_JSON_OPTIONS = {
-    "allowUnquotedFieldNames": "true",
-    "allowSingleQuotes": "true",
-    "allowNonNumericNumbers": "false",
-}
-
-# Both patterns step over quoted text, so a note that says "undefined" or "[a,]" stays as it is.
-_QUOTED = r"""  "[^"\\]*+(?:\\.[^"\\]*+)*+"?  |  '[^'\\]*+(?:\\.[^'\\]*+)*+'?  """
-_TRAILING_COMMA = rf"(?x) ( {_QUOTED} | [\[{{,]\s*+, ) | ,(?=\s*+[\]}}])"
-_UNDEFINED = rf"""(?x) \G ( (?: {_QUOTED} | [^'"u]++ | u(?!ndefined) )*+ ) undefined"""
-
-# The kind of an item, by the first letter of its variant type: STRING, BIGINT or BOOLEAN, DECIMAL or
-# DOUBLE, OBJECT, ARRAY and VOID.
-_KINDS = "map('S', 'string', 'B', 'number', 'D', 'number', 'O', 'object', 'A', 'other', 'V', 'other')"
+_ALL_SERIES = "array<struct<values: array<array<string>>, ` values`: array<array<string>>>>"
 
 
 def script_payloads(scripts: Column) -> Column:
     """From each script that assigns a payload within one line, the text up to the first ``;``."""
-    return F.array_compact(F.transform(scripts, lambda s: first_capture(s, f"(?d){PAYLOAD_ASSIGNMENT}(.*?);")))
-
-
-def decode_literal(literal: Column) -> Column:
-    """Decode JSON that may have bare keys, single quotes, trailing commas and ``undefined``; else null."""
-    literal = F.regexp_replace(literal, _TRAILING_COMMA, "$1")
-    literal = let(
-        literal,
-        lambda text: F.when(text.contains("undefined"), F.regexp_replace(text, _UNDEFINED, "$1null")).otherwise(text),
-    )
-    # Spark ignores whatever follows a complete value. A marker after the literal is only reached if nothing does.
-    wrapped = F.concat(F.lit("{literal:"), literal, F.lit(",read_to_the_end:true}"))
-    decoded = F.from_json(wrapped, "literal variant, read_to_the_end boolean", _JSON_OPTIONS)
-    return let(decoded, lambda result: F.when(result["read_to_the_end"], result["literal"]))
+    pattern = rf"{PAYLOAD_ASSIGNMENT}([^;\n]*+);"
+    return F.array_compact(F.transform(scripts, lambda script: first_capture(script, pattern)))
 
 
 def series_values(payload: Column) -> Column:
-    """The first series' ``values`` as ``array<array<variant>>``, with null for a member that is no array."""
-    return F.try_variant_get(decode_literal(payload), "$[0].values", "array<array<variant>>")
-
-
-def chart_points(payload: Column) -> Column:
-    """:func:`series_values` if every member is a point; else null."""
-    return let(series_values(payload), lambda values: F.when(F.forall(values, F.isnotnull), values))
-
-
-def item_kind(item: Column) -> Column:
-    """``string``, ``number`` (booleans too), ``object`` or ``other`` (null and arrays)."""
-    return F.coalesce(F.expr(_KINDS)[F.substring(F.schema_of_variant(item), 1, 1)], F.lit("other"))
+    """The first series' ``values`` as arrays of items, with null for a member that is no array; else null.
 
+    The cheapest way that works is taken. Most payloads decode as they are, and most others once made plain.
+    One in which some series has an unusual shape is taken apart level by level, as only the first matters.
+    """
 
-def item_text(item: Column) -> Column:
-    """The text of a string item."""
-    return item.try_cast("string")
+    def in_one_pass(literal: Column) -> Column:
+        first_series = F.get(decode_plain(literal, _ALL_SERIES), 0)
+        return let(first_series, lambda series: F.coalesce(series["values"], series[" values"]))
 
+    def level_by_level(literal: Column) -> Column:
+        values = object_entry(F.get(array_members(literal), 0), "values")["value"]
+        return F.transform(array_members(values), array_members)
 
-def item_number(item: Column) -> Column:
-    """The value of a number item, with true as 1 and false as 0."""
-    return item.try_cast("double")
+    return F.coalesce(
+        in_one_pass(payload), in_one_pass(plain_literal(payload)), let(decode_literal(payload), level_by_level)
+    )
 
 
-def strict_number(item: Column) -> Column:
-    """The value of an item that is written as a number; null for booleans, quoted numbers and the rest."""
-    return F.when(F.substring(F.schema_of_variant(item), 1, 3).isin("BIG", "DEC", "DOU"), item_number(item))
+def chart_points(payload: Column) -> Column:
+    """:func:`series_values` if every member is a point; else null."""
+    return let(series_values(payload), lambda values: F.when(F.forall(values, F.isnotnull), values))
 
 
 def has_annotation(item: Column) -> Column:
-    """Whether an object item has the annotation key, whatever its value."""
-    return _annotation(item).isNotNull()
+    """Whether the item is an object that has the annotation key, whatever its value."""
+    return object_entry(item, ANNOTATION_KEY).isNotNull()
 
 
 def annotation_text(item: Column) -> Column:
     """An object item's annotation if that is a string; else null."""
-    annotation = _annotation(item)
-    return F.when(F.schema_of_variant(annotation) == "STRING", item_text(annotation))
-
-
-def _annotation(item: Column) -> Column:
-    return F.try_variant_get(item, f"$.{ANNOTATION_KEY}", "variant")
+    return let(object_entry(item, ANNOTATION_KEY)["value"], string_value)

@@ -1,10 +1,14 @@
 """Dates as the statistics site writes them, and calendar arithmetic that ignores the session's time zone."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Turns date texts into zone-less timestamps, with null for those it cannot read.
+DateReader = Callable[[Column], Column]
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO = rf"\A{_YEAR}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 _SHORT_MONTH = rf"\A[A-Za-z]{{3}} \d\d?, {_YEAR}\z"

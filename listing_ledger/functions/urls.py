@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from listing_ledger.functions.arrays import let
 from listing_ledger.functions.text import empty_to_null, first_capture, strip_right
 
 DEVELOPER_BASE_URL = "https://stats.example/dev/"
@@ -45,9 +46,14 @@ def resolve_url(base: Column, href: Column) -> Column:
 
     Null if either is null, neither has a scheme, or the host's brackets are malformed.
     """
-    base_scheme, base_authority, base_path, base_query, _ = _uri_parts(base)
-    scheme, authority, path, query, fragment = _uri_parts(F.btrim(href, F.lit("\t\n\f\r ")))
+    parts = F.array(*_uri_parts(base)[:4], *_uri_parts(F.btrim(href, F.lit("\t\n\f\r "))))
+    return F.when(base.isNotNull(), let(parts, _resolved))
 
+
+def _resolved(parts: Column) -> Column:
+    base_scheme, base_authority, base_path, base_query, scheme, authority, path, query, fragment = (
+        parts[index] for index in range(9)
+    )
     elsewhere = F.concat(scheme, authority) != ""
     authority = F.when(elsewhere, authority).otherwise(base_authority)
     folder = F.when(base_path == "", "/").otherwise(F.regexp_extract(base_path, r"(?s)\A.*/", 0))
@@ -59,7 +65,7 @@ def resolve_url(base: Column, href: Column) -> Column:
         F.when(elsewhere | (path != ""), F.concat(_without_dot_segments(merged), query)).otherwise(same_document),
         fragment,
     )
-    return F.when(base.isNotNull() & authority.rlike(_VALID_AUTHORITY), target)
+    return F.when(authority.rlike(_VALID_AUTHORITY), target)
 
 
 def _uri_parts(uri: Column) -> list[Column]:
@@ -72,4 +78,4 @@ def _without_dot_segments(path: Column) -> Column:
         return F.when(segment == "/..", parent).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
 
     as_folder = F.regexp_replace(path, r"/\.\.?\z", "$0/")
-    return F.aggregate(F.split(as_folder, "(?=/)"), F.lit(""), descend)
+    return F.when(path.contains("/."), F.aggregate(F.split(as_folder, "(?=/)"), F.lit(""), descend)).otherwise(path)

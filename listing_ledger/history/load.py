@@ -1,22 +1,19 @@
 """Loads that append to the download and rating histories, and set aside what cannot be loaded."""
 
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listing_ledger.functions.urls import DEVELOPER_BASE_URL
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.history.rows import download_rows_from_fragments, download_rows_from_pages, rating_rows
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import batch_links, enabled_batches, follow_links, visited_pages
 from listing_ledger.operators.frames import checkpointed, spread, stored
 from listing_ledger.operators.joins import lookup
-from listing_ledger.operators.pages import LAYOUT, Layout, check_pages
+from listing_ledger.operators.pages import check_pages
 from listing_ledger.operators.ratings import check_payloads
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.tables import Table
+from listing_ledger.sources.tables import Table, append_together
 
 REJECTS_SCHEMA = "batch_id bigint, page_seq bigint, reason string, url string, fetch_id bigint, payload string"
 
@@ -30,25 +27,6 @@ class Warehouse:
         self.rejects = Table(folder / "rejects", REJECTS_SCHEMA)
 
 
-@dataclass(frozen=True)
-class LoadOptions:
-    """How a load reads the site and what it writes.
-
-    Attributes:
-        load_time: The ``inserted_at`` of both histories, in UTC.
-        base_url: What a developer's name is appended to, to give the address of its page.
-        layout: The site's selectors.
-        tidy: Strip categories and install labels instead of keeping their padding.
-        with_change_type: Add the site's label of each entry to the download history.
-    """
-
-    load_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
-    base_url: str = DEVELOPER_BASE_URL
-    layout: Layout = LAYOUT
-    tidy: bool = False
-    with_change_type: bool = False
-
-
 class PageLoad:
     """The enabled rows of a control sheet, walked over stored pages.
 
@@ -61,19 +39,17 @@ class PageLoad:
         self.options = options
         links = batch_links(enabled_batches(sheet, options.base_url), developer_pages, options.layout)
         self.visits = checkpointed(follow_links(links, app_pages))
-        self.pages = stored(check_pages(visited_pages(self.visits, app_pages), options.layout).drop("payload"))
+        checked = check_pages(visited_pages(self.visits, app_pages), options.layout, options.read_date)
+        self.pages = stored(checked.drop("payload", "matching_scripts"))
 
     def download_rows(self) -> DataFrame:
         """The load's share of the download history."""
-        options = self.options
-        return download_rows_from_pages(
-            self.visits, self._accepted(), options.load_time, options.tidy, options.with_change_type
-        )
+        return download_rows_from_pages(self.visits, self._accepted(), self.options)
 
     def rating_rows(self) -> DataFrame:
         """The load's share of the rating history."""
-        charts = lookup(self.visits, self._accepted().select("fetch_id", "items"), ["fetch_id"], "inner")
-        return rating_rows(charts, self.options.load_time)
+        charts = lookup(spread(self.visits), self._accepted().select("fetch_id", "points"), ["fetch_id"], "inner")
+        return rating_rows(charts, self.options)
 
     def rejects(self) -> DataFrame:
         """The batches that led nowhere, the links without a page and the pages that were refused."""
@@ -84,9 +60,12 @@ class PageLoad:
 
         Under the ``load_id`` of an interrupted attempt, this writes only the tables that it had not reached.
         """
-        downloads = warehouse.downloads.append(self.download_rows(), load_id)
-        ratings = warehouse.ratings.append(self.rating_rows(), load_id)
-        warehouse.rejects.append(self.rejects(), load_id)
+        loads = {
+            warehouse.downloads: self.download_rows(),
+            warehouse.ratings: self.rating_rows(),
+            warehouse.rejects: self.rejects(),
+        }
+        downloads, ratings, _ = append_together(loads, load_id)
         return downloads, ratings
 
     def report(self, downloads: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -121,14 +100,15 @@ class PageLoad:
 class PayloadLoad:
     """Archived rating payloads, decoded and judged once."""
 
-    def __init__(self, payloads: DataFrame, load_time: datetime):
-        self.load_time = load_time
+    def __init__(self, payloads: DataFrame, options: LoadOptions):
+        self.options = options
         refused_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
-        self.checked = stored(check_payloads(payloads).select(*VISIT, "app_name", "items", "reason", refused_payload))
+        checked = check_payloads(payloads, options.read_date)
+        self.checked = checkpointed(checked.select(*VISIT, "app_name", "points", "reason", refused_payload))
 
     def rating_rows(self) -> DataFrame:
         """The load's share of the rating history."""
-        return rating_rows(self.checked.where(F.isnull("reason")), self.load_time)
+        return rating_rows(self.checked.where(F.isnull("reason")), self.options)
 
     def rejects(self) -> DataFrame:
         """The payloads that were refused."""
@@ -147,7 +127,7 @@ def resume_load(
     cells: DataFrame,
     payloads: DataFrame,
     warehouse: Warehouse,
-    load_time: datetime,
+    options: LoadOptions,
 ) -> DataFrame:
     """Load fragments into tables that may already hold some of their batches, and report per batch.
 
@@ -158,9 +138,9 @@ def resume_load(
 
     fragments = [_outside(table, downloads_before) for table in (entries, tiles, cells)]
     if not fragments[0].isEmpty():
-        warehouse.downloads.append(download_rows_from_fragments(*fragments, load_time))
+        warehouse.downloads.append(download_rows_from_fragments(*fragments, options))
 
-    charts = PayloadLoad(_outside(spread(payloads), ratings_before), load_time)
+    charts = PayloadLoad(_outside(spread(payloads), ratings_before), options)
     # Rejects go first: once a batch has its ratings, its payloads are not looked at again.
     for table, rows in (
         (warehouse.rejects, _outside(charts.rejects(), _rows_per_batch(warehouse.rejects))),

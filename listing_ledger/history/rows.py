@@ -5,14 +5,13 @@ summary. ``rating_history`` has one row per item of a rating chart. Neither is d
 linked twice gives its rows twice. Both start with the place where the row was crawled.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import last_value_by_key
 from listing_ledger.functions.attributes import attribute_column
 from listing_ledger.functions.dates import timestamp_literal
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.operators.attributes import (
     OVERFLOW_COLUMN,
     VISIT,
@@ -23,7 +22,7 @@ from listing_ledger.operators.attributes import (
     widen,
     with_column_keys,
 )
-from listing_ledger.operators.changelog import APP_IN_BATCH, app_summary, tag_entries
+from listing_ledger.operators.changelog import APP_IN_BATCH, app_summary, tag_entries, with_date
 from listing_ledger.operators.frames import quoted
 from listing_ledger.operators.joins import lookup
 from listing_ledger.operators.ratings import item_rows
@@ -52,29 +51,18 @@ RESERVED_COLUMNS = (*ENTRY_COLUMNS, *DERIVED_COLUMNS, OVERFLOW_COLUMN, *_INPUT_C
 
 
 def download_rows_from_fragments(
-    entries: DataFrame,
-    tiles: DataFrame,
-    cells: DataFrame,
-    load_time: datetime,
-    tidy: bool = False,
-    with_change_type: bool = False,
+    entries: DataFrame, tiles: DataFrame, cells: DataFrame, options: LoadOptions
 ) -> DataFrame:
-    """The download history of raw changelog entries, tiles and star cells: one row per entry.
-
-    ``tidy`` is that of :func:`~listing_ledger.operators.changelog.app_summary`. ``with_change_type`` adds the
-    site's own label of each entry as a last column.
-    """
+    """The download history of raw changelog entries, tiles and star cells: one row per entry."""
     attributes = with_column_keys(attribute_rows(tiles, cells), RESERVED_COLUMNS)
     columns = find_columns(attributes)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
-    rows = lookup(rows, _stamped(app_summary(entries, tidy), load_time), APP_IN_BATCH)
+    rows = lookup(rows, _summaries(entries, options), APP_IN_BATCH)
     rows = lookup(rows, widen(visit_attributes(attributes), columns), VISIT)
-    return _download_columns(rows, columns, with_change_type)
+    return _download_columns(rows, columns, options)
 
 
-def download_rows_from_pages(
-    visits: DataFrame, pages: DataFrame, load_time: datetime, tidy: bool = False, with_change_type: bool = False
-) -> DataFrame:
+def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadOptions) -> DataFrame:
     """The download history of visits to accepted, checked pages.
 
     A page's entries stay nested in one row until its attributes and summary have been joined, so the wide
@@ -88,14 +76,15 @@ def download_rows_from_pages(
     content = pages.select("fetch_id", F.col("entries").alias("changelog_entries"), last_value_by_key(pairs).alias("attributes"))
 
     entries = _unnest_entries(lookup(visits, content.drop("attributes"), ["fetch_id"], "inner"))
-    rows = lookup(visits, _stamped(app_summary(entries, tidy), load_time), APP_IN_BATCH)
+    rows = lookup(visits, _summaries(entries, options), APP_IN_BATCH)
     rows = lookup(rows, widen(content, columns), ["fetch_id"], "inner")
-    return _download_columns(_unnest_entries(rows), columns, with_change_type)
+    return _download_columns(_unnest_entries(rows), columns, options)
 
 
-def rating_rows(accepted: DataFrame, load_time: datetime) -> DataFrame:
+def rating_rows(accepted: DataFrame, options: LoadOptions) -> DataFrame:
     """The rating history of visits whose payloads were checked and accepted."""
-    return _stamped(item_rows(accepted, [*VISIT, "app_name"]), load_time).select(*RATING_COLUMNS)
+    rows = item_rows(accepted, [*VISIT, "app_name"], options.read_date)
+    return rows.withColumn("inserted_at", timestamp_literal(options.load_time)).select(*RATING_COLUMNS)
 
 
 def headline_columns(downloads: DataFrame) -> DataFrame:
@@ -104,8 +93,10 @@ def headline_columns(downloads: DataFrame) -> DataFrame:
     return downloads.withColumns(missing).select(*ENTRY_COLUMNS, *HEADLINE_ATTRIBUTES, *DERIVED_COLUMNS)
 
 
-def _stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
-    return rows.withColumn("inserted_at", timestamp_literal(load_time))
+def _summaries(entries: DataFrame, options: LoadOptions) -> DataFrame:
+    """The load time is part of the summary, so an app without a version entry has neither."""
+    summaries = app_summary(with_date(entries, options.read_date), options.tidy)
+    return summaries.withColumn("inserted_at", timestamp_literal(options.load_time))
 
 
 def _unnest_entries(visits: DataFrame) -> DataFrame:
@@ -114,6 +105,7 @@ def _unnest_entries(visits: DataFrame) -> DataFrame:
     return rows.withColumns({"pos": F.col("pos").cast("bigint"), "status_text": F.col("date_text")})
 
 
-def _download_columns(rows: DataFrame, columns: AttributeColumns, with_change_type: bool) -> DataFrame:
-    optional = ["change_type"] if with_change_type else []
-    return tag_entries(rows).select(*ENTRY_COLUMNS, *map(quoted, columns.names), *DERIVED_COLUMNS, *optional)
+def _download_columns(rows: DataFrame, columns: AttributeColumns, options: LoadOptions) -> DataFrame:
+    optional = ["change_type"] if options.with_change_type else []
+    tagged = tag_entries(rows, options.read_date)
+    return tagged.select(*ENTRY_COLUMNS, *map(quoted, columns.names), *DERIVED_COLUMNS, *optional)

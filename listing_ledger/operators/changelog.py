@@ -1,4 +1,7 @@
-"""Tagging of changelog entries, and the summary of an app's release and install milestones within a batch."""
+"""Tagging of changelog entries, and the summary of an app's release and install milestones within a batch.
+
+The functions that put entries in order expect them :func:`with_date`.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from listing_ledger.functions.changelog import (
     tidy_category,
     trim_category,
 )
-from listing_ledger.functions.dates import parse_timestamp
+from listing_ledger.functions.dates import DateReader, parse_timestamp
 from listing_ledger.functions.text import strip
 from listing_ledger.operators.ranking import first_per_group, last_n_per_group
 
@@ -22,29 +25,29 @@ APP_IN_BATCH = ("batch_id", "app_name")
 ENTRY_ORDER = ("date", "page_seq", "pos")
 
 
-def with_date(entries: DataFrame) -> DataFrame:
+def with_date(entries: DataFrame, read_date: DateReader = parse_timestamp) -> DataFrame:
     """Add ``date``, the entry's ``date_text`` as a timestamp."""
-    return entries.withColumn("date", parse_timestamp(F.col("date_text")))
+    return entries.withColumn("date", read_date(F.col("date_text")))
 
 
-def tag_entries(entries: DataFrame) -> DataFrame:
+def tag_entries(entries: DataFrame, read_date: DateReader = parse_timestamp) -> DataFrame:
     """Add the typed ``date`` and ``status``, and the ``installs`` and ``update`` tags of the description."""
     status_text, description = F.col("status_text"), F.col("description")
     # The crawler fills the status from the date, so it rarely needs parsing on its own.
-    status = F.when(status_text == F.col("date_text"), F.col("date")).otherwise(parse_timestamp(status_text))
+    status = F.when(status_text == F.col("date_text"), F.col("date")).otherwise(read_date(status_text))
     tags = {"status": status, "installs": tag_installs(description), "update": tag_version(description)}
-    return with_date(entries).withColumns(tags)
+    return with_date(entries, read_date).withColumns(tags)
 
 
 def install_events(entries: DataFrame) -> DataFrame:
-    """The entries that are install milestones, with their ``date`` and ``label``."""
-    milestones = entries.where(mentions_installs(F.col("description")))
-    return with_date(milestones).withColumn("label", milestone_label(F.col("description")))
+    """The entries that are install milestones, with their ``label``."""
+    description = F.col("description")
+    return entries.where(mentions_installs(description)).withColumn("label", milestone_label(description))
 
 
 def version_events(entries: DataFrame) -> DataFrame:
-    """The entries that are version updates, with their ``date``. An entry can be a milestone as well."""
-    return with_date(entries.where(mentions_version(F.col("description"))))
+    """The entries that are version updates. An entry can be a milestone as well."""
+    return entries.where(mentions_version(F.col("description")))
 
 
 def last_two_milestones(entries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from listing_ledger.functions.urls import (
     developer_url,
     resolve_url,
 )
-from listing_ledger.operators.frames import spread, with_computed
+from listing_ledger.operators.frames import spread
 from listing_ledger.operators.joins import lookup
 from listing_ledger.operators.pages import LAYOUT, Layout, extract, hrefs
 from listing_ledger.operators.ranking import last_per_group
@@ -62,16 +62,15 @@ def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout =
     """
     wanted = batches.select("run_id", F.col("developer_url").alias("url")).distinct()
     pages = last_per_group(lookup(developer_pages, wanted, PAGE, "left_semi"), PAGE, FETCH_ORDER)
-    listings = extract(
-        pages.select("run_id", F.col("url").alias("developer_url"), "html"), hrefs=hrefs(layout.app_link)
-    )
-    reason = F.coalesce(
-        "reason", F.when(F.isnull("hrefs"), "no_developer_page").when(F.array_size("hrefs") == 0, "no_links")
+    listings = extract(pages.select(*PAGE, "html"), hrefs=hrefs(layout.app_link)).select(
+        "run_id",
+        F.col("url").alias("developer_url"),
+        F.transform("hrefs", lambda href: resolve_url(F.col("url"), href)).alias("links"),
     )
-    listed = lookup(batches, listings, ["run_id", "developer_url"]).withColumn("reason", reason)
-    links = listed.select("*", F.posexplode_outer("hrefs").alias("page_seq", "href")).drop("hrefs")
-    resolved = with_computed(links, link=resolve_url(F.col("developer_url"), F.col("href")))
-    return resolved.withColumn("page_seq", F.col("page_seq").cast("bigint")).drop("href")
+    dead_end = F.when(F.isnull("links"), "no_developer_page").when(F.array_size("links") == 0, "no_links")
+    listed = lookup(batches, listings, ["run_id", "developer_url"]).withColumn("reason", F.coalesce("reason", dead_end))
+    links = listed.select("*", F.posexplode_outer("links").alias("page_seq", "link")).drop("links")
+    return links.withColumn("page_seq", F.col("page_seq").cast("bigint"))
 
 
 def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Misplaced content stays where it was written instead of being moved ahead of its
 """
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -42,15 +43,16 @@ _IMPLIED_ENDS = {
     "body": [({"head"}, _SCOPE)],
 }
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-            | ((iframe|noembed|noframes|script|style|textarea|title|xmp)(?=[\s/>]){_TAG_BODY})>
-              ((?:[^<]++|<(?!/\2[\s/>]))*+) (?:<[^>]*+>?)?
-            | (/?[a-z]{_TAG_BODY})>
-            | /?[a-z].*
-            | [!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""<(?: ((?i:(iframe|noembed|noframes|script|style|textarea|title|xmp))(?=[\s/>]){_TAG_BODY})>
+              ((?:[^<]++|<(?!/(?i:\2)[\s/>]))*+) (?:<[^>]*+>?)?  # a raw-text element and its content
+            | (/?[a-zA-Z]{_TAG_BODY})>                          # any other tag
+            | /?[a-zA-Z].*                                      # a tag in which the page breaks off
+            | !--(?:-?>|.*?(?:--!?>|\Z))                        # a comment
+            | [!?/][^>]*+>?                                     # a doctype or the like
+         )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -88,26 +90,29 @@ class _Tree:
         self.overdue: list[Element] = []
 
     def start(self, name: str, attributes: dict[str, str], self_closing: bool) -> None:
-        if name in _TABLE_PARTS and not self._nearest(_TABLE):
-            return
-        for names, barriers in _IMPLIED_ENDS.get(name, ()):
-            self._close_from(self._nearest(names, barriers))
-        if name == "a":
+        if name in _IMPLIED_ENDS:
+            if name in _TABLE_PARTS and not self._nearest(_TABLE):
+                return
+            for names, barriers in _IMPLIED_ENDS[name]:
+                self._close_from(self._nearest(names, barriers))
+        elif name == "a":
             self.end("a")
-        if self.interrupted and name not in _STRUCTURE:
-            self._resume_formatting()
-        elif name in _CELLS:
+        if self.interrupted and name in _CELLS:
             self.interrupted.clear()
-        self.open.append(self.builder.start(name, attributes))
+        elif self.interrupted and name not in _STRUCTURE:
+            self._resume_formatting()
+        element = self.builder.start(name, attributes)
         if name in _VOID or (self_closing and self._nearest({"math", "svg"})):
-            self.builder.end(self.open.pop().tag)
+            self.builder.end(name)
+        else:
+            self.open.append(element)
 
     def end(self, name: str) -> None:
         if name in ("body", "html"):
             return
         if self.open[-1].tag == name and not (self.interrupted or self.overdue):
             self.builder.end(self.open.pop().tag)
-        elif any(element.tag == name for element in self.interrupted):
+        elif self.interrupted and any(element.tag == name for element in self.interrupted):
             self.interrupted = [element for element in self.interrupted if element.tag != name]
         elif name in _TABLE or name in _TABLE_PARTS:
             self._close_from(self._nearest({name}, _TABLE))
@@ -197,7 +202,7 @@ class Selector:
             for part in css.split(",")
         ]
 
-    def all(self, scope: Element) -> list[Element]:
+    def all(self, scope: Element) -> Iterator[Element]:
         """The matching descendants of ``scope``, each once, in document order."""
         if len(self.paths) == len(self.paths[0]) == 1:
             return _step(scope, *self.paths[0][0])
@@ -207,19 +212,19 @@ class Selector:
             for step in path:
                 found = {element for parent in found for element in _step(parent, *step)}
             matches |= found
-        return [element for element in scope.iter() if element in matches] if len(matches) > 1 else [*matches]
+        return filter(matches.__contains__, scope.iter())
 
     def first(self, scope: Element) -> Element | None:
         """The first matching descendant of ``scope``, if any."""
-        return next(iter(self.all(scope)), None)
-
-
-def _step(parent: Element, child: bool, tag: str | None, id_: str, classes: set[str], attribute: str) -> list:
-    return [
-        element
-        for element in (parent.findall(tag or "*") if child else parent.iter(tag))
-        if (not id_ or element.get("id") == id_)
-        and (not classes or classes.issubset(element.get("class", "").split()))
-        and (not attribute or element.get(attribute) is not None)
-        and element is not parent
-    ]
+        return next(self.all(scope), None)
+
+
+def _step(parent: Element, child: bool, tag: str | None, id_: str, classes: set, attribute: str) -> Iterator[Element]:
+    for element in parent.findall(tag or "*") if child else parent.iter(tag):
+        if (
+            (not id_ or element.get("id") == id_)
+            and (not classes or classes.issubset(element.get("class", "").split()))
+            and (not attribute or element.get(attribute) is not None)
+            and element is not parent
+        ):
+            yield element

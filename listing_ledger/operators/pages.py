@@ -18,14 +18,15 @@ from pyspark.sql.types import StructType
 
 from listing_ledger.functions.arrays import last_value_by_key, zip_shortest
 from listing_ledger.functions.attributes import star_pairs, tile_pairs
-from listing_ledger.functions.charts import PAYLOAD_ASSIGNMENT, decode_literal, script_payloads
-from listing_ledger.functions.dates import parse_timestamp
+from listing_ledger.functions.charts import PAYLOAD_ASSIGNMENT, script_payloads
+from listing_ledger.functions.dates import DateReader, parse_timestamp
+from listing_ledger.functions.literals import decode_literal
 from listing_ledger.functions.text import clean_text
 from listing_ledger.functions.urls import linked_app, resolve_url
 from listing_ledger.operators import markup
 from listing_ledger.operators.frames import with_computed
 from listing_ledger.operators.markup import Selector, parse_html, text_of
-from listing_ledger.operators.ratings import check_payloads
+from listing_ledger.operators.ratings import check_payloads, has_bad_date
 
 # The parser travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -175,11 +176,11 @@ def page_payloads(pages: DataFrame) -> DataFrame:
     ).drop("scripts")
 
 
-def check_pages(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
+def check_pages(pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader = parse_timestamp) -> DataFrame:
     """Read app pages in full and judge whether each can be loaded.
 
     Replaces ``html`` by the cleaned ``entries``, the ``tiles`` and ``stars`` as key-value pairs in page order,
-    the ``payload`` with its decoded ``items``, and a ``reason`` that is null for a sound page. Otherwise it is
+    the ``payload`` with its decoded ``points``, and a ``reason`` that is null for a sound page. Otherwise it is
     the first that applies:
 
     * ``changelog_span``: an entry has no date or no description element.
@@ -197,7 +198,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     cleaned = with_computed(
         raw, entries=clean_entries(F.col("raw_entries")), payloads=script_payloads(F.col("scripts"))
     )
-    decoded = check_payloads(cleaned.withColumn("payload", F.try_element_at("payloads", F.lit(-1))))
+    decoded = check_payloads(cleaned.withColumn("payload", F.try_element_at("payloads", F.lit(-1))), read_date)
 
     earlier_payloads = F.slice("payloads", 1, F.greatest(F.array_size("payloads") - 1, F.lit(0)))
     reason = (
@@ -205,7 +206,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         .when(F.exists("blocks", _lacks_source), "star_src")
         .when(F.exists(earlier_payloads, lambda payload: decode_literal(payload).isNull()), "bad_payload")
         .when(F.isnotnull("payload_reason"), F.col("payload_reason"))
-        .when(F.exists("entries.date_text", _unreadable_date), "bad_date")
+        .when(has_bad_date(F.col("entries.date_text"), read_date), "bad_date")
     )
     return with_computed(decoded.withColumnRenamed("reason", "payload_reason"), reason=reason).select(
         *(name for name in pages.columns if name != "html"),
@@ -214,7 +215,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         block_pairs(F.col("blocks")).alias("stars"),
         "payload",
         F.array_size("payloads").cast("bigint").alias("matching_scripts"),
-        "items",
+        "points",
         "reason",
     )
 
@@ -239,10 +240,6 @@ def _lacks_source(block: Column) -> Column:
     return F.array_contains(faulty, True)
 
 
-def _unreadable_date(text: Column) -> Column:
-    return text.isNotNull() & parse_timestamp(text).isNull()
-
-
 def _unnest(rows: DataFrame, array: str, element: str) -> DataFrame:
     unnested = rows.select("*", F.posexplode(array).alias("pos", element)).drop(array)
     return unnested.withColumn("pos", F.col("pos").cast("bigint"))

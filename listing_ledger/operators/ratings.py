@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.functions import charts
-from listing_ledger.functions.arrays import fill_forward, let
-from listing_ledger.functions.dates import parse_day, parse_timestamp
+from listing_ledger.functions.arrays import let, run_bounds
+from listing_ledger.functions.charts import annotation_text, chart_points, has_annotation, series_values
+from listing_ledger.functions.dates import DateReader, parse_day, parse_timestamp
+from listing_ledger.functions.literals import is_blank, is_object, is_string, number_or_flag, number_value, string_value, token_kind
 from listing_ledger.functions.text import empty_to_null
 from listing_ledger.operators.frames import with_computed
 from listing_ledger.operators.ranking import last_per_group
@@ -23,22 +24,20 @@ RATING_RECENCY = ("fetched_at", "batch_id", "page_seq", "point_pos")
 def decode_items(payloads: DataFrame) -> DataFrame:
     """One row per item, with its position, ``kind`` and value as written. Nothing is validated or carried."""
     keys = [name for name in payloads.columns if name != "payload"]
-    points = payloads.select(*keys, F.posexplode(charts.chart_points(F.col("payload"))).alias("point_pos", "point"))
-    items = points.select(*keys, "point_pos", F.posexplode("point").alias("item_pos", "item"))
-    item, kind = F.col("item"), F.col("kind")
-    text = F.when(kind == "string", charts.item_text(item)).when(kind == "object", charts.annotation_text(item))
-    return items.withColumn("kind", charts.item_kind(item)).select(
+    points = payloads.select(*keys, F.posexplode(chart_points(F.col("payload"))).alias("point_pos", "point"))
+    item = F.col("item")
+    return points.select(*keys, "point_pos", F.posexplode("point").alias("item_pos", "item")).select(
         *keys,
         F.col("point_pos").cast("bigint"),
         F.col("item_pos").cast("bigint"),
-        "kind",
-        text.alias("text_value"),
-        F.when(kind == "number", charts.item_number(item)).alias("number_value"),
+        token_kind(item).alias("kind"),
+        F.when(is_object(item), annotation_text(item)).otherwise(string_value(item)).alias("text_value"),
+        number_or_flag(item).alias("number_value"),
     )
 
 
-def check_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each payload's typed ``items``, and the ``reason`` why it cannot be loaded, if there is one.
+def check_payloads(payloads: DataFrame, read_date: DateReader = parse_timestamp) -> DataFrame:
+    """Add each payload's decoded ``points``, and the ``reason`` why it cannot be loaded, if there is one.
 
     The first that applies:
 
@@ -48,42 +47,71 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     * ``no_annotation``: an object item has no annotation key.
     * ``bad_date``: a string item is neither empty nor a date.
     """
-    decoded = with_computed(payloads, items=_typed_items(charts.chart_points(F.col("payload"))))
+    items = F.flatten("points")
     reason = (
         F.when(F.isnull("payload"), "no_payload")
-        .when(F.isnull("items"), "bad_payload")
-        .when(F.get("items", 0)["kind"].isin("number", "object"), "no_first_date")
-        .when(F.array_contains("items.fault", "no_annotation"), "no_annotation")
-        .when(F.array_contains("items.fault", "bad_date"), "bad_date")
+        .when(F.isnull("points"), "bad_payload")
+        .when(token_kind(F.get(items, 0)).isin("number", "object"), "no_first_date")
+        .when(F.exists(items, lambda item: is_object(item) & ~has_annotation(item)), "no_annotation")
+        .when(has_bad_date(F.transform(items, string_value), read_date), "bad_date")
     )
-    return decoded.withColumn("reason", reason)
+    return with_computed(with_computed(payloads, points=chart_points(F.col("payload"))), reason=reason)
 
 
-def carry_rating_state(items: Column) -> Column:
-    """The date, rating and status that are in force after each of a payload's typed items.
+def has_bad_date(texts: Column, read_date: DateReader) -> Column:
+    """Whether an array holds a text that is neither null, empty nor a date."""
+    return F.exists(F.array_compact(texts), lambda text: (text != "") & read_date(text).isNull())
 
-    A date holds until the next string or blank item, a rating until the next item that is not a note, and a
-    status for its own item only. So the point ``[date, rating, note]`` gives three progressively filled
-    states, and a point without a date inherits the one before it.
+
+def item_rows(checked: DataFrame, keys: Sequence[str], read_date: DateReader = parse_timestamp) -> DataFrame:
+    """One row per item of each accepted payload: ``pos`` across points, and the state after that item.
+
+    So the point ``[date, rating, note]`` gives three progressively filled rows.
     """
-    dates = fill_forward(items, lambda item: item["kind"].isin("string", "other"))["date"]
-    ratings = fill_forward(items, lambda item: item["kind"] != "object")["rating"]
-    return F.arrays_zip(
-        dates.alias("rating_history_date"), ratings.alias("rating_moving_avg"), items["note"].alias("rating_status")
-    )
+    positions = F.sequence(F.lit(0), F.array_size(F.flatten("points")) - 1)
+    return carry_rating_state(checked, keys, positions, read_date).withColumnRenamed("label", "pos")
+
+
+def point_rows(checked: DataFrame, keys: Sequence[str], read_date: DateReader = parse_timestamp) -> DataFrame:
+    """One row per non-empty point of each accepted payload: ``point_pos`` and the state after its last item."""
+
+    def label_last_item(point: Column, point_pos: Column) -> Column:
+        size = F.array_size(point)
+        return F.slice(F.array_append(F.array_repeat(F.lit(None).cast("int"), size), point_pos), 2, size)
 
+    point_ends = F.flatten(F.transform("points", label_last_item))
+    return carry_rating_state(checked, keys, point_ends, read_date).withColumnRenamed("label", "point_pos")
 
-def item_rows(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per item of each checked payload: ``pos`` across points, and the state after that item."""
-    states = checked.select(*keys, F.posexplode(carry_rating_state(F.col("items"))).alias("pos", "state"))
-    return states.select(*keys, F.col("pos").cast("bigint"), "state.*")
 
+def carry_rating_state(checked: DataFrame, keys: Sequence[str], labels: Column, read_date: DateReader) -> DataFrame:
+    """The date, rating and status in force after each item whose entry in the array ``labels`` is not null.
 
-def point_rows(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty point of each checked payload: ``point_pos`` and the state after its last item."""
-    items = F.arrays_zip(F.col("items.ends_point").alias("point_pos"), carry_rating_state(F.col("items")).alias("state"))
-    points = checked.select(*keys, F.inline(items)).where(F.isnotnull("point_pos"))
-    return points.select(*keys, F.col("point_pos").cast("bigint"), "state.*")
+    A chart is a series of runs, each opened by a date or by a blank item, and nothing carries from one run to
+    the next. Within a run, the date is the opening item's, the rating is the latest number's (null for zero),
+    and the status is the item's own note. Runs ignore the points, so a point without a date inherits one.
+    """
+    charts = with_computed(checked, items=F.flatten("points"), labels=labels)
+    charts = with_computed(charts, runs=run_bounds(F.col("items"), lambda item: is_string(item) | is_blank(item)))
+    extent = F.col("start") + 1, F.col("end") - F.col("start")
+    runs = with_computed(
+        charts.select(*keys, "items", "labels", F.inline("runs")),
+        run=F.slice("items", *extent),
+        run_labels=F.slice("labels", *extent),
+        date_text=string_value(F.get("items", "start")),
+    )
+    dated = runs.withColumn("rating_history_date", read_date(F.col("date_text")))
+    items = dated.select("*", F.posexplode("run").alias("at", "item"))
+
+    item, label = F.col("item"), F.get("run_labels", "at").cast("bigint")
+    before_note = F.try_element_at(F.filter(F.slice("run", 1, "at"), lambda earlier: ~is_object(earlier)), F.lit(-1))
+    rating = F.when(is_object(item), let(before_note, number_or_flag)).otherwise(number_or_flag(item))
+    return items.where(label.isNotNull()).select(
+        *keys,
+        label.alias("label"),
+        "rating_history_date",
+        F.nullif(rating, F.lit(0.0)).alias("rating_moving_avg"),
+        F.when(is_object(item), empty_to_null(annotation_text(item))).alias("rating_status"),
+    )
 
 
 def rated_points(payloads: DataFrame) -> DataFrame:
@@ -91,14 +119,11 @@ def rated_points(payloads: DataFrame) -> DataFrame:
 
     Unlike the history, this takes the good points of a payload that also has faulty ones.
     """
-    origin = ["app_name", "fetched_at", "batch_id", "page_seq"]
-    values = charts.series_values(F.col("payload"))
-    points = with_computed(
-        payloads.select(*origin, F.posexplode(values).alias("point_pos", "point")),
-        day=parse_day(charts.item_text(F.get("point", 0))),
-        rating=charts.strict_number(F.get("point", 1)),
-    )
-    return points.where(F.isnotnull("day") & (F.col("rating") != 0)).drop("point")
+    values = F.posexplode(series_values(F.col("payload"))).alias("point_pos", "point")
+    points = payloads.select("app_name", "fetched_at", "batch_id", "page_seq", values)
+    points = with_computed(points, date_text=string_value(F.get("point", 0)), rating=number_value(F.get("point", 1)))
+    dated = with_computed(points.where(F.col("rating") != 0), day=parse_day(F.col("date_text")))
+    return dated.where(F.isnotnull("day")).drop("point", "date_text")
 
 
 def latest_ratings(points: DataFrame) -> DataFrame:
@@ -114,35 +139,3 @@ def daily_ratings(payloads: DataFrame) -> DataFrame:
 def current_ratings(payloads: DataFrame) -> DataFrame:
     """One ``rating`` per ``app_name``: the last of its :func:`daily_ratings`."""
     return last_per_group(rated_points(payloads), ["app_name"], ["day", *RATING_RECENCY]).select("app_name", "rating")
-
-
-def _typed_items(points: Column) -> Column:
-    """Flatten points into structs. ``ends_point`` holds the point's position on its last item only."""
-
-    def typed_point(point: Column, point_pos: Column) -> Column:
-        def typed(item: Column, item_pos: Column) -> Column:
-            ends_point = F.when(item_pos == F.array_size(point) - 1, point_pos)
-            return let(charts.item_kind(item), lambda kind: _typed_item(item, kind, ends_point))
-
-        return F.transform(point, typed)
-
-    return F.flatten(F.transform(points, typed_point))
-
-
-def _typed_item(item: Column, kind: Column, ends_point: Column) -> Column:
-    text = F.when(kind == "string", charts.item_text(item))
-
-    def with_date(date: Column) -> Column:
-        fault = F.when(date.isNull() & (text != ""), "bad_date").when(
-            (kind == "object") & ~charts.has_annotation(item), "no_annotation"
-        )
-        return F.struct(
-            kind.alias("kind"),
-            date.alias("date"),
-            F.when(kind == "number", F.nullif(charts.item_number(item), F.lit(0.0))).alias("rating"),
-            F.when(kind == "object", empty_to_null(charts.annotation_text(item))).alias("note"),
-            fault.alias("fault"),
-            ends_point.alias("ends_point"),
-        )
-
-    return let(parse_timestamp(text), with_date)

@@ -33,17 +33,17 @@ def tag_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_summary(spark: SparkSession, data_dir: str, tidy: bool = False) -> DataFrame:
     """Per batch and app: when it was released, in which category, and its last two install milestones."""
-    return changelog.app_summary(read_table(spark, data_dir, "changelog_entries"), tidy)
+    return changelog.app_summary(_dated_entries(spark, data_dir), tidy)
 
 
 def last_two_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two install milestones of every app in every batch, released or not."""
-    return changelog.last_two_milestones(read_table(spark, data_dir, "changelog_entries"))
+    return changelog.last_two_milestones(_dated_entries(spark, data_dir))
 
 
 def first_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's first release over all crawls, with a tidy category."""
-    return changelog.first_releases(read_table(spark, data_dir, "changelog_entries"))
+    return changelog.first_releases(_dated_entries(spark, data_dir))
 
 
 def widen_attributes(spark: SparkSession, data_dir: str, keys: Sequence[str] = USUAL_ATTRIBUTES) -> DataFrame:
@@ -73,7 +73,7 @@ def quarantine_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
             *VISIT,
             "app_name",
             "reason",
-            F.array_size("items").cast("bigint").alias("item_count"),
+            F.array_size(F.flatten("points")).cast("bigint").alias("item_count"),
             F.when(refused, F.col("payload")).alias("payload"),
         )
     )
@@ -81,6 +81,10 @@ def quarantine_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
     return verdicts.drop("payload")
 
 
+def _dated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.with_date(read_table(spark, data_dir, "changelog_entries"))
+
+
 def _visit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One payload per visit, however often it was delivered."""
     return read_table(spark, data_dir, "rating_payloads").select(*VISIT, "app_name", "payload").distinct()

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_ledger.history.load import LoadOptions, PageLoad, PayloadLoad, Warehouse, resume_load, visit_rejects
+from listing_ledger.history.load import PageLoad, PayloadLoad, Warehouse, resume_load, visit_rejects
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.history.rows import download_rows_from_fragments, headline_columns
 from listing_ledger.operators import crawl
 from listing_ledger.operators.frames import checkpointed, spread
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_sheet, write_sheet
+from listing_ledger.sources.tables import append_together
 
 # Jobs stamp a fixed load time unless told otherwise, so that their results can be reproduced.
 OPTIONS = LoadOptions(load_time=datetime(2025, 1, 1))
@@ -63,7 +65,7 @@ def download_history(
 ) -> DataFrame:
     """Append the download history of the archived fragments, and return the new rows."""
     fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
-    rows = download_rows_from_fragments(*fragments, options.load_time, options.tidy, options.with_change_type)
+    rows = download_rows_from_fragments(*fragments, options)
     return headline_columns(_warehouse(spark, output_dir).downloads.append(rows))
 
 
@@ -72,9 +74,9 @@ def rating_history(
 ) -> DataFrame:
     """Append the rating history of the archived payloads, and return the new rows."""
     warehouse = _warehouse(spark, output_dir)
-    load = PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options.load_time)
-    warehouse.rejects.append(load.rejects())
-    return warehouse.ratings.append(load.rating_rows())
+    load = PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options)
+    ratings, _ = append_together({warehouse.ratings: load.rating_rows(), warehouse.rejects: load.rejects()})
+    return ratings
 
 
 def download_history_from_pages(
@@ -99,7 +101,7 @@ def resume_interrupted_load(
     """Add to each history the archived batches that it still lacks, and report per batch what was added."""
     names = ("changelog_entries", "info_tiles", "star_cells", "rating_payloads")
     fragments = (read_table(spark, data_dir, name) for name in names)
-    return resume_load(*fragments, _warehouse(spark, output_dir), options.load_time)
+    return resume_load(*fragments, _warehouse(spark, output_dir), options)
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

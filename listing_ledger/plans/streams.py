@@ -6,7 +6,7 @@ arrive under ``<output_dir>/inbox/<table>``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_ledger.history.load import LoadOptions
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.plans.history import OPTIONS
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder

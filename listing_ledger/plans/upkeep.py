@@ -5,6 +5,7 @@ Run against an ``output_dir`` that already holds the table, they bring it up to
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_ledger.concurrency import concurrently
 from listing_ledger.operators.frames import spread
 from listing_ledger.operators.ratings import rated_points
 from listing_ledger.sources.crawl import read_table
@@ -47,8 +48,8 @@ def append_evolving_attributes(spark: SparkSession, data_dir: str, output_dir: s
     """Append each month's tiles with the columns that it happens to have, and profile the combined table."""
     table = Table(output_folder(spark, output_dir, "attributes") / "visit_attributes")
     tiles = read_table(spark, data_dir, "info_tiles")
-    for month, load in (monthly_loads(tiles) or {"empty": tiles}).items():
-        table.append(attributes.wide_tiles(load), month)
+    months = monthly_loads(tiles) or {"empty": tiles}
+    concurrently(spark, lambda month: table.append(attributes.wide_tiles(months[month]), month), months)
     return attributes.column_profile(table.read())
 
 

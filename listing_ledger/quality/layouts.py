@@ -85,4 +85,4 @@ def _sections_found(layout: Layout) -> Field:
         "stars": Selector(layout.star_block),
         "tiles": Selector(layout.tile_panel),
     }
-    return Field("array<string>", lambda page: [name for name, selector in sections.items() if selector.all(page)])
+    return Field("array<string>", lambda page: [name for name, selector in sections.items() if selector.first(page) is not None])

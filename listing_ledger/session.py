@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # In a script literal the last of two equal keys wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative jobs checkpoint every pass; let Spark reclaim the passes that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

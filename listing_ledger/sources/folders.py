@@ -22,7 +22,10 @@ class Folder:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Joined in the JVM, since fetching thousands of entries one call at a time takes seconds.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._class("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def size(self) -> int:
         """The number of bytes under the folder."""
@@ -42,9 +45,11 @@ class Folder:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def _resolve(self):
-        context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        path = self._class("org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _class(self, name: str):
+        return getattr(self.spark.sparkContext._jvm, name)
 
 
 def shared_root(spark: SparkSession) -> str:

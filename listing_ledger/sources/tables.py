@@ -7,17 +7,19 @@ A change is written to a hidden folder and then renamed into place::
     download_history/load=00000003-february/
 
 The table is its newest snapshot plus the loads after it. A job that stops halfway leaves only a hidden folder
-behind. Like a streaming checkpoint, this needs atomic renames and one writer at a time. Nothing is deleted.
+behind, and nothing is ever deleted. Like a streaming checkpoint, this needs a file system with atomic renames.
+Different loads may be appended at the same time, but not while a snapshot is being written.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from listing_ledger.concurrency import concurrently
 from listing_ledger.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -44,7 +46,7 @@ class Table:
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load of this name is complete."""
-        return any(change[2] == load_id for change in self._changes())
+        return self._load(load_id) is not None
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows as they are now, optionally only the columns of ``schema``.
@@ -62,15 +64,7 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add a load and return its rows as stored. Appending under a ``load_id`` again adds nothing."""
-        load_id = load_id or uuid.uuid4().hex
-        if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id consists of letters, digits, '_', '.' and '-', unlike {load_id!r}")
-        name = next((change[0] for change in self._changes() if change[2] == load_id), None)
-        if name is None:
-            staged = self._stage(rows)
-            name = f"load={self._next_number()}-{load_id}"
-            staged.rename_to(self.folder / name)
-        return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
+        return append_together({self: rows}, load_id)[0]
 
     def replace(
         self,
@@ -89,6 +83,9 @@ class Table:
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(staged.path)
         return staged
 
+    def _load(self, load_id: str) -> Folder | None:
+        return next((self.folder / change[0] for change in self._changes() if change[2] == load_id), None)
+
     def _changes(self) -> list[re.Match]:
         found = filter(None, map(_CHANGE.fullmatch, self.folder.names()))
         return sorted(found, key=lambda change: int(change[1]))
@@ -107,6 +104,23 @@ class Table:
         return snapshot, loads
 
 
+def append_together(loads: Mapping[Table, DataFrame], load_id: str | None = None) -> list[DataFrame]:
+    """:meth:`Table.append` for several tables, which are written side by side and then published in order.
+
+    So a failed write leaves all of them unchanged, and they disagree only for the moment between two renames.
+    """
+    load_id = load_id or uuid.uuid4().hex
+    if not _LOAD_ID.fullmatch(load_id):
+        raise ValueError(f"a load id consists of letters, digits, '_', '.' and '-', unlike {load_id!r}")
+    spark = next(iter(loads)).folder.spark
+    folders = {table: table._load(load_id) for table in loads}
+    lacking = [table for table in loads if folders[table] is None]
+    for table, staged in zip(lacking, concurrently(spark, lambda table: table._stage(loads[table]), lacking)):
+        folders[table] = table.folder / f"load={table._next_number()}-{load_id}"
+        staged.rename_to(folders[table])
+    return [spark.read.schema(rows.schema).parquet(folders[table].path) for table, rows in loads.items()]
+
+
 class KeyedTable(Table):
     """A table with one row per key, maintained by upserts.
 

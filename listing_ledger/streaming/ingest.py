@@ -6,14 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from listing_ledger.functions.arrays import last_value_by_key
 from listing_ledger.functions.urls import app_name_from_url
-from listing_ledger.history.load import LoadOptions, PageLoad, Warehouse
+from listing_ledger.history.load import PageLoad, Warehouse
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.crawl import final_address, is_enabled
 from listing_ledger.operators.frames import spread, stored
 from listing_ledger.operators.pages import LAYOUT, Layout, check_pages
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.tables import Table, union_by_name
+from listing_ledger.sources.tables import Table, append_together, union_by_name
 from listing_ledger.streaming.job import StreamJob, arrival_id
 
 
@@ -73,7 +74,7 @@ class PageExtraction(StreamJob):
 
     def take_in(self, pages: DataFrame, number: int) -> None:
         """Parse one micro-batch once and append to all five tables; a second call adds nothing."""
-        checked = stored(check_pages(spread(pages), self.layout).drop("items"))
+        checked = stored(check_pages(spread(pages), self.layout).drop("points"))
         accepted = checked.where(F.isnull("reason"))
         entries = accepted.select("fetch_id", F.posexplode("entries").alias("pos", "entry"))
 
@@ -87,8 +88,7 @@ class PageExtraction(StreamJob):
             self.payloads: accepted.select("fetch_id", "app_name", "payload", "matching_scripts"),
             self.quarantine: pages.join(checked.select("fetch_id", "reason").dropna(), "fetch_id"),
         }
-        for table, rows in outputs.items():
-            table.append(rows, arrival_id(number))
+        append_together(outputs, arrival_id(number))
 
     def read(self) -> DataFrame:
         """Per page, why it was quarantined or else how many entries, tiles and star votes it gave."""

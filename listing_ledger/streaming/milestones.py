@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from listing_ledger.functions.changelog import install_level
-from listing_ledger.operators.changelog import install_events, pair_milestones
+from listing_ledger.operators.changelog import install_events, pair_milestones, with_date
 from listing_ledger.operators.frames import with_computed
 from listing_ledger.operators.ranking import last_n_per_group
 from listing_ledger.sources.folders import Folder
@@ -54,7 +54,7 @@ class LatestMilestones(StreamJob):
         self.milestones = KeyedTable(folder / "latest_milestones", "app_name string, date timestamp_ntz, label string", _last_two)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        milestones = install_events(entries).select("app_name", "date", "label").dropna()
+        milestones = install_events(with_date(entries)).select("app_name", "date", "label").dropna()
         return milestones.writeStream.foreachBatch(lambda rows, _: self.milestones.upsert(rows))
 
     def read(self) -> DataFrame:

@@ -67,7 +67,7 @@ def catalog_table(folder: Folder) -> KeyedTable:
 def catalog_candidates(entries: DataFrame, sheet: DataFrame) -> DataFrame:
     """The summary of each app in each batch as rows for :func:`catalog_table`."""
     seen = entries.groupBy(*APP_IN_BATCH).agg(F.max("fetched_at").alias("seen_at"))
-    summaries = app_summary(entries).join(seen, list(APP_IN_BATCH))
+    summaries = app_summary(with_date(entries)).join(seen, list(APP_IN_BATCH))
     return lookup(summaries, enabled_batches(sheet).select("batch_id", "developer"), ["batch_id"]).select(
         "app_name", "batch_id", "developer", F.col("seen_at").alias("first_seen_at"), "seen_at", *_CATALOG_FACTS
     )

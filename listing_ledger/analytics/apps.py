@@ -28,9 +28,8 @@ def last_visit() -> Column:
 def dated_milestones(entries: DataFrame) -> DataFrame:
     """``app_name``, ``day`` and install ``level`` of every entry that states one, repeats included."""
     description = F.col("description")
-    milestones = with_computed(
-        entries.where(mentions_installs(description)), day=parse_day(F.col("date_text")), level=install_level(description)
-    )
+    day, level = parse_day(F.col("date_text")), install_level(description)
+    milestones = with_computed(entries.where(mentions_installs(description)), day=day, level=level)
     return milestones.select("app_name", "day", "level").dropna()
 
 
@@ -74,5 +73,5 @@ def with_developer(apps: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def _unpack_release(apps: DataFrame) -> DataFrame:
-    facts = with_computed(apps, released_on=F.col("release.day"), category=listed_category(F.col("release.description")))
-    return facts.drop("release")
+    category = listed_category(F.col("release.description"))
+    return with_computed(apps, released_on=F.col("release.day"), category=category).drop("release")

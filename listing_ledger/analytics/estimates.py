@@ -31,9 +31,8 @@ def updated_apps(sketches: DataFrame) -> DataFrame:
 def rating_quantiles(ratings: DataFrame) -> DataFrame:
     """The number of daily ratings in each month and their 10th, 50th and 90th percentile, to 0.1 percent of rank."""
     quantiles = F.percentile_approx("rating", [0.1, 0.5, 0.9], accuracy=1_000)
-    return ratings.groupBy(month_of(F.col("day")).alias("month")).agg(
-        F.count("*").alias("ratings"), *(quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90")))
-    )
+    columns = (quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90")))
+    return ratings.groupBy(month_of(F.col("day")).alias("month")).agg(F.count("*").alias("ratings"), *columns)
 
 
 def crawl_overlap(entries: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ def milestone_survival(entries: DataFrame, level: int = 10_000) -> DataFrame:
     category = Window.partitionBy("category")
     at_risk = durations.withColumn("at_risk", F.sum("apps").over(category.orderBy(F.desc("days"))))
     survival = F.product(1 - F.col("reached") / F.col("at_risk")).over(category.orderBy("days"))
-    return at_risk.where(F.col("reached") > 0).select("category", "days", "at_risk", "reached", survival.alias("survival"))
+    events = at_risk.where(F.col("reached") > 0)
+    return events.select("category", "days", "at_risk", "reached", survival.alias("survival"))

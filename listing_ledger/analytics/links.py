@@ -20,11 +20,9 @@ def resolve_redirects(app_pages: DataFrame) -> DataFrame:
     chains = ends.select(F.col("node").alias("url"), F.struct("end", "hops").alias("chain"))
     no_redirect = F.struct(F.col("url").alias("end"), F.lit(0).cast("bigint").alias("hops"))
     chain = F.coalesce("chain", no_redirect)
-    return (
-        app_pages.select("url")
-        .distinct()
-        .join(chains, "url", "left")
-        .select("url", chain["end"].alias("current_url"), chain["hops"].alias("hops"), chain["end"].isNull().alias("looped"))
+    addresses = app_pages.select("url").distinct().join(chains, "url", "left")
+    return addresses.select(
+        "url", chain["end"].alias("current_url"), chain["hops"].alias("hops"), chain["end"].isNull().alias("looped")
     )
 
 

@@ -63,7 +63,8 @@ def rating_drop_alerts(ratings: DataFrame, days: int = 60, min_fall: float = 0.5
     """The days on which a rating lies at least ``min_fall`` below its peak of the preceding ``days``."""
     peak = F.max(F.struct(F.col("rating").alias("peak"), F.col("day").alias("peak_day"))).over(_days_around(-days, -1))
     peaks = ratings.withColumn("top", peak).select("app_name", "day", "rating", "top.*")
-    return peaks.withColumn("fall", F.round(F.col("peak") - F.col("rating"), _DECIMALS)).where(F.col("fall") >= min_fall)
+    fall = F.round(F.col("peak") - F.col("rating"), _DECIMALS)
+    return peaks.withColumn("fall", fall).where(fall >= min_fall)
 
 
 def rating_trend(ratings: DataFrame, flat_within: float = 0.1) -> DataFrame:

@@ -37,7 +37,8 @@ def update_waves(entries: DataFrame, sheet: DataFrame, max_gap_days: int = 7) ->
     apps = entries.groupBy("app_name").agg(F.collect_set(version_day()).alias("days"), last_visit())
     apps = checkpointed(with_developer(apps, sheet).select("developer", "app_name", "days"))
     updates = apps.select("developer", "app_name", F.explode("days").alias("day"))
-    days = number_stretches(updates.select("developer", "day").distinct(), ["developer"], "day", "day", F.lit(max_gap_days))
+    busy_days = updates.select("developer", "day").distinct()
+    days = number_stretches(busy_days, ["developer"], "day", "day", F.lit(max_gap_days))
     waves = (
         lookup(updates, days, ["developer", "day"])
         .groupBy("developer", "stretch")

@@ -26,7 +26,13 @@ def run_bounds(items: Column, starts_run: Callable[[Column], Column]) -> Column:
         ends = F.slice(F.array_append(starts, F.array_size(items)), 2, F.array_size(starts))
         return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.array_remove(F.transform(items, lambda item, at: F.when(starts_run(item), at).otherwise(-1)), -1), bounds)
+    marks = F.transform(items, lambda item, at: F.when(starts_run(item), at).otherwise(-1))
+    return let(F.array_remove(marks, -1), bounds)
+
+
+def key_value(key: Column, value: Column) -> Column:
+    """A ``(key, value)`` struct."""
+    return F.struct(key.alias("key"), value.alias("value"))
 
 
 def last_value_by_key(pairs: Column) -> Column:

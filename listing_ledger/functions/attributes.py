@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listing_ledger.functions.arrays import zip_shortest
+from listing_ledger.functions.arrays import key_value, zip_shortest
 from listing_ledger.functions.text import WHITE_SPACE, strip
 
 # A lit star is an image whose source contains this text.
@@ -24,7 +24,7 @@ def tile_value(text: Column) -> Column:
 
 def tile_pairs(tiles: Column) -> Column:
     """Clean an array of raw ``(tooltip, tile_text)`` structs into ``(key, value)`` structs."""
-    return F.transform(tiles, lambda tile: _pair(tile_key(tile["tooltip"]), tile_value(tile["tile_text"])))
+    return F.transform(tiles, lambda tile: key_value(tile_key(tile["tooltip"]), tile_value(tile["tile_text"])))
 
 
 def count_stars(sources: Column) -> Column:
@@ -36,7 +36,7 @@ def star_pairs(votes: Column, sources: Column) -> Column:
     """Pair a block's vote cells with its star cells, as ``(star_<lit stars>, vote text)`` structs."""
 
     def entry(vote: Column, cell: Column) -> Column:
-        return _pair(F.concat(F.lit("star_"), count_stars(cell).cast("string")), strip(vote))
+        return key_value(F.concat(F.lit("star_"), count_stars(cell).cast("string")), strip(vote))
 
     return zip_shortest(votes, sources, entry)
 
@@ -50,7 +50,3 @@ def vote_count(vote: Column) -> Column:
 def attribute_column(key: Column, reserved: Collection[str]) -> Column:
     """The column that holds an attribute: its key, prefixed with ``tile_`` if empty or ``reserved``."""
     return F.when(key.isin("", *reserved), F.concat(F.lit("tile_"), key)).otherwise(key)
-
-
-def _pair(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))

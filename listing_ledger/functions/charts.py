@@ -10,7 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import let
-from listing_ledger.functions.literals import array_members, decode_literal, decode_plain, object_entry, plain_literal, string_value
+from listing_ledger.functions.literals import (
+    array_members,
+    decode_literal,
+    decode_plain,
+    object_entry,
+    plain_literal,
+    string_value,
+)
 from listing_ledger.functions.text import first_capture
 
 # How a script assigns the payload, and the key under which an object item holds its note.

@@ -1,7 +1,7 @@
 """Dates as the statistics site writes them, and calendar arithmetic that ignores the session's time zone."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,8 +46,9 @@ def date_form(text: Column) -> Column:
 
 
 def timestamp_literal(moment: datetime) -> Column:
-    """A zone-less timestamp that reads as ``moment`` does, whatever zone the machine is in."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    """``moment`` in UTC as a zone-less timestamp. A naive moment is taken as it reads, on any machine."""
+    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.lit(naive.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def month_of(moment: Column) -> Column:

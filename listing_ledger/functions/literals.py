@@ -5,6 +5,8 @@ text, or null for null, except that a string is its content after a leading spac
 ``'4.5'`` in a plain string column, which is several times faster to work with than a variant.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,10 +41,12 @@ def decode_plain(literal: Column, data_type: str) -> Column:
 
     A quoted key, being a string, starts with a space too.
     """
-    # Spark ignores whatever follows a complete value. A field after the literal is only reached if nothing does.
-    wrapped = F.concat(F.lit("{value:"), let(literal, _mark_strings), F.lit(",read_to_the_end:true}"))
-    decoded = F.from_json(wrapped, f"value {data_type}, read_to_the_end boolean, error string", _JSON_OPTIONS)
-    return let(decoded, lambda result: F.when(result["read_to_the_end"] & F.isnull(result["error"]), result["value"]))
+    return _decode(literal, data_type, lambda result: result["value"])
+
+
+def is_malformed(literal: Column) -> Column:
+    """Whether the literal fails to decode, which the literal ``null`` does not."""
+    return _decode(plain_literal(literal), "string", lambda result: result).isNull()
 
 
 def is_string(token: Column) -> Column:
@@ -97,6 +101,13 @@ def object_entry(token: Column, key: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda entry: entry["key"].isin(key, f" {key}")), F.lit(-1))
 
 
+def _decode(literal: Column, data_type: str, pick: Callable[[Column], Column]) -> Column:
+    # Spark ignores whatever follows a complete value. A field after the literal is only reached if nothing does.
+    wrapped = F.concat(F.lit("{value:"), let(literal, _mark_strings), F.lit(",read_to_the_end:true}"))
+    decoded = F.from_json(wrapped, f"value {data_type}, read_to_the_end boolean, error string", _JSON_OPTIONS)
+    return let(decoded, lambda result: F.when(result["read_to_the_end"] & F.isnull(result["error"]), pick(result)))
+
+
 def _mark_strings(literal: Column) -> Column:
     """Put a space after every quote.
 

@@ -36,7 +36,7 @@ class PageLoad:
     """
 
     def __init__(self, sheet: DataFrame, developer_pages: DataFrame, app_pages: DataFrame, options: LoadOptions):
-        self.options = options
+        self.options = options.started_now()
         links = batch_links(enabled_batches(sheet, options.base_url), developer_pages, options.layout)
         self.visits = checkpointed(follow_links(links, app_pages))
         checked = check_pages(visited_pages(self.visits, app_pages), options.layout, options.read_date)
@@ -84,7 +84,9 @@ class PageLoad:
             )
         )
         outcome = F.coalesce("dead_end", F.when(F.col("accepted") == 0, "no_accepted_pages"), F.lit("loaded"))
-        report = batches.select("batch_id", "run_id", outcome.alias("outcome"), "links", "missing", "rejected", "accepted")
+        report = batches.select(
+            "batch_id", "run_id", outcome.alias("outcome"), "links", "missing", "rejected", "accepted"
+        )
         for name, rows in {"download_rows": downloads, "rating_rows": ratings}.items():
             report = report.join(rows.groupBy("batch_id").agg(F.count("*").alias(name)), "batch_id", "left")
         return report.fillna(0, ["download_rows", "rating_rows"])
@@ -101,7 +103,7 @@ class PayloadLoad:
     """Archived rating payloads, decoded and judged once."""
 
     def __init__(self, payloads: DataFrame, options: LoadOptions):
-        self.options = options
+        self.options = options.started_now()
         refused_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
         checked = check_payloads(payloads, options.read_date)
         self.checked = checkpointed(checked.select(*VISIT, "app_name", "points", "reason", refused_payload))
@@ -134,6 +136,7 @@ def resume_load(
     Appends are atomic, so a table that has a row of a batch has all of them. Each table is given the batches
     that it lacks, and one that lacks nothing is left untouched.
     """
+    options = options.started_now()
     downloads_before, ratings_before = _rows_per_batch(warehouse.downloads), _rows_per_batch(warehouse.ratings)
 
     fragments = [_outside(table, downloads_before) for table in (entries, tiles, cells)]

@@ -1,6 +1,6 @@
 """The settings of a load."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from listing_ledger.functions.dates import DateReader, parse_timestamp
@@ -13,7 +13,7 @@ class LoadOptions:
     """How a load reads the site and what it writes.
 
     Attributes:
-        load_time: The ``inserted_at`` of both histories, in UTC.
+        load_time: The ``inserted_at`` of both histories, in UTC. By default, the moment each load starts.
         base_url: What a developer's name is appended to, to give the address of its page.
         layout: The site's selectors.
         read_date: How dates are read. Pass ``parse_free_form`` for a site that uses other spellings.
@@ -21,9 +21,13 @@ class LoadOptions:
         with_change_type: Add the site's label of each entry to the download history.
     """
 
-    load_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    load_time: datetime | None = None
     base_url: str = DEVELOPER_BASE_URL
     layout: Layout = LAYOUT
     read_date: DateReader = parse_timestamp
     tidy: bool = False
     with_change_type: bool = False
+
+    def started_now(self) -> "LoadOptions":
+        """These options with the load time fixed, so that all that one load writes carries the same."""
+        return replace(self, load_time=self.load_time or datetime.now(UTC))

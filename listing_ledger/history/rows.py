@@ -47,19 +47,24 @@ RATING_COLUMNS = (*PLACE_COLUMNS, "rating_history_date", "rating_moving_avg", "r
 
 # Names that an attribute cannot take: the history's own, and those of the input it is built from.
 _INPUT_COLUMNS = ("fetch_id", "changelog_entries", "date_text", "status_text", "change_type")
-RESERVED_COLUMNS = (*ENTRY_COLUMNS, *DERIVED_COLUMNS, OVERFLOW_COLUMN, *_INPUT_COLUMNS)
+RESERVED_COLUMNS = (*ENTRY_COLUMNS, *DERIVED_COLUMNS, OVERFLOW_COLUMN, "entry_year", *_INPUT_COLUMNS)
 
 
 def download_rows_from_fragments(
     entries: DataFrame, tiles: DataFrame, cells: DataFrame, options: LoadOptions
 ) -> DataFrame:
-    """The download history of raw changelog entries, tiles and star cells: one row per entry."""
+    """The download history of raw changelog entries, tiles and star cells: one row per entry.
+
+    Summaries and attributes are first gathered per visit. The entries are then shuffled only once, and by
+    their page, so the entries of a hot app or batch are spread as evenly as any others.
+    """
     attributes = with_column_keys(attribute_rows(tiles, cells), RESERVED_COLUMNS)
     columns = find_columns(attributes)
+    visit = [*VISIT, "app_name"]
+    context = lookup(entries.select(visit).distinct(), _summaries(entries, options), APP_IN_BATCH)
+    context = lookup(context, widen(visit_attributes(attributes), columns), VISIT)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
-    rows = lookup(rows, _summaries(entries, options), APP_IN_BATCH)
-    rows = lookup(rows, widen(visit_attributes(attributes), columns), VISIT)
-    return _download_columns(rows, columns, options)
+    return _download_columns(lookup(rows, context, visit), columns, options)
 
 
 def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadOptions) -> DataFrame:
@@ -73,7 +78,9 @@ def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadO
         F.concat("tiles", "stars"), lambda pair: pair.withField("key", attribute_column(pair["key"], RESERVED_COLUMNS))
     )
     columns = find_columns(pages.select(F.inline(pairs)))
-    content = pages.select("fetch_id", F.col("entries").alias("changelog_entries"), last_value_by_key(pairs).alias("attributes"))
+    content = pages.select(
+        "fetch_id", F.col("entries").alias("changelog_entries"), last_value_by_key(pairs).alias("attributes")
+    )
 
     entries = _unnest_entries(lookup(visits, content.drop("attributes"), ["fetch_id"], "inner"))
     rows = lookup(visits, _summaries(entries, options), APP_IN_BATCH)
@@ -84,7 +91,7 @@ def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadO
 def rating_rows(accepted: DataFrame, options: LoadOptions) -> DataFrame:
     """The rating history of visits whose payloads were checked and accepted."""
     rows = item_rows(accepted, [*VISIT, "app_name"], options.read_date)
-    return rows.withColumn("inserted_at", timestamp_literal(options.load_time)).select(*RATING_COLUMNS)
+    return _stamped(rows, options).select(*RATING_COLUMNS)
 
 
 def headline_columns(downloads: DataFrame) -> DataFrame:
@@ -95,8 +102,11 @@ def headline_columns(downloads: DataFrame) -> DataFrame:
 
 def _summaries(entries: DataFrame, options: LoadOptions) -> DataFrame:
     """The load time is part of the summary, so an app without a version entry has neither."""
-    summaries = app_summary(with_date(entries, options.read_date), options.tidy)
-    return summaries.withColumn("inserted_at", timestamp_literal(options.load_time))
+    return _stamped(app_summary(with_date(entries, options.read_date), options.tidy), options)
+
+
+def _stamped(rows: DataFrame, options: LoadOptions) -> DataFrame:
+    return rows.withColumn("inserted_at", timestamp_literal(options.started_now().load_time))
 
 
 def _unnest_entries(visits: DataFrame) -> DataFrame:

@@ -131,13 +131,16 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Col
 
 
 def _area_under_roc(predictions: DataFrame) -> DataFrame:
-    """The chance that an abandoned app has a higher risk than a maintained one, to four decimals of risk."""
+    """The chance that an abandoned app has a higher risk than a maintained one, to four decimals of risk.
+
+    Rounding leaves at most 10,001 rows for the running sum.
+    """
     bins = predictions.groupBy(F.round("risk", 4).alias("risk")).agg(
         F.count_if("abandoned").alias("abandoned"), F.count_if(~F.col("abandoned")).alias("maintained")
     )
     outranked = F.sum("maintained").over(Window.orderBy("risk")) - F.col("maintained") / 2
     abandoned, maintained = F.sum("abandoned"), F.sum("maintained")
+    area = F.try_divide(F.sum(F.col("abandoned") * F.col("outranked")), abandoned * maintained.cast("double"))
     return bins.withColumn("outranked", outranked).agg(
-        F.zeroifnull(abandoned + maintained).alias("held_out_rows"),
-        F.try_divide(F.sum(F.col("abandoned") * F.col("outranked")), abandoned * maintained.cast("double")).alias("area_under_roc"),
+        F.zeroifnull(abandoned + maintained).alias("held_out_rows"), area.alias("area_under_roc")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from listing_ledger.operators.frames import checkpointed
 # A model holds one weight per label and hashed token, so both numbers are bounded.
 MAX_LABELS = 500
 _HASHED_TOKENS = 2**15
-_SMOOTHING = 0.05
+
+# Every token counts as if it had also been seen this often, spread over the labels as all rows are.
+_PRIOR_SIGHTINGS = 3
 
 
 def classify_change_type(entries: DataFrame) -> Scored:
@@ -36,10 +39,13 @@ def predict_category(entries: DataFrame) -> Scored:
 def predict_label(rows: DataFrame, tokens: Column, label: str) -> DataFrame:
     """Add ``predicted``, from naive Bayes on the tokens of the labelled rows that are not ``held_out``.
 
-    Training is one pass of counting. The prediction is null only if there is nothing to learn from.
+    Smoothing pulls each token towards the overall mix of labels. An unseen token then says nothing, whereas
+    the usual even smoothing would make it favour some labels. The prediction is null only if there is nothing
+    to learn from.
     """
     teaches = ~F.col("held_out") & F.isnotnull(label)
-    labels = sorted(row[0] for row in rows.where(teaches).select(label).distinct().limit(MAX_LABELS + 1).collect())
+    counts = dict(rows.where(teaches).groupBy(label).count().limit(MAX_LABELS + 1).collect())
+    labels = sorted(counts)
     if len(labels) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a label")
     if len(labels) < 2:
@@ -47,8 +53,14 @@ def predict_label(rows: DataFrame, tokens: Column, label: str) -> DataFrame:
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS, binary=True)
     featured = hashing.transform(rows.withColumn("tokens", tokens))
-    training = featured.where(teaches).withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
-    model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="").fit(training)
+    index = (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
+    examples = featured.where(teaches).select(index, F.lit(1.0).alias("weight"), "features")
+    priors = rows.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit([_PRIOR_SIGHTINGS * counts[name] / sum(counts.values()) for name in labels])),
+        array_to_vector(F.array_repeat(F.lit(1.0), _HASHED_TOKENS)),
+    )
+    bayes = NaiveBayes(smoothing=0.0, weightCol="weight", rawPredictionCol="", probabilityCol="")
+    model = bayes.fit(examples.union(priors))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(featured).select(*rows.columns, predicted.alias("predicted"))
 

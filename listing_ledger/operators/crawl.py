@@ -11,7 +11,7 @@ from listing_ledger.functions.urls import (
     resolve_url,
 )
 from listing_ledger.operators.frames import spread
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import lookup, with_ids
 from listing_ledger.operators.pages import LAYOUT, Layout, extract, hrefs
 from listing_ledger.operators.ranking import last_per_group
 
@@ -88,5 +88,4 @@ def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:
 
 def visited_pages(visits: DataFrame, app_pages: DataFrame) -> DataFrame:
     """The ``fetch_id`` and ``html`` of the pages that the visits lead to, once each however often linked."""
-    pages = spread(app_pages.select("fetch_id", "html"))
-    return pages.join(visits.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    return with_ids(spread(app_pages.select("fetch_id", "html")), visits, "fetch_id")

@@ -35,15 +35,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
-    """:func:`checkpointed`, with aggregates of the rows gathered in the same pass."""
-    observation = Observation()
-    saved = checkpointed(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return saved, observation.get
-
-
 def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder as Parquet, for several readers that each want other columns."""
+    """Like :func:`checkpointed`, but as a Parquet table.
+
+    That takes a little longer, but readers can skip columns, and Spark knows the result's true size. A
+    checkpoint inherits an estimate, which grows without bound in a loop that joins a frame with itself.
+    """
     path = (scratch_folder(rows.sparkSession, "stored") / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`checkpointed`, with aggregates of the rows gathered in the same pass."""
+    observed, observation = _observe(rows, totals)
+    return checkpointed(observed), observation.get
+
+
+def stored_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`stored`, with aggregates of the rows gathered in the same pass."""
+    observed, observation = _observe(rows, totals)
+    return stored(observed), observation.get
+
+
+def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation

@@ -1,7 +1,7 @@
 """Iterative algorithms on edge lists with the columns ``node`` and ``target``.
 
-Every pass ends in a checkpoint in the shared folder, so plans stay short and a lost executor costs one pass
-at most. Whether to go on is observed while that checkpoint is written, not by another job.
+Every pass is saved to the shared folder, so plans stay short and a lost executor costs one pass at most.
+Whether to go on is observed while the pass is written, not by another job.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.operators.frames import checkpointed, checkpointed_with
+from listing_ledger.operators.frames import checkpointed, checkpointed_with, stored_with
 from listing_ledger.operators.joins import lookup
 
 EDGES_PER_SLICE = 100_000
@@ -23,7 +23,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     which no chain ends proves that only loops are left.
     """
     paths = pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    paths, totals = checkpointed_with(paths, open=F.count("*"))
+    paths, totals = stored_with(paths, open=F.count("*"))
     was_open = None
     while totals["open"] not in (0, was_open):
         was_open = totals["open"]
@@ -34,7 +34,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        paths, totals = checkpointed_with(longer, open=F.count_if(~F.col("ended")))
+        paths, totals = stored_with(longer, open=F.count_if(~F.col("ended")))
     ended = F.col("ended")
     return paths.select("node", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("hops")).alias("hops"))
 
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("node", "target").alias("high"), F.least("node", "target").alias("low"))
-    links, totals = checkpointed_with(links.where(high != low).distinct(), moved=F.count("*"))
+    links, totals = stored_with(links.where(high != low).distinct(), moved=F.count("*"))
     while totals["moved"]:
         # Large star: a link's lower end moves on to that node's own least neighbour.
         lowered = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), ["low"]).select(
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != least)).alias("moved"),
         )
         merged = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, totals = checkpointed_with(merged, moved=F.count_if("moved"))
+        links, totals = stored_with(merged, moved=F.count_if("moved"))
     return links.select(high.alias("node"), low.alias("root"))
 
 
@@ -94,28 +94,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         .unionByName(nodes.select("node"), True)
     )
     degrees = ends.groupBy("node").agg(F.count("outgoing").alias("out_links"), F.count("incoming").alias("in_links"))
-    state, totals = checkpointed_with(degrees.withColumn("received", F.lit(0.0)), nodes=F.count("*"))
+    state, totals = checkpointed_with(degrees, nodes=F.count("*"))
     node_count = max(totals["nodes"], 1)
     slices = F.ceil(F.col("out_links") / EDGES_PER_SLICE)
-    sliced = lookup(edges, state, ["node"]).select("node", F.pmod(F.xxhash64("target"), slices).alias("slice"), "target")
+    own_slice = F.pmod(F.xxhash64("target"), slices).alias("slice")
+    sliced = lookup(edges, state, ["node"]).select("node", own_slice, "target")
 
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("out_links", "in_links", "received")]
     score = F.lit(1 / node_count)
     with _partitioned(checkpointed(sliced), "node", "slice") as sliced:
         for _ in range(iterations):
-            shares = state.where(F.col("out_links") > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                (damping * score / F.col("out_links")).alias("received"),
-            )
-            sent = sliced.join(shares, ["node", "slice"]).select(F.col("target").alias("node"), "received")
-            summed = (
-                sent.unionByName(state.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.sum(name).alias(name) for name in ("out_links", "in_links", "received")))
-            )
-            state, totals = checkpointed_with(summed, received=F.sum("received"))
+            share = (damping * score / F.col("out_links")).alias("received")
+            shares = state.where("out_links > 0").select("node", each_slice, share)
+            sent = sliced.join(shares.hint("merge"), ["node", "slice"]).selectExpr("target AS node", "received")
+            summed = sent.unionByName(state.drop("received"), allowMissingColumns=True).groupBy("node").agg(*sums)
+            state, totals = checkpointed_with(summed, received=sums[-1])
             # Whatever did not travel along an edge is shared evenly.
-            score = F.col("received") + (1 - (totals["received"] or 0)) / node_count
+            score = F.col("received") + (1 - totals["received"]) / node_count
     return state.select("node", score.alias("score"), "in_links")
 
 

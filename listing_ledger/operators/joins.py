@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A million 64-bit keys make a broadcast of some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
@@ -18,3 +21,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
+
+
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range of values that ``column`` has in ``rows``, with which a scan can skip files."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a large table whose numeric id occurs in ``wanted``, which should be cheap to read twice.
+
+    Ids grow over time, so their range lets the scan skip the files of other periods. If few are wanted, they
+    are broadcast and the table is not shuffled at all.
+    """
+    ids = wanted.select(id_column).dropna()
+    count, first, last = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    nearby = rows.where(F.col(id_column).between(first, last))
+    if count <= MAX_BROADCAST_IDS:
+        return nearby.join(F.broadcast(ids), id_column, "left_semi")
+    return lookup(nearby, ids.distinct(), [id_column], "left_semi")

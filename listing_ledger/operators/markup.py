@@ -43,6 +43,9 @@ _IMPLIED_ENDS = {
     "body": [({"head"}, _SCOPE)],
 }
 
+# How many open elements a tag looks through. Browsers limit nesting likewise, to keep parsing linear.
+_MAX_REACH = 512
+
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?: ((?i:(iframe|noembed|noframes|script|style|textarea|title|xmp))(?=[\s/>]){_TAG_BODY})>
@@ -143,10 +146,11 @@ class _Tree:
 
     def _nearest(self, names, barriers=()) -> int:
         """The depth of the innermost open element among ``names``; 0 if a barrier comes first."""
-        depth = len(self.open) - 1
-        while depth and (tag := self.open[depth].tag) not in names:
-            depth = 0 if tag in barriers else depth - 1
-        return depth
+        for depth in range(len(self.open) - 1, max(len(self.open) - _MAX_REACH, 0), -1):
+            tag = self.open[depth].tag
+            if tag in names or tag in barriers:
+                return depth if tag in names else 0
+        return 0
 
     def _close_from(self, depth: int) -> None:
         while depth and (len(self.open) > depth or self.open[-1] in self.overdue):

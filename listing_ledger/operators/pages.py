@@ -20,7 +20,7 @@ from listing_ledger.functions.arrays import last_value_by_key, zip_shortest
 from listing_ledger.functions.attributes import star_pairs, tile_pairs
 from listing_ledger.functions.charts import PAYLOAD_ASSIGNMENT, script_payloads
 from listing_ledger.functions.dates import DateReader, parse_timestamp
-from listing_ledger.functions.literals import decode_literal
+from listing_ledger.functions.literals import is_malformed
 from listing_ledger.functions.text import clean_text
 from listing_ledger.functions.urls import linked_app, resolve_url
 from listing_ledger.operators import markup
@@ -62,12 +62,12 @@ class Layout:
 LAYOUT = Layout()
 
 
-def extract(pages: DataFrame, **fields: Field) -> DataFrame:
-    """Replace the ``html`` column by the given fields. Null html reads as an empty page.
+def extract(pages: DataFrame, keep_html: bool = False, **fields: Field) -> DataFrame:
+    """Add the given fields of the ``html`` column, and drop it unless told to keep it. Null reads as empty.
 
     Spark cannot prune columns or push filters through this step, so select and filter before it.
     """
-    kept = [field for field in pages.schema if field.name != "html"]
+    kept = [field for field in pages.schema if keep_html or field.name != "html"]
     added = StructType.fromDDL(", ".join(f"{name} {field.data_type}" for name, field in fields.items()))
     readers = [field.read for field in fields.values()]
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
@@ -79,7 +79,7 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
                 sources = part["html"].cast(pa.large_binary()).to_pylist()
                 trees = (parse_html(source and source.decode(errors="replace")) for source in sources)
                 columns = zip(*([read(tree) for read in readers] for tree in trees))
-                part = part.drop_columns("html")
+                part = part.select([field.name for field in kept])
                 for (name, arrow_type), values in zip(arrow_types.items(), columns):
                     part = part.append_column(name, pa.array(values, arrow_type))
                 yield part
@@ -176,7 +176,9 @@ def page_payloads(pages: DataFrame) -> DataFrame:
     ).drop("scripts")
 
 
-def check_pages(pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader = parse_timestamp) -> DataFrame:
+def check_pages(
+    pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader = parse_timestamp, keep_refused: bool = False
+) -> DataFrame:
     """Read app pages in full and judge whether each can be loaded.
 
     Replaces ``html`` by the cleaned ``entries``, the ``tiles`` and ``stars`` as key-value pairs in page order,
@@ -187,9 +189,12 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader
     * ``star_src``: an image in a paired star cell has no source.
     * Those of :func:`~listing_ledger.operators.ratings.check_payloads`, where ``bad_payload`` also covers an
       earlier chart script that does not decode, and ``bad_date`` also covers the changelog's dates.
+
+    With ``keep_refused``, ``html`` stays for the pages that have a reason, so they need not be read again.
     """
     raw = extract(
         pages,
+        keep_refused,
         raw_entries=raw_entries(layout),
         tiles=raw_tiles(layout),
         blocks=raw_star_blocks(layout),
@@ -204,7 +209,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader
     reason = (
         F.when(F.exists("raw_entries", _lacks_span), "changelog_span")
         .when(F.exists("blocks", _lacks_source), "star_src")
-        .when(F.exists(earlier_payloads, lambda payload: decode_literal(payload).isNull()), "bad_payload")
+        .when(F.exists(earlier_payloads, is_malformed), "bad_payload")
         .when(F.isnotnull("payload_reason"), F.col("payload_reason"))
         .when(has_bad_date(F.col("entries.date_text"), read_date), "bad_date")
     )
@@ -217,6 +222,7 @@ def check_pages(pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader
         F.array_size("payloads").cast("bigint").alias("matching_scripts"),
         "points",
         "reason",
+        *([F.when(F.isnotnull("reason"), F.col("html")).alias("html")] if keep_refused else []),
     )
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from listing_ledger.functions.arrays import let, run_bounds
 from listing_ledger.functions.charts import annotation_text, chart_points, has_annotation, series_values
 from listing_ledger.functions.dates import DateReader, parse_day, parse_timestamp
-from listing_ledger.functions.literals import is_blank, is_object, is_string, number_or_flag, number_value, string_value, token_kind
+from listing_ledger.functions.literals import (
+    is_blank,
+    is_object,
+    is_string,
+    number_or_flag,
+    number_value,
+    string_value,
+    token_kind,
+)
 from listing_ledger.functions.text import empty_to_null
 from listing_ledger.operators.frames import with_computed
 from listing_ledger.operators.ranking import last_per_group
@@ -100,14 +108,20 @@ def carry_rating_state(checked: DataFrame, keys: Sequence[str], labels: Column,
         date_text=string_value(F.get("items", "start")),
     )
     dated = runs.withColumn("rating_history_date", read_date(F.col("date_text")))
-    items = dated.select("*", F.posexplode("run").alias("at", "item"))
+    item, previous = F.col("item"), F.get("run", F.col("at") - 1)
+    # A note needs the items before it, and no more than the last one unless that is a note as well.
+    needed = F.when(is_object(previous), F.slice("run", 1, "at")).otherwise(F.array(previous))
+    items = with_computed(
+        dated.select("*", F.posexplode("run").alias("at", "item")),
+        label=F.get("run_labels", "at").cast("bigint"),
+        earlier=F.when(is_object(item), needed),
+    )
 
-    item, label = F.col("item"), F.get("run_labels", "at").cast("bigint")
-    before_note = F.try_element_at(F.filter(F.slice("run", 1, "at"), lambda earlier: ~is_object(earlier)), F.lit(-1))
+    before_note = F.try_element_at(F.filter("earlier", lambda earlier: ~is_object(earlier)), F.lit(-1))
     rating = F.when(is_object(item), let(before_note, number_or_flag)).otherwise(number_or_flag(item))
-    return items.where(label.isNotNull()).select(
+    return items.where(F.isnotnull("label")).select(
         *keys,
-        label.alias("label"),
+        "label",
         "rating_history_date",
         F.nullif(rating, F.lit(0.0)).alias("rating_moving_avg"),
         F.when(is_object(item), empty_to_null(annotation_text(item))).alias("rating_status"),

@@ -48,7 +48,8 @@ def first_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widen_attributes(spark: SparkSession, data_dir: str, keys: Sequence[str] = USUAL_ATTRIBUTES) -> DataFrame:
     """One row per visit, with a text column for each of the given attribute keys."""
-    rows = attributes.attribute_rows(read_table(spark, data_dir, "info_tiles"), read_table(spark, data_dir, "star_cells"))
+    tiles, cells = read_table(spark, data_dir, "info_tiles"), read_table(spark, data_dir, "star_cells")
+    rows = attributes.attribute_rows(tiles, cells)
     return attributes.widen(attributes.visit_attributes(rows), attributes.AttributeColumns(keys))
 
 

@@ -20,10 +20,11 @@ def latest_page_snapshots(spark: SparkSession, data_dir: str, output_dir: str |
 
 def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every app page the reason why it cannot be loaded, if any, and store those pages for inspection."""
-    verdicts = checkpointed(pages.check_pages(_app_html(spark, data_dir)).select("fetch_id", "reason"))
-    refused = read_table(spark, data_dir, "app_pages").join(verdicts.where(F.isnotnull("reason")), "fetch_id")
-    Table(output_folder(spark, output_dir, "quarantine") / "page_quarantine").append(refused)
-    return verdicts
+    fetches = read_table(spark, data_dir, "app_pages")
+    verdicts = checkpointed(pages.check_pages(spread(fetches), keep_refused=True).select(*fetches.columns, "reason"))
+    quarantine = Table(output_folder(spark, output_dir, "quarantine") / "page_quarantine")
+    quarantine.append(verdicts.where(F.isnotnull("reason")))
+    return verdicts.select("fetch_id", "reason")
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

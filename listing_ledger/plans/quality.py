@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_ledger.analytics import estimates
-from listing_ledger.operators.frames import checkpointed, spread
+from listing_ledger.operators.frames import spread
 from listing_ledger.operators.pages import check_pages
 from listing_ledger.quality import changes, coverage, dates, entries, layouts, recovery
 from listing_ledger.sources.crawl import read_table
@@ -92,8 +92,8 @@ def page_layout_groups(spark: SparkSession, data_dir: str, output_dir: str | Non
 def recover_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog entries, tiles and votes that can be saved from pages which a load refuses."""
     pages = read_table(spark, data_dir, "app_pages").select("fetch_id", "html")
-    verdicts = check_pages(spread(pages)).select("fetch_id", "reason")
-    return recovery.salvage(pages.join(checkpointed(verdicts.where(F.isnotnull("reason"))), "fetch_id"))
+    refused = check_pages(spread(pages), keep_refused=True).where(F.isnotnull("reason"))
+    return recovery.salvage(refused.select("fetch_id", "reason", "html"))
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

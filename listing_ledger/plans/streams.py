@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_ledger.history.options import LoadOptions
 from listing_ledger.plans.history import OPTIONS
-from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.streaming.ingest import BatchIngest, PageExtraction
-from listing_ledger.streaming.job import StreamJob, replay
+from listing_ledger.streaming.job import replay
 from listing_ledger.streaming.milestones import LatestMilestones, MilestoneAlerts
 from listing_ledger.streaming.monitoring import CrawlSessions, FetchHealth, LinkFetchLag
 
@@ -20,38 +19,34 @@ def incremental_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
 ) -> DataFrame:
     """Load both histories batch by batch as sheet rows arrive, and count what they hold per batch and app."""
-    return _replay(BatchIngest(output_folder(spark, output_dir, "ingest"), data_dir, options), data_dir, "watchlist")
+    return replay(BatchIngest(output_folder(spark, output_dir, "ingest"), data_dir, options), data_dir)
 
 
 def stream_page_extraction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split arriving app pages into fragment tables or the quarantine, and report on every page."""
-    return _replay(PageExtraction(output_folder(spark, output_dir, "extraction")), data_dir, "app_pages")
+    return replay(PageExtraction(output_folder(spark, output_dir, "extraction")), data_dir)
 
 
 def stream_milestone_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each install level of each app, the first time that a crawl shows it."""
-    return _replay(MilestoneAlerts(output_folder(spark, output_dir, "alerts")), data_dir, "changelog_entries")
+    return replay(MilestoneAlerts(output_folder(spark, output_dir, "alerts")), data_dir)
 
 
 def stream_latest_milestones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each app's two newest install milestones up to date as entries arrive."""
-    return _replay(LatestMilestones(output_folder(spark, output_dir, "milestones")), data_dir, "changelog_entries")
+    return replay(LatestMilestones(output_folder(spark, output_dir, "milestones")), data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, hour by hour, the fetches that went wrong in one way or another."""
-    return _replay(FetchHealth(output_folder(spark, output_dir, "health")), data_dir, "app_pages")
+    return replay(FetchHealth(output_folder(spark, output_dir, "health")), data_dir)
 
 
 def stream_link_fetch_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how long each link waited for its fetch, and show the links that got none within six hours."""
-    return _replay(LinkFetchLag(output_folder(spark, output_dir, "lag")), data_dir, "developer_pages", "app_pages")
+    return replay(LinkFetchLag(output_folder(spark, output_dir, "lag")), data_dir)
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each batch's visits where the crawl stalled for over five minutes, and measure the pace between."""
-    return _replay(CrawlSessions(output_folder(spark, output_dir, "sessions")), data_dir, "rating_payloads")
-
-
-def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    return replay(job, {name: read_table(job.folder.spark, data_dir, name) for name in names})
+    return replay(CrawlSessions(output_folder(spark, output_dir, "sessions")), data_dir)

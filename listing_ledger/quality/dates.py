@@ -20,10 +20,13 @@ def read_all_dates(entries: DataFrame, payloads: DataFrame, day_first: bool = Fa
     )
     text = F.col("date_text")
     counted = texts.groupBy("source", text, F.col("fetched_at").cast("date").alias("today")).count()
-    read = with_computed(counted, absolute=parse_free_form(text, day_first), relative=parse_relative(text, F.col("today")))
-    reading = F.when(F.isnotnull("absolute"), "absolute").when(F.isnotnull("relative"), "relative").otherwise("unreadable")
+    read = with_computed(
+        counted, absolute=parse_free_form(text, day_first), relative=parse_relative(text, F.col("today"))
+    )
+    reading = F.when(F.isnotnull("absolute"), "absolute").when(F.isnotnull("relative"), "relative")
+    date = F.coalesce("absolute", "relative")
     return (
         read.where(text.isNotNull())
-        .groupBy("source", text, F.coalesce("absolute", "relative").alias("date"), reading.alias("reading"))
+        .groupBy("source", text, date.alias("date"), reading.otherwise("unreadable").alias("reading"))
         .agg(F.sum("count").alias("occurrences"))
     )

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from listing_ledger.analytics.apps import dated_milestones
 from listing_ledger.functions.attributes import tile_key
-from listing_ledger.functions.changelog import download_level, install_level, mentions_installs, mentions_version, wording
+from listing_ledger.functions.changelog import (
+    download_level,
+    install_level,
+    mentions_installs,
+    mentions_version,
+    wording,
+)
 from listing_ledger.functions.dates import date_form, month_of
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.ranking import last_per_group
@@ -13,16 +19,15 @@ from listing_ledger.operators.ranking import last_per_group
 
 def changelog_profile(entries: DataFrame) -> DataFrame:
     """Entries by crawl month and date spelling, to catch a new format before it breaks a load."""
-    groups = entries.groupBy(month_of(F.col("fetched_at")).alias("month"), date_form(F.col("date_text")).alias("date_form"))
-    profile = groups.agg(
+    month, form = month_of(F.col("fetched_at")).alias("month"), date_form(F.col("date_text")).alias("date_form")
+    profile = entries.groupBy(month, form).agg(
         F.count("*").alias("entries"),
         F.count_distinct("app_name").alias("apps"),
         F.count_if(F.isnull("description")).alias("null_descriptions"),
         F.max(F.length("description")).cast("bigint").alias("longest_description"),
     )
-    return profile.select(
-        "month", "date_form", "entries", _share_within("month").alias("share"), "apps", "null_descriptions", "longest_description"
-    )
+    share = _share_within("month").alias("share")
+    return profile.select("month", "date_form", "entries", share, "apps", "null_descriptions", "longest_description")
 
 
 def tag_type_agreement(entries: DataFrame) -> DataFrame:

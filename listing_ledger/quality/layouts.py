@@ -10,7 +10,7 @@ from listing_ledger.operators.markup import Selector
 from listing_ledger.operators.pages import LAYOUT, Field, Layout, extract
 
 # The elements that give a page its shape. Inline markup, rows and list items vary with the content.
-CONTAINERS = ("article", "aside", "div", "footer", "form", "h1", "header", "main", "nav", "ol", "section", "table", "title", "ul")
+CONTAINERS = frozenset("article aside div footer form h1 header main nav ol section table title ul".split())
 
 
 def page_layouts(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
@@ -73,7 +73,8 @@ def _nestings() -> Field:
         return ".".join([element.tag + identity, *sorted(element.get("class", "").split())])
 
     def read(page: Element) -> list[str]:
-        return [*{f"{name(outer)} > {name(inner)}" for outer in page.iter() for inner in outer if inner.tag in CONTAINERS}]
+        pairs = ((outer, inner) for outer in page.iter() for inner in outer if inner.tag in CONTAINERS)
+        return list({f"{name(outer)} > {name(inner)}" for outer, inner in pairs})
 
     return Field("array<string>", read)
 
@@ -85,4 +86,8 @@ def _sections_found(layout: Layout) -> Field:
         "stars": Selector(layout.star_block),
         "tiles": Selector(layout.tile_panel),
     }
-    return Field("array<string>", lambda page: [name for name, selector in sections.items() if selector.first(page) is not None])
+
+    def read(page: Element) -> list[str]:
+        return [name for name, selector in sections.items() if selector.first(page) is not None]
+
+    return Field("array<string>", read)

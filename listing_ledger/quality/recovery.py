@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.functions.arrays import zip_shortest
+from listing_ledger.functions.arrays import key_value, zip_shortest
 from listing_ledger.functions.attributes import tile_pairs
 from listing_ledger.operators.pages import (
     LAYOUT,
@@ -41,10 +41,11 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     pages = pages.withColumn("html", F.when(F.col("cut_off"), marked).otherwise(html))
     raw = extract(pages, entries=raw_entries(anywhere), tiles=raw_tiles(anywhere), blocks=raw_star_blocks(anywhere))
 
-    entries = F.transform(clean_entries(F.col("entries")), lambda e: _pair(e["date_text"], e["description"]))
+    entries = F.transform(clean_entries(F.col("entries")), lambda e: key_value(e["date_text"], e["description"]))
     countable = F.flatten(F.transform("blocks", _countable_cells))
     stars = F.zip_with(block_pairs(F.col("blocks")), countable, lambda pair, keep: F.when(keep, pair))
-    found = F.concat(_section("changelog", entries), _section("tiles", tile_pairs(F.col("tiles"))), _section("stars", stars))
+    sections = {"changelog": entries, "tiles": tile_pairs(F.col("tiles")), "stars": stars}
+    found = F.concat(*(_section(name, pairs) for name, pairs in sections.items()))
     rows = raw.select("*", F.inline(found)).drop("entries", "tiles", "blocks")
     return rows.where(F.isnotnull("value") & ~F.concat_ws("", "key", "value").contains(_CUT))
 
@@ -53,14 +54,9 @@ def _countable_cells(block: Column) -> Column:
     return zip_shortest(block["votes"], block["srcs"], lambda _, cell: F.forall(cell, F.isnotnull))
 
 
-def _pair(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
-
-
 def _section(name: str, pairs: Column) -> Column:
     def row(pair: Column, pos: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("section"), pos.cast("bigint").alias("pos"), pair["key"].alias("key"), pair["value"].alias("value")
-        )
+        place = F.lit(name).alias("section"), pos.cast("bigint").alias("pos")
+        return F.struct(*place, pair["key"].alias("key"), pair["value"].alias("value"))
 
     return F.transform(pairs, row)

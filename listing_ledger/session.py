@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split the oversized partitions of a join even where that costs a later step another shuffle.
+    # Split the oversized partitions of a join early, even where that costs a later step another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every pass; let Spark reclaim the passes that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

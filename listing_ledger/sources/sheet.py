@@ -42,7 +42,8 @@ def write_sheet(sheet: DataFrame, path: str) -> None:
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV sheet with the declared types. Columns are found by header, so people may add or move some."""
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    # With a null marker that no cell holds, only an unquoted empty cell is null and "" stays empty.
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0", mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
     require_columns(header)
     declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["watchlist"])}

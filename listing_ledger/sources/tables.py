@@ -44,10 +44,6 @@ class Table:
         """Whether anything has been written yet."""
         return bool(self._changes())
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether the load of this name is complete."""
-        return self._load(load_id) is not None
-
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows as they are now, optionally only the columns of ``schema``.
 

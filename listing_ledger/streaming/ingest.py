@@ -11,6 +11,7 @@ from listing_ledger.history.options import LoadOptions
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.crawl import final_address, is_enabled
 from listing_ledger.operators.frames import spread, stored
+from listing_ledger.operators.joins import within_range_of
 from listing_ledger.operators.pages import LAYOUT, Layout, check_pages
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import Folder
@@ -21,10 +22,12 @@ from listing_ledger.streaming.job import StreamJob, arrival_id
 class BatchIngest(StreamJob):
     """Appends to both histories for a stream of sheet rows, each announcing a batch whose pages are stored.
 
-    Batches never affect each other, so the job has no state. It looks at the page tables under ``pages_dir``
-    afresh for every arrival.
+    Batches never affect each other, so the job has no state. For every arrival it looks afresh at the page
+    tables under ``pages_dir``, and only at the runs that the arrival belongs to.
     """
 
+    INPUTS = ("watchlist",)
+
     def __init__(self, folder: Folder, pages_dir: str, options: LoadOptions):
         super().__init__(folder)
         self.warehouse = Warehouse(folder)
@@ -36,7 +39,9 @@ class BatchIngest(StreamJob):
 
     def take_in(self, sheet: DataFrame, number: int) -> None:
         """Load one micro-batch; a second call with the same number adds nothing."""
-        pages = (read_table(sheet.sparkSession, self.pages_dir, name) for name in ("developer_pages", "app_pages"))
+        in_runs = within_range_of(sheet, "run_id")
+        stores = (read_table(sheet.sparkSession, self.pages_dir, name) for name in ("developer_pages", "app_pages"))
+        pages = (store.where(in_runs) for store in stores)
         PageLoad(sheet, *pages, self.options).append_to(self.warehouse, arrival_id(number))
 
     def read(self) -> DataFrame:
@@ -59,6 +64,8 @@ class BatchIngest(StreamJob):
 class PageExtraction(StreamJob):
     """Splits a stream of app pages into four fragment tables, and quarantines the pages that are faulty."""
 
+    INPUTS = ("app_pages",)
+
     def __init__(self, folder: Folder, layout: Layout = LAYOUT):
         super().__init__(folder)
         self.layout = layout
@@ -74,7 +81,7 @@ class PageExtraction(StreamJob):
 
     def take_in(self, pages: DataFrame, number: int) -> None:
         """Parse one micro-batch once and append to all five tables; a second call adds nothing."""
-        checked = stored(check_pages(spread(pages), self.layout).drop("points"))
+        checked = stored(check_pages(spread(pages), self.layout, keep_refused=True).drop("points"))
         accepted = checked.where(F.isnull("reason"))
         entries = accepted.select("fetch_id", F.posexplode("entries").alias("pos", "entry"))
 
@@ -86,7 +93,7 @@ class PageExtraction(StreamJob):
             self.tiles: pairs("tiles", "tile_key", "tile_value"),
             self.stars: pairs("stars", "star_key", "votes"),
             self.payloads: accepted.select("fetch_id", "app_name", "payload", "matching_scripts"),
-            self.quarantine: pages.join(checked.select("fetch_id", "reason").dropna(), "fetch_id"),
+            self.quarantine: checked.where(F.isnotnull("reason")).select(*pages.columns, "reason"),
         }
         append_together(outputs, arrival_id(number))
 
@@ -96,7 +103,9 @@ class PageExtraction(StreamJob):
         fragments = union_by_name(
             [table.read("fetch_id bigint").withColumn("source", F.lit(name)) for name, table in counted.items()]
         )
-        counts = fragments.groupBy("fetch_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in counted))
+        counts = fragments.groupBy("fetch_id").agg(
+            *(F.count_if(F.col("source") == name).alias(name) for name in counted)
+        )
         verdict = "fetch_id bigint, app_name string, reason string"
         pages = self.payloads.read(verdict).unionByName(self.quarantine.read(verdict))
         return pages.join(counts, "fetch_id", "left").fillna(0)

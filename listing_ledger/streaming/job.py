@@ -1,19 +1,22 @@
 """What all streaming jobs share, and the replay of stored tables through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from listing_ledger.sources.crawl import stream_table
+from listing_ledger.sources.crawl import read_table, stream_table
 from listing_ledger.sources.folders import Folder
 
 
 class StreamJob(ABC):
     """A streaming query together with its tables and its checkpoint, all under one folder."""
 
+    # The crawl tables that the job takes as streams, in order.
+    INPUTS: ClassVar[tuple[str, ...]]
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -30,29 +33,32 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", (self.folder / "_checkpoint").path)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def watch(self, inbox: Folder, **trigger: str | bool) -> StreamingQuery:
+        """:meth:`start` on the Parquet files that arrive under ``<inbox>/<table>``."""
+        return self.start(*(stream_table(inbox.spark, (inbox / name).path, name) for name in self.INPUTS), **trigger)
+
 
 def arrival_id(number: int) -> str:
     """The load id of a micro-batch. Spark repeats a number only when it repeats the micro-batch."""
     return f"arrival-{number}"
 
 
-def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 2) -> DataFrame:
-    """Backfill a new job from stored crawl tables, given by name, and return its result.
+def replay(job: StreamJob, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Backfill a new job from the stored crawl tables, and return its result.
 
     Each table is dealt out over several deliveries without regard to time or key. The job is started after
     each delivery and stops when it has caught up, as it would under a scheduler.
     """
     waiting, inbox = job.folder / "_waiting", job.folder / "inbox"
-    for name, rows in tables.items():
-        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), deliveries)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
+    for name in job.INPUTS:
+        rows = read_table(job.folder.spark, data_dir, name).withColumn("delivery", F.floor(F.rand(0) * deliveries))
+        rows.write.partitionBy("delivery").parquet((waiting / name).path)
         (inbox / name).create()
 
-    streams = [stream_table(job.folder.spark, (inbox / name).path, name) for name in tables]
     for number in range(deliveries):
         delivery = f"delivery={number}"
-        for name in tables:
+        for name in job.INPUTS:
             if delivery in (waiting / name).names():
                 (waiting / name / delivery).rename_to(inbox / name / delivery)
-        job.start(*streams).awaitTermination()
+        job.watch(inbox).awaitTermination()
     return job.read()

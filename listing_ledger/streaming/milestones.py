@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from listing_ledger.functions.changelog import install_level
 from listing_ledger.operators.changelog import install_events, pair_milestones, with_date
-from listing_ledger.operators.frames import with_computed
+from listing_ledger.operators.frames import checkpointed, with_computed
 from listing_ledger.operators.ranking import last_n_per_group
 from listing_ledger.sources.folders import Folder
 from listing_ledger.sources.tables import KeyedTable, Table
@@ -20,9 +20,12 @@ class MilestoneAlerts(StreamJob):
     every sighting of a popular app's level to one task, while an aggregation combines them first.
     """
 
+    INPUTS = ("changelog_entries",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.alerts = Table(folder / "milestone_alerts", "app_name string, level bigint, batch_id bigint, fetched_at timestamp_ntz")
+        schema = "app_name string, level bigint, batch_id bigint, fetched_at timestamp_ntz"
+        self.alerts = Table(folder / "milestone_alerts", schema)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         sightings = with_computed(entries, level=install_level(F.col("description"))).where(F.isnotnull("level"))
@@ -43,15 +46,19 @@ class MilestoneAlerts(StreamJob):
         return self.alerts.read()
 
     def _append(self, alerts: DataFrame, number: int) -> None:
-        self.alerts.append(alerts, arrival_id(number))
+        # A replayed micro-batch must be computed even if its alerts are stored, or its state would be lost.
+        self.alerts.append(checkpointed(alerts), arrival_id(number))
 
 
 class LatestMilestones(StreamJob):
     """Keeps each app's last two distinct milestones over all batches. The table is the only state."""
 
+    INPUTS = ("changelog_entries",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.milestones = KeyedTable(folder / "latest_milestones", "app_name string, date timestamp_ntz, label string", _last_two)
+        schema = "app_name string, date timestamp_ntz, label string"
+        self.milestones = KeyedTable(folder / "latest_milestones", schema, _last_two)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         milestones = install_events(with_date(entries)).select("app_name", "date", "label").dropna()

@@ -8,8 +8,8 @@ from listing_ledger.functions.charts import PAYLOAD_ASSIGNMENT
 from listing_ledger.functions.dates import hour_of, seconds_between, time_slot
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import FETCH_ORDER, PAGE, final_address
-from listing_ledger.operators.frames import checkpointed_with
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.frames import checkpointed
+from listing_ledger.operators.joins import lookup, with_ids, within_range_of
 from listing_ledger.operators.pages import LAYOUT, Layout, page_links
 from listing_ledger.operators.sequences import next_event, number_stretches
 from listing_ledger.sources.folders import Folder
@@ -23,6 +23,7 @@ CONTENT_WARNING = "mature-warning"
 class FetchHealth(StreamJob):
     """Keeps hourly counts of a stream of app page fetches. The state is one row per run and hour."""
 
+    INPUTS = ("app_pages",)
     COUNTS = ("fetches", "failed", "redirected", "warnings", "no_chart")
 
     def __init__(self, folder: Folder):
@@ -58,6 +59,7 @@ class LinkFetchLag(StreamJob):
     for a better match for the links that it touches.
     """
 
+    INPUTS = ("developer_pages", "app_pages")
     _LINK = ("developer_fetch_id", "pos", *PAGE, "fetched_at")
 
     def __init__(self, folder: Folder, max_lag_seconds: int = 6 * 3_600, layout: Layout = LAYOUT):
@@ -84,10 +86,11 @@ class LinkFetchLag(StreamJob):
         new_links = page_links(arrivals.where("not is_app"), self.layout.app_link).select(
             F.col("fetch_id").alias("developer_fetch_id"), "pos", "run_id", F.col("link").alias("url"), "fetched_at"
         )
-        touched = lookup(self.links.read().drop("event"), fetches.select(*PAGE).distinct(), PAGE, "left_semi")
-        links, runs = checkpointed_with(touched.unionByName(new_links), first=F.min("run_id"), last=F.max("run_id"))
-        candidates = self.fetches.read().where(F.col("run_id").between(runs["first"], runs["last"]))
-        self.links.upsert(next_event(links, candidates, PAGE, "fetched_at", slot_seconds=600))
+        in_runs = within_range_of(arrivals, "run_id")
+        known_links = self.links.read().where(in_runs).drop("event")
+        touched = lookup(known_links, fetches.select(*PAGE).distinct(), PAGE, "left_semi")
+        links = checkpointed(touched.unionByName(new_links))
+        self.links.upsert(next_event(links, self.fetches.read().where(in_runs), PAGE, "fetched_at", slot_seconds=600))
 
     def read(self) -> DataFrame:
         """Every link with the fetch that followed it in time and the lag; both are null if none did."""
@@ -112,6 +115,8 @@ class CrawlSessions(StreamJob):
     take back. So visits are stored, and each arrival replaces the sessions of the batches that it touches.
     """
 
+    INPUTS = ("rating_payloads",)
+
     def __init__(self, folder: Folder, max_gap_seconds: int = 300):
         super().__init__(folder)
         self.max_gap_seconds = max_gap_seconds
@@ -127,16 +132,15 @@ class CrawlSessions(StreamJob):
 
     def take_in(self, visits: DataFrame, number: int) -> None:
         """Store one micro-batch of visits and recompute the sessions of their batches."""
-        batches = self.visits.append(visits, arrival_id(number)).select("batch_id").distinct()
-        first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
-        nearby = self.visits.read().where(F.col("batch_id").between(first, last))
-        sessions = crawl_sessions(lookup(nearby, batches, ["batch_id"], "left_semi"), self.max_gap_seconds)
+        arrived = self.visits.append(visits, arrival_id(number))
+        sessions = crawl_sessions(with_ids(self.visits.read(), arrived, "batch_id"), self.max_gap_seconds)
         self.sessions.upsert(sessions.withColumn("revision", F.lit(number).cast("bigint")))
 
     def read(self) -> DataFrame:
         """Every session with its visits and the mean seconds from one to the next."""
         duration = seconds_between(F.col("started_at"), F.col("ended_at")).cast("double")
-        return self.sessions.read().drop("revision").withColumn("seconds_per_page", F.try_divide(duration, F.col("visits") - 1))
+        pace = F.try_divide(duration, F.col("visits") - 1)
+        return self.sessions.read().drop("revision").withColumn("seconds_per_page", pace)
 
 
 def crawl_sessions(visits: DataFrame, max_gap_seconds: int) -> DataFrame:

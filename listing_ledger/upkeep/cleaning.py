@@ -17,14 +17,16 @@ def first_visits_only(entries: DataFrame) -> DataFrame:
 
     Visits with an empty ``app_name`` all stay, since they may be different apps.
     """
-    first_visits = entries.groupBy(*APP_IN_BATCH).agg(F.min("page_seq").alias("first_visit"))
-    keep = (F.col("page_seq") == F.col("first_visit")) | (F.col("app_name") == "")
-    return lookup(entries, first_visits, APP_IN_BATCH).where(keep).select(entries.columns).distinct()
+    unnamed_visit = F.when(F.col("app_name") == "", F.col("page_seq"))
+    first_visits = entries.groupBy(*APP_IN_BATCH, unnamed_visit).agg(F.min("page_seq").alias("page_seq"))
+    return lookup(entries, first_visits, [*APP_IN_BATCH, "page_seq"], "left_semi").select(entries.columns).distinct()
 
 
 def cleaning_report(entries: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per batch, how many rows :func:`first_visits_only` dropped as ``copies`` and as ``revisits``."""
-    before = entries.groupBy("batch_id").agg(F.count("*").alias("rows_in"), F.count_distinct("page_seq", "pos").alias("unique"))
+    before = entries.groupBy("batch_id").agg(
+        F.count("*").alias("rows_in"), F.count_distinct("page_seq", "pos").alias("unique")
+    )
     after = cleaned.groupBy("batch_id").agg(F.count("*").alias("rows_kept"))
     return before.join(after, "batch_id").select(
         "batch_id",
@@ -52,6 +54,15 @@ def compact_by_year(table: Table, date: str = "date") -> None:
         table.replace(rows.hint("rebalance", "entry_year"), partition_by=["entry_year"], check=check)
 
 
+def read_years(table: Table, first: int, last: int, date: str = "date") -> DataFrame:
+    """The rows dated in the given years, without opening the other years' folders of a compacted table."""
+    rows = table.read().where(F.year(date).between(first, last))
+    if "entry_year" not in rows.columns:
+        return rows
+    # Rows appended since the last compaction are in no year's folder yet.
+    return rows.where(F.isnull("entry_year") | F.col("entry_year").between(first, last)).drop("entry_year")
+
+
 def yearly_contents(history: DataFrame, date: str = "date") -> DataFrame:
     """Per ``entry_year`` of a history: its rows, apps and batches, and its first and last date."""
     parts = history.groupBy(F.year(date).alias("entry_year"), *APP_IN_BATCH).agg(

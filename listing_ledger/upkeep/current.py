@@ -16,9 +16,12 @@ from listing_ledger.operators.ratings import latest_ratings
 from listing_ledger.sources.folders import Folder
 from listing_ledger.sources.tables import KeyedTable
 
-_SIGHTINGS = "app_name string, date timestamp_ntz, description string, first_seen timestamp_ntz, last_seen timestamp_ntz"
+_SIGHTINGS = (
+    "app_name string, date timestamp_ntz, description string, first_seen timestamp_ntz, last_seen timestamp_ntz"
+)
 _RATINGS = (
-    "app_name string, day date, rating double, fetched_at timestamp_ntz, batch_id bigint, page_seq bigint, point_pos int"
+    "app_name string, day date, rating double, "
+    "fetched_at timestamp_ntz, batch_id bigint, page_seq bigint, point_pos int"
 )
 _CATALOG = (
     "app_name string, batch_id bigint, developer string, first_seen_at timestamp_ntz, seen_at timestamp_ntz, "
@@ -39,8 +42,8 @@ def changelog_table(folder: Folder) -> KeyedTable:
 
 def entry_sightings(entries: DataFrame) -> DataFrame:
     """Raw changelog entries as rows for :func:`changelog_table`. Two spellings of a date are one entry."""
-    seen = F.col("fetched_at")
-    return with_date(entries).select("app_name", "date", "description", seen.alias("first_seen"), seen.alias("last_seen"))
+    seen = (F.col("fetched_at").alias(name) for name in ("first_seen", "last_seen"))
+    return with_date(entries).select("app_name", "date", "description", *seen)
 
 
 def ratings_table(folder: Folder) -> KeyedTable:

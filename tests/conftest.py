@@ -43,3 +43,18 @@ def data_dir(request):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -36,7 +36,18 @@ DESCRIPTIONS = [
     "Price changed from $1.9 to free",
     "Price changed from free to $2.00\n",
 ]
-TOOLTIPS = ["Downloads", " downloads\xa0", "App size", " App Size. ", "PRICE", "", "Date", "tile date", "Star 1", "Ü/`x`"]
+TOOLTIPS = [
+    "Downloads",
+    " downloads\xa0",
+    "App size",
+    " App Size. ",
+    "PRICE",
+    "",
+    "Date",
+    "tile date",
+    "Star 1",
+    "Ü/`x`",
+]
 TILE_TEXTS = ["", " \n", "\n1,000+\n\n\ndownloads\n", "50+", "0+", "4.5\n\n\n\nstars\u2003", "free", "free"]
 VOTES = [" 1,204 ", "7", "\n90\xa0", "1 000", "n/a", "1.2K", "", "1234567890123"]
 ODD_ITEMS = ["null", "undefined", "true", "false", "0", "[1,]", "''", "{annotationText:null}", "{annotationText:5}"]
@@ -56,7 +67,17 @@ ODD_PAYLOADS = [
     "[{values:[['2024-01-01',NaN]]}]",
     "[{values:[[,]]}]",
 ]
-STORE_QUERIES = ["?id=D+0", "?id=D+0 ", "?id=D%201", "?id=D2#top", "?id=Dä3\xa0", "?id=D4", "?id=D5", "?id=D6", "?id=D7"]
+STORE_QUERIES = [
+    "?id=D+0",
+    "?id=D+0 ",
+    "?id=D%201",
+    "?id=D2#top",
+    "?id=Dä3\xa0",
+    "?id=D4",
+    "?id=D5",
+    "?id=D6",
+    "?id=D7",
+]
 BAD_STORE_QUERIES = ["", "?id", "#x?id=D2", "?id=D2&hl=en", "?id="]
 DEVELOPERS = ["D+0", "D%201", "D2", "Dä3", "D4", "D5", "D6", "D7"]
 SITE = "https://stats.example"
@@ -76,7 +97,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             _add_fragments(tables, random, 100 * run + row + 1, started)
         _add_pages(tables, random, run, started)
     tables["pages"] = [
-        (1, "HTTP://a.example/x/y?q#f", "<NAV><p><a href='../é?a=1&amp;b=2'>1<a>2</a><a href=#top>3</a></nav><a href=/n>"),
+        (
+            1,
+            "HTTP://a.example/x/y?q#f",
+            "<NAV><p><a href='../é?a=1&amp;b=2'>1<a>2</a><a href=#top>3</a></nav><a href=/n>",
+        ),
         (2, None, "<nav><nav><a href='http://b.example/'>1</a></nav><!-- <a href=/c> --></nav>"),
         (3, "https://a.example", "<nav><a href='p'>1</a><a href='//[bad/'>2</a><a href='p'>3</a></nav>"),
         (4, "https://a.example/", None),
@@ -138,7 +163,9 @@ def _add_fragments(tables: dict, random: Random, batch: int, started: datetime)
     for page_seq in random.sample(range(9), random.randrange(6)):
         app, fetched_at = random.choice(APPS), _moment(random, started)
         entries = [(text, random.choice([text, text, None, "May 1, 2020"]), *rest) for text, *rest in _entries(random)]
-        blocks = [([random.choice([vote] * 9 + [None]) for vote in votes], srcs) for votes, srcs in _star_blocks(random)]
+        blocks = [
+            ([random.choice([vote] * 9 + [None]) for vote in votes], srcs) for votes, srcs in _star_blocks(random)
+        ]
         for name, fragments in (("changelog_entries", entries), ("info_tiles", _tiles(random)), ("star_cells", blocks)):
             rows = [(batch, page_seq, pos, app, fetched_at, *fragment) for pos, fragment in enumerate(fragments)]
             tables.setdefault(name, []).extend(rows + [row for row in rows if random.random() < 0.15])
@@ -160,7 +187,9 @@ def _app_html(random: Random) -> str | None:
     tiles = "".join(f'<div tooltip="{tooltip}">{text}<script>1</script></div>' for tooltip, text in _tiles(random))
     panel = random.choice(['<div class="infotiles">{}</div>'] * 9 + ['<div><div class="infotiles">{}</div></div>'])
     items = (span("date", day) + span("type", kind) + span("description", text) for day, text, kind in _entries(random))
-    related = (f"/app/t/n{random.randrange(45)}{random.choice(['', '', '?r=/x', '/'])}" for _ in range(random.randrange(3)))
+    related = (
+        f"/app/t/n{random.randrange(45)}{random.choice(['', '', '?r=/x', '/'])}" for _ in range(random.randrange(3))
+    )
     payloads = (_payload(random) for _ in range(random.choice([1, 1, 1, 1, 2])))
     parts = [
         '<html><script>var row = "<ul class=app-changelog><li>";</script><body><p>About',
@@ -169,7 +198,9 @@ def _app_html(random: Random) -> str | None:
         '<div id="ratinghistory">' + "".join(block(*cells) for cells in _star_blocks(random)) + "</div>",
         "".join(f'<a class="related-app-link" href="{href}">x</a>' for href in related),
         "<!-- <script>var ratingHistoryData = [];</script> -->",
-        "".join(f"<script>\nvar ratingHistoryData = {payload};</script>" for payload in payloads if payload is not None),
+        "".join(
+            f"<script>\nvar ratingHistoryData = {payload};</script>" for payload in payloads if payload is not None
+        ),
         "</body></html>",
     ]
     return random.choice(["".join(parts)] * 20 + ["".join(parts[:3]), "", None])
@@ -192,7 +223,9 @@ def _add_pages(tables: dict, random: Random, run: int, started: datetime) -> Non
 
     for number, developer in enumerate(DEVELOPERS):
         for _ in range(random.choice([0, 1, 1, 1, 2, 3])):
-            fetch("developer_pages", f"{SITE}/dev/{developer}/", "https://other.example/", _developer_html(random, number))
+            fetch(
+                "developer_pages", f"{SITE}/dev/{developer}/", "https://other.example/", _developer_html(random, number)
+            )
     for number in range(34):
         url = f"{SITE}/app/t/n{number}"
         redirects = [f"{SITE}/app/t/n{number + step}" for step in (1, 1, 1, 1, -1)]

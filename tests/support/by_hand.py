@@ -114,7 +114,9 @@ class Page(namedtuple("Page", "fetch_id run_id url final_url fetched_at html")):
     @cached_property
     def spans(self) -> list[list[list[Node]]]:
         items = (item for changelog in self.root.find("ul", "app-changelog") for item in changelog.find("li"))
-        return [[item.find("span", f"app-changelog-{part}") for part in ("date", "type", "description")] for item in items]
+        return [
+            [item.find("span", f"app-changelog-{part}") for part in ("date", "type", "description")] for item in items
+        ]
 
     @cached_property
     def entries(self) -> list[tuple]:
@@ -135,7 +137,10 @@ class Page(namedtuple("Page", "fetch_id run_id url final_url fetched_at html")):
         return [
             (
                 [cell.text for cell in block.find("div", "app-ratings-cell-votes")],
-                [[i.attributes.get("src") for i in cell.find("img")] for cell in block.find("div", "app-ratings-cell-stars")],
+                [
+                    [i.attributes.get("src") for i in cell.find("img")]
+                    for cell in block.find("div", "app-ratings-cell-stars")
+                ],
             )
             for block in self.root.find("div", "table-div")
             if block.parent.attributes.get("id") == "ratinghistory"
@@ -197,6 +202,8 @@ def fragments_of(visits: list[Visit]) -> dict[str, list[tuple]]:
     for batch, _, page_seq, _, page in visits:
         entries = [(day, day, description, kind) for day, kind, description in page.entries]
         for name, rows in zip(tables, (entries, page.tiles, page.star_blocks)):
-            tables[name] += [(batch, page_seq, pos, page.app_name, page.fetched_at, *row) for pos, row in enumerate(rows)]
+            tables[name] += [
+                (batch, page_seq, pos, page.app_name, page.fetched_at, *row) for pos, row in enumerate(rows)
+            ]
         tables["rating_payloads"] += [(batch, page_seq, page.app_name, page.fetched_at, p) for p in page.payloads[-1:]]
     return tables

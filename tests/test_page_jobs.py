@@ -124,13 +124,16 @@ def test_scrape_to_history(spark, data_dir, crawl, accepted_fragments, folder):
         outcome = dead_end(crawl, run, url) or ("loaded" if good else "no_accepted_pages")
         missing = linked.count(None)
         rows = sum(len(page.entries) for page in good), sum(len(page.items) for page in good)
-        expected.append((batch, run, outcome, len(linked), missing, len(linked) - missing - len(good), len(good), *rows))
+        expected.append(
+            (batch, run, outcome, len(linked), missing, len(linked) - missing - len(good), len(good), *rows)
+        )
     assert_same_rows(history.scrape_to_history(spark, data_dir, folder.path), expected)
     assert_holds_one_clean_load(Warehouse(folder), crawl, accepted_fragments)
 
 
 def test_incremental_ingest(spark, data_dir, crawl, accepted_fragments, folder):
-    sql = f"""SELECT batch_id, app_name, count(downloaded) AS download_rows, count(*) - count(downloaded) AS rating_rows,
+    sql = f"""SELECT batch_id, app_name,
+                  count(downloaded) AS download_rows, count(*) - count(downloaded) AS rating_rows,
                   max(release_date) AS release_date, max(app_category) AS app_category,
                   max(latest_installs) AS latest_installs
               FROM (SELECT *, true AS downloaded FROM ({SQL.statement("download_history")})
@@ -142,7 +145,8 @@ def test_incremental_ingest(spark, data_dir, crawl, accepted_fragments, folder):
 
 def test_stream_page_extraction(spark, data_dir, crawl, page_fragments):
     def distinct_per_page(step, column):
-        return dict(query(page_fragments, f"SELECT batch_id, count(DISTINCT {column}) FROM ({SQL.statement(step)}) GROUP BY 1"))
+        sql = f"SELECT batch_id, count(DISTINCT {column}) FROM ({SQL.statement(step)}) GROUP BY 1"
+        return dict(query(page_fragments, sql))
 
     tiles, stars = distinct_per_page("clean_tiles", "tile_key"), distinct_per_page("star_pairs", "stars")
     expected = []

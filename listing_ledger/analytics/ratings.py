@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listing_ledger.analytics.apps import app_releases, dated_versions, reached_levels
+from listing_ledger.functions.changelog import tag_version
 from listing_ledger.functions.dates import month_of
 from listing_ledger.operators.frames import checkpointed
+from listing_ledger.operators.ratings import check_payloads, item_rows
 from listing_ledger.operators.sequences import as_of, with_standing
 
 # Differences are rounded before they meet a threshold, so that 4.3 - 3.8 counts as 0.5.
@@ -98,5 +100,21 @@ def category_rating_rank(entries: DataFrame, current_ratings: DataFrame) -> Data
     )
 
 
+def chart_annotations(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each distinct ``note`` on an app's accepted charts, with its latest ``version`` up to that ``day``.
+
+    A chart only says "Update". This names the version, and ``days_since`` shows when the changelog has none
+    that is recent enough to be meant.
+    """
+    accepted = check_payloads(payloads.select("app_name", "payload")).where(F.isnull("reason"))
+    notes = item_rows(accepted, ["app_name"]).select(
+        "app_name", F.col("rating_history_date").cast("date").alias("day"), F.col("rating_status").alias("note")
+    )
+    shipped = dated_versions(entries).groupBy("app_name", F.col("day").alias("version_day"))
+    versions = shipped.agg(F.max(tag_version(F.col("description"))).alias("version"))
+    explained = as_of(notes.dropna().distinct(), versions, ["app_name"], "day", "version_day")
+    return explained.withColumn("days_since", F.datediff("day", "version_day"))
+
+
 def _days_around(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("app_name").orderBy(F.unix_date("day")).rangeBetween(first, last)

@@ -97,7 +97,8 @@ def rating_rows(accepted: DataFrame, options: LoadOptions) -> DataFrame:
 def headline_columns(downloads: DataFrame) -> DataFrame:
     """A download history with a fixed schema: only the :data:`HEADLINE_ATTRIBUTES`, null if never found."""
     missing = {key: F.lit(None).cast("string") for key in HEADLINE_ATTRIBUTES if key not in downloads.columns}
-    return downloads.withColumns(missing).select(*ENTRY_COLUMNS, *HEADLINE_ATTRIBUTES, *DERIVED_COLUMNS)
+    optional = ["change_type"] if "change_type" in downloads.columns else []
+    return downloads.withColumns(missing).select(*ENTRY_COLUMNS, *HEADLINE_ATTRIBUTES, *DERIVED_COLUMNS, *optional)
 
 
 def _summaries(entries: DataFrame, options: LoadOptions) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from listing_ledger.operators.frames import checkpointed_with
 
 # A little regularisation keeps the fit defined when features are collinear or outcomes separable.
 _REGULARISATION = 1e-3
+_CENTURY_DAYS = 36_525.0
 
 
 def forecast_next_milestone(entries: DataFrame) -> Scored:
@@ -60,7 +62,8 @@ def forecast_next_milestone(entries: DataFrame) -> Scored:
 
     if training["rows"]:
         model = LinearRegression(solver="normal", regParam=_REGULARISATION).fit(_as_vectors(examples.where(teaches)))
-        predicted = examples.withColumn("predicted_days", F.expm1(F.greatest(_linear_score(model), F.lit(0.0))))
+        days = F.greatest(F.least(F.expm1(_linear_score(model)), F.lit(_CENTURY_DAYS)), F.lit(0.0))
+        predicted = examples.withColumn("predicted_days", days)
     else:
         predicted = examples.withColumn("predicted_days", F.lit(0.0))
 
@@ -113,7 +116,7 @@ def predict_abandonment(entries: DataFrame, cutoff: date, horizon_days: int = 36
         model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(_as_vectors(examples.where(teaches)))
         predicted = examples.withColumn("risk", 1 / (1 + F.exp(-_linear_score(model))))
     predictions = predicted.select("app_name", "abandoned", "held_out", "risk")
-    return Scored(predictions, _area_under_roc(predictions.where("held_out")))
+    return Scored(predictions, _ranking_quality(predicted.where("held_out")))
 
 
 def _feature_array(features: Mapping[str, Column]) -> Column:
@@ -130,17 +133,8 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Col
     return sum(terms, F.lit(model.intercept))
 
 
-def _area_under_roc(predictions: DataFrame) -> DataFrame:
-    """The chance that an abandoned app has a higher risk than a maintained one, to four decimals of risk.
-
-    Rounding leaves at most 10,001 rows for the running sum.
-    """
-    bins = predictions.groupBy(F.round("risk", 4).alias("risk")).agg(
-        F.count_if("abandoned").alias("abandoned"), F.count_if(~F.col("abandoned")).alias("maintained")
-    )
-    outranked = F.sum("maintained").over(Window.orderBy("risk")) - F.col("maintained") / 2
-    abandoned, maintained = F.sum("abandoned"), F.sum("maintained")
-    area = F.try_divide(F.sum(F.col("abandoned") * F.col("outranked")), abandoned * maintained.cast("double"))
-    return bins.withColumn("outranked", outranked).agg(
-        F.zeroifnull(abandoned + maintained).alias("held_out_rows"), area.alias("area_under_roc")
-    )
+def _ranking_quality(judged: DataFrame) -> DataFrame:
+    """The area under the ROC curve, which is null unless both outcomes occur."""
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(judged)
+    has_both = F.min("label") < F.max("label")
+    return judged.agg(F.count("*").alias("held_out_rows"), F.when(has_both, area).alias("area_under_roc"))

@@ -14,6 +14,7 @@ from listing_ledger.operators.frames import checkpointed, checkpointed_with, sto
 from listing_ledger.operators.joins import lookup
 
 EDGES_PER_SLICE = 100_000
+_EDGES_PER_TASK = 500_000
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         .unionByName(nodes.select("node"), True)
     )
     degrees = ends.groupBy("node").agg(F.count("outgoing").alias("out_links"), F.count("incoming").alias("in_links"))
-    state, totals = checkpointed_with(degrees, nodes=F.count("*"))
+    state, totals = checkpointed_with(degrees, nodes=F.count("*"), edges=F.zeroifnull(F.sum("out_links")))
     node_count = max(totals["nodes"], 1)
     slices = F.ceil(F.col("out_links") / EDGES_PER_SLICE)
     own_slice = F.pmod(F.xxhash64("target"), slices).alias("slice")
@@ -103,7 +104,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     each_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("out_links", "in_links", "received")]
     score = F.lit(1 / node_count)
-    with _partitioned(checkpointed(sliced), "node", "slice") as sliced:
+    with _partitioned(checkpointed(sliced), 1 + totals["edges"] // _EDGES_PER_TASK, "node", "slice") as sliced:
         for _ in range(iterations):
             share = (damping * score / F.col("out_links")).alias("received")
             shares = state.where("out_links > 0").select("node", each_slice, share)
@@ -120,8 +121,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _partitioned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+def _partitioned(rows: DataFrame, partitions: int, *keys: str) -> Iterator[DataFrame]:
+    cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         cached.count()
         yield cached

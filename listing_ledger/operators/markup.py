@@ -24,7 +24,7 @@ _CELLS = _tags("caption td th")
 _ROW_GROUPS = _tags("colgroup tbody tfoot thead")
 _TABLE = _tags("table")
 _TABLE_PARTS = _CELLS | _ROW_GROUPS | {"tr"}
-_SCOPE = _CELLS | _tags("applet marquee object table template")
+_SCOPE = _CELLS | _tags("applet marquee object table")
 _BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form header hgroup hr li main menu nav ol p pre search section summary table ul"
@@ -48,7 +48,7 @@ _MAX_REACH = 512
 
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: ((?i:(iframe|noembed|noframes|script|style|textarea|title|xmp))(?=[\s/>]){_TAG_BODY})>
+    rf"""<(?: ((?i:(iframe|noembed|noframes|script|style|template|textarea|title|xmp))(?=[\s/>]){_TAG_BODY})>
               ((?:[^<]++|<(?!/(?i:\2)[\s/>]))*+) (?:<[^>]*+>?)?  # a raw-text element and its content
             | (/?[a-zA-Z]{_TAG_BODY})>                          # any other tag
             | /?[a-zA-Z].*                                      # a tag in which the page breaks off

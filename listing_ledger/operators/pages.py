@@ -110,7 +110,8 @@ def raw_tiles(layout: Layout = LAYOUT) -> Field:
     panels, tiles = Selector(layout.tile_panel), Selector(layout.tile)
 
     def read(page: Element) -> list:
-        return [(tile.get("tooltip", ""), text_of(tile)) for panel in panels.all(page) for tile in tiles.all(panel)]
+        found = dict.fromkeys(tile for panel in panels.all(page) for tile in tiles.all(panel))
+        return [(tile.get("tooltip", ""), text_of(tile)) for tile in found]
 
     return Field("array<struct<tooltip: string, tile_text: string>>", read)
 

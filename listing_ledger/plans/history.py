@@ -1,5 +1,6 @@
 """Jobs that build the download and rating histories."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,11 @@ def scrape_to_history(
     return load.report(*load.append_to(_warehouse(spark, output_dir), load_id))
 
 
+def load_rejects(spark: SparkSession, data_dir: str, options: LoadOptions = OPTIONS) -> DataFrame:
+    """A dry run of the load: every batch, link and page that it would lose, with the address and the reason."""
+    return _page_load(spark, data_dir, read_stored_sheet(spark, data_dir), options).rejects().drop("payload")
+
+
 def developer_urls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
 ) -> DataFrame:
@@ -69,6 +75,13 @@ def download_history(
     return headline_columns(_warehouse(spark, output_dir).downloads.append(rows))
 
 
+def tidy_download_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+) -> DataFrame:
+    """The download history with clean categories and install labels, and each entry's change type."""
+    return download_history(spark, data_dir, output_dir, replace(options, tidy=True, with_change_type=True))
+
+
 def rating_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
 ) -> DataFrame:

@@ -44,6 +44,12 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.rating_quantiles(_daily(spark, data_dir))
 
 
+def chart_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes on each app's rating chart, each tied to the version that the changelog shows before it."""
+    payloads = spread(read_table(spark, data_dir, "rating_payloads"))
+    return ratings.chart_annotations(read_table(spark, data_dir, "changelog_entries"), payloads)
+
+
 def star_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's current votes and mean stars, and a score that trusts few votes less."""
     return votes.star_scores(read_table(spark, data_dir, "star_cells"))

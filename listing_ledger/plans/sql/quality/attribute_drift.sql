@@ -13,5 +13,8 @@ WITH tiles AS (
 )
 SELECT run_id, tile_key, visits, share,
     lag(share) OVER (PARTITION BY tile_key ORDER BY started_at, run_id) AS previous_share,
-    CASE WHEN previous_share = 0 AND share > 0 THEN 'new' WHEN previous_share > 0 AND share = 0 THEN 'gone' END AS change
+    CASE
+        WHEN previous_share = 0 AND share > 0 THEN 'new'
+        WHEN previous_share > 0 AND share = 0 THEN 'gone'
+    END AS change
 FROM shares

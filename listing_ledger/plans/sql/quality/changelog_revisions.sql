@@ -6,7 +6,8 @@ WITH snapshots AS (
         PARTITION BY app_name, fetched_at::DATE ORDER BY fetched_at DESC, batch_id DESC, page_seq DESC
     ) = 1
 ), steps AS (
-    SELECT app_name, crawl_day AS seen_day, lag(crawl_day) OVER (PARTITION BY app_name ORDER BY crawl_day) AS previous_day
+    SELECT app_name, crawl_day AS seen_day,
+        lag(crawl_day) OVER (PARTITION BY app_name ORDER BY crawl_day) AS previous_day
     FROM (SELECT DISTINCT app_name, crawl_day FROM snapshots)
     QUALIFY previous_day IS NOT NULL
 ), newer AS (

@@ -19,5 +19,6 @@ WITH tokenised AS (
 )
 SELECT batch_id, page_seq, app_name, fetched_at, payload,
     CASE WHEN json_type(series) = 'ARRAY' THEN json_extract(series, '$[*]') END AS points,
-    coalesce(len(list_filter(points, lambda point: json_type(point) IS DISTINCT FROM 'ARRAY')) = 0, false) AS well_formed
+    coalesce(len(list_filter(points, lambda point: json_type(point) IS DISTINCT FROM 'ARRAY')) = 0, false)
+        AS well_formed
 FROM parsed

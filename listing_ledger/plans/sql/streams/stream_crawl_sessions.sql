@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY batch_id ORDER BY fetched_at) + INTERVAL 300 SECOND AS stalled
+    SELECT *,
+        fetched_at > lag(fetched_at) OVER (PARTITION BY batch_id ORDER BY fetched_at) + INTERVAL 300 SECOND AS stalled
     FROM (SELECT DISTINCT batch_id, page_seq, fetched_at FROM rating_payloads)
 ), numbered AS (
     SELECT *, count(*) FILTER (stalled) OVER (PARTITION BY batch_id ORDER BY fetched_at) AS session FROM visits

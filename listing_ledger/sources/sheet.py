@@ -1,10 +1,9 @@
 """The control sheet as CSV, the form in which a spreadsheet hands it over."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from listing_ledger.sources.crawl import SCHEMAS
+from listing_ledger.sources.crawl import SCHEMAS, read_table, table_path
 
 REQUIRED_COLUMNS = ("batch_id", "run_id", "url", "scrape")
 
@@ -30,9 +29,8 @@ def require_columns(columns: list[str]) -> None:
 
 def read_stored_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``watchlist`` table, checked first: under a declared schema a lost column would read as nulls."""
-    sheet = spark.read.parquet(f"{data_dir}/watchlist.parquet")
-    require_columns(sheet.columns)
-    return _as_declared(sheet)
+    require_columns(spark.read.parquet(table_path(data_dir, "watchlist")).columns)
+    return read_table(spark, data_dir, "watchlist")
 
 
 def write_sheet(sheet: DataFrame, path: str) -> None:
@@ -46,12 +44,6 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0", mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
     require_columns(header)
-    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["watchlist"])}
-    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    return _as_declared(reader.schema(schema).csv(path))
-
-
-def _as_declared(sheet: DataFrame) -> DataFrame:
-    if "remark" not in sheet.columns:
-        sheet = sheet.withColumn("remark", F.lit(None).cast("string"))
-    return sheet.to(StructType.fromDDL(SCHEMAS["watchlist"]))
+    declared = StructType.fromDDL(SCHEMAS["watchlist"])
+    as_laid_out = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+    return reader.schema(StructType(as_laid_out)).csv(path).to(declared)

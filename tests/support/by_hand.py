@@ -181,6 +181,7 @@ class Crawl:
         )
         self.latest_app_page = {(page.run_id, page.url): page for page in self.app_pages}
         self.latest_developer_page = {(page.run_id, page.url): page for page in self.developer_pages}
+        self.store_urls = dict(query(data_dir, "SELECT batch_id, url FROM watchlist"))
         self.batches = [row[:3] for row in query(data_dir, SqlLibrary().statement("developer_urls"))]
         self.visits = [
             Visit(batch, run, page_seq, link, self.latest_app_page.get((run, link)))

@@ -4,14 +4,24 @@ import pytest
 
 from listing_ledger.plans.catalog import JOBS
 from listing_ledger.plans.sql import SqlLibrary
+from tests.support.ahead import run_ahead
 from tests.support.tables import assert_matches_sql
 
 SQL = SqlLibrary()
+DEFINED = [name for name in JOBS if name in SQL]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in SQL])
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL.statement(name))
+@pytest.fixture(scope="module")
+def compare(spark, data_dir):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL.statement(name))
+
+    yield from run_ahead(check, DEFINED)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_sql(compare, name):
+    compare(name)
 
 
 def test_every_statement_lies_in_the_folder_of_its_job():

@@ -106,9 +106,17 @@ def assert_holds_one_clean_load(warehouse, crawl, accepted_fragments):
     downloads = headline_columns(warehouse.downloads.read())
     assert_matches_sql(downloads, accepted_fragments, SQL.statement("download_history"))
     assert_matches_sql(warehouse.ratings.read(), accepted_fragments, SQL.statement("rating_history"))
-    reasons = [(v.batch_id, v.page_seq, v.page.reason if v.page else "missing_page") for v in crawl.visits]
-    reasons += [(batch, None, dead_end(crawl, run, url)) for batch, run, url in crawl.batches]
-    assert_same_rows(warehouse.rejects.read().select("batch_id", "page_seq", "reason"), [r for r in reasons if r[2]])
+    assert_same_rows(warehouse.rejects.read().drop("payload"), rejects_of(crawl))
+
+
+def rejects_of(crawl):
+    rows = [
+        (batch, page_seq, page.reason if page else "missing_page", link, page and page.fetch_id)
+        for batch, _, page_seq, link, page in crawl.visits
+    ]
+    for batch, run, url in crawl.batches:
+        rows.append((batch, None, dead_end(crawl, run, url), url or crawl.store_urls[batch], None))
+    return [row for row in rows if row[2]]
 
 
 def dead_end(crawl, run, url):
@@ -116,6 +124,10 @@ def dead_end(crawl, run, url):
     return "bad_url" if url is None else "no_developer_page" if page is None else None if page.links() else "no_links"
 
 
+def test_load_rejects(spark, data_dir, crawl):
+    assert_same_rows(history.load_rejects(spark, data_dir), rejects_of(crawl))
+
+
 def test_scrape_to_history(spark, data_dir, crawl, accepted_fragments, folder):
     expected = []
     for batch, run, url in crawl.batches:

@@ -1,31 +1,38 @@
 """Properties of the physical plans that decide whether the jobs scale, and their behaviour on empty tables."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from listing_ledger.plans.catalog import JOBS
+from tests.support.ahead import run_ahead
 
-ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
+FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+ACCEPT_AN_EMPTY_SHEET = [name for name in JOBS if name != "scrape_to_history"]
 
 
 def plan_of(frame) -> str:
-    with redirect_stdout(StringIO()) as output:
-        frame.explain("formatted")
-    return output.getvalue()
+    """What ``explain("formatted")`` prints, without going through the output that all threads share."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def operators(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"scrape_to_history"}))
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not ALL_PAIRS.search(plan_of(result)) and "BatchEvalPython" not in operators(result)
-    assert result.collect() == []
+@pytest.fixture(scope="module")
+def check_on_empty_tables(spark, empty_dir):
+    def check(name):
+        result = JOBS[name](spark, empty_dir)
+        assert not FORBIDDEN & set(operators(result))
+        assert result.collect() == []
+
+    yield from run_ahead(check, ACCEPT_AN_EMPTY_SHEET)
+
+
+@pytest.mark.parametrize("name", ACCEPT_AN_EMPTY_SHEET)
+def test_empty_tables_give_an_empty_result_by_a_sound_plan(check_on_empty_tables, name):
+    check_on_empty_tables(name)
 
 
 @pytest.mark.parametrize(

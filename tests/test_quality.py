@@ -89,5 +89,15 @@ def test_the_date_inventory_counts_every_text_and_agrees_with_the_strict_reading
     inventory = quality.parse_free_form_dates(spark, data_dir).collect()
     assert Counter(row[:2] for row in inventory for _ in range(row.occurrences)) == Counter(text[:2] for text in texts)
     assert {text for text in texts if text[2]} <= {row[:3] for row in inventory if row.reading == "absolute"}
-    readings = {row.date_text: row.reading for row in inventory}
-    assert (readings["yesterday"], readings["Feb 30, 2021"]) == ("relative", "unreadable")
+
+
+def test_relative_dates_count_from_the_day_of_their_crawl(spark, tmp_path):
+    texts = [(10, "yesterday"), (20, "yesterday"), (10, "4 July 2020"), (20, "4 July 2020"), (10, "Feb 30, 2021")]
+    entries = [(1, 0, pos, "app", datetime(2024, 1, day, 8), text) for pos, (day, text) in enumerate(texts)]
+    expected = [
+        ("changelog", "yesterday", datetime(2024, 1, 9), "relative", 1),
+        ("changelog", "yesterday", datetime(2024, 1, 19), "relative", 1),
+        ("changelog", "4 July 2020", datetime(2020, 7, 4), "absolute", 2),
+        ("changelog", "Feb 30, 2021", None, "unreadable", 1),
+    ]
+    assert_same_rows(quality.parse_free_form_dates(spark, write_tables(tmp_path, changelog_entries=entries)), expected)

@@ -9,13 +9,18 @@ from listing_ledger.history.rows import download_rows_from_fragments, download_r
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import batch_links, enabled_batches, follow_links, visited_pages
 from listing_ledger.operators.frames import checkpointed, spread, stored
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import IdSet, SaltedJoin, lookup
 from listing_ledger.operators.pages import check_pages
 from listing_ledger.operators.ratings import check_payloads
+from listing_ledger.operators.unions import count_side_by_side
 from listing_ledger.sources.folders import Folder
 from listing_ledger.sources.tables import Table, append_together
 
 REJECTS_SCHEMA = "batch_id bigint, page_seq bigint, reason string, url string, fetch_id bigint, payload string"
+_BATCH_IDS = "batch_id bigint"
+
+# A visit unnests into about a hundred rows.
+_VISITS_PER_TASK = 20_000
 
 
 class Warehouse:
@@ -41,14 +46,16 @@ class PageLoad:
         self.visits = checkpointed(follow_links(links, app_pages))
         checked = check_pages(visited_pages(self.visits, app_pages), options.layout, options.read_date)
         self.pages = stored(checked.drop("payload", "matching_scripts"))
+        self.found = self.visits.where(F.isnotnull("fetch_id")).select(*VISIT, "app_name", "fetch_id")
+        self.by_page = SaltedJoin(self.found, ["fetch_id"], _VISITS_PER_TASK)
 
     def download_rows(self) -> DataFrame:
         """The load's share of the download history."""
-        return download_rows_from_pages(self.visits, self._accepted(), self.options)
+        return download_rows_from_pages(self.found, self._accepted(), self.by_page, self.options)
 
     def rating_rows(self) -> DataFrame:
         """The load's share of the rating history."""
-        charts = lookup(spread(self.visits), self._accepted().select("fetch_id", "points"), ["fetch_id"], "inner")
+        charts = self.by_page.join(self.found, self._accepted().select("fetch_id", "points"))
         return rating_rows(charts, self.options)
 
     def rejects(self) -> DataFrame:
@@ -87,9 +94,8 @@ class PageLoad:
         report = batches.select(
             "batch_id", "run_id", outcome.alias("outcome"), "links", "missing", "rejected", "accepted"
         )
-        for name, rows in {"download_rows": downloads, "rating_rows": ratings}.items():
-            report = report.join(rows.groupBy("batch_id").agg(F.count("*").alias(name)), "batch_id", "left")
-        return report.fillna(0, ["download_rows", "rating_rows"])
+        written = _rows_per_batch(download_rows=downloads, rating_rows=ratings)
+        return report.join(written, "batch_id", "left").fillna(0)
 
     def _accepted(self) -> DataFrame:
         return self.pages.where(F.isnull("reason"))
@@ -137,45 +143,39 @@ def resume_load(
     that it lacks, and one that lacks nothing is left untouched.
     """
     options = options.started_now()
-    downloads_before, ratings_before = _rows_per_batch(warehouse.downloads), _rows_per_batch(warehouse.ratings)
-
-    fragments = [_outside(table, downloads_before) for table in (entries, tiles, cells)]
-    if not fragments[0].isEmpty():
-        warehouse.downloads.append(download_rows_from_fragments(*fragments, options))
-
-    charts = PayloadLoad(_outside(spread(payloads), ratings_before), options)
-    # Rejects go first: once a batch has its ratings, its payloads are not looked at again.
-    for table, rows in (
-        (warehouse.rejects, _outside(charts.rejects(), _rows_per_batch(warehouse.rejects))),
-        (warehouse.ratings, charts.rating_rows()),
-    ):
-        if not rows.isEmpty():
-            table.append(rows)
-
-    report = entries.select("batch_id").union(payloads.select("batch_id")).distinct()
-    counts = {
-        "download_rows": _rows_per_batch(warehouse.downloads),
-        "rating_rows": _rows_per_batch(warehouse.ratings),
-        "downloads_before": downloads_before,
-        "ratings_before": ratings_before,
+    tables = {"downloads": warehouse.downloads, "rejects": warehouse.rejects, "ratings": warehouse.ratings}
+    held = {name: table.read(_BATCH_IDS) for name, table in tables.items()}
+    before = checkpointed(_rows_per_batch(entries=entries, payloads=payloads, **held))
+
+    def lacking(table: str, source: str) -> IdSet:
+        return IdSet(before.where((F.col(source) > 0) & (F.col(table) == 0)), "batch_id")
+
+    loads = {}
+    if (batches := lacking("downloads", "entries")).count:
+        loads[warehouse.downloads] = download_rows_from_fragments(*map(batches.pick, (entries, tiles, cells)), options)
+    charts = PayloadLoad(lacking("ratings", "payloads").pick(spread(payloads)), options)
+    # Rejects are published first: once a batch has its ratings, its payloads are not looked at again.
+    chart_loads = {
+        warehouse.rejects: lacking("rejects", "payloads").pick(charts.rejects()),
+        warehouse.ratings: charts.rating_rows(),
     }
-    for name, rows in counts.items():
-        report = report.join(rows.withColumnRenamed("count", name), "batch_id", "left")
-    return report.fillna(0).select(
-        "batch_id",
-        "download_rows",
-        "rating_rows",
-        (F.col("download_rows") - F.col("downloads_before")).alias("download_added"),
-        (F.col("rating_rows") - F.col("ratings_before")).alias("rating_added"),
-    )
-
+    loads |= {table: rows for table, rows in chart_loads.items() if not rows.isEmpty()}
+    if loads:
+        append_together(loads)
 
-def _rows_per_batch(table: Table) -> DataFrame:
-    return Table(table.folder, "batch_id bigint").read().groupBy("batch_id").count()
+    after = _rows_per_batch(
+        download_rows=warehouse.downloads.read(_BATCH_IDS), rating_rows=warehouse.ratings.read(_BATCH_IDS)
+    )
+    report = before.where(F.col("entries") + F.col("payloads") > 0).join(after, "batch_id", "left").fillna(0)
+    return report.select(
+        *after.columns,
+        (F.col("download_rows") - F.col("downloads")).alias("download_added"),
+        (F.col("rating_rows") - F.col("ratings")).alias("rating_added"),
+    )
 
 
-def _outside(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    return lookup(rows, batches, ["batch_id"], "left_anti")
+def _rows_per_batch(**frames: DataFrame) -> DataFrame:
+    return count_side_by_side(["batch_id"], frames)
 
 
 def _as_rejects(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from listing_ledger.operators.attributes import (
 )
 from listing_ledger.operators.changelog import APP_IN_BATCH, app_summary, tag_entries, with_date
 from listing_ledger.operators.frames import quoted
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.operators.ratings import item_rows
 
 PLACE_COLUMNS = ("batch_id", "page_seq", "pos", "app_name")
@@ -64,16 +64,17 @@ def download_rows_from_fragments(
     context = lookup(entries.select(visit).distinct(), _summaries(entries, options), APP_IN_BATCH)
     context = lookup(context, widen(visit_attributes(attributes), columns), VISIT)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
-    return _download_columns(lookup(rows, context, visit), columns, options)
+    return _download_columns(SaltedJoin(rows, visit).join(rows, context, "left"), columns, options)
 
 
-def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadOptions) -> DataFrame:
-    """The download history of visits to accepted, checked pages.
+def download_rows_from_pages(
+    visits: DataFrame, pages: DataFrame, by_page: SaltedJoin, options: LoadOptions
+) -> DataFrame:
+    """The download history of visits to accepted, checked pages, which ``by_page`` joins.
 
     A page's entries stay nested in one row until its attributes and summary have been joined, so the wide
     rows of the result never pass through a shuffle.
     """
-    visits = visits.select(*VISIT, "app_name", "fetch_id")
     pairs = F.transform(
         F.concat("tiles", "stars"), lambda pair: pair.withField("key", attribute_column(pair["key"], RESERVED_COLUMNS))
     )
@@ -82,9 +83,9 @@ def download_rows_from_pages(visits: DataFrame, pages: DataFrame, options: LoadO
         "fetch_id", F.col("entries").alias("changelog_entries"), last_value_by_key(pairs).alias("attributes")
     )
 
-    entries = _unnest_entries(lookup(visits, content.drop("attributes"), ["fetch_id"], "inner"))
+    entries = _unnest_entries(by_page.join(visits, content.drop("attributes")))
     rows = lookup(visits, _summaries(entries, options), APP_IN_BATCH)
-    rows = lookup(rows, widen(content, columns), ["fetch_id"], "inner")
+    rows = by_page.join(rows, widen(content, columns))
     return _download_columns(_unnest_entries(rows), columns, options)
 
 

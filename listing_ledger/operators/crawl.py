@@ -11,7 +11,7 @@ from listing_ledger.functions.urls import (
     resolve_url,
 )
 from listing_ledger.operators.frames import spread
-from listing_ledger.operators.joins import lookup, with_ids
+from listing_ledger.operators.joins import IdSet, SaltedJoin, lookup
 from listing_ledger.operators.pages import LAYOUT, Layout, extract, hrefs
 from listing_ledger.operators.ranking import last_per_group
 
@@ -22,6 +22,8 @@ ENABLED = "enable"
 PAGE = ("run_id", "url")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+_BATCHES_PER_TASK = 50_000
+
 
 def is_enabled() -> Column:
     """Whether a sheet row asks for a crawl. Case and white space matter."""
@@ -68,8 +70,9 @@ def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout =
         F.transform("hrefs", lambda href: resolve_url(F.col("url"), href)).alias("links"),
     )
     dead_end = F.when(F.isnull("links"), "no_developer_page").when(F.array_size("links") == 0, "no_links")
-    listed = lookup(batches, listings, ["run_id", "developer_url"]).withColumn("reason", F.coalesce("reason", dead_end))
-    links = listed.select("*", F.posexplode_outer("links").alias("page_seq", "link")).drop("links")
+    by_developer = SaltedJoin(batches, ["run_id", "developer_url"], _BATCHES_PER_TASK)
+    links = by_developer.join(batches, listings, "left").withColumn("reason", F.coalesce("reason", dead_end))
+    links = links.select("*", F.posexplode_outer("links").alias("page_seq", "link")).drop("links")
     return links.withColumn("page_seq", F.col("page_seq").cast("bigint"))
 
 
@@ -88,4 +91,4 @@ def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:
 
 def visited_pages(visits: DataFrame, app_pages: DataFrame) -> DataFrame:
     """The ``fetch_id`` and ``html`` of the pages that the visits lead to, once each however often linked."""
-    return with_ids(spread(app_pages.select("fetch_id", "html")), visits, "fetch_id")
+    return IdSet(visits, "fetch_id").pick(spread(app_pages.select("fetch_id", "html")))

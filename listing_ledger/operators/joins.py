@@ -2,41 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A million 64-bit keys make a broadcast of some tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
+from listing_ledger.operators.frames import quoted
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
 
-    Adaptive execution splits an oversized join partition among many tasks, exact copies of one row included,
-    but only if both sides come straight out of a shuffle. A table that was just aggregated by the same keys
-    does not, and would leave the hot key to a single task. Joining on the keys' hash as well gives both sides
-    a shuffle of their own, and lets them sort by a number instead of by names with a long common prefix.
-    Spark still broadcasts a table that it measures to be small.
+    Adaptive execution splits an oversized join partition among many tasks, but only if both sides come
+    straight out of a shuffle. A table that was just aggregated by the same keys does not, and would leave the
+    hot key to a single task. Joining on the keys' hash as well gives both sides a shuffle of their own, and
+    lets them sort by a number instead of by names with a long common prefix. Spark still broadcasts a table
+    that it measures to be small.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range of values that ``column`` has in ``rows``, with which a scan can skip files."""
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+class SaltedJoin:
+    """A join to a table with one row per key, balanced by the number of rows instead of by their bytes.
 
+    :func:`lookup` relies on bytes, which understate a hot key in two cases: exact copies of a row compress to
+    almost nothing, and a narrow row may be unnested into hundreds after the join. This counts the keys of
+    ``rows`` once, deals out the rows of every key that would overfill a task, and gives each share its own copy
+    of the match.
+    """
 
-def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows of a large table whose numeric id occurs in ``wanted``, which should be cheap to read twice.
+    # A key that is not among this many commonest holds less than a thousandth of the rows.
+    MAX_HOT_KEYS = 1_000
 
-    Ids grow over time, so their range lets the scan skip the files of other periods. If few are wanted, they
-    are broadcast and the table is not shuffled at all.
-    """
-    ids = wanted.select(id_column).dropna()
-    count, first, last = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    nearby = rows.where(F.col(id_column).between(first, last))
-    if count <= MAX_BROADCAST_IDS:
-        return nearby.join(F.broadcast(ids), id_column, "left_semi")
-    return lookup(nearby, ids.distinct(), [id_column], "left_semi")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000_000):
+        self.keys = list(keys)
+        counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count")).limit(self.MAX_HOT_KEYS + 1).collect())
+        total = commonest.pop(None, 0)
+        self.tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
+        self.hot_hashes = [key for key, count in commonest.items() if count > total / self.tasks]
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the counted rows, or a frame that has the same keys as often."""
+        on = self.keys
+        if self.hot_hashes:
+            on = [*self.keys, "_share"]
+            shares = F.when(F.xxhash64(*self.keys).isin(self.hot_hashes), 8 * self.tasks).otherwise(1)
+            # Sorting first makes a task that is run again deal out its rows exactly as before.
+            in_order = rows.sortWithinPartitions(*map(quoted, rows.columns))
+            rows = in_order.withColumn("_share", F.pmod(F.hash(F.monotonically_increasing_id()), shares))
+            table = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        # Spark raises the number of partitions to the session's default, which a small join does not need.
+        return rows.repartition(self.tasks, *on).join(table, on, how).drop("_share").coalesce(self.tasks)
+
+
+class IdSet:
+    """The numeric ids in a column of a frame that is cheap to read again, for picking rows from large tables."""
+
+    # A million 64-bit ids make a broadcast of some tens of megabytes.
+    MAX_BROADCAST = 1_000_000
+
+    def __init__(self, rows: DataFrame, column: str):
+        self.column = column
+        self.ids = rows.select(column).dropna()
+        self.count, first, last = self.ids.agg(F.count("*"), F.min(column), F.max(column)).first()
+        # Ids grow over time, so this filter lets a scan skip the files of other periods.
+        self.in_range = F.col(column).between(first, last)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the ids. If those are few enough to broadcast, the rows are not shuffled."""
+        nearby = rows.where(self.in_range)
+        if self.count <= self.MAX_BROADCAST:
+            return nearby.join(F.broadcast(self.ids), self.column, "left_semi")
+        return lookup(nearby, self.ids.distinct(), [self.column], "left_semi")

@@ -180,7 +180,7 @@ def page_payloads(pages: DataFrame) -> DataFrame:
 def check_pages(
     pages: DataFrame, layout: Layout = LAYOUT, read_date: DateReader = parse_timestamp, keep_refused: bool = False
 ) -> DataFrame:
-    """Read app pages in full and judge whether each can be loaded.
+    """Read app pages in full and decide whether each can be loaded.
 
     Replaces ``html`` by the cleaned ``entries``, the ``tiles`` and ``stars`` as key-value pairs in page order,
     the ``payload`` with its decoded ``points``, and a ``reason`` that is null for a sound page. Otherwise it is

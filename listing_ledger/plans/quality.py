@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from listing_ledger.analytics import estimates
 from listing_ledger.operators.frames import spread
 from listing_ledger.operators.pages import check_pages
+from listing_ledger.operators.unions import union_by_name
 from listing_ledger.quality import changes, coverage, dates, entries, layouts, recovery
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
-from listing_ledger.sources.tables import Table, union_by_name
+from listing_ledger.sources.tables import Table
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

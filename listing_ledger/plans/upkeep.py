@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_ledger.concurrency import concurrently
 from listing_ledger.operators.frames import spread
 from listing_ledger.operators.ratings import rated_points
+from listing_ledger.operators.unions import union_by_name
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
-from listing_ledger.sources.tables import KeyedTable, Table, union_by_name
+from listing_ledger.sources.tables import KeyedTable, Table
 from listing_ledger.upkeep import attributes, cleaning, current
 from listing_ledger.upkeep.backfill import monthly_loads
 

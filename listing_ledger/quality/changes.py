@@ -8,7 +8,7 @@ from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.changelog import with_date
 from listing_ledger.operators.crawl import FETCH_ORDER, PAGE
 from listing_ledger.operators.frames import checkpointed
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.operators.pages import LAYOUT, Layout, page_apps
 from listing_ledger.operators.ranking import last_per_group
 from listing_ledger.operators.sequences import snapshot_changes, with_neighbours
@@ -22,7 +22,8 @@ def changelog_revisions(entries: DataFrame) -> DataFrame:
     visit = ["fetched_at", *VISIT]
     visits = entries.select("app_name", *visit).distinct().withColumn("day", F.col("fetched_at").cast("date"))
     snapshots = with_neighbours(last_per_group(visits, ["app_name", "day"], visit), ["app_name"], ["day"], "day")
-    members = with_date(lookup(entries, snapshots, ["app_name", *visit], "inner"))
+    shown = entries.select("app_name", *visit, "date_text", "description")
+    members = with_date(SaltedJoin(shown, ["app_name", *visit]).join(shown, snapshots))
     backdated = (F.col("change") == "added") & (F.col("date").cast("date") < F.col("older"))
     return snapshot_changes(members, ["app_name", "date", "description"]).select(
         "app_name",

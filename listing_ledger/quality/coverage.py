@@ -7,7 +7,7 @@ from listing_ledger.analytics.apps import last_visit, with_developer
 from listing_ledger.functions.dates import parse_day
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import batch_links, enabled_batches, is_enabled
-from listing_ledger.sources.tables import union_by_name
+from listing_ledger.operators.unions import union_by_name
 
 
 def crawl_coverage(runs: DataFrame, sheet: DataFrame, developer_pages: DataFrame, app_pages: DataFrame) -> DataFrame:

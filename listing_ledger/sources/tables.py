@@ -14,12 +14,12 @@ Different loads may be appended at the same time, but not while a snapshot is be
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from listing_ledger.concurrency import concurrently
+from listing_ledger.operators.unions import union_by_name
 from listing_ledger.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -28,11 +28,6 @@ _CHANGE = re.compile(r"(?:load|snapshot)=(\d+)(?:-(.+))?")
 _LOAD_ID = re.compile(r"[\w.-]+")
 
 
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames, aligned by column name, with nulls where a frame lacks a column."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 class Table:
     """A table that grows by loads. Without a declared ``schema``, each load may bring its own columns."""
 

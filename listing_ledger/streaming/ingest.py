@@ -11,11 +11,12 @@ from listing_ledger.history.options import LoadOptions
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.crawl import final_address, is_enabled
 from listing_ledger.operators.frames import spread, stored
-from listing_ledger.operators.joins import within_range_of
+from listing_ledger.operators.joins import IdSet
 from listing_ledger.operators.pages import LAYOUT, Layout, check_pages
+from listing_ledger.operators.unions import count_side_by_side, union_by_name
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.tables import Table, append_together, union_by_name
+from listing_ledger.sources.tables import Table, append_together
 from listing_ledger.streaming.job import StreamJob, arrival_id
 
 
@@ -39,7 +40,7 @@ class BatchIngest(StreamJob):
 
     def take_in(self, sheet: DataFrame, number: int) -> None:
         """Load one micro-batch; a second call with the same number adds nothing."""
-        in_runs = within_range_of(sheet, "run_id")
+        in_runs = IdSet(sheet, "run_id").in_range
         stores = (read_table(sheet.sparkSession, self.pages_dir, name) for name in ("developer_pages", "app_pages"))
         pages = (store.where(in_runs) for store in stores)
         PageLoad(sheet, *pages, self.options).append_to(self.warehouse, arrival_id(number))
@@ -99,13 +100,9 @@ class PageExtraction(StreamJob):
 
     def read(self) -> DataFrame:
         """Per page, why it was quarantined or else how many entries, tiles and star votes it gave."""
-        counted = {"entries": self.entries, "tiles": self.tiles, "stars": self.stars}
-        fragments = union_by_name(
-            [table.read("fetch_id bigint").withColumn("source", F.lit(name)) for name, table in counted.items()]
-        )
-        counts = fragments.groupBy("fetch_id").agg(
-            *(F.count_if(F.col("source") == name).alias(name) for name in counted)
-        )
+        tables = {"entries": self.entries, "tiles": self.tiles, "stars": self.stars}
+        fragments = {name: table.read("fetch_id bigint") for name, table in tables.items()}
+        counts = count_side_by_side(["fetch_id"], fragments)
         verdict = "fetch_id bigint, app_name string, reason string"
         pages = self.payloads.read(verdict).unionByName(self.quarantine.read(verdict))
         return pages.join(counts, "fetch_id", "left").fillna(0)

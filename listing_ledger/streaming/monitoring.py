@@ -9,11 +9,12 @@ from listing_ledger.functions.dates import hour_of, seconds_between, time_slot
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import FETCH_ORDER, PAGE, final_address
 from listing_ledger.operators.frames import checkpointed
-from listing_ledger.operators.joins import lookup, with_ids, within_range_of
+from listing_ledger.operators.joins import IdSet, lookup
 from listing_ledger.operators.pages import LAYOUT, Layout, page_links
 from listing_ledger.operators.sequences import next_event, number_stretches
+from listing_ledger.operators.unions import union_by_name
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.tables import KeyedTable, Table, union_by_name
+from listing_ledger.sources.tables import KeyedTable, Table
 from listing_ledger.streaming.job import StreamJob, arrival_id
 
 # The part of an address that marks the site's content warning.
@@ -86,7 +87,7 @@ class LinkFetchLag(StreamJob):
         new_links = page_links(arrivals.where("not is_app"), self.layout.app_link).select(
             F.col("fetch_id").alias("developer_fetch_id"), "pos", "run_id", F.col("link").alias("url"), "fetched_at"
         )
-        in_runs = within_range_of(arrivals, "run_id")
+        in_runs = IdSet(arrivals, "run_id").in_range
         known_links = self.links.read().where(in_runs).drop("event")
         touched = lookup(known_links, fetches.select(*PAGE).distinct(), PAGE, "left_semi")
         links = checkpointed(touched.unionByName(new_links))
@@ -132,8 +133,8 @@ class CrawlSessions(StreamJob):
 
     def take_in(self, visits: DataFrame, number: int) -> None:
         """Store one micro-batch of visits and recompute the sessions of their batches."""
-        arrived = self.visits.append(visits, arrival_id(number))
-        sessions = crawl_sessions(with_ids(self.visits.read(), arrived, "batch_id"), self.max_gap_seconds)
+        batches = IdSet(self.visits.append(visits, arrival_id(number)), "batch_id")
+        sessions = crawl_sessions(batches.pick(self.visits.read()), self.max_gap_seconds)
         self.sessions.upsert(sessions.withColumn("revision", F.lit(number).cast("bigint")))
 
     def read(self) -> DataFrame:

@@ -72,7 +72,8 @@ class AttributeVersions:
     def apply(self, tiles: DataFrame, load_id: str | None = None) -> None:
         """Take in a load of raw tiles. The order of loads and repeats of them make no difference."""
         cleaned = tile_attributes(tiles).withColumnsRenamed({"key": "tile_key", "value": "tile_value"})
-        load = self.observations.append(cleaned.select(*_ATTRIBUTE, "tile_value", "fetched_at", *VISIT, "pos"), load_id)
+        observed = _one_per_instant(cleaned.select(*_ATTRIBUTE, "tile_value", "fetched_at", *VISIT, "pos"))
+        load = self.observations.append(observed, load_id)
         periods = self.periods.read()
 
         if self.periods.exists():
@@ -83,16 +84,20 @@ class AttributeVersions:
             if totals["attributes"]:
                 periods = lookup(periods, late, _ATTRIBUTE, "left_anti")
                 history = lookup(self.observations.read(), late, _ATTRIBUTE, "left_semi")
-                load = lookup(load, late, _ATTRIBUTE, "left_anti").unionByName(history)
+                load = lookup(load, late, _ATTRIBUTE, "left_anti").unionByName(_one_per_instant(history))
 
         is_open = F.isnull("valid_to")
         extended = _join_periods(periods.where(is_open).unionByName(_single_periods(load)))
         self.periods.replace(periods.where(~is_open).unionByName(extended))
 
 
+def _one_per_instant(observations: DataFrame) -> DataFrame:
+    """Of several values that an attribute showed at one instant, the one crawled last."""
+    return last_per_group(observations, [*_ATTRIBUTE, "fetched_at"], [*VISIT, "pos"])
+
+
 def _single_periods(observations: DataFrame) -> DataFrame:
-    """An open period for each instant at which an attribute was seen, with the value crawled last."""
-    return last_per_group(observations, [*_ATTRIBUTE, "fetched_at"], [*VISIT, "pos"]).select(
+    return observations.select(
         *_ATTRIBUTE,
         F.col("fetched_at").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),

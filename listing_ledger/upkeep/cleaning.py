@@ -19,7 +19,7 @@ def first_visits_only(entries: DataFrame) -> DataFrame:
     """
     unnamed_visit = F.when(F.col("app_name") == "", F.col("page_seq"))
     first_visits = entries.groupBy(*APP_IN_BATCH, unnamed_visit).agg(F.min("page_seq").alias("page_seq"))
-    return lookup(entries, first_visits, [*APP_IN_BATCH, "page_seq"], "left_semi").select(entries.columns).distinct()
+    return lookup(entries.distinct(), first_visits, [*APP_IN_BATCH, "page_seq"], "left_semi").select(entries.columns)
 
 
 def cleaning_report(entries: DataFrame, cleaned: DataFrame) -> DataFrame:

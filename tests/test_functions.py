@@ -84,7 +84,7 @@ CASES = {
 }
 
 # The examples of RFC 3986, section 5.4, and a few more.
-REFERENCES = {
+HREFS = {
     "g:h": "g:h",
     "g": "http://a/b/c/g",
     "./g/": "http://a/b/c/g/",
@@ -116,8 +116,8 @@ def test_function(spark, function):
 
 
 def test_resolve_url(spark):
-    resolved = evaluate(spark, partial(urls.resolve_url, F.lit("HTTP://a/b/c/d;p?q#f")), REFERENCES)
-    assert dict(zip(REFERENCES, resolved)) == REFERENCES
+    resolved = evaluate(spark, partial(urls.resolve_url, F.lit("HTTP://a/b/c/d;p?q#f")), HREFS)
+    assert dict(zip(HREFS, resolved)) == HREFS
 
 
 def test_resolve_url_needs_an_absolute_base(spark):

@@ -40,11 +40,21 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(spark, set
     assert largest_share(joins.lookup(rows, totals, ["key"])) < 0.1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_salted_join_spreads_even_exact_copies(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    visits = spark.range(6_000).selectExpr("CASE WHEN id < 2000 THEN 0 WHEN id > 2009 THEN id END AS page")
+    pages = spark.range(5_000).selectExpr("id AS page", "-id AS content")
+    joined = joins.SaltedJoin(visits, ["page"], rows_per_task=200).join(visits, pages, "left")
+    assert_same_rows(joined, visits.join(pages, "page", "left").collect())
+    assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
 @pytest.mark.parametrize("limit", [0, 100])
-def test_with_ids_is_exact_with_and_without_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+def test_an_id_set_is_exact_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins.IdSet, "MAX_BROADCAST", limit)
     wanted = spark.createDataFrame([(3,), (3,), (None,), (7,), (99,)], "id bigint")
-    assert_same_rows(joins.with_ids(spark.range(10), wanted, "id"), [(3,), (7,)])
+    assert_same_rows(joins.IdSet(wanted, "id").pick(spark.range(10)), [(3,), (7,)])
 
 
 def test_spread_shuffles_only_an_input_with_too_few_splits(spark):

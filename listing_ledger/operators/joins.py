@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ class SaltedJoin:
 
     # A key that is not among this many commonest holds less than a thousandth of the rows.
     MAX_HOT_KEYS = 1_000
+    SHARES_PER_TASK = 16
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000_000):
         self.keys = list(keys)
@@ -40,14 +42,17 @@ class SaltedJoin:
         commonest = dict(counts.orderBy(F.desc("count")).limit(self.MAX_HOT_KEYS + 1).collect())
         total = commonest.pop(None, 0)
         self.tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
-        self.hot_hashes = [key for key, count in commonest.items() if count > total / self.tasks]
+        # Shares are much smaller than a task, so that hashing spreads them evenly.
+        loads = {key: count * self.tasks / total for key, count in commonest.items()}
+        self.hot_shares = {key: math.ceil(self.SHARES_PER_TASK * load) for key, load in loads.items() if load > 1}
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the counted rows, or a frame that has the same keys as often."""
         on = self.keys
-        if self.hot_hashes:
-            on = [*self.keys, "_share"]
-            shares = F.when(F.xxhash64(*self.keys).isin(self.hot_hashes), 8 * self.tasks).otherwise(1)
+        if self.hot_shares:
+            on, key = [*self.keys, "_share"], F.xxhash64(*self.keys)
+            hot = F.map_from_arrays(F.lit(list(self.hot_shares)), F.lit(list(self.hot_shares.values())))
+            shares = F.when(key.isin(*self.hot_shares), hot[key]).otherwise(1)
             # Sorting first makes a task that is run again deal out its rows exactly as before.
             in_order = rows.sortWithinPartitions(*map(quoted, rows.columns))
             rows = in_order.withColumn("_share", F.pmod(F.hash(F.monotonically_increasing_id()), shares))

@@ -1,5 +1,6 @@
-"""Jobs that train a model and apply it. The supervised ones append their held-out quality to a table."""
+"""Jobs that train a model and apply it. The supervised ones store and log their held-out quality."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 def classify_change_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A change type for every description of every app, learned from the entries that the site labelled."""
@@ -52,5 +55,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(model: str, scored: Scored, output_dir: str | None) -> DataFrame:
     table = Table(output_folder(scored.quality.sparkSession, output_dir, "models") / "model_quality")
-    table.append(scored.quality.select(F.lit(model).alias("model"), "*"))
+    quality = table.append(scored.quality.select(F.lit(model).alias("model"), "*"))
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("quality on held-out apps: %s", quality.first().asDict())
     return scored.predictions

@@ -1,8 +1,8 @@
 """What each job returns, stated as plain DuckDB SQL over the same tables.
 
-The statements favour the obvious over the fast. They document the jobs, and the tests compare the two. Each
-folder here belongs to the module of the same name; ``shared`` holds steps that several statements use. A file
-can read another as a table by naming it on a line that starts with ``-- uses:``.
+The statements favour the obvious over the fast. They document the jobs, and the tests compare the two. A job's
+statement lies next to it under its name; this folder holds the steps that several of them share. A file can
+read another as a table by naming it on a line that starts with ``-- uses:``.
 """
 
 import re
@@ -12,10 +12,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 class SqlLibrary:
-    """The ``.sql`` files of this package and of any further folders, by file name."""
+    """The ``.sql`` files of all jobs and of any further folders, by file name."""
 
     def __init__(self, *folders: Path):
-        self.files = {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
+        roots = Path(__file__).parents[1], *folders
+        self.files = {path.stem: path for root in roots for path in root.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:
         return name in self.files

@@ -12,7 +12,10 @@ from listing_ledger.sources.folders import Folder
 
 
 class StreamJob(ABC):
-    """A streaming query together with its tables and its checkpoint, all under one folder."""
+    """A streaming query together with its tables and its checkpoint, all under one folder.
+
+    The tables recognise a replayed micro-batch by its number, so they must stay together with the checkpoint.
+    """
 
     # The crawl tables that the job takes as streams, in order.
     INPUTS: ClassVar[tuple[str, ...]]

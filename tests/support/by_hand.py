@@ -146,6 +146,14 @@ class Page(namedtuple("Page", "fetch_id run_id url final_url fetched_at html")):
             if block.parent.attributes.get("id") == "ratinghistory"
         ]
 
+    def tile_values(self) -> dict[str, str]:
+        keys = ("_".join(tooltip.strip().lower().split(" ")).replace(".", "") for tooltip, _ in self.tiles)
+        return dict(zip(keys, (re.sub("\n{3}", " ", text.strip()) for _, text in self.tiles)))
+
+    def star_votes(self) -> dict[str, str]:
+        pairs = (pair for block in self.star_blocks for pair in zip(*block))
+        return {f"star_{sum('yellow' in (src or '') for src in cell)}": vote.strip() for vote, cell in pairs}
+
     @cached_property
     def payloads(self) -> list[str]:
         matches = (re.search("var ratingHistoryData = (.*?);", script.text) for script in self.root.find("script"))

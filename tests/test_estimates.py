@@ -1,7 +1,6 @@
 """Estimates stay close to the exact answers."""
 
 from bisect import bisect_left, bisect_right
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,18 +14,13 @@ SQL = SqlLibrary()
 
 
 def test_updated_apps(spark, data_dir):
-    sql = f"""SELECT period, count(DISTINCT app_name)
-              FROM (SELECT app_name, unnest([strftime(day, '%Y-%m'), strftime(day, '%Y'), 'all']) AS period
-                    FROM ({SQL.statement("version_days")}))
-              GROUP BY period"""
+    sql = SQL.statement("exact_updated_apps")
     estimated = dict(growth.approx_updated_apps(spark, data_dir).collect())
     assert estimated == pytest.approx(dict(query(data_dir, sql)), rel=0.03)
 
 
 def test_rating_quantiles(spark, data_dir):
-    sql = f"""SELECT date_trunc('month', day)::DATE, list(rating ORDER BY rating)
-              FROM ({SQL.statement("daily_ratings")}) GROUP BY 1"""
-    months = dict(query(data_dir, sql))
+    months = dict(query(data_dir, SQL.statement("sorted_monthly_ratings")))
     estimated = ratings.approx_rating_quantiles(spark, data_dir).collect()
     assert {row.month: row.ratings for row in estimated} == {month: len(values) for month, values in months.items()}
     for month, count, *quantiles in estimated:
@@ -36,14 +30,11 @@ def test_rating_quantiles(spark, data_dir):
 
 
 def test_crawl_overlap(spark, data_dir):
-    sql = f"""SELECT date_trunc('month', fetched_at)::DATE, list((app_name, date, description))
-              FROM ({SQL.statement("typed_entries")}) GROUP BY 1 ORDER BY 1"""
-    months = {month: set(entries) for month, entries in query(data_dir, sql)}
-    estimated = sorted(quality.approx_crawl_overlap(spark, data_dir).collect())
-    assert [row[:2] for row in estimated] == list(combinations(months, 2))
-    for a, b, *sizes in estimated:
-        exact = [len(months[a] | months[b]), len(months[a] & months[b])]
-        assert sizes == pytest.approx(exact, abs=0.03 * exact[0])
+    exact = {row[:2]: row[2:] for row in query(data_dir, SQL.statement("exact_crawl_overlap"))}
+    estimated = {row[:2]: row[2:] for row in quality.approx_crawl_overlap(spark, data_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    for months, sizes in exact.items():
+        assert estimated[months] == pytest.approx(sizes, abs=0.03 * sizes[0])
 
 
 def test_sketches_hold_beyond_their_exact_range(spark):

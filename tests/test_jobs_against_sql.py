@@ -1,5 +1,8 @@
 """Every job that has a SQL definition returns exactly what DuckDB makes of it."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from listing_ledger.plans.catalog import JOBS
@@ -24,6 +27,5 @@ def test_job_matches_its_sql(compare, name):
     compare(name)
 
 
-def test_every_statement_lies_in_the_folder_of_its_job():
-    for name, path in SQL.files.items():
-        assert path.parent.name == (JOBS[name].__module__.rpartition(".")[2] if name in JOBS else "shared")
+def test_every_statement_lies_next_to_its_job():
+    assert all(SQL.files[name].parent == Path(inspect.getfile(JOBS[name])).parent for name in DEFINED)

@@ -86,19 +86,11 @@ def test_segments_are_tight(spark, large_sample_dir, folder):
 
 
 ROWS_OF = {
-    models.classify_change_type: """
-        SELECT DISTINCT app_name, description FROM changelog_entries WHERE description NOTNULL""",
-    models.predict_category: f"SELECT app_name, category FROM ({SQL.statement('app_facts')})",
-    models.forecast_next_milestone: f"""
-        SELECT app_name, level, CASE WHEN next >= 0 THEN next END
-        FROM (SELECT *, lead(days) OVER (PARTITION BY app_name ORDER BY level) AS next
-              FROM ({SQL.statement("install_growth")}))""",
-    models.predict_abandonment: f"""
-        SELECT app_name, NOT bool_or(year(day) = 2023)
-        FROM ({SQL.statement("version_days")})
-        WHERE app_name IN (SELECT app_name FROM changelog_entries WHERE fetched_at >= '2024-01-01')
-        GROUP BY app_name HAVING year(min(day)) < 2023""",
-    models.star_profile_segments: f"SELECT app_name, votes FROM ({SQL.statement('star_scores')}) WHERE votes >= 50",
+    models.classify_change_type: SQL.statement("app_descriptions"),
+    models.predict_category: SQL.statement("known_categories"),
+    models.forecast_next_milestone: SQL.statement("milestone_spans"),
+    models.predict_abandonment: SQL.statement("abandonment_outcomes"),
+    models.star_profile_segments: SQL.statement("well_voted_apps"),
 }
 
 

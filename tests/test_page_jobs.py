@@ -10,7 +10,7 @@ from listing_ledger.history.rows import headline_columns
 from listing_ledger.plans import history, links, pages, quality, streams
 from listing_ledger.plans.sql import SqlLibrary
 from listing_ledger.sources.tables import Table
-from tests.support.by_hand import Document, Visit, app_of, crawl_of, fragments_of, resolve
+from tests.support.by_hand import Document, app_of, crawl_of, fragments_of, resolve
 from tests.support.tables import assert_matches_sql, assert_same_rows, query, write_tables
 
 SQL = SqlLibrary()
@@ -26,13 +26,6 @@ def accepted_fragments(crawl, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("accepted"), **fragments_of(crawl.accepted))
 
 
-@pytest.fixture(scope="module")
-def page_fragments(crawl, tmp_path_factory):
-    """Every page as a batch of its own, numbered by its fetch."""
-    visits = [Visit(page.fetch_id, page.run_id, 0, page.url, page) for page in crawl.app_pages]
-    return write_tables(tmp_path_factory.mktemp("pages"), **fragments_of(visits))
-
-
 def test_extract_links(spark, data_dir, crawl):
     expected = [(page.fetch_id, *link) for page in crawl.developer_pages for link in enumerate(page.links())]
     assert_same_rows(pages.extract_links(spark, data_dir), expected)
@@ -52,16 +45,14 @@ def test_extract_changelog(spark, data_dir, crawl):
     assert_same_rows(pages.extract_changelog(spark, data_dir), expected)
 
 
-def test_extract_tiles(spark, data_dir, page_fragments):
-    sql = f"""SELECT batch_id AS fetch_id, tile_key, arg_max(tile_value, pos) AS tile_value
-              FROM ({SQL.statement("clean_tiles")}) GROUP BY ALL"""
-    assert_matches_sql(pages.extract_tiles(spark, data_dir), page_fragments, sql)
+def test_extract_tiles(spark, data_dir, crawl):
+    expected = [(page.fetch_id, *tile) for page in crawl.app_pages for tile in page.tile_values().items()]
+    assert_same_rows(pages.extract_tiles(spark, data_dir), expected)
 
 
-def test_extract_star_votes(spark, data_dir, page_fragments):
-    sql = f"""SELECT batch_id AS fetch_id, 'star_' || stars AS star_key, arg_max(vote_text, (pos, place)) AS votes
-              FROM ({SQL.statement("star_pairs")}) GROUP BY ALL"""
-    assert_matches_sql(pages.extract_star_votes(spark, data_dir), page_fragments, sql)
+def test_extract_star_votes(spark, data_dir, crawl):
+    expected = [(page.fetch_id, *votes) for page in crawl.app_pages for votes in page.star_votes().items()]
+    assert_same_rows(pages.extract_star_votes(spark, data_dir), expected)
 
 
 def test_extract_rating_payload(spark, data_dir, crawl):
@@ -144,26 +135,15 @@ def test_scrape_to_history(spark, data_dir, crawl, accepted_fragments, folder):
 
 
 def test_incremental_ingest(spark, data_dir, crawl, accepted_fragments, folder):
-    sql = f"""SELECT batch_id, app_name,
-                  count(downloaded) AS download_rows, count(*) - count(downloaded) AS rating_rows,
-                  max(release_date) AS release_date, max(app_category) AS app_category,
-                  max(latest_installs) AS latest_installs
-              FROM (SELECT *, true AS downloaded FROM ({SQL.statement("download_history")})
-                    UNION ALL BY NAME FROM ({SQL.statement("rating_history")}))
-              GROUP BY ALL"""
+    sql = SQL.statement("history_contents")
     assert_matches_sql(streams.incremental_ingest(spark, data_dir, folder.path), accepted_fragments, sql)
     assert_holds_one_clean_load(Warehouse(folder), crawl, accepted_fragments)
 
 
-def test_stream_page_extraction(spark, data_dir, crawl, page_fragments):
-    def distinct_per_page(step, column):
-        sql = f"SELECT batch_id, count(DISTINCT {column}) FROM ({SQL.statement(step)}) GROUP BY 1"
-        return dict(query(page_fragments, sql))
-
-    tiles, stars = distinct_per_page("clean_tiles", "tile_key"), distinct_per_page("star_pairs", "stars")
+def test_stream_page_extraction(spark, data_dir, crawl):
     expected = []
     for page in crawl.app_pages:
-        counts = len(page.entries), tiles.get(page.fetch_id, 0), stars.get(page.fetch_id, 0)
+        counts = len(page.entries), len(page.tile_values()), len(page.star_votes())
         expected.append((page.fetch_id, page.app_name, page.reason, *((0, 0, 0) if page.reason else counts)))
     assert_same_rows(streams.stream_page_extraction(spark, data_dir), expected)
 

@@ -78,14 +78,7 @@ def test_layout_groups_ignore_content_and_expose_redesigns(spark, tmp_path):
 
 
 def test_the_date_inventory_counts_every_text_and_agrees_with_the_strict_reading(spark, data_dir):
-    sql = SqlLibrary()
-    texts = query(
-        data_dir,
-        f"""SELECT 'changelog', date_text, date FROM ({sql.statement("typed_entries")}) WHERE date_text NOTNULL
-            UNION ALL SELECT 'rating', text_value, date
-            FROM rating_payloads JOIN ({sql.statement("payload_items")}) USING (batch_id, page_seq)
-            WHERE kind = 'string'""",
-    )
+    texts = query(data_dir, SqlLibrary().statement("strictly_read_dates"))
     inventory = quality.parse_free_form_dates(spark, data_dir).collect()
     assert Counter(row[:2] for row in inventory for _ in range(row.occurrences)) == Counter(text[:2] for text in texts)
     assert {text for text in texts if text[2]} <= {row[:3] for row in inventory if row.reading == "absolute"}

@@ -33,9 +33,7 @@ def after(seconds):
 
 
 def test_each_level_is_announced_once_from_a_row_that_shows_it(spark, data_dir):
-    entries = SqlLibrary().statement("typed_entries")
-    sql = f"SELECT app_name, level, batch_id, fetched_at FROM ({entries}) WHERE level > 0"
-    sightings = set(query(data_dir, sql))
+    sightings = set(query(data_dir, SqlLibrary().statement("milestone_sightings")))
     alerts = streams.stream_milestone_alerts(spark, data_dir).collect()
     assert_same_rows((alert[:2] for alert in alerts), {sighting[:2] for sighting in sightings})
     assert set(map(tuple, alerts)) <= sightings

@@ -62,7 +62,9 @@ class Layout:
 LAYOUT = Layout()
 
 
-def extract(pages: DataFrame, keep_html: bool = False, **fields: Field) -> DataFrame:
+def extract(
+    pages: DataFrame, keep_html: bool = False, to_tree: Callable[[str | None], Element] = parse_html, **fields: Field
+) -> DataFrame:
     """Add the given fields of the ``html`` column, and drop it unless told to keep it. Null reads as empty.
 
     Spark cannot prune columns or push filters through this step, so select and filter before it.
@@ -77,7 +79,7 @@ def extract(pages: DataFrame, keep_html: bool = False, **fields: Field) -> DataF
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 part = batch.slice(start, _PAGES_PER_BATCH)
                 sources = part["html"].cast(pa.large_binary()).to_pylist()
-                trees = (parse_html(source and source.decode(errors="replace")) for source in sources)
+                trees = (to_tree(source and source.decode(errors="replace")) for source in sources)
                 columns = zip(*([read(tree) for read in readers] for tree in trees))
                 part = part.select([field.name for field in kept])
                 for (name, arrow_type), values in zip(arrow_types.items(), columns):

@@ -1,12 +1,18 @@
 """Salvage from pages that a load refuses as a whole."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
+from itertools import takewhile
+from operator import is_not
+from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import key_value, zip_shortest
 from listing_ledger.functions.attributes import tile_pairs
+from listing_ledger.operators.markup import Selector, parse_html, text_of
 from listing_ledger.operators.pages import (
     LAYOUT,
     Layout,
@@ -20,6 +26,8 @@ from listing_ledger.operators.pages import (
 
 # A noncharacter put where a page breaks off. It ends up in the text of every element that was still open.
 _CUT = "\ufdd0"
+# Another, put where a value begins inside an unclosed one.
+_NEXT_VALUE = "\ufdd1"
 
 
 def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
@@ -27,8 +35,9 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
 
     Replaces ``html`` by ``cut_off``, ``section``, ``pos`` within the section, ``key`` (an entry's date text or
     an attribute's key) and ``value``. Sections are looked for at any depth, since an unclosed or stray tag
-    moves them away from their usual parent. Left out are a value that the cut went through, an entry without
-    a description, and a vote whose stars cannot be counted because an image has no source.
+    moves them away from their usual parent, and a value whose end tag is missing ends where the next begins.
+    Left out are a value that the cut went through, an entry without a description, and a vote whose stars
+    cannot be counted because an image has no source.
     """
     anywhere = replace(
         layout,
@@ -39,7 +48,8 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     marked = F.concat(F.regexp_replace(html, r"<[^<>]*+\z", ""), F.lit(_CUT))
     pages = pages.withColumn("cut_off", ~html.rlike(r"(?i)</(?:body|html)\s*>"))
     pages = pages.withColumn("html", F.when(F.col("cut_off"), marked).otherwise(html))
-    raw = extract(pages, entries=raw_entries(anywhere), tiles=raw_tiles(anywhere), blocks=raw_star_blocks(anywhere))
+    fields = {"entries": raw_entries(anywhere), "tiles": raw_tiles(anywhere), "blocks": raw_star_blocks(anywhere)}
+    raw = extract(pages, to_tree=_untangling_parser(layout), **fields)
 
     entries = F.transform(clean_entries(F.col("entries")), lambda e: key_value(e["date_text"], e["description"]))
     countable = F.flatten(F.transform("blocks", _countable_cells))
@@ -50,6 +60,27 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     return rows.where(F.isnotnull("value") & ~F.concat_ws("", "key", "value").contains(_CUT))
 
 
+def _untangling_parser(layout: Layout) -> Callable[[str | None], Element]:
+    """A parser in whose trees no element that holds a value contains another, as one left unclosed would."""
+    entry_parts = layout.entry_date, layout.entry_type, layout.entry_description
+    holders = Selector(", ".join((*entry_parts, layout.tile, layout.vote_cell, layout.star_cell)))
+
+    def to_tree(html: str | None) -> Element:
+        page = parse_html(html)
+        for holder in list(holders.all(page)):
+            if (swallowed := holders.first(holder)) is not None:
+                own = Element(holder.tag, holder.attrib)
+                ahead = takewhile(partial(is_not, swallowed), holder.iter())
+                own.extend([Element("img", element.attrib) for element in ahead if element.tag == "img"])
+                text, swallowed.text = swallowed.text, _NEXT_VALUE
+                own.text, swallowed.text = text_of(holder).partition(_NEXT_VALUE)[0], text
+                holder.tag, holder.attrib = "unclosed", {}
+                holder.insert(0, own)
+        return page
+
+    return to_tree
+
+
 def _countable_cells(block: Column) -> Column:
     return zip_shortest(block["votes"], block["srcs"], lambda _, cell: F.forall(cell, F.isnotnull))
 

@@ -1,12 +1,14 @@
 """What all streaming jobs share, and the replay of stored tables through one."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from listing_ledger.session import changed_settings
 from listing_ledger.sources.crawl import read_table, stream_table
 from listing_ledger.sources.folders import Folder
 
@@ -19,6 +21,8 @@ class StreamJob(ABC):
 
     # The crawl tables that the job takes as streams, in order.
     INPUTS: ClassVar[tuple[str, ...]]
+    # Session settings that apply to this job's query only.
+    SETTINGS: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -34,7 +38,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. Without a ``trigger``, the query ends once it has taken in all that has arrived."""
         writer = self.writer(*streams).option("checkpointLocation", (self.folder / "_checkpoint").path)
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        # A query keeps the settings that its session had when it started.
+        with changed_settings(self.folder.spark, self.SETTINGS):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def watch(self, inbox: Folder, **trigger: str | bool) -> StreamingQuery:
         """:meth:`start` on the Parquet files that arrive under ``<inbox>/<table>``."""

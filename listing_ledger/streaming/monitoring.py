@@ -25,6 +25,8 @@ class FetchHealth(StreamJob):
     """Keeps hourly counts of a stream of app page fetches. The state is one row per run and hour."""
 
     INPUTS = ("app_pages",)
+    # However large the crawl, the state is too small to be worth more partitions.
+    SETTINGS = {"spark.sql.shuffle.partitions": "4"}
     COUNTS = ("fetches", "failed", "redirected", "warnings", "no_chart")
 
     def __init__(self, folder: Folder):

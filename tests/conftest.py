@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from listing_ledger.session import build_session
+from listing_ledger.session import build_session, changed_settings
 from listing_ledger.sources.folders import Folder
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -48,13 +49,5 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))

@@ -44,6 +44,17 @@ def test_salvage_finds_misplaced_sections_and_leaves_out_faulty_parts(spark):
     assert salvaged(spark, [nested, faulty, None]) == [CONTENT, without_faulty_parts, set()]
 
 
+def test_a_value_without_its_end_tag_ends_where_the_next_begins(spark):
+    edits = [
+        ("</span><span", "<span"),
+        ("Installs</span>", "Installs"),
+        ("3 MB</div>", "<i>3 MB"),
+        ('"grey.png"></div>', '"grey.png">'),
+        ("1,204 </div>", "1,204"),
+    ]
+    assert salvaged(spark, [PAGE.replace(*edit) for edit in edits]) == [CONTENT] * len(edits)
+
+
 def test_recovery_covers_the_changelogs_of_exactly_the_refused_pages(spark, data_dir):
     expected = [
         (page.fetch_id, page.reason, pos, day, description)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from listing_ledger.functions.dates import parse_timestamp
 from listing_ledger.functions.free_form_dates import parse_free_form
 from listing_ledger.functions.urls import DEVELOPER_BASE_URL
 from listing_ledger.history.options import LoadOptions
+from listing_ledger.operators.pages import Layout
 from listing_ledger.plans.catalog import JOBS
 from listing_ledger.plans.history import scrape_to_history
 from listing_ledger.session import build_session
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.sheet import SheetError
+from listing_ledger.sources.sheet import SheetError, read_sheet
 from listing_ledger.sources.tables import Table
 from listing_ledger.streaming.ingest import BatchIngest, PageExtraction
 from listing_ledger.streaming.milestones import LatestMilestones, MilestoneAlerts
@@ -60,8 +62,10 @@ def _run(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Append the sheet's enabled developers to both histories, and report per batch."""
+    spark = build_session()
+    sheet = read_sheet(spark, options.sheet, options.run_id) if options.sheet else None
     report = scrape_to_history(
-        build_session(), options.data_dir, options.output_dir, _load_options(options), options.sheet, options.load_id
+        spark, options.data_dir, options.output_dir, _load_options(options), sheet, options.load_id
     )
     _deliver(report, options)
 
@@ -90,12 +94,21 @@ def _load_options(options: argparse.Namespace) -> LoadOptions:
     return LoadOptions(
         load_time=options.load_time,
         base_url=options.base_url,
+        layout=Layout(**dict(options.selector)),
         read_date=parse_free_form if options.free_form_dates else parse_timestamp,
         tidy=options.tidy,
         with_change_type=options.with_change_type,
     )
 
 
+def _selector(argument: str) -> tuple[str, str]:
+    part, _, css = argument.partition("=")
+    parts = [field.name for field in fields(Layout)]
+    if part not in parts or not css:
+        raise argparse.ArgumentTypeError(f"expected PART=CSS, where PART is one of {', '.join(parts)}")
+    return part, css
+
+
 def _trigger(options: argparse.Namespace) -> dict[str, str]:
     return {"processingTime": options.every} if options.every else {}
 
@@ -120,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--base-url", default=DEVELOPER_BASE_URL, help="address of the site's developer pages")
+    loading.add_argument(
+        "--selector", action="append", default=[], type=_selector, metavar="PART=CSS", help="where the site has a part"
+    )
     loading.add_argument("--load-time", type=datetime.fromisoformat, help="inserted_at in UTC (default: now)")
     loading.add_argument("--free-form-dates", action="store_true", help="accept dates in any common spelling")
     loading.add_argument("--tidy", action="store_true", help="strip categories and install labels")
@@ -139,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, tables, output, loading, result)
     load.add_argument("--sheet", help="control sheet as CSV, instead of the watchlist table")
+    load.add_argument("--run-id", type=int, help="run that crawled a --sheet of only url and scrape columns")
     load.add_argument("--load-id", help="name of this load; running again under it adds no rows")
     command(_ingest, tables, output, loading, arrivals)
     command(_stream, output, arrivals, result).add_argument("job", choices=_STREAMS)

@@ -25,15 +25,15 @@ def scrape_to_history(
     data_dir: str,
     output_dir: str | None = None,
     options: LoadOptions = OPTIONS,
-    sheet_csv: str | None = None,
+    sheet: DataFrame | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
     """Load the sheet's enabled developers from stored pages into both histories, and report per batch.
 
-    The sheet is the ``watchlist`` table, or ``sheet_csv`` if given. If it enables no row, this raises
+    The ``sheet`` is the ``watchlist`` table unless given. If it enables no row, this raises
     :class:`SheetError` and writes nothing. Running again under the same ``load_id`` adds no rows.
     """
-    sheet = read_sheet(spark, sheet_csv) if sheet_csv else read_stored_sheet(spark, data_dir)
+    sheet = read_stored_sheet(spark, data_dir) if sheet is None else sheet
     if sheet.where(crawl.is_enabled()).isEmpty():
         raise SheetError("no row of the control sheet is enabled")
     load = _page_load(spark, data_dir, sheet, options)

@@ -1,12 +1,15 @@
 """The control sheet as CSV, the form in which a spreadsheet hands it over."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from listing_ledger.sources.crawl import SCHEMAS, read_table, table_path
 
 REQUIRED_COLUMNS = ("batch_id", "run_id", "url", "scrape")
 
+_MAX_RUNS = 2**20
+
 # RFC 4180, with every cell taken literally: "enable " must not turn into "enable".
 _CSV_OPTIONS = {
     "header": True,
@@ -38,12 +41,24 @@ def write_sheet(sheet: DataFrame, path: str) -> None:
     sheet.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV sheet with the declared types. Columns are found by header, so people may add or move some."""
+def read_sheet(spark: SparkSession, path: str, run_id: int | None = None) -> DataFrame:
+    """Read a CSV sheet with the declared types. Columns are found by header, so people may add or move some.
+
+    Given the ``run_id`` that crawled it, the sheet needs only ``url`` and ``scrape``. Each row then gets a
+    ``batch_id`` from the run and its place in the sheet.
+    """
     # With a null marker that no cell holds, only an unquoted empty cell is null and "" stays empty.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0", mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
-    require_columns(header)
+    ids = {} if run_id is None else _batch_ids(run_id)
+    require_columns([*header, *ids])
     declared = StructType.fromDDL(SCHEMAS["watchlist"])
     as_laid_out = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return reader.schema(StructType(as_laid_out)).csv(path).to(declared)
+    return reader.schema(StructType(as_laid_out)).csv(path).withColumns(ids).to(declared)
+
+
+def _batch_ids(run_id: int) -> dict[str, Column]:
+    if not 0 <= run_id < _MAX_RUNS:
+        raise SheetError(f"to number its batches, a run id must lie between 0 and {_MAX_RUNS - 1}")
+    first_batch = run_id * (2**63 // _MAX_RUNS)
+    return {"run_id": F.lit(run_id), "batch_id": F.monotonically_increasing_id() + first_batch}

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from listing_ledger.concurrency import concurrently
-from listing_ledger.operators.unions import union_by_name
 from listing_ledger.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -45,10 +44,12 @@ class Table:
         Later changes do not affect the returned frame. Given any schema, an unwritten table reads as empty.
         """
         spark, schema = self.folder.spark, schema or self.schema
-        groups = [[part.path for part in parts] for parts in self._current() if parts]
-        if groups:
-            reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-            return union_by_name([reader.parquet(*paths) for paths in groups])
+        snapshot, loads = ([part.path for part in parts] for parts in self._current())
+        reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+        if snapshot and loads:
+            return reader.parquet(*snapshot).unionByName(reader.parquet(*loads), allowMissingColumns=True)
+        if snapshot or loads:
+            return reader.parquet(*snapshot, *loads)
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return spark.createDataFrame([], schema).limit(0)

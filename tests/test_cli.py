@@ -9,7 +9,7 @@ import pytest
 from listing_ledger import cli
 from listing_ledger.history.load import Warehouse
 from listing_ledger.plans.catalog import JOBS
-from tests.support.listing import one_page_crawl
+from tests.support.listing import PAGE, one_page_crawl
 from tests.support.tables import assert_same_rows
 
 
@@ -40,6 +40,20 @@ def test_load_and_compact(tmp_path, folder, capsys):
     assert_same_rows(rows, [(5, "Tools", datetime(2024, 5, 6), 2020)] * 2)
 
 
+def test_load_from_a_plain_sheet_with_another_selector(tmp_path, folder):
+    (tmp_path / "sheet.csv").write_text("url,scrape\n" + "https://store.example/d?id=Acme,enable\n" * 2)
+    crawl = one_page_crawl(tmp_path, PAGE.replace('class="app-changelog"', 'id="log"'))
+    options = ["--sheet", str(tmp_path / "sheet.csv"), "--run-id", "1", "--selector", "changelog=#log"]
+    assert cli.main(["load", "--data-dir", crawl, "--output-dir", folder.path, *options]) == 0
+    assert_same_rows(Warehouse(folder).downloads.read().groupBy("batch_id").count().select("count"), [(2,), (2,)])
+
+
+def test_an_unknown_part_of_the_layout_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["load", "--data-dir", "in", "--output-dir", "out", "--selector", "footer=div"])
+    assert "PART is one of app_link" in capsys.readouterr().err
+
+
 def test_a_sheet_without_enabled_rows_is_an_error(tmp_path, folder, capsys):
     assert cli.main(["load", "--data-dir", one_page_crawl(tmp_path, flag="off"), "--output-dir", folder.path]) == 1
     assert "no row of the control sheet is enabled" in capsys.readouterr().err

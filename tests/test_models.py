@@ -139,3 +139,14 @@ def test_topics_separate_unrelated_notes_and_follow_their_shares(spark):
         ("dark, theme, colours", 2021, 1, 1.0),
     ]
     assert_same_rows(topics.drop("topic"), expected)
+
+
+def test_notes_outside_the_vocabulary_are_counted_without_a_topic(spark, awkward_dir, monkeypatch):
+    def notes_per_year(topics):
+        return topics.groupBy("year").agg(F.sum("notes"), F.sum("share")).collect()
+
+    expected = notes_per_year(models.release_note_topics(spark, awkward_dir))
+    monkeypatch.setattr(clusters, "MAX_VOCABULARY", 1)
+    narrow = models.release_note_topics(spark, awkward_dir)
+    assert_same_rows(notes_per_year(narrow), expected)
+    assert narrow.where("topic = -1").count() > 0

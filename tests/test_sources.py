@@ -30,6 +30,13 @@ def test_sheet_columns_are_found_by_header(spark, tmp_path):
     assert_same_rows(read_sheet(spark, str(tmp_path / "sheet.csv")), [(7, 2, "u", "enable", None)])
 
 
+def test_a_plain_sheet_gets_batch_ids_that_differ_between_runs_and_survive_filters(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("url,scrape\nu,off\nu,enable\nu,enable\n")
+    first, second = (read_sheet(spark, str(tmp_path / "sheet.csv"), run_id) for run_id in (1, 2))
+    assert first.union(second).select("batch_id").distinct().count() == 6
+    assert_same_rows(first.where("scrape = 'enable'"), first.collect()[1:])
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark, tmp_path):
     sheet = spark.createDataFrame([(1, 1, "u")], "batch_id bigint, run_id bigint, url string")
     write_sheet(sheet, str(tmp_path / "csv"))

@@ -6,7 +6,7 @@ Misplaced content stays where it was written instead of being moved ahead of its
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -84,39 +84,44 @@ def _attribute_entity(match: re.Match) -> str:
 
 
 class _Tree:
-    """Keeps the open elements, and decides which of them each tag ends."""
+    """Keeps the names of the open elements, and decides which of them each tag ends."""
 
     def __init__(self):
         self.builder = TreeBuilder()
-        self.open = [self.builder.start("html", {})]
+        self.builder.start("html", {})
+        self.open = ["html"]
+        # Formatting that a block's end cut short, to be reopened around the next content.
         self.interrupted: list[Element] = []
-        self.overdue: list[Element] = []
+        # The depths of formatting that ended inside a block it encloses, to be closed with that block.
+        self.overdue: set[int] = set()
 
-    def start(self, name: str, attributes: dict[str, str], self_closing: bool) -> None:
+    def start(self, name: str, attributes: dict[str, str], tag: str) -> None:
         if name in _IMPLIED_ENDS:
             if name in _TABLE_PARTS and not self._nearest(_TABLE):
                 return
             for names, barriers in _IMPLIED_ENDS[name]:
-                self._close_from(self._nearest(names, barriers))
+                if depth := self._nearest(names, barriers):
+                    self._close_from(depth)
         elif name == "a":
             self.end("a")
-        if self.interrupted and name in _CELLS:
-            self.interrupted.clear()
-        elif self.interrupted and name not in _STRUCTURE:
-            self._resume_formatting()
-        element = self.builder.start(name, attributes)
-        if name in _VOID or (self_closing and self._nearest({"math", "svg"})):
+        if self.interrupted:
+            if name in _CELLS:
+                self.interrupted.clear()
+            elif name not in _STRUCTURE:
+                self._resume_formatting()
+        self.builder.start(name, attributes)
+        if name in _VOID or (tag[-1] == "/" and self._nearest({"math", "svg"})):
             self.builder.end(name)
         else:
-            self.open.append(element)
+            self.open.append(name)
 
     def end(self, name: str) -> None:
-        if name in ("body", "html"):
+        if name in {"body", "html"}:
             return
-        if self.open[-1].tag == name and not (self.interrupted or self.overdue):
-            self.builder.end(self.open.pop().tag)
-        elif self.interrupted and any(element.tag == name for element in self.interrupted):
-            self.interrupted = [element for element in self.interrupted if element.tag != name]
+        if self.open[-1] == name and not (self.interrupted or self.overdue):
+            self.builder.end(self.open.pop())
+        elif self.interrupted and (ended := [element for element in self.interrupted if element.tag == name]):
+            self.interrupted.remove(ended[0])
         elif name in _TABLE or name in _TABLE_PARTS:
             self._close_from(self._nearest({name}, _TABLE))
         elif name in _STRUCTURE:
@@ -125,11 +130,10 @@ class _Tree:
         elif depth := self._nearest({name}, _STRUCTURE):
             self._close_from(depth)
         elif name in _FORMATTING and (depth := self._nearest({name}, _SCOPE)):
-            # Formatting that ends inside a block it encloses is closed together with that block.
-            self.overdue.append(self.open[depth])
+            self.overdue.add(depth)
 
     def text(self, text: str) -> None:
-        if self.interrupted and self.open[-1].tag not in ("table", "tbody", "tfoot", "thead", "tr"):
+        if self.interrupted and self.open[-1] not in ("table", "tbody", "tfoot", "thead", "tr"):
             self._resume_formatting()
         self.builder.data(unescape(text) if "&" in text else text)
 
@@ -141,37 +145,39 @@ class _Tree:
 
     def finish(self) -> Element:
         while self.open:
-            self.builder.end(self.open.pop().tag)
+            self.builder.end(self.open.pop())
         return self.builder.close()
 
-    def _nearest(self, names, barriers=()) -> int:
+    def _nearest(self, names: Set[str], barriers: Set[str] = frozenset()) -> int:
         """The depth of the innermost open element among ``names``; 0 if a barrier comes first."""
-        for depth in range(len(self.open) - 1, max(len(self.open) - _MAX_REACH, 0), -1):
-            tag = self.open[depth].tag
-            if tag in names or tag in barriers:
-                return depth if tag in names else 0
+        within_reach = self.open[-_MAX_REACH:]
+        if not names.isdisjoint(within_reach):
+            for distance, name in enumerate(reversed(within_reach), 1):
+                if name in names or name in barriers:
+                    return len(self.open) - distance if name in names else 0
         return 0
 
     def _close_from(self, depth: int) -> None:
-        while depth and (len(self.open) > depth or self.open[-1] in self.overdue):
-            element = self.builder.end(self.open.pop().tag)
-            if element in self.overdue:
-                self.overdue.remove(element)
+        while depth and (len(self.open) > depth or len(self.open) - 1 in self.overdue):
+            element = self.builder.end(self.open.pop())
+            if len(self.open) in self.overdue:
+                self.overdue.remove(len(self.open))
             elif element.tag in _SCOPE:
                 self.interrupted.clear()
             elif element.tag in _FORMATTING and len(self.open) > depth:
-                if all(inner.tag != element.tag for inner in self.interrupted):
+                if element.tag not in [inner.tag for inner in self.interrupted]:
                     self.interrupted.insert(0, element)
 
     def _resume_formatting(self) -> None:
-        self.open += [self.builder.start(element.tag, element.attrib) for element in self.interrupted]
+        self.open += [self.builder.start(element.tag, element.attrib).tag for element in self.interrupted]
         self.interrupted.clear()
 
 
 def parse_html(html: str | None) -> Element:
     """The element tree of a page. The source of a script or style is its attribute ``#content``, not text."""
+    html = html or ""
+    pieces = iter(_MARKUP.split(re.sub(r"\r\n?", "\n", html) if "\r" in html else html))
     tree = _Tree()
-    pieces = iter(_MARKUP.split((html or "").replace("\r\n", "\n").replace("\r", "\n")))
     tree.text(next(pieces))
     for raw_tag, _, content, tag, text in zip(*[pieces] * 5):
         if tag:
@@ -179,9 +185,9 @@ def parse_html(html: str | None) -> Element:
             if attributes is None:
                 tree.end(name)
             else:
-                tree.start(name, attributes, tag[-1] == "/")
+                tree.start(name, attributes, tag)
         elif raw_tag:
-            tree.raw_text(*_read_tag(raw_tag), content)
+            tree.raw_text(*(_known_tags.get(raw_tag) or _read_tag(raw_tag)), content)
         if text:
             tree.text(text)
     return tree.finish()

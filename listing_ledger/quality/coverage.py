@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from listing_ledger.analytics.apps import last_visit, with_developer
 from listing_ledger.functions.dates import parse_day
 from listing_ledger.operators.attributes import VISIT
+from listing_ledger.operators.counting import position_counts
 from listing_ledger.operators.crawl import batch_links, enabled_batches, is_enabled
 from listing_ledger.operators.unions import union_by_name
 
@@ -49,11 +50,11 @@ def incomplete_visits(entries: DataFrame, tiles: DataFrame, cells: DataFrame, pa
         [rows.select(*VISIT, "app_name", "pos", F.lit(name).alias("source")) for name, rows in tables.items()]
     )
     visits = (
-        fragments.distinct()
+        position_counts(fragments, [*VISIT, "app_name", "source"])
         .groupBy(*VISIT)
         .agg(
             F.min("app_name").alias("app_name"),
-            *(F.count(F.when(F.col("source") == name, F.col("pos"))).alias(name) for name in tables),
+            *(F.sum(F.when(F.col("source") == name, F.col("positions")).otherwise(0)).alias(name) for name in tables),
         )
     )
     has_payload = (F.col("payloads") > 0).alias("has_payload")

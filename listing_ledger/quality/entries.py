@@ -14,6 +14,7 @@ from listing_ledger.functions.changelog import (
 )
 from listing_ledger.functions.dates import date_form, month_of
 from listing_ledger.operators.attributes import VISIT
+from listing_ledger.operators.counting import position_counts
 from listing_ledger.operators.ranking import last_per_group
 
 
@@ -34,8 +35,8 @@ def tag_type_agreement(entries: DataFrame) -> DataFrame:
     """Cross the site's own change types with the tags found in the text, counting repeated deliveries once."""
     version, installs = mentions_version(F.col("description")), mentions_installs(F.col("description"))
     tag = F.when(version & installs, "both").when(version, "update").when(installs, "installs").otherwise("none")
-    tagged = entries.select(*VISIT, "pos", "change_type", tag.alias("tag")).distinct()
-    pairs = tagged.groupBy("change_type", "tag").agg(F.count("*").alias("entries"))
+    tagged = position_counts(entries.withColumn("tag", tag), [*VISIT, "change_type", "tag"])
+    pairs = tagged.groupBy("change_type", "tag").agg(F.sum("positions").alias("entries"))
     return pairs.withColumns({"share_of_type": _share_within("change_type"), "share_of_tag": _share_within("tag")})
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.operators.changelog import APP_IN_BATCH
+from listing_ledger.operators.counting import position_counts
 from listing_ledger.operators.joins import lookup
 from listing_ledger.sources.tables import Table
 
@@ -24,9 +25,8 @@ def first_visits_only(entries: DataFrame) -> DataFrame:
 
 def cleaning_report(entries: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per batch, how many rows :func:`first_visits_only` dropped as ``copies`` and as ``revisits``."""
-    before = entries.groupBy("batch_id").agg(
-        F.count("*").alias("rows_in"), F.count_distinct("page_seq", "pos").alias("unique")
-    )
+    visits = position_counts(entries, ["batch_id", "page_seq"])
+    before = visits.groupBy("batch_id").agg(F.sum("rows").alias("rows_in"), F.sum("positions").alias("unique"))
     after = cleaned.groupBy("batch_id").agg(F.count("*").alias("rows_kept"))
     return before.join(after, "batch_id").select(
         "batch_id",

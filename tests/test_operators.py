@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_ledger.operators import attributes, graphs, joins, sequences
+from listing_ledger.operators.counting import position_counts
 from listing_ledger.operators.frames import spread
 from tests.support.tables import assert_same_rows
 
@@ -71,6 +72,13 @@ def test_attributes_beyond_the_column_limit_are_kept_in_a_map(spark):
     assert_same_rows(wide, [(1, 0, "x", {"rare": "z"}), (2, 0, "y", {})])
 
 
+def test_position_counts_tell_any_two_positions_apart(spark):
+    positions = [*range(-70, 200), 2**40, 2**63 - 1, -(2**63)]
+    fragments = spark.createDataFrame([(1, pos) for pos in [*positions, *positions, None]], "page int, pos bigint")
+    totals = position_counts(fragments, ["page"]).agg(F.sum("rows"), F.sum("positions"))
+    assert_same_rows(totals, [(2 * len(positions) + 1, len(positions))])
+
+
 def test_next_event(spark):
     random = Random(1)
 

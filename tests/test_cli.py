@@ -29,6 +29,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_load_and_compact(tmp_path, folder, capsys):
     places = ["--data-dir", one_page_crawl(tmp_path), "--output-dir", folder.path]
     (tmp_path / "sheet.csv").write_text("batch_id,run_id,url,scrape\n5,1,https://store.example/d?id=Acme,enable\n")

@@ -51,6 +51,16 @@ def test_a_salted_join_spreads_even_exact_copies(spark, settings, broadcast_limi
     assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
 
 
+def test_a_salted_join_deals_rows_out_alike_in_whatever_order_a_retry_reads_them(spark):
+    def placement(visit):
+        visits = spark.range(1_000, numPartitions=1).selectExpr("id DIV 1000 AS page", f"{visit} AS visit")
+        joined = joins.SaltedJoin(visits, ["page"]).join(visits, spark.range(1).toDF("page"))
+        return dict(joined.select("visit", F.spark_partition_id()).collect())
+
+    forwards, backwards = placement("id"), placement("999 - id")
+    assert forwards == backwards and len(set(forwards.values())) > 1
+
+
 @pytest.mark.parametrize("limit", [0, 100])
 def test_an_id_set_is_exact_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins.IdSet, "MAX_BROADCAST", limit)

@@ -47,6 +47,16 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+class ScratchFolder(Folder):
+    """A folder that :func:`scratch_folder` made, and the only kind that is ever removed."""
+
+    def remove(self) -> None:
+        """Free the space now instead of when the application ends."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, ``spark.checkpoint.dir``, made ready for checkpoints.
 
@@ -63,9 +73,9 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """Create a new folder under the shared root. It is removed when the application ends."""
-    folder = Folder(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    folder = ScratchFolder(spark, f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
     system, path = folder._resolve()
     system.mkdirs(path)
     system.deleteOnExit(path)

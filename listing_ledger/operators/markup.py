@@ -1,11 +1,12 @@
 """The one per-page helper that runs in Python: HTML to an element tree, and CSS selectors over it.
 
 Spark's XML functions reject ordinary HTML. This follows the HTML standard where scraped pages depend on it:
-void and raw-text elements, comments, entities, implied and stray end tags, and formatting that is left open.
-Misplaced content stays where it was written instead of being moved ahead of its table.
+void and raw-text elements, comments, entities, implied and stray end tags, formatting that is left open, inline
+graphics, and content that is misplaced in a table.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Set
 from html import unescape
 from html.entities import html5
@@ -24,6 +25,9 @@ _CELLS = _tags("caption td th")
 _ROW_GROUPS = _tags("colgroup tbody tfoot thead")
 _TABLE = _tags("table")
 _TABLE_PARTS = _CELLS | _ROW_GROUPS | {"tr"}
+_TABLE_FRAME = _tags("table tbody tfoot thead tr")
+_TABLE_CONTENT = _TABLE_PARTS | _tags("col script style template")
+_FOREIGN = _tags("math svg")
 _SCOPE = _CELLS | _tags("applet marquee object table")
 _BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -38,25 +42,29 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, [(_CELLS, _TABLE)]),
     **dict.fromkeys(_ROW_GROUPS, [(_CELLS, _TABLE), ({"tr"}, _TABLE), (_ROW_GROUPS, _TABLE)]),
     "tr": [(_CELLS, _TABLE), ({"tr"}, _TABLE)],
+    "table": [(_TABLE, _CELLS), ({"p"}, _SCOPE)],
     "li": [({"li"}, _STRUCTURE - {"address", "div", "p"}), ({"p"}, _SCOPE)],
     "option": [({"option"}, _STRUCTURE)],
     "body": [({"head"}, _SCOPE)],
 }
 
-# How many open elements a tag looks through. Browsers limit nesting likewise, to keep parsing linear.
-_MAX_REACH = 512
-
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: ((?i:(iframe|noembed|noframes|script|style|template|textarea|title|xmp))(?=[\s/>]){_TAG_BODY})>
-              ((?:[^<]++|<(?!/(?i:\2)[\s/>]))*+) (?:<[^>]*+>?)?  # a raw-text element and its content
-            | (/?[a-zA-Z]{_TAG_BODY})>                          # any other tag
-            | /?[a-zA-Z].*                                      # a tag in which the page breaks off
-            | !--(?:-?>|.*?(?:--!?>|\Z))                        # a comment
-            | [!?/][^>]*+>?                                     # a doctype or the like
+_TOKEN = re.compile(
+    rf"""([^<]*+ (?: <(?![a-zA-Z!?/]) [^<]*+ )*+)  # text, and then
+         (?: <(/?[a-zA-Z]{_TAG_BODY})>             # a tag
+           | </?[a-zA-Z].*                         # a tag in which the page breaks off
+           | <!--(?:-?>|.*?(?:--!?>|\Z))           # a comment
+           | <[!?/][^>]*+>?                        # a doctype or the like
+           | \Z
          )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+# Within "<!--" a script may write another script, whose end tag is not its own.
+_HIDDEN_SCRIPT = r"<!(?=--)(?:<script[\s/>](?:(?!-->|</script[\s/>]).)*+<?|(?!-->|</script[\s/>]).)*+|"
+_RAW_TEXT = {
+    name: re.compile(rf"(?ais)((?:[^<]++|{_HIDDEN_SCRIPT * (name == 'script')}<(?!/{name}[\s/>]))*+)(?:<[^>]*+>?)?")
+    for name in _tags("iframe noembed noframes script style template textarea title xmp")
+}
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))")
@@ -90,18 +98,25 @@ class _Tree:
         self.builder = TreeBuilder()
         self.builder.start("html", {})
         self.open = ["html"]
+        # For each name, the depths at which it is open. No tag has to search the open elements.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         # Formatting that a block's end cut short, to be reopened around the next content.
         self.interrupted: list[Element] = []
         # The depths of formatting that ended inside a block it encloses, to be closed with that block.
         self.overdue: set[int] = set()
+        # Content of a table that lies in none of its cells.
+        self.misplaced: list[Element] = []
+        self.complete = False
 
     def start(self, name: str, attributes: dict[str, str], tag: str) -> None:
         if name in _IMPLIED_ENDS:
-            if name in _TABLE_PARTS and not self._nearest(_TABLE):
+            if name in _TABLE_PARTS and not self.depths["table"]:
                 return
             for names, barriers in _IMPLIED_ENDS[name]:
-                if depth := self._nearest(names, barriers):
+                if depth := self.nearest(names, barriers):
                     self._close_from(depth)
+            if name in _TABLE_PARTS:
+                self._close_from(self.nearest(_TABLE_FRAME) + 1)
         elif name == "a":
             self.end("a")
         if self.interrupted:
@@ -109,57 +124,78 @@ class _Tree:
                 self.interrupted.clear()
             elif name not in _STRUCTURE:
                 self._resume_formatting()
-        self.builder.start(name, attributes)
-        if name in _VOID or (tag[-1] == "/" and self._nearest({"math", "svg"})):
-            self.builder.end(name)
-        else:
-            self.open.append(name)
+        self._push(name, attributes)
+        if name in _VOID or (tag[-1] == "/" and self.nearest(_FOREIGN)):
+            self._pop()
+        self.complete = False
 
     def end(self, name: str) -> None:
         if name in {"body", "html"}:
-            return
-        if self.open[-1] == name and not (self.interrupted or self.overdue):
-            self.builder.end(self.open.pop())
+            self.complete = True
+        elif self.open[-1] == name and not (self.interrupted or self.overdue):
+            self._pop()
         elif self.interrupted and (ended := [element for element in self.interrupted if element.tag == name]):
             self.interrupted.remove(ended[0])
         elif name in _TABLE or name in _TABLE_PARTS:
-            self._close_from(self._nearest({name}, _TABLE))
+            self._close_from(self.nearest({name}, _TABLE))
         elif name in _STRUCTURE:
             barriers = _SCOPE | {"ol", "ul"} if name == "li" else _SCOPE
-            self._close_from(self._nearest(_HEADINGS if name in _HEADINGS else {name}, barriers))
-        elif depth := self._nearest({name}, _STRUCTURE):
+            self._close_from(self.nearest(_HEADINGS if name in _HEADINGS else {name}, barriers))
+        elif depth := self.nearest({name}, _STRUCTURE):
             self._close_from(depth)
-        elif name in _FORMATTING and (depth := self._nearest({name}, _SCOPE)):
+        elif name in _FORMATTING and (depth := self.nearest({name}, _SCOPE)):
             self.overdue.add(depth)
 
     def text(self, text: str) -> None:
-        if self.interrupted and self.open[-1] not in ("table", "tbody", "tfoot", "thead", "tr"):
-            self._resume_formatting()
+        if self.open[-1] not in _TABLE_FRAME:
+            if self.interrupted:
+                self._resume_formatting()
+        elif text.strip(" \t\n\f"):
+            self._push("#text", {})
+            self.builder.data(unescape(text))
+            self._pop()
+            return
         self.builder.data(unescape(text) if "&" in text else text)
 
     def raw_text(self, name: str, attributes: dict[str, str], content: str) -> None:
-        self.builder.start(name, {**attributes, "#content": content})
+        self._push(name, {**attributes, "#content": content})
         if name in ("textarea", "title"):
             self.builder.data(unescape(content))
-        self.builder.end(name)
+        self._pop()
 
     def finish(self) -> Element:
         while self.open:
             self.builder.end(self.open.pop())
-        return self.builder.close()
+        root = self.builder.close()
+        if self.misplaced:
+            _move_ahead_of_tables(root, self.misplaced)
+        return root
 
-    def _nearest(self, names: Set[str], barriers: Set[str] = frozenset()) -> int:
+    def nearest(self, names: Set[str], barriers: Set[str] = frozenset()) -> int:
         """The depth of the innermost open element among ``names``; 0 if a barrier comes first."""
-        within_reach = self.open[-_MAX_REACH:]
-        if not names.isdisjoint(within_reach):
-            for distance, name in enumerate(reversed(within_reach), 1):
-                if name in names or name in barriers:
-                    return len(self.open) - distance if name in names else 0
-        return 0
+        depth = 0
+        for name in names:
+            if (depths := self.depths[name]) and depths[-1] > depth:
+                depth = depths[-1]
+        if depth and len(self.open) - depth > len(barriers):
+            return depth if not barriers or self.nearest(barriers) <= depth else 0
+        return depth if depth and barriers.isdisjoint(self.open[depth + 1 :]) else 0
+
+    def _push(self, name: str, attributes: dict[str, str]) -> None:
+        element = self.builder.start(name, attributes)
+        if self.open[-1] in _TABLE_FRAME and name not in _TABLE_CONTENT:
+            self.misplaced.append(element)
+        self.depths[name].append(len(self.open))
+        self.open.append(name)
+
+    def _pop(self) -> Element:
+        name = self.open.pop()
+        self.depths[name].pop()
+        return self.builder.end(name)
 
     def _close_from(self, depth: int) -> None:
         while depth and (len(self.open) > depth or len(self.open) - 1 in self.overdue):
-            element = self.builder.end(self.open.pop())
+            element = self._pop()
             if len(self.open) in self.overdue:
                 self.overdue.remove(len(self.open))
             elif element.tag in _SCOPE:
@@ -169,28 +205,49 @@ class _Tree:
                     self.interrupted.insert(0, element)
 
     def _resume_formatting(self) -> None:
-        self.open += [self.builder.start(element.tag, element.attrib).tag for element in self.interrupted]
+        for element in self.interrupted:
+            self._push(element.tag, element.attrib)
         self.interrupted.clear()
 
 
-def parse_html(html: str | None) -> Element:
-    """The element tree of a page. The source of a script or style is its attribute ``#content``, not text."""
-    html = html or ""
-    pieces = iter(_MARKUP.split(re.sub(r"\r\n?", "\n", html) if "\r" in html else html))
-    tree = _Tree()
-    tree.text(next(pieces))
-    for raw_tag, _, content, tag, text in zip(*[pieces] * 5):
+def _move_ahead_of_tables(root: Element, misplaced: list[Element]) -> None:
+    parents, moved, ahead = {child: parent for parent in root.iter() for child in parent}, set(misplaced), {}
+    for element in misplaced:
+        table = parents[element]
+        while table.tag != "table":
+            table = parents[table]
+        ahead.setdefault(table, []).append(element)
+    for parent in {parents[element] for element in (*moved, *ahead)}:
+        parent[:] = [each for child in parent if child not in moved for each in (*ahead.get(child, ()), child)]
+
+
+def parse_html(html: str | None, cut_mark: str = "") -> Element:
+    """The element tree of a page. The source of a script or style is its attribute ``#content``, not text.
+
+    If the page breaks off before its closing tags, the root has the attribute ``#cut``, and ``cut_mark`` ends the
+    text of every element that was still open.
+    """
+    html = re.sub(r"\r\n?", "\n", html) if html and "\r" in html else html or ""
+    tree, tokens = _Tree(), _TOKEN.finditer(html)
+    while token := next(tokens, None):
+        text, tag = token.groups()
+        if text:
+            tree.text(text)
         if tag:
             name, attributes = _known_tags.get(tag) or _read_tag(tag)
             if attributes is None:
                 tree.end(name)
-            else:
+            elif name not in _RAW_TEXT or (tag[-1] == "/" and tree.nearest(_FOREIGN)):
                 tree.start(name, attributes, tag)
-        elif raw_tag:
-            tree.raw_text(*(_known_tags.get(raw_tag) or _read_tag(raw_tag)), content)
-        if text:
-            tree.text(text)
-    return tree.finish()
+            else:
+                raw = _RAW_TEXT[name].match(html, token.end())
+                tree.raw_text(name, attributes, raw[1])
+                tokens = _TOKEN.finditer(html, raw.end())
+    if not tree.complete:
+        tree.builder.data(cut_mark)
+    root = tree.finish()
+    root.attrib.update({} if tree.complete else {"#cut": ""})
+    return root
 
 
 def text_of(element: Element | None) -> str | None:

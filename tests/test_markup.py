@@ -30,6 +30,11 @@ def texts(html: str, css: str) -> list[str]:
         ("a<br>b<img src=x></img>c", "abr()bimg()c"),
         ("<div/>a", "div(a)"),
         ("<svg><path/>a</svg>", "svg(path()a)"),
+        ("<svg><title/><style /><script/></svg><p>a", "svg(title()style()script())p(a)"),
+        ("<math><title/></math>a<title/><p>b</title>c", "math(title())atitle(<p>b)c"),
+        ("<table><tbody><tr><td>a</td><i>b</i></tr><p>c<tr><td>d</table>", "i(b)p(c)table(tbody(tr(td(a))tr(td(d))))"),
+        ("<table><tbody><tr><td>a</td></tr>b</table>", "#text(b)table(tbody(tr(td(a))))"),
+        ("<table><table></table>a", "table()table()a"),
         ("<span><div>a</span>b</div>c", "span(div(ab)c)"),
         ("<div><span>a</div>b</span>", "div(span(a))b"),
         ("<h1>a</h2>b", "h1(a)b"),
@@ -61,6 +66,24 @@ def test_attributes():
     assert parse_html(html)[0].attrib == expected
 
 
+@pytest.mark.parametrize(
+    "source",
+    ["<!-- <script>a</script> --> b", "<!-- <script> --> a", "<!--> <script> a", "<!-- a", "<!-- <SCRIPT >a</script>b"],
+)
+def test_a_script_ends_at_its_own_end_tag(source):
+    page = parse_html(f"<script>{source}</script><p>after")
+    assert (page[0].get("#content"), text_of(page)) == (source, "after")
+
+
+@pytest.mark.parametrize("spans", [500, 600, 5_000, 200_000])
+def test_an_end_tag_closes_any_number_of_open_elements(spans):
+    assert texts(f"<ul><li>a{'<span></i>' * spans}</ul><li>footer", "ul li") == ["a"]
+
+
+def test_many_self_closed_icons_take_linear_time():
+    assert texts("<svg><title/></svg>" * 100_000 + "<a>link</a>", "a") == ["link"]
+
+
 def test_a_script_that_is_cut_off_keeps_its_source():
     assert parse_html("<script>a &amp; <b>")[0].get("#content") == "a &amp; <b>"
 

@@ -38,6 +38,7 @@ def series_values(payload: Column) -> Column:
 
     The cheapest way that works is taken. Most payloads decode as they are, and most others once made plain.
     One in which some series has an unusual shape is taken apart level by level, as only the first matters.
+    So is one that has the key both bare and quoted, where the last counts.
     """
 
     def in_one_pass(literal: Column) -> Column:
@@ -48,9 +49,10 @@ def series_values(payload: Column) -> Column:
         values = object_entry(F.get(array_members(literal), 0), "values")["value"]
         return F.transform(array_members(values), array_members)
 
-    return F.coalesce(
-        in_one_pass(payload), in_one_pass(plain_literal(payload)), let(decode_literal(payload), level_by_level)
-    )
+    maybe_quoted = payload.contains("values'") | payload.contains('values"') | payload.contains("\\u")
+    one_spelling = ~(maybe_quoted & payload.rlike(r"values\s*:"))
+    quickly = F.when(one_spelling, F.coalesce(in_one_pass(payload), in_one_pass(plain_literal(payload))))
+    return F.coalesce(quickly, let(decode_literal(payload), level_by_level))
 
 
 def chart_points(payload: Column) -> Column:

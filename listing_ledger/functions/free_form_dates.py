@@ -17,10 +17,18 @@ _MONTHS = "january february march april may june july august september october n
 _FILLER = (
     r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|at|of|on|the)\b|(?<=\d)(?:st|nd|rd|th)\b"
 )
-# Groups: hour, minute, second, a or p, and the sign, hours and minutes of a zone offset.
+# Hours ahead of UTC. Of names with several meanings, CST is North America's and IST is India's.
+_ZONES = {
+    "hst": -10, "akst": -9, "akdt": -8, "pst": -8, "pdt": -7, "mst": -7, "mdt": -6, "cst": -6, "cdt": -5, "est": -5,
+    "edt": -4, "brt": -3, "z": 0, "ut": 0, "utc": 0, "gmt": 0, "wet": 0, "west": 1, "bst": 1, "cet": 1, "cest": 2,
+    "eet": 2, "eest": 3, "msk": 3, "ist": 5.5, "hkt": 8, "sgt": 8, "jst": 9, "kst": 9, "aest": 10, "aedt": 11,
+    "nzst": 12, "nzdt": 13,
+}
+_ZONE = "|".join(_ZONES)
+# Groups: hour, minute, second, a or p, the name of a zone, and the sign, hours and minutes of an offset.
 _TIME = (
-    r"(?:(?<=\d)t|\b)(\d\d?)(?=:\d\d|\s*[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?"
-    r"(?:\s*([ap])\.?m\b\.?)?(?:\s*(?:z|utc|gmt)\b)?(?:\s*([+-])(\d\d):?(\d\d)\b)?"
+    r"(?:(?<=\d)t|\b)(\d\d?)(?=:\d\d|\s*[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?(?:\s*([ap])\.?m\b\.?)?"
+    rf"(?:\s*\(?({_ZONE})\b)?(?:\s*([+-])(\d\d?)(?::?(\d\d))?\b(?:\s*\(?(?:{_ZONE})\b)?)?"
 )
 # Groups: amount and unit.
 _AGO = r"\A(\d{1,3}|an?|one)\s+(day|week|month|year)s?\s+ago\z"
@@ -30,7 +38,7 @@ def parse_free_form(text: Column, day_first: bool = False) -> Column:
     """Read spellings such as ``4th of July 2020``, ``7/4/20 3pm`` or ``2020-07-04T10:30+02:00``; else null.
 
     ``7/4/2020`` is the fourth of July unless ``day_first``; a number above 12 is the day either way. A missing
-    day or month is the first, two-digit years lie in 1969 to 2068, and a time with an offset becomes UTC.
+    day or month is the first, two-digit years lie in 1969 to 2068, and a time with a zone or offset becomes UTC.
     """
 
     def read(lowered: Column) -> Column:
@@ -43,12 +51,12 @@ def parse_free_form(text: Column, day_first: bool = False) -> Column:
         midnight = let(tokens, lambda found: _midnight(found["words"], found["numbers"], day_first))
         return midnight + _time_of_day(lowered)
 
-    return F.coalesce(parse_timestamp(text), let(F.lower(text), read))
+    return F.coalesce(parse_timestamp(text), let(_spelled_out(text), read))
 
 
 def parse_relative(text: Column, today: Column) -> Column:
     """Read ``today``, ``yesterday`` or ``3 weeks ago`` as that day's midnight; else null."""
-    lowered = F.lower(strip(text))
+    lowered = _plainly_spaced(text)
     amount = F.coalesce(F.regexp_extract(lowered, _AGO, 1).try_cast("int"), F.lit(1))
     unit = F.regexp_extract(lowered, _AGO, 2)
     day = (
@@ -62,6 +70,16 @@ def parse_relative(text: Column, today: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def _plainly_spaced(text: Column) -> Column:
+    return F.regexp_replace(F.lower(strip(text)), r"(?U)\s+", " ")
+
+
+def _spelled_out(text: Column) -> Column:
+    """The text with colons in a compact time such as that of ``20200704T103000``."""
+    with_seconds = F.regexp_replace(_plainly_spaced(text), r"\b(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1t$2:$3:$4")
+    return F.regexp_replace(with_seconds, r"\b(\d{8})t(\d\d)(\d\d)(?!\d)", "$1t$2:$3")
+
+
 def _midnight(words: Column, numbers: Column, day_first: bool) -> Column:
     first, second, third = (F.get(numbers, index) for index in range(3))
     year_leads = (F.length(first) == 4) | (first.try_cast("int") > 31)
@@ -103,8 +121,11 @@ def _time_of_day(lowered: Column) -> Column:
         return F.coalesce(F.regexp_extract(lowered, _TIME, group).try_cast(data_type), F.lit(0))
 
     hour, minute, second = number(1), number(2), number(3, "decimal(8,6)")
-    half, sign = F.regexp_extract(lowered, _TIME, 4), F.regexp_extract(lowered, _TIME, 5)
-    possible = (hour <= F.when(half == "", 23).otherwise(12)) & (minute < 60) & (second < 60)
+    half, zone, sign = (F.regexp_extract(lowered, _TIME, group) for group in (4, 5, 6))
+    on_the_clock = (hour <= F.when(half == "", 23).otherwise(12)) & (minute < 60) & (second < 60)
+    possible = on_the_clock & (number(7) <= 18) & (number(8) < 60)
     hour = F.when(half == "a", hour % 12).when(half == "p", hour % 12 + 12).otherwise(hour)
-    offset = F.when(sign == "-", -1).otherwise(1) * (60 * number(6) + number(7))
+    zones = F.str_to_map(F.lit(",".join(f"{name}:{round(60 * hours)}" for name, hours in _ZONES.items())))
+    stated = 60 * number(7) + number(8)
+    offset = F.when(sign == "+", stated).when(sign == "-", -stated).otherwise(F.zeroifnull(zones[zone].cast("int")))
     return F.when(possible, F.make_dt_interval(hours=hour, mins=minute - offset, secs=second))

@@ -18,6 +18,7 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_LAST_KEY = "read to the end"
 
 # The first two patterns step over quoted text, so a note that says "undefined" or "[a,]" stays as it is.
 _QUOTED = r"""  "[^"\\]*+(?:\\.[^"\\]*+)*+"?  |  '[^'\\]*+(?:\\.[^'\\]*+)*+'?  """
@@ -102,10 +103,17 @@ def object_entry(token: Column, key: str) -> Column:
 
 
 def _decode(literal: Column, data_type: str, pick: Callable[[Column], Column]) -> Column:
-    # Spark ignores whatever follows a complete value. A field after the literal is only reached if nothing does.
-    wrapped = F.concat(F.lit("{value:"), let(literal, _mark_strings), F.lit(",read_to_the_end:true}"))
-    decoded = F.from_json(wrapped, f"value {data_type}, read_to_the_end boolean, error string", _JSON_OPTIONS)
-    return let(decoded, lambda result: F.when(result["read_to_the_end"] & F.isnull(result["error"]), pick(result)))
+    # Spark ignores whatever follows a complete value, so the literal becomes the first of exactly two entries. It
+    # cannot forge the quoted keys: its own start with a space, and a bare key holds none.
+    start, end = '{"the whole":{value:', f',"{_LAST_KEY}":null}}}}'
+    wrapped = F.concat(F.lit(start), let(literal, _mark_strings), F.lit(end))
+
+    def checked(result: Column) -> Column:
+        entries = result["the whole"]
+        is_alone = F.get(F.map_keys(entries), 1) == _LAST_KEY
+        return F.when(is_alone & F.isnull(result["error"]), pick(entries))
+
+    return let(F.from_json(wrapped, f"`the whole` map<string, {data_type}>, error string", _JSON_OPTIONS), checked)
 
 
 def _mark_strings(literal: Column) -> Column:

@@ -129,6 +129,23 @@ def test_white_space_is_what_python_strips():
     assert text.WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(0x110000))))
 
 
+def test_zones_offsets_and_compact_times(spark):
+    hours = {
+        "Sat, 04 Jul 2020 10:30:00 EST": 15.5,
+        "July 4, 2020 3:00 PM PST": 23,
+        "4 Jul 2020 10:30 GMT+2": 8.5,
+        "4 Jul 2020 10:30\xa0 cest": 8.5,
+        "4 Jul 2020 10:30 -0800 (PST)": 18.5,
+        "2020-07-04T10:30:00+02": 8.5,
+        "2020-07-04T10:30:00.000+05:30": 5,
+        "20200704T103000": 10.5,
+        "20200704T1030Z": 10.5,
+        "20200704T103000-0100": 11.5,
+    }
+    read = evaluate(spark, parse_free_form, [*hours, "4 Jul 2020 10:30 XYZ", "2020-07-04T10:30+25", "20200704T256000"])
+    assert read == [*(JULY_4 + timedelta(hours=count) for count in hours.values()), None, None, None]
+
+
 def test_day_first(spark):
     read = evaluate(spark, partial(parse_free_form, day_first=True), ["4/7/2020", "7/13/2020"])
     assert read == [JULY_4, datetime(2020, 7, 13)]

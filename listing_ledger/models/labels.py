@@ -1,22 +1,19 @@
 """Text classifiers that fill in the change types and categories that the site left out."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_ledger.analytics.apps import app_profiles
 from listing_ledger.functions.changelog import wording
 from listing_ledger.models.holdout import Scored, with_holdout
-from listing_ledger.operators.frames import checkpointed
-
-# A model holds one weight per label and hashed token, so both numbers are bounded.
-MAX_LABELS = 500
-_HASHED_TOKENS = 2**15
+from listing_ledger.operators.frames import checkpointed, stored, stored_with
+from listing_ledger.operators.joins import SaltedJoin, lookup
+from listing_ledger.operators.ranking import top_per_group
 
 # Every token counts as if it had also been seen this often, spread over the labels as all rows are.
 _PRIOR_SIGHTINGS = 3
+# A token that every text is given, whose evidence is how common a label is.
+_ANY_TEXT = ""
 
 
 def classify_change_type(entries: DataFrame) -> Scored:
@@ -36,33 +33,51 @@ def predict_category(entries: DataFrame) -> Scored:
     return Scored(predicted.withColumnRenamed("predicted", "predicted_category"), _error_rates(predicted, "category"))
 
 
-def predict_label(rows: DataFrame, tokens: Column, label: str) -> DataFrame:
+def predict_label(rows: DataFrame, tokens: Column, label: str, narrow_labels: int = 16) -> DataFrame:
     """Add ``predicted``, from naive Bayes on the tokens of the labelled rows that are not ``held_out``.
 
-    Smoothing pulls each token towards the overall mix of labels. An unseen token then says nothing, whereas
-    the usual even smoothing would make it favour some labels. The prediction is null only if there is nothing
-    to learn from.
+    Smoothing pulls each token towards the overall mix of labels. A token then speaks only for the labels that it
+    was seen with, so the model is a sparse table of any number of tokens and labels. The prediction is null only
+    if there is nothing to learn from, and ties go to the first label in alphabetical order.
+
+    Each distinct set of tokens is scored once. *Broad* tokens, seen with more than ``narrow_labels`` labels, are
+    scored once for each combination in which they occur. A text is then weighed only for the labels that its other
+    tokens speak for, and for the best label of its broad ones, which no remaining label can beat.
     """
-    teaches = ~F.col("held_out") & F.isnotnull(label)
-    counts = dict(rows.where(teaches).groupBy(label).count().limit(MAX_LABELS + 1).collect())
-    labels = sorted(counts)
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a label")
-    if len(labels) < 2:
-        return rows.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS, binary=True)
-    featured = hashing.transform(rows.withColumn("tokens", tokens))
-    index = (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
-    examples = featured.where(teaches).select(index, F.lit(1.0).alias("weight"), "features")
-    priors = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([_PRIOR_SIGHTINGS * counts[name] / sum(counts.values()) for name in labels])),
-        array_to_vector(F.array_repeat(F.lit(1.0), _HASHED_TOKENS)),
+    tokenised = rows.withColumn("tokens", F.sort_array(F.array_union(tokens, F.array(F.lit(_ANY_TEXT)))))
+    evidence = _evidence(tokenised.where(~F.col("held_out")).select("tokens", F.col(label).alias("label")).dropna())
+    is_broad = (F.count("*").over(Window.partitionBy("token")) > narrow_labels) | (F.col("token") == _ANY_TEXT)
+    model = evidence.withColumn("is_broad", is_broad).groupBy("token", "is_broad")
+    model = model.agg(F.collect_list(F.when(~F.col("is_broad"), F.struct("label", "score"))).alias("votes"))
+
+    uses = checkpointed(tokenised.select("tokens").distinct().withColumn("token", F.explode("tokens")))
+    broad = F.sort_array(F.collect_list(F.when(F.col("is_broad"), F.col("token")))).alias("broad")
+    votes = F.flatten(F.collect_list("votes")).alias("votes")
+    texts = stored(SaltedJoin(uses, ["token"]).join(uses, model).groupBy("tokens").agg(broad, votes))
+
+    combinations = texts.select("broad").distinct().withColumn("token", F.explode("broad"))
+    bases = stored(combinations.join(evidence, "token").groupBy("broad", "label").agg(F.sum("score").alias("base")))
+    voted = texts.select("tokens", "broad", F.inline("votes")).groupBy("tokens", "broad", "label").sum("score")
+    candidates = lookup(voted, bases, ["broad", "label"]).unionByName(
+        lookup(texts.drop("votes"), _best(bases, "broad", F.col("base")), ["broad"]), allowMissingColumns=True
     )
-    bayes = NaiveBayes(smoothing=0.0, weightCol="weight", rawPredictionCol="", probabilityCol="")
-    model = bayes.fit(examples.union(priors))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(featured).select(*rows.columns, predicted.alias("predicted"))
+    winners = _best(candidates, "tokens", F.col("base") + F.zeroifnull("sum(score)"))
+    predictions = winners.select("tokens", F.col("label").alias("predicted"))
+    return checkpointed(lookup(tokenised, predictions, ["tokens"]).select(*rows.columns, "predicted"))
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """The ``score`` that each ``token`` adds to each ``label``: a logarithm as an integer, so that sums are exact."""
+    sightings = examples.select(F.explode("tokens").alias("token"), "label").groupBy("token", "label").count()
+    is_prior = F.col("token") == _ANY_TEXT
+    sightings, totals = stored_with(sightings, examples=F.sum(F.when(is_prior, F.col("count"))))
+    priors = sightings.where(is_prior).select("label", (F.col("count") / (totals["examples"] or 1)).alias("share"))
+    score = F.when(is_prior, F.log("share")).otherwise(F.log1p(F.col("count") / (_PRIOR_SIGHTINGS * F.col("share"))))
+    return lookup(sightings, priors, ["label"]).select("token", "label", (score * 1e9).cast("bigint").alias("score"))
+
+
+def _best(rows: DataFrame, key: str, score: Column) -> DataFrame:
+    return top_per_group(rows, [key], [score.desc(), "label"], 1).drop("place")
 
 
 def _error_rates(predicted: DataFrame, label: str) -> DataFrame:

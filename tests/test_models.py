@@ -1,8 +1,10 @@
 """Models beat their baselines on held-out apps, and learn nothing from what they must not see."""
 
+import math
 import zlib
 from collections import Counter
 from datetime import date, datetime
+from random import Random
 
 import numpy as np
 import pytest
@@ -141,12 +143,36 @@ def test_topics_separate_unrelated_notes_and_follow_their_shares(spark):
     assert_same_rows(topics.drop("topic"), expected)
 
 
-def test_notes_outside_the_vocabulary_are_counted_without_a_topic(spark, awkward_dir, monkeypatch):
-    def notes_per_year(topics):
-        return topics.groupBy("year").agg(F.sum("notes"), F.sum("share")).collect()
+def test_every_note_gets_a_topic_however_rare_its_words(spark):
+    own_word = F.translate(F.format_string("%05d", "id"), "0123456789", "bcdfghjklm")
+    entries = spark.range(25_000).select(
+        F.col("id").cast("string").alias("app_name"),
+        F.lit("2020-01-01").alias("date_text"),
+        F.concat(F.lit("Version 2\n"), own_word).alias("description"),
+    )
+    topics = clusters.release_note_topics(entries, topics=3, dimensions=64).collect()
+    assert sum(row.notes for row in topics) == 25_000
+    assert all(row.topic >= 0 and row.terms for row in topics)
+
+
+@pytest.mark.parametrize("narrow_labels", [0, 3, 1_000])
+def test_seven_hundred_labels_get_the_predictions_of_plain_naive_bayes(spark, narrow_labels):
+    random = Random(5)
+
+    def example(label: int, held_out: bool) -> tuple:
+        own = f"own{label}" if random.random() < 0.8 else "unseen" * held_out + "x"
+        return ["com", own, f"kin{label // 5}", f"any{random.randrange(40)}"], f"label{label}", held_out
+
+    taught = [example(label, False) for label in range(700) for _ in range(random.choice([1, 2, 5]))]
+    rows = taught + [example(label, True) for label in range(0, 700, 7)] + [([], None, False), (["com"], None, True)]
+    sizes, seen = Counter(row[1] for row in taught), Counter((token, row[1]) for row in taught for token in row[0])
+
+    def score(tokens: list[str], label: str) -> float:
+        share = sizes[label] / len(taught)
+        return math.log(share) + sum(math.log((seen[token, label] + 3 * share) / share) for token in tokens)
 
-    expected = notes_per_year(models.release_note_topics(spark, awkward_dir))
-    monkeypatch.setattr(clusters, "MAX_VOCABULARY", 1)
-    narrow = models.release_note_topics(spark, awkward_dir)
-    assert_same_rows(notes_per_year(narrow), expected)
-    assert narrow.where("topic = -1").count() > 0
+    given = spark.createDataFrame(rows, "words array<string>, category string, held_out boolean")
+    predicted = labels.predict_label(given, F.col("words"), "category", narrow_labels).collect()
+    assert len(predicted) == len(rows)
+    for row in (row for row in predicted if row.held_out or not row.category):
+        assert score(row.words, row.predicted) == pytest.approx(max(score(row.words, label) for label in sizes))

@@ -65,7 +65,7 @@ def _load(options: argparse.Namespace) -> None:
     spark = build_session()
     sheet = read_sheet(spark, options.sheet, options.run_id) if options.sheet else None
     report = scrape_to_history(
-        spark, options.data_dir, options.output_dir, _load_options(options), sheet, options.load_id
+        spark, options.data_dir, options.output_dir, _load_options(options), sheet, options.load_id, options.tables
     )
     _deliver(report, options)
 
@@ -156,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, tables, output, loading, result)
     load.add_argument("--sheet", help="control sheet as CSV, instead of the watchlist table")
     load.add_argument("--run-id", type=int, help="run that crawled a --sheet of only url and scrape columns")
-    load.add_argument("--load-id", help="name of this load; running again under it adds no rows")
+    target = load.add_mutually_exclusive_group()
+    target.add_argument("--load-id", help="name of this load; running again under it adds no rows")
+    target.add_argument("--tables", nargs=2, metavar=("DOWNLOADS", "RATINGS"), help="catalog tables to append to")
     command(_ingest, tables, output, loading, arrivals)
     command(_stream, output, arrivals, result).add_argument("job", choices=_STREAMS)
     compact = command(_compact)

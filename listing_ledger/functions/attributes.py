@@ -50,3 +50,9 @@ def vote_count(vote: Column) -> Column:
 def attribute_column(key: Column, reserved: Collection[str]) -> Column:
     """The column that holds an attribute: its key, prefixed with ``tile_`` if empty or ``reserved``."""
     return F.when(key.isin("", *reserved), F.concat(F.lit("tile_"), key)).otherwise(key)
+
+
+def distinct_attribute_column(key: Column, reserved: Collection[str]) -> Column:
+    """Like :func:`attribute_column`, but ``tile_date`` moves on to ``tile_tile_date`` and never meets ``date``."""
+    bare = F.regexp_replace(key, r"\A(?:tile_)++", "")
+    return F.when(bare.isin("", *reserved), F.concat(F.lit("tile_"), key)).otherwise(key)

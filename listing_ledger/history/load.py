@@ -1,5 +1,7 @@
 """Loads that append to the download and rating histories, and set aside what cannot be loaded."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,26 +26,43 @@ _VISITS_PER_TASK = 20_000
 
 
 class Warehouse:
-    """The tables that loads append to."""
+    """The tables that loads append to, and the record of the links that were repaired since."""
 
     def __init__(self, folder: Folder):
         self.downloads = Table(folder / "download_history")
         self.ratings = Table(folder / "rating_history")
         self.rejects = Table(folder / "rejects", REJECTS_SCHEMA)
+        self.repairs = Table(folder / "repairs", "batch_id bigint, page_seq bigint, fetch_id bigint, app_name string")
+
+    def append(
+        self, downloads: DataFrame, ratings: DataFrame, rejects: DataFrame, load_id: str | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append one load, and return its rows of both histories as stored.
+
+        Under the ``load_id`` of an interrupted attempt, this writes only the tables that it had not reached.
+        """
+        loads = {self.downloads: downloads, self.ratings: ratings, self.rejects: rejects}
+        downloads, ratings, _ = append_together(loads, load_id)
+        return downloads, ratings
+
+    def fill(self, outputs: Callable[[], Sequence[DataFrame]]) -> None:
+        """Give those of the two histories and the rejects that were never written their rows of a load."""
+        tables = (self.downloads, self.ratings, self.rejects)
+        if missing := [table for table in tables if not table.exists()]:
+            append_together({table: rows for table, rows in zip(tables, outputs()) if table in missing})
 
 
-class PageLoad:
-    """The enabled rows of a control sheet, walked over stored pages.
+class VisitLoad:
+    """The stored pages that some followed links lead to.
 
-    Creating one does the costly part: the links are followed, and each linked page is parsed and judged
-    once, however many batches link to it. Both results are kept in the shared folder, and everything that
-    the load writes or reports is derived from them.
+    Creating one does the costly part: each linked page is parsed and judged once, however many batches link to it.
+    The links and the pages are kept in the shared folder, and everything that the load writes or reports is
+    derived from them.
     """
 
-    def __init__(self, sheet: DataFrame, developer_pages: DataFrame, app_pages: DataFrame, options: LoadOptions):
+    def __init__(self, visits: DataFrame, app_pages: DataFrame, options: LoadOptions):
         self.options = options.started_now()
-        links = batch_links(enabled_batches(sheet, options.base_url), developer_pages, options.layout)
-        self.visits = checkpointed(follow_links(links, app_pages))
+        self.visits = checkpointed(visits)
         checked = check_pages(visited_pages(self.visits, app_pages), options.layout, options.read_date)
         self.pages = stored(checked.drop("payload", "matching_scripts"))
         self.found = self.visits.where(F.isnotnull("fetch_id")).select(*VISIT, "app_name", "fetch_id")
@@ -62,18 +81,13 @@ class PageLoad:
         """The batches that led nowhere, the links without a page and the pages that were refused."""
         return visit_rejects(self._judged_visits())
 
-    def append_to(self, warehouse: Warehouse, load_id: str | None = None) -> tuple[DataFrame, DataFrame]:
-        """Append to both histories and the rejects, and return the two histories' new rows as stored.
+    def outputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows for both histories and the rejects, as a warehouse's ``append`` takes them."""
+        return self.download_rows(), self.rating_rows(), self.rejects()
 
-        Under the ``load_id`` of an interrupted attempt, this writes only the tables that it had not reached.
-        """
-        loads = {
-            warehouse.downloads: self.download_rows(),
-            warehouse.ratings: self.rating_rows(),
-            warehouse.rejects: self.rejects(),
-        }
-        downloads, ratings, _ = append_together(loads, load_id)
-        return downloads, ratings
+    def refused(self) -> DataFrame:
+        """The ``fetch_id`` and ``page_reason`` of the linked pages that cannot be loaded."""
+        return self.pages.where(F.isnotnull("reason")).select("fetch_id", F.col("reason").alias("page_reason"))
 
     def report(self, downloads: DataFrame, ratings: DataFrame) -> DataFrame:
         """One row per batch: its ``outcome``, what became of its links, and its rows in each history."""
@@ -101,8 +115,16 @@ class PageLoad:
         return self.pages.where(F.isnull("reason"))
 
     def _judged_visits(self) -> DataFrame:
-        refused = self.pages.where(F.isnotnull("reason")).select("fetch_id", F.col("reason").alias("page_reason"))
-        return lookup(self.visits, refused, ["fetch_id"]).withColumn("reason", F.coalesce("reason", "page_reason"))
+        judged = lookup(self.visits, self.refused(), ["fetch_id"])
+        return judged.withColumn("reason", F.coalesce("reason", "page_reason"))
+
+
+class PageLoad(VisitLoad):
+    """The enabled rows of a control sheet, walked over stored pages."""
+
+    def __init__(self, sheet: DataFrame, developer_pages: DataFrame, app_pages: DataFrame, options: LoadOptions):
+        links = batch_links(enabled_batches(sheet, options.base_url), developer_pages, options.layout)
+        super().__init__(follow_links(links, app_pages), app_pages, options)
 
 
 class PayloadLoad:

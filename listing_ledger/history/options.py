@@ -8,6 +8,11 @@ from listing_ledger.functions.urls import DEVELOPER_BASE_URL
 from listing_ledger.operators.pages import LAYOUT, Layout
 
 
+def current_time() -> datetime:
+    """The clock that stamps a load."""
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load reads the site and what it writes.
@@ -30,4 +35,4 @@ class LoadOptions:
 
     def started_now(self) -> "LoadOptions":
         """These options with the load time fixed, so that all that one load writes carries the same."""
-        return replace(self, load_time=self.load_time or datetime.now(UTC))
+        return replace(self, load_time=self.load_time or current_time())

@@ -5,25 +5,25 @@ summary. ``rating_history`` has one row per item of a rating chart. Neither is d
 linked twice gives its rows twice. Both start with the place where the row was crawled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import last_value_by_key
-from listing_ledger.functions.attributes import attribute_column
+from listing_ledger.functions.attributes import distinct_attribute_column
 from listing_ledger.functions.dates import timestamp_literal
 from listing_ledger.history.options import LoadOptions
-from listing_ledger.operators.attributes import (
-    OVERFLOW_COLUMN,
-    VISIT,
-    AttributeColumns,
-    attribute_rows,
-    find_columns,
-    visit_attributes,
-    widen,
-    with_column_keys,
+from listing_ledger.operators.attributes import VISIT, attribute_rows, find_columns, visit_attributes, widen
+from listing_ledger.operators.changelog import (
+    APP_IN_BATCH,
+    page_highlights,
+    summary_of_highlights,
+    tag_entries,
+    visit_highlights,
+    with_date,
 )
-from listing_ledger.operators.changelog import APP_IN_BATCH, app_summary, tag_entries, with_date
-from listing_ledger.operators.frames import quoted
+from listing_ledger.operators.frames import quoted, stored
 from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.operators.ratings import item_rows
 
@@ -47,7 +47,7 @@ RATING_COLUMNS = (*PLACE_COLUMNS, "rating_history_date", "rating_moving_avg", "r
 
 # Names that an attribute cannot take: the history's own, and those of the input it is built from.
 _INPUT_COLUMNS = ("fetch_id", "changelog_entries", "date_text", "status_text", "change_type")
-RESERVED_COLUMNS = (*ENTRY_COLUMNS, *DERIVED_COLUMNS, OVERFLOW_COLUMN, "entry_year", *_INPUT_COLUMNS)
+RESERVED_COLUMNS = (*ENTRY_COLUMNS, *DERIVED_COLUMNS, "entry_year", *_INPUT_COLUMNS)
 
 
 def download_rows_from_fragments(
@@ -55,16 +55,17 @@ def download_rows_from_fragments(
 ) -> DataFrame:
     """The download history of raw changelog entries, tiles and star cells: one row per entry.
 
-    Summaries and attributes are first gathered per visit. The entries are then shuffled only once, and by
+    Summaries and attributes are first gathered per visit. The entries are then read a second time and shuffled by
     their page, so the entries of a hot app or batch are spread as evenly as any others.
     """
-    attributes = with_column_keys(attribute_rows(tiles, cells), RESERVED_COLUMNS)
+    attributes = attribute_rows(tiles, cells).withColumn("key", _column_of(F.col("key")))
     columns = find_columns(attributes)
     visit = [*VISIT, "app_name"]
-    context = lookup(entries.select(visit).distinct(), _summaries(entries, options), APP_IN_BATCH)
+    visits = stored(visit_highlights(with_date(entries, options.read_date)))
+    context = lookup(visits.select(visit).distinct(), _summaries(visits, options), APP_IN_BATCH)
     context = lookup(context, widen(visit_attributes(attributes), columns), VISIT)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
-    return _download_columns(SaltedJoin(rows, visit).join(rows, context, "left"), columns, options)
+    return _download_columns(SaltedJoin(visits, visit, weight="rows").join(rows, context, "left"), columns, options)
 
 
 def download_rows_from_pages(
@@ -72,19 +73,17 @@ def download_rows_from_pages(
 ) -> DataFrame:
     """The download history of visits to accepted, checked pages, which ``by_page`` joins.
 
-    A page's entries stay nested in one row until its attributes and summary have been joined, so the wide
-    rows of the result never pass through a shuffle.
+    Summaries are made from three entries of each page. The others stay nested in one row until the page's
+    attributes and summary have been joined, so the wide rows of the result never pass through a shuffle.
     """
-    pairs = F.transform(
-        F.concat("tiles", "stars"), lambda pair: pair.withField("key", attribute_column(pair["key"], RESERVED_COLUMNS))
-    )
+    pairs = F.transform(F.concat("tiles", "stars"), lambda pair: pair.withField("key", _column_of(pair["key"])))
     columns = find_columns(pages.select(F.inline(pairs)))
     content = pages.select(
         "fetch_id", F.col("entries").alias("changelog_entries"), last_value_by_key(pairs).alias("attributes")
     )
 
-    entries = _unnest_entries(by_page.join(visits, content.drop("attributes")))
-    rows = lookup(visits, _summaries(entries, options), APP_IN_BATCH)
+    highlights = pages.select("fetch_id", page_highlights(F.col("entries"), options.read_date))
+    rows = lookup(visits, _summaries(stored(by_page.join(visits, highlights)), options), APP_IN_BATCH)
     rows = by_page.join(rows, widen(content, columns))
     return _download_columns(_unnest_entries(rows), columns, options)
 
@@ -102,9 +101,13 @@ def headline_columns(downloads: DataFrame) -> DataFrame:
     return downloads.withColumns(missing).select(*ENTRY_COLUMNS, *HEADLINE_ATTRIBUTES, *DERIVED_COLUMNS, *optional)
 
 
-def _summaries(entries: DataFrame, options: LoadOptions) -> DataFrame:
+def _column_of(key: Column) -> Column:
+    return distinct_attribute_column(key, RESERVED_COLUMNS)
+
+
+def _summaries(visits: DataFrame, options: LoadOptions) -> DataFrame:
     """The load time is part of the summary, so an app without a version entry has neither."""
-    return _stamped(app_summary(with_date(entries, options.read_date), options.tidy), options)
+    return _stamped(summary_of_highlights(visits, options.tidy), options)
 
 
 def _stamped(rows: DataFrame, options: LoadOptions) -> DataFrame:
@@ -117,7 +120,7 @@ def _unnest_entries(visits: DataFrame) -> DataFrame:
     return rows.withColumns({"pos": F.col("pos").cast("bigint"), "status_text": F.col("date_text")})
 
 
-def _download_columns(rows: DataFrame, columns: AttributeColumns, options: LoadOptions) -> DataFrame:
+def _download_columns(rows: DataFrame, columns: Sequence[str], options: LoadOptions) -> DataFrame:
     optional = ["change_type"] if options.with_change_type else []
     tagged = tag_entries(rows, options.read_date)
-    return tagged.select(*ENTRY_COLUMNS, *map(quoted, columns.names), *DERIVED_COLUMNS, *optional)
+    return tagged.select(*ENTRY_COLUMNS, *map(quoted, columns), *DERIVED_COLUMNS, *optional)

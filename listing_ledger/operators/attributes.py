@@ -1,7 +1,6 @@
 """From a visit's tiles and star votes to one column per attribute."""
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +10,6 @@ from listing_ledger.operators.ranking import last_per_group
 
 VISIT = ("batch_id", "page_seq")
 
-# Keys come from the pages, so a broken site could produce any number. Beyond this many, the rarest share a map.
-MAX_ATTRIBUTE_COLUMNS = 1_000
-OVERFLOW_COLUMN = "other_attributes"
-
-
-class AttributeColumns(NamedTuple):
-    """The keys that get a column each, and whether other keys exist that need :data:`OVERFLOW_COLUMN`."""
-
-    keys: Sequence[str]
-    overflow: bool = False
-
-    @property
-    def names(self) -> list[str]:
-        """The names of all attribute columns."""
-        return [*self.keys, OVERFLOW_COLUMN] if self.overflow else [*self.keys]
-
-    def of(self, attributes: Column) -> list[Column]:
-        """Spread a map of attributes over the columns, null where it lacks a key."""
-        columns = [attributes[key].alias(key) for key in self.keys]
-        if self.overflow:
-            columns.append(F.map_filter(attributes, lambda key, _: ~key.isin(*self.keys)).alias(OVERFLOW_COLUMN))
-        return columns
-
 
 def tile_attributes(tiles: DataFrame) -> DataFrame:
     """Raw tiles with their cleaned ``key`` and ``value``, and the ``precedence`` among a visit's attributes."""
@@ -73,16 +49,15 @@ def visit_attributes(rows: DataFrame, visit: Sequence[str] = VISIT) -> DataFrame
     return winners.groupBy(*visit).agg(F.map_from_entries(entries).alias("attributes"))
 
 
-def find_columns(rows: DataFrame, limit: int = MAX_ATTRIBUTE_COLUMNS) -> AttributeColumns:
-    """The columns needed for every ``key`` among the rows, in alphabetical order."""
-    commonest = rows.groupBy("key").count().dropna().orderBy(F.desc("count"), "key").limit(limit + 1).collect()
-    return AttributeColumns(sorted(row.key for row in commonest[:limit]), len(commonest) > limit)
+def find_columns(rows: DataFrame) -> list[str]:
+    """Every ``key`` among the rows, in alphabetical order. They are collected because they make up a schema."""
+    return sorted(row.key for row in rows.select("key").dropna().distinct().collect())
 
 
-def widen(visits: DataFrame, columns: AttributeColumns) -> DataFrame:
-    """Replace the map ``attributes`` by text columns."""
+def widen(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the map ``attributes`` by a text column for each of the keys, null where it lacks the key."""
     others = [name for name in visits.columns if name != "attributes"]
-    return visits.select(*others, *columns.of(F.col("attributes")))
+    return visits.select(*others, *(F.col("attributes")[key].alias(key) for key in keys))
 
 
 def _precedence(section: int, place: Column) -> Column:

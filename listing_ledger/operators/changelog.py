@@ -3,9 +3,12 @@
 The functions that put entries in order expect them :func:`with_date`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_ledger.functions.arrays import let
 from listing_ledger.functions.changelog import (
     extract_category,
     mentions_installs,
@@ -77,14 +80,39 @@ def app_summary(entries: DataFrame, tidy: bool = False) -> DataFrame:
     Categories and labels keep their padding, as they always have in the history. With ``tidy`` they are
     stripped, and ``in`` and ``for`` must be whole words.
     """
-    releases = _releases(entries, APP_IN_BATCH, ENTRY_ORDER)
-    description = F.col("release_description")
-    category = tidy_category(description) if tidy else trim_category(extract_category(description))
-    ranked = last_two_milestones(entries)
-    if tidy:
-        ranked = ranked.withColumn("label", strip(F.col("label")))
-    milestones = pair_milestones(ranked, APP_IN_BATCH, F.col("milestone_rank"))
-    return releases.withColumn("app_category", category).join(milestones, list(APP_IN_BATCH), "left")
+    return _summary(entries, entries, tidy)
+
+
+def visit_highlights(entries: DataFrame) -> DataFrame:
+    """Each visit's number of ``rows`` and its ``highlights``, the three entries that can matter to a summary.
+
+    A very long page takes several rows, each for a range of positions.
+    """
+    description = F.col("description")
+    first = F.min(F.when(mentions_version(description), _sortable(F.col("date"), F.col("pos"), description)))
+    tagged = F.when(mentions_installs(description), _sortable(F.col("date"), F.col("pos"), tag_installs(description)))
+    visits = entries.groupBy(*APP_IN_BATCH, "page_seq", F.shiftright("pos", 10).alias("range"))
+    return visits.agg(F.count("*").alias("rows"), _highlights(first, F.collect_set(tagged))).drop("range")
+
+
+def page_highlights(entries: Column, read_date: DateReader = parse_timestamp) -> Column:
+    """The same ``highlights`` of a page's array of entries."""
+
+    def mentioning(mentions: Callable[[Column], Column]) -> Column:
+        def sortable(entry: Column, pos: Column) -> Column:
+            text = entry["description"]
+            return F.when(mentions(text), let(read_date(entry["date_text"]), lambda date: _sortable(date, pos, text)))
+
+        return F.array_compact(F.transform(entries, sortable))
+
+    return _highlights(F.array_min(mentioning(mentions_version)), mentioning(mentions_installs))
+
+
+def summary_of_highlights(visits: DataFrame, tidy: bool = False) -> DataFrame:
+    """:func:`app_summary` from the ``highlights`` of all visits."""
+    place = [*APP_IN_BATCH, "page_seq"]
+    versions = visits.select(*place, "highlights.first_version.*")
+    return _summary(versions, visits.select(*place, F.inline("highlights.last_milestones")), tidy)
 
 
 def first_releases(entries: DataFrame) -> DataFrame:
@@ -94,6 +122,27 @@ def first_releases(entries: DataFrame) -> DataFrame:
     return releases.withColumns({"version": tag_version(description), "category": tidy_category(description)})
 
 
+def _sortable(date: Column, pos: Column, description: Column) -> Column:
+    parts = {"undated": date.isNull(), "date": date, "pos": pos.cast("bigint"), "description": description}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _highlights(first_version: Column, milestones: Column) -> Column:
+    last_two = F.slice(F.sort_array(milestones, asc=False), 1, 2)
+    return F.struct(first_version.alias("first_version"), last_two.alias("last_milestones")).alias("highlights")
+
+
+def _summary(versions: DataFrame, milestones: DataFrame, tidy: bool) -> DataFrame:
+    releases = _releases(versions, APP_IN_BATCH, ENTRY_ORDER)
+    description = F.col("release_description")
+    category = tidy_category(description) if tidy else trim_category(extract_category(description))
+    ranked = last_two_milestones(milestones)
+    if tidy:
+        ranked = ranked.withColumn("label", strip(F.col("label")))
+    paired = pair_milestones(ranked, APP_IN_BATCH, F.col("milestone_rank"))
+    return releases.withColumn("app_category", category).join(paired, list(APP_IN_BATCH), "left")
+
+
 def _releases(entries: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
     return first_per_group(version_events(entries), keys, order).select(
         *keys,

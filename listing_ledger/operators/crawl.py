@@ -10,7 +10,7 @@ from listing_ledger.functions.urls import (
     developer_url,
     resolve_url,
 )
-from listing_ledger.operators.frames import spread
+from listing_ledger.operators.frames import checkpointed, spread, stored
 from listing_ledger.operators.joins import IdSet, SaltedJoin, lookup
 from listing_ledger.operators.pages import LAYOUT, Layout, extract, hrefs
 from listing_ledger.operators.ranking import last_per_group
@@ -50,10 +50,16 @@ def enabled_batches(sheet: DataFrame, base_url: str = DEVELOPER_BASE_URL) -> Dat
 
 
 def page_snapshots(fetches: DataFrame) -> DataFrame:
-    """The fetch that counts for each page, with its ``app_name`` and the page's number of ``fetches``."""
-    fetch = F.struct(*FETCH_ORDER, final_address().alias("final_url"), "html")
-    pages = fetches.groupBy(*PAGE).agg(F.max(fetch).alias("fetch"), F.count("*").alias("fetches"))
-    return pages.select(*PAGE, "fetch.*", app_name_from_url(F.col("fetch.final_url")).alias("app_name"), "fetches")
+    """The fetch that counts for each page, with its ``app_name`` and the page's number of ``fetches``.
+
+    It is chosen without reading any html.
+    """
+    latest = F.max(F.struct(*FETCH_ORDER))["fetch_id"].alias("fetch_id")
+    chosen = fetches.groupBy(*PAGE).agg(latest, F.count("*").alias("fetches")).drop(*PAGE)
+    address = final_address()
+    return fetches.join(stored(chosen), "fetch_id").select(
+        *PAGE, *FETCH_ORDER, address.alias("final_url"), "html", app_name_from_url(address).alias("app_name"), "fetches"
+    )
 
 
 def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
@@ -63,8 +69,9 @@ def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout =
     ``no_developer_page`` or ``no_links``. Only the pages that some batch asks for are parsed, each once.
     """
     wanted = batches.select("run_id", F.col("developer_url").alias("url")).distinct()
-    pages = last_per_group(lookup(developer_pages, wanted, PAGE, "left_semi"), PAGE, FETCH_ORDER)
-    listings = extract(pages.select(*PAGE, "html"), hrefs=hrefs(layout.app_link)).select(
+    latest = last_per_group(developer_pages.select(*PAGE, *FETCH_ORDER), PAGE, FETCH_ORDER)
+    chosen = checkpointed(latest.join(wanted, list(PAGE), "left_semi").select("fetch_id"))
+    listings = extract(visited_pages(chosen, developer_pages, *PAGE), hrefs=hrefs(layout.app_link)).select(
         "run_id",
         F.col("url").alias("developer_url"),
         F.transform("hrefs", lambda href: resolve_url(F.col("url"), href)).alias("links"),
@@ -81,14 +88,21 @@ def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:
 
     A link without a stored page gets the ``reason`` ``missing_page``. No html is read.
     """
-    fetches = app_pages.select(
-        "run_id", F.col("url").alias("link"), *FETCH_ORDER, app_name_from_url(final_address()).alias("app_name")
-    )
-    pages = last_per_group(fetches, ["run_id", "link"], FETCH_ORDER).drop("fetched_at")
+    pages = last_per_group(linked_fetches(app_pages), ["run_id", "link"], FETCH_ORDER).drop("fetched_at")
     reason = F.coalesce("reason", F.when(F.isnull("fetch_id"), "missing_page"))
     return lookup(links, pages, ["run_id", "link"]).withColumn("reason", reason)
 
 
-def visited_pages(visits: DataFrame, app_pages: DataFrame) -> DataFrame:
-    """The ``fetch_id`` and ``html`` of the pages that the visits lead to, once each however often linked."""
-    return IdSet(visits, "fetch_id").pick(spread(app_pages.select("fetch_id", "html")))
+def linked_fetches(app_pages: DataFrame) -> DataFrame:
+    """Every fetch without its html, under the ``link`` that leads to it and with its ``app_name``."""
+    name = app_name_from_url(final_address()).alias("app_name")
+    return app_pages.select("run_id", F.col("url").alias("link"), *FETCH_ORDER, name)
+
+
+def visited_pages(visits: DataFrame, fetches: DataFrame, *columns: str) -> DataFrame:
+    """The ``fetch_id``, ``html`` and given columns of the fetches that the visits name, once each.
+
+    The html is shuffled once at most: to pick the fetches if they are many, or else to give every core a share.
+    """
+    wanted, pages = IdSet(visits, "fetch_id"), fetches.select("fetch_id", *columns, "html")
+    return wanted.pick(spread(pages) if wanted.is_small else pages)

@@ -6,12 +6,14 @@ Whether to go on is observed while the pass is written, not by another job.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.operators.frames import checkpointed, checkpointed_with, stored_with
+from listing_ledger.operators.frames import checkpointed, checkpointed_with, stored, stored_with
 from listing_ledger.operators.joins import lookup
+from listing_ledger.sources.folders import scratch_folder
 
 EDGES_PER_SLICE = 100_000
 _EDGES_PER_TASK = 500_000
@@ -68,18 +70,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the ``starts``, its ``depth``, and the smallest ``start`` at that distance.
 
-    The edges are read once per level, so pass a checkpoint or a table.
+    The edges are partitioned once, in slices as for :func:`page_rank`, and each level writes only the nodes that
+    it adds. Those are stored with their true size, so a narrow level is broadcast and moves nothing else.
     """
-    depth = 0
-    reached = starts.select("node", F.lit(depth).alias("depth"), F.col("node").alias("start")).distinct()
-    reached, totals = checkpointed_with(reached, frontier=F.count("*"))
-    while totals["frontier"]:
-        steps = lookup(edges, reached.where(F.col("depth") == depth), ["node"], "inner")
-        depth += 1
-        found = steps.select(F.col("target").alias("node"), F.lit(depth).alias("depth"), "start")
-        best = reached.unionByName(found).groupBy("node").agg(F.min(F.struct("depth", "start")).alias("best"))
-        reached, totals = checkpointed_with(best.select("node", "best.*"), frontier=F.count_if(F.col("depth") == depth))
-    return reached
+    edges, totals = stored_with(edges, edges=F.count("*"))
+    sizes = edges.groupBy("node").agg(F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices"))
+    hubs, slices = stored(sizes.where(F.col("slices") > 1)), F.coalesce("slices", F.lit(1))
+    sliced = lookup(edges, hubs, ["node"]).select("node", F.pmod(F.xxhash64("target"), slices).alias("slice"), "target")
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+
+    levels = scratch_folder(edges.sparkSession, "levels")
+    found = starts.select("node", F.lit(0).alias("depth"), F.col("node").alias("start")).distinct()
+    reader = edges.sparkSession.read.schema(found.schema).option("recursiveFileLookup", True)
+    with _partitioned(sliced, 1 + totals["edges"] // _EDGES_PER_TASK, "node", "slice") as sliced:
+        for depth in count(1):
+            found.write.parquet(path := (levels / str(depth)).path)
+            if (frontier := reader.parquet(path)).isEmpty():
+                return reader.parquet(levels.path)
+            steps = sliced.join(frontier.join(hubs, "node", "left").select("node", each_slice, "start"), ["node", "slice"])
+            nearest = F.lit(depth).alias("depth"), F.min("start").alias("start")
+            targets = stored(steps.groupBy(F.col("target").alias("node")).agg(*nearest))
+            known = reader.parquet(levels.path).join(targets, "node", "left_semi")
+            found = targets.join(known, "node", "left_anti")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -29,16 +29,17 @@ class SaltedJoin:
     :func:`lookup` relies on bytes, which understate a hot key in two cases: exact copies of a row compress to
     almost nothing, and a narrow row may be unnested into hundreds after the join. This counts the keys of
     ``rows`` once, deals out the rows of every key that would overfill a task, and gives each share its own copy
-    of the match.
+    of the match. Rows that were counted already can come as their counts, in the column ``weight``.
     """
 
     # A key that is not among this many commonest holds less than a thousandth of the rows.
     MAX_HOT_KEYS = 1_000
     SHARES_PER_TASK = 16
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000_000):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000_000, weight: str | None = None):
         self.keys = list(keys)
-        counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+        hashed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("weight"))
+        counts = hashed.rollup("key").agg(F.sum("weight").alias("count"))
         commonest = dict(counts.orderBy(F.desc("count")).limit(self.MAX_HOT_KEYS + 1).collect())
         total = commonest.pop(None, 0)
         self.tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
@@ -62,21 +63,22 @@ class SaltedJoin:
 
 
 class IdSet:
-    """The numeric ids in a column of a frame that is cheap to read again, for picking rows from large tables."""
+    """The distinct ids in a column of a frame that is cheap to read again, for picking rows from large tables."""
 
     # A million 64-bit ids make a broadcast of some tens of megabytes.
     MAX_BROADCAST = 1_000_000
 
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
-        self.ids = rows.select(column).dropna()
+        self.ids = rows.select(column).dropna().distinct()
         self.count, first, last = self.ids.agg(F.count("*"), F.min(column), F.max(column)).first()
         # Ids grow over time, so this filter lets a scan skip the files of other periods.
         self.in_range = F.col(column).between(first, last)
+        self.is_small = self.count <= self.MAX_BROADCAST
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the ids. If those are few enough to broadcast, the rows are not shuffled."""
         nearby = rows.where(self.in_range)
-        if self.count <= self.MAX_BROADCAST:
+        if self.is_small:
             return nearby.join(F.broadcast(self.ids), self.column, "left_semi")
         return lookup(nearby, self.ids.distinct(), [self.column], "left_semi")

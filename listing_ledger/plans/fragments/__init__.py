@@ -50,7 +50,7 @@ def widen_attributes(spark: SparkSession, data_dir: str, keys: Sequence[str] = U
     """One row per visit, with a text column for each of the given attribute keys."""
     tiles, cells = read_table(spark, data_dir, "info_tiles"), read_table(spark, data_dir, "star_cells")
     rows = attributes.attribute_rows(tiles, cells)
-    return attributes.widen(attributes.visit_attributes(rows), attributes.AttributeColumns(keys))
+    return attributes.widen(attributes.visit_attributes(rows), keys)
 
 
 def decode_rating_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def quarantine_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
             F.when(refused, F.col("payload")).alias("payload"),
         )
     )
-    Table(output_folder(spark, output_dir, "quarantine") / "payload_quarantine").append(verdicts.where(refused))
+    Table(output_folder(spark, output_dir, "quarantine") / "payload_quarantine").replace(verdicts.where(refused))
     return verdicts.drop("payload")
 
 

@@ -1,52 +1,61 @@
 """Jobs that build the download and rating histories."""
 
+import uuid
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_ledger.concurrency import concurrently
 from listing_ledger.history.load import PageLoad, PayloadLoad, Warehouse, resume_load, visit_rejects
+from listing_ledger.history.named import NamedWarehouse
 from listing_ledger.history.options import LoadOptions
+from listing_ledger.history.repair import repair_batches, repair_report
 from listing_ledger.history.rows import download_rows_from_fragments, headline_columns
 from listing_ledger.operators import crawl
-from listing_ledger.operators.frames import checkpointed, spread
+from listing_ledger.operators.frames import checkpointed, spread, stored
+from listing_ledger.operators.unions import union_by_name
+from listing_ledger.sources.catalog import NamedTable
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_sheet, write_sheet
-from listing_ledger.sources.tables import append_together
-
-# Jobs stamp a fixed load time unless told otherwise, so that their results can be reproduced.
-OPTIONS = LoadOptions(load_time=datetime(2025, 1, 1))
+from listing_ledger.sources.tables import Table, append_together
+from listing_ledger.upkeep.retention import RETENTION, expire_snapshots, retention_report, snapshot_times
 
 
 def scrape_to_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    options: LoadOptions = OPTIONS,
+    options: LoadOptions = LoadOptions(),
     sheet: DataFrame | None = None,
     load_id: str | None = None,
+    table_names: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Load the sheet's enabled developers from stored pages into both histories, and report per batch.
 
     The ``sheet`` is the ``watchlist`` table unless given. If it enables no row, this raises
-    :class:`SheetError` and writes nothing. Running again under the same ``load_id`` adds no rows.
+    :class:`SheetError` and writes nothing. Running again under the same ``load_id`` adds no rows. With
+    ``table_names``, the download and the rating history are those tables of the session's catalog.
     """
     sheet = read_stored_sheet(spark, data_dir) if sheet is None else sheet
     if sheet.where(crawl.is_enabled()).isEmpty():
         raise SheetError("no row of the control sheet is enabled")
+    warehouse = _warehouse(spark, output_dir)
+    if table_names:
+        warehouse = NamedWarehouse(*(NamedTable(spark, name) for name in table_names), warehouse.rejects)
     load = _page_load(spark, data_dir, sheet, options)
-    return load.report(*load.append_to(_warehouse(spark, output_dir), load_id))
+    return load.report(*warehouse.append(*load.outputs(), load_id))
 
 
-def load_rejects(spark: SparkSession, data_dir: str, options: LoadOptions = OPTIONS) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: str, options: LoadOptions = LoadOptions()) -> DataFrame:
     """A dry run of the load: every batch, link and page that it would lose, with the address and the reason."""
     return _page_load(spark, data_dir, read_stored_sheet(spark, data_dir), options).rejects().drop("payload")
 
 
 def developer_urls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Export the control sheet as CSV, and give each enabled row of the export its developer's page."""
     export = (output_folder(spark, output_dir, "sheet") / "watchlist.csv").path
@@ -55,7 +64,7 @@ def developer_urls(
 
 
 def follow_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """List each batch's app links with the stored page they lead to; those without one go to the rejects."""
     batches = crawl.enabled_batches(read_table(spark, data_dir, "watchlist"), options.base_url)
@@ -67,7 +76,7 @@ def follow_links(
 
 
 def download_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Append the download history of the archived fragments, and return the new rows."""
     fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
@@ -76,14 +85,14 @@ def download_history(
 
 
 def tidy_download_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """The download history with clean categories and install labels, and each entry's change type."""
     return download_history(spark, data_dir, output_dir, replace(options, tidy=True, with_change_type=True))
 
 
 def rating_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Append the rating history of the archived payloads, and return the new rows."""
     warehouse = _warehouse(spark, output_dir)
@@ -93,7 +102,7 @@ def rating_history(
 
 
 def download_history_from_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Append the download history of the stored pages that the sheet leads to, and return the new rows."""
     load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
@@ -101,7 +110,7 @@ def download_history_from_pages(
 
 
 def rating_history_from_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Append the rating history of the stored pages that the sheet leads to, and return the new rows."""
     load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
@@ -109,7 +118,7 @@ def rating_history_from_pages(
 
 
 def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Add to each history the archived batches that it still lacks, and report per batch what was added."""
     names = ("changelog_entries", "info_tiles", "star_cells", "rating_payloads")
@@ -117,6 +126,80 @@ def resume_interrupted_load(
     return resume_load(*fragments, _warehouse(spark, output_dir), options)
 
 
+def load_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: LoadOptions = LoadOptions(),
+    table_names: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Load every run, from fragments and from pages, into two tables of the session's catalog, and report per run.
+
+    ``table_names`` are those of the download and the rating history, and new ones if not given. A table that does
+    not exist yet is created under ``output_dir``.
+    """
+    folder, options, label = output_folder(spark, output_dir, "history"), options.started_now(), uuid.uuid4().hex
+    names = table_names or (f"download_history_{label}", f"rating_history_{label}")
+    tables = (NamedTable(spark, name, location=(folder / "named" / name).path) for name in names)
+    warehouse, sheet = NamedWarehouse(*tables, Warehouse(folder).rejects), read_table(spark, data_dir, "watchlist")
+    loads = (
+        lambda: _fragment_outputs(spark, data_dir, options),
+        lambda: _page_load(spark, data_dir, sheet, options).outputs(),
+    )
+    warehouse.append_by_run(*map(union_by_name, zip(*concurrently(spark, lambda load: load(), loads))), sheet)
+    return warehouse.report_by_run(sheet)
+
+
+def repair_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: LoadOptions = LoadOptions(),
+    repair_time: datetime | None = None,
+) -> DataFrame:
+    """Load again the batches in which a failed last fetch hid a sound one, and report per batch and app.
+
+    The replaced rows are stamped with ``repair_time``, by default now. A new ``output_dir`` is loaded first.
+    """
+    warehouse = _warehouse(spark, output_dir)
+    load = _page_load(spark, data_dir, read_table(spark, data_dir, "watchlist"), options)
+    warehouse.fill(load.outputs)
+    repair_batches(load, read_table(spark, data_dir, "app_pages"), warehouse, replace(options, load_time=repair_time))
+    return repair_report(warehouse)
+
+
+def expire_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: LoadOptions = LoadOptions(),
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Thin the crawls before ``cutoff`` to one per app and quarter, archive the rest, and report per history and app.
+
+    The cutoff is half a year before the load time unless given. A new ``output_dir`` is first loaded from the
+    archived fragments.
+    """
+    folder, options = output_folder(spark, output_dir, "history"), options.started_now()
+    warehouse = Warehouse(folder)
+    warehouse.fill(lambda: _fragment_outputs(spark, data_dir, options))
+    histories = {"download": (warehouse.downloads, "changelog_entries"), "rating": (warehouse.ratings, "rating_payloads")}
+
+    def expire(name: str) -> DataFrame:
+        (table, source), archive = histories[name], Table(folder / f"{name}_archive")
+        times = stored(snapshot_times(read_table(spark, data_dir, source)))
+        expire_snapshots(table, archive, times, cutoff or options.load_time - RETENTION)
+        return retention_report(table, archive, times).select(F.lit(name).alias("history"), "*")
+
+    return union_by_name(concurrently(spark, expire, histories))
+
+
+def _fragment_outputs(spark: SparkSession, data_dir: str, options: LoadOptions) -> tuple[DataFrame, ...]:
+    fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
+    charts = PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options)
+    return download_rows_from_fragments(*fragments, options), charts.rating_rows(), charts.rejects()
+
+
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(output_folder(spark, output_dir, "history"))
 

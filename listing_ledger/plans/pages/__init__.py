@@ -13,7 +13,7 @@ from listing_ledger.sources.tables import Table
 def latest_page_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest fetch of each app page per run, and list them with their length and number of fetches."""
     table = Table(output_folder(spark, output_dir, "snapshots") / "page_snapshots")
-    snapshots = table.append(crawl.page_snapshots(read_table(spark, data_dir, "app_pages")))
+    snapshots = table.replace(crawl.page_snapshots(read_table(spark, data_dir, "app_pages")))
     html_chars = F.length("html").cast("bigint").alias("html_chars")
     return snapshots.select("run_id", "url", "fetch_id", "fetched_at", "final_url", "app_name", html_chars, "fetches")
 
@@ -23,7 +23,7 @@ def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     fetches = read_table(spark, data_dir, "app_pages")
     verdicts = checkpointed(pages.check_pages(spread(fetches), keep_refused=True).select(*fetches.columns, "reason"))
     quarantine = Table(output_folder(spark, output_dir, "quarantine") / "page_quarantine")
-    quarantine.append(verdicts.where(F.isnotnull("reason")))
+    quarantine.replace(verdicts.where(F.isnotnull("reason")))
     return verdicts.select("fetch_id", "reason")
 
 

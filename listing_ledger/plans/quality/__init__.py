@@ -77,7 +77,12 @@ def install_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text of the changelog and the rating charts, read without a list of formats."""
     payloads = spread(read_table(spark, data_dir, "rating_payloads"))
-    return dates.read_all_dates(read_table(spark, data_dir, "changelog_entries"), payloads)
+    return dates.read_all_dates(dates.history_date_texts(read_table(spark, data_dir, "changelog_entries"), payloads))
+
+
+def type_page_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that pages show outside their changelog, in UTC, with both meanings of those that read two ways."""
+    return dates.typed_page_dates(read_table(spark, data_dir, "page_dates"))
 
 
 def page_layout_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +92,7 @@ def page_layout_groups(spark: SparkSession, data_dir: str, output_dir: str | Non
         for name in ("app_pages", "developer_pages")
     ]
     table = Table(output_folder(spark, output_dir, "layouts") / "page_layouts")
-    return layouts.layout_groups(table.append(layouts.page_layouts(union_by_name(pages))))
+    return layouts.layout_groups(table.replace(layouts.page_layouts(union_by_name(pages))))
 
 
 def recover_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +102,10 @@ def recover_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.salvage(refused.select("fetch_id", "reason", "html"))
 
 
+def audit_damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each page from a faulty relay can be saved, and how much of that the page store confirms."""
+    return recovery.audit_salvage(*_read(spark, data_dir, "damaged_pages", "app_pages"))
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

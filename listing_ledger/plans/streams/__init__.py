@@ -7,7 +7,6 @@ arrive under ``<output_dir>/inbox/<table>``.
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_ledger.history.options import LoadOptions
-from listing_ledger.plans.history import OPTIONS
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.streaming.ingest import BatchIngest, PageExtraction
 from listing_ledger.streaming.job import replay
@@ -16,7 +15,7 @@ from listing_ledger.streaming.monitoring import CrawlSessions, FetchHealth, Link
 
 
 def incremental_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = OPTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Load both histories batch by batch as sheet rows arrive, and count what they hold per batch and app."""
     return replay(BatchIngest(output_folder(spark, output_dir, "ingest"), data_dir, options), data_dir)

@@ -5,15 +5,13 @@ Run against an ``output_dir`` that already holds the table, they bring it up to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_ledger.concurrency import concurrently
 from listing_ledger.operators.frames import spread
 from listing_ledger.operators.ratings import rated_points
-from listing_ledger.operators.unions import union_by_name
 from listing_ledger.sources.crawl import read_table
 from listing_ledger.sources.folders import output_folder
 from listing_ledger.sources.tables import KeyedTable, Table
 from listing_ledger.upkeep import attributes, cleaning, current
-from listing_ledger.upkeep.backfill import monthly_loads
+from listing_ledger.upkeep.backfill import earlier_and_later, monthly_loads
 
 
 def merge_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,11 +35,10 @@ def upsert_app_catalog(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def attribute_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each attribute's values as validity periods: the earlier months in bulk, then the newest on top."""
+    """Keep each attribute's values as validity periods: the first half of the archive's time, then the second."""
     versions = attributes.AttributeVersions(output_folder(spark, output_dir, "attributes"))
-    months = list(monthly_loads(read_table(spark, data_dir, "info_tiles")).values())
-    for load in filter(None, (months[:-1], months[-1:])):
-        versions.apply(union_by_name(load))
+    for load in earlier_and_later(read_table(spark, data_dir, "info_tiles")):
+        versions.apply(load)
     return versions.read()
 
 
@@ -49,8 +46,7 @@ def append_evolving_attributes(spark: SparkSession, data_dir: str, output_dir: s
     """Append each month's tiles with the columns that it happens to have, and profile the combined table."""
     table = Table(output_folder(spark, output_dir, "attributes") / "visit_attributes")
     tiles = read_table(spark, data_dir, "info_tiles")
-    months = monthly_loads(tiles) or {"empty": tiles}
-    concurrently(spark, lambda month: table.append(attributes.wide_tiles(months[month]), month), months)
+    attributes.append_new_visits(table, monthly_loads(tiles) or {"none": tiles})
     return attributes.column_profile(table.read())
 
 
@@ -66,4 +62,4 @@ def _backfill(table: KeyedTable, rows: DataFrame, time: str) -> DataFrame:
     """Upsert the newest month first, so that the table is current before the older months are filled in."""
     for load in reversed(monthly_loads(rows, time).values()):
         table.upsert(load)
-    return table.read()
+    return table.current()

@@ -1,6 +1,6 @@
 """An inventory of the date texts in the crawl and what they mean."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.functions.free_form_dates import parse_free_form, parse_relative
@@ -8,25 +8,53 @@ from listing_ledger.operators.frames import with_computed
 from listing_ledger.operators.ratings import decode_items
 
 
-def read_all_dates(entries: DataFrame, payloads: DataFrame, day_first: bool = False) -> DataFrame:
+def history_date_texts(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The ``source``, ``date_text`` and ``fetched_at`` of every date in the changelog and the rating charts."""
+    items = decode_items(payloads.select("fetched_at", "payload")).where(F.col("kind") == "string")
+    return entries.select(F.lit("changelog").alias("source"), "date_text", "fetched_at").union(
+        items.select(F.lit("rating"), "text_value", "fetched_at")
+    )
+
+
+def read_all_dates(texts: DataFrame, day_first: bool = False) -> DataFrame:
     """One row per ``source``, ``date_text`` and the ``date`` it means, with its number of ``occurrences``.
 
     ``reading`` is ``absolute``, ``unreadable``, or ``relative`` for texts such as ``yesterday``, which get a
     row for each day they were crawled on. Texts are counted first, so each is read once per crawl day.
     """
-    items = decode_items(payloads.select("fetched_at", "payload")).where(F.col("kind") == "string")
-    texts = entries.select(F.lit("changelog").alias("source"), "date_text", "fetched_at").union(
-        items.select(F.lit("rating"), "text_value", "fetched_at")
-    )
     text = F.col("date_text")
     counted = texts.groupBy("source", text, F.col("fetched_at").cast("date").alias("today")).count()
     read = with_computed(
         counted, absolute=parse_free_form(text, day_first), relative=parse_relative(text, F.col("today"))
     )
-    reading = F.when(F.isnotnull("absolute"), "absolute").when(F.isnotnull("relative"), "relative")
     date = F.coalesce("absolute", "relative")
     return (
         read.where(text.isNotNull())
-        .groupBy("source", text, date.alias("date"), reading.otherwise("unreadable").alias("reading"))
+        .groupBy("source", text, date.alias("date"), _reading().alias("reading"))
         .agg(F.sum("count").alias("occurrences"))
     )
+
+
+def typed_page_dates(dates: DataFrame) -> DataFrame:
+    """Each distinct row of ``page_dates`` with its ``date`` in UTC and its ``reading``.
+
+    A numeric date that reads both ways is ``ambiguous``: ``date`` takes the month first and ``other_date`` the day.
+    """
+    text = F.col("date_text")
+    read = with_computed(
+        dates.distinct(),
+        absolute=parse_free_form(text),
+        day_first=F.when(text.rlike(r"\A\D*\d\d?\D+\d\d?\D+\d"), parse_free_form(text, day_first=True)),
+        relative=parse_relative(text, F.col("fetched_at").cast("date")),
+    )
+    other_date = F.when(F.col("day_first") != F.col("absolute"), F.col("day_first"))
+    return read.select(
+        *dates.drop("fetched_at").columns,
+        F.coalesce("absolute", "relative").alias("date"),
+        other_date.alias("other_date"),
+        F.when(other_date.isNotNull(), "ambiguous").otherwise(_reading()).alias("reading"),
+    )
+
+
+def _reading() -> Column:
+    return F.when(F.isnotnull("absolute"), "absolute").when(F.isnotnull("relative"), "relative").otherwise("unreadable")

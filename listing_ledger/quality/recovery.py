@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import key_value, zip_shortest
 from listing_ledger.functions.attributes import tile_pairs
+from listing_ledger.operators.crawl import FETCH_ORDER, PAGE, visited_pages
+from listing_ledger.operators.frames import spread, stored
+from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.operators.markup import Selector, parse_html, text_of
 from listing_ledger.operators.pages import (
     LAYOUT,
+    Field,
     Layout,
     block_pairs,
     clean_entries,
@@ -23,6 +27,7 @@ from listing_ledger.operators.pages import (
     raw_star_blocks,
     raw_tiles,
 )
+from listing_ledger.operators.ranking import last_per_group
 
 # A noncharacter put where a page breaks off. It ends up in the text of every element that was still open.
 _CUT = "\ufdd0"
@@ -44,12 +49,9 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         tile_panel=layout.tile_panel.rpartition(">")[2],
         star_block=layout.star_block.rpartition(">")[2],
     )
-    html = F.col("html")
-    marked = F.concat(F.regexp_replace(html, r"<[^<>]*+\z", ""), F.lit(_CUT))
-    pages = pages.withColumn("cut_off", ~html.rlike(r"(?i)</(?:body|html)\s*>"))
-    pages = pages.withColumn("html", F.when(F.col("cut_off"), marked).otherwise(html))
     fields = {"entries": raw_entries(anywhere), "tiles": raw_tiles(anywhere), "blocks": raw_star_blocks(anywhere)}
-    raw = extract(pages, to_tree=_untangling_parser(layout), **fields)
+    cut_off = Field("boolean", lambda page: "#cut" in page.attrib)
+    raw = extract(pages, to_tree=_untangling_parser(layout), cut_off=cut_off, **fields)
 
     entries = F.transform(clean_entries(F.col("entries")), lambda e: key_value(e["date_text"], e["description"]))
     countable = F.flatten(F.transform("blocks", _countable_cells))
@@ -60,13 +62,34 @@ def salvage(pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     return rows.where(F.isnotnull("value") & ~F.concat_ws("", "key", "value").contains(_CUT))
 
 
+def audit_salvage(damaged: DataFrame, app_pages: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
+    """For each damaged fetch, how many values can be ``salvaged``, held against the page store's copy of that page.
+
+    ``stored`` counts the values of that copy, the run's latest fetch of the address, and ``confirmed`` the salvaged
+    values that it has too. Both are null if there is no copy with any value. Equal values count once.
+    """
+    wanted = lookup(app_pages.select(*PAGE, *FETCH_ORDER), damaged.select(*PAGE).distinct(), PAGE, "left_semi")
+    copies = stored(last_per_group(wanted, PAGE, FETCH_ORDER))
+    values = F.collect_set(F.xxhash64("section", "key", "value"))
+    known = salvage(visited_pages(copies, app_pages), layout).groupBy("fetch_id").agg(values.alias("known"))
+    saved = salvage(spread(damaged.select("fetch_id", "html")), layout).groupBy("fetch_id").agg(values.alias("saved"))
+
+    fetches = damaged.select("fetch_id", *PAGE)
+    with_copy = SaltedJoin(fetches, PAGE).join(fetches, copies.join(known, "fetch_id").select(*PAGE, "known"), "left")
+    found = F.coalesce("saved", F.array())
+    counted = {"salvaged": found, "stored": F.col("known"), "confirmed": F.array_intersect(found, "known")}
+    return with_copy.join(saved, "fetch_id", "left").select(
+        *fetches.columns, *(F.array_size(of).cast("bigint").alias(name) for name, of in counted.items())
+    )
+
+
 def _untangling_parser(layout: Layout) -> Callable[[str | None], Element]:
     """A parser in whose trees no element that holds a value contains another, as one left unclosed would."""
     entry_parts = layout.entry_date, layout.entry_type, layout.entry_description
     holders = Selector(", ".join((*entry_parts, layout.tile, layout.vote_cell, layout.star_cell)))
 
     def to_tree(html: str | None) -> Element:
-        page = parse_html(html)
+        page = parse_html(html, _CUT)
         for holder in list(holders.all(page)):
             if (swallowed := holders.first(holder)) is not None:
                 own = Element(holder.tag, holder.attrib)

@@ -16,6 +16,7 @@ SCHEMAS = {
     "watchlist": "batch_id bigint, run_id bigint, url string, scrape string, remark string",
     "developer_pages": _FETCH,
     "app_pages": _FETCH,
+    "damaged_pages": _FETCH,
     "changelog_entries": (
         f"{_FRAGMENT}, date_text string, status_text string, description string, change_type string"
     ),
@@ -24,6 +25,7 @@ SCHEMAS = {
     "rating_payloads": (
         "batch_id bigint, page_seq bigint, app_name string, fetched_at timestamp_ntz, payload string"
     ),
+    "page_dates": f"{_FRAGMENT}, date_text string",
     "pages": "page_id bigint, url string, html string",
 }
 

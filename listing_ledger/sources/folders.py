@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,18 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a new name, which must be free."""
         system, path = self._resolve()
@@ -47,11 +60,11 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-class ScratchFolder(Folder):
-    """A folder that :func:`scratch_folder` made, and the only kind that is ever removed."""
+class OwnFolder(Folder):
+    """A folder that this application made under a name of its own choosing, and the only kind that is ever removed."""
 
     def remove(self) -> None:
-        """Free the space now instead of when the application ends."""
+        """Free the space."""
         system, path = self._resolve()
         system.delete(path, True)
         system.cancelDeleteOnExit(path)
@@ -73,9 +86,9 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Create a new folder under the shared root. It is removed when the application ends."""
-    folder = ScratchFolder(spark, f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
     system, path = folder._resolve()
     system.mkdirs(path)
     system.deleteOnExit(path)

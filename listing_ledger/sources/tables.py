@@ -1,30 +1,38 @@
 """Parquet tables whose every change appears whole or not at all.
 
-A change is written to a hidden folder and then renamed into place::
+A change is written to a hidden folder and then renamed into place, as a *part* of the table::
 
     download_history/load=00000001-january/     rows added by the load named "january"
-    download_history/snapshot=00000002/         all rows, rewritten; supersedes what came before
-    download_history/load=00000003-february/
+    download_history/load=00000002-february/
+    download_history/snapshot=00000001/         rows that took the place of some parts
 
-The table is its newest snapshot plus the loads after it. A job that stops halfway leaves only a hidden folder
-behind, and nothing is ever deleted. Like a streaming checkpoint, this needs a file system with atomic renames.
-Different loads may be appended at the same time, but not while a snapshot is being written.
+The table is all parts but those that the newest snapshot lists as superseded, so a load that lands while a
+snapshot is being written stays. A job that stops halfway leaves only a hidden folder behind. Like a streaming
+checkpoint, this needs a file system with atomic renames; :mod:`~listing_ledger.sources.catalog` does not.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_ledger.concurrency import concurrently
-from listing_ledger.sources.folders import Folder
+from listing_ledger.operators.unions import union_by_name
+from listing_ledger.sources.folders import Folder, OwnFolder
 
 MAX_ROWS_PER_FILE = 10_000_000
 
-_CHANGE = re.compile(r"(?:load|snapshot)=(\d+)(?:-(.+))?")
-_LOAD_ID = re.compile(r"[\w.-]+")
+_PART = re.compile(r"(load|snapshot)=(\d+)(?:-(.+))?")
+_LOAD_ID = re.compile(r"[\w.-]+", re.ASCII)
+_SUPERSEDED = "_superseded"
+
+
+class ConflictError(RuntimeError):
+    """Another job replaced the same parts of a table first. Its result stands."""
 
 
 class Table:
@@ -33,26 +41,40 @@ class Table:
     def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self.schema = schema
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._changes())
+        return bool(self.parts())
+
+    def parts(self) -> list[str]:
+        """The names of the folders that hold the rows now."""
+        return self._listing()[0]
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The rows as they are now, optionally only the columns of ``schema``.
+    def superseded(self) -> list[str]:
+        """The names of the folders that no new reader needs."""
+        return self._listing()[1]
 
-        Later changes do not affect the returned frame. Given any schema, an unwritten table reads as empty.
+    def read(
+        self, schema: StructType | str | None = None, parts: Sequence[str] | None = None, origin: str | None = None
+    ) -> DataFrame:
+        """The rows as they are now, optionally only the columns of ``schema`` or the rows of some ``parts``.
+
+        ``origin`` names a further column for each row's part. Later changes do not affect the returned frame.
+        Given any schema, an unwritten table reads as empty.
         """
-        spark, schema = self.folder.spark, schema or self.schema
-        snapshot, loads = ([part.path for part in parts] for parts in self._current())
+        spark, schema, parts = self.folder.spark, schema or self.schema, self.parts() if parts is None else parts
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"there is no table at {self.folder.path}")
+            return spark.createDataFrame([], schema).withColumns({origin: F.lit("")} if origin else {}).limit(0)
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-        if snapshot and loads:
-            return reader.parquet(*snapshot).unionByName(reader.parquet(*loads), allowMissingColumns=True)
-        if snapshot or loads:
-            return reader.parquet(*snapshot, *loads)
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return spark.createDataFrame([], schema).limit(0)
+        # Snapshots may be partitioned, each in its own way.
+        loads = [part for part in parts if part.startswith("load")]
+        groups = filter(None, [*([part] for part in parts if part.startswith("snapshot")), loads])
+        frames = [reader.parquet(*((self.folder / part).path for part in group)) for group in groups]
+        own_part = F.regexp_extract("_metadata.file_path", r".*/((?:load|snapshot)=[^/]+)/", 1)
+        return union_by_name([rows.withColumn(origin, own_part) if origin else rows for rows in frames])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add a load and return its rows as stored. Appending under a ``load_id`` again adds nothing."""
@@ -61,39 +83,51 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
+        parts: Sequence[str] | None = None,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make ``rows`` the whole table, unless ``check`` raises on seeing them as written."""
-        staged = self._stage(rows, partition_by)
+    ) -> DataFrame:
+        """Put ``rows`` in the place of some ``parts``, or of all there are now, and return them as stored.
+
+        Rows that were made from the table must come with the parts that were read. Nothing changes if ``check``
+        raises on seeing the rows as written, or if one of the parts was replaced in the meantime.
+        """
+        parts = self.parts() if parts is None else parts
+        reader, staged = self.folder.spark.read.schema(rows.schema), self._stage(rows, partition_by)
         if check:
-            check(self.folder.spark.read.schema(rows.schema).parquet(staged.path))
-        staged.rename_to(self.folder / f"snapshot={self._next_number()}")
+            check(reader.parquet(staged.path))
+        current, superseded = self._listing()
+        if not set(parts) <= set(current):
+            raise ConflictError(f"{self.folder.path} was rewritten by another job")
+        (staged / _SUPERSEDED).write_text("\n".join([*superseded, *parts]))
+        return reader.parquet(self._publish(staged, _next_name("snapshot", current + superseded)).path)
+
+    def free_space(self) -> None:
+        """Remove the superseded parts that this very object wrote. Frames that still read them will fail."""
+        for part in self._written.keys() & self.superseded():
+            self._written.pop(part).remove()
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
         staged = self.folder / "_staging" / uuid.uuid4().hex
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(staged.path)
         return staged
 
-    def _load(self, load_id: str) -> Folder | None:
-        return next((self.folder / change[0] for change in self._changes() if change[2] == load_id), None)
+    def _publish(self, staged: Folder, part: str) -> Folder:
+        published = OwnFolder(self.folder.spark, (self.folder / part).path)
+        staged.rename_to(published)
+        self._written[part] = published
+        return published
 
-    def _changes(self) -> list[re.Match]:
-        found = filter(None, map(_CHANGE.fullmatch, self.folder.names()))
-        return sorted(found, key=lambda change: int(change[1]))
+    def _listing(self) -> tuple[list[str], list[str]]:
+        """The current and the superseded parts."""
+        present = list(filter(_PART.fullmatch, self.folder.names()))
+        newest = max((part for part in present if part.startswith("snapshot")), default=None)
+        superseded = (self.folder / newest / _SUPERSEDED).read_text().split() if newest else []
+        return sorted(set(present).difference(superseded)), superseded
 
-    def _next_number(self) -> str:
-        return f"{max((int(change[1]) for change in self._changes()), default=0) + 1:08d}"
-
-    def _current(self) -> tuple[list[Folder], list[Folder]]:
-        """The newest snapshot, if any, and the loads after it."""
-        snapshot, loads = [], []
-        for change in self._changes():
-            if change[0].startswith("snapshot"):
-                snapshot, loads = [self.folder / change[0]], []
-            else:
-                loads.append(self.folder / change[0])
-        return snapshot, loads
+    def _all_parts(self) -> list[str]:
+        current, superseded = self._listing()
+        return current + superseded
 
 
 def append_together(loads: Mapping[Table, DataFrame], load_id: str | None = None) -> list[DataFrame]:
@@ -105,45 +139,80 @@ def append_together(loads: Mapping[Table, DataFrame], load_id: str | None = None
     if not _LOAD_ID.fullmatch(load_id):
         raise ValueError(f"a load id consists of letters, digits, '_', '.' and '-', unlike {load_id!r}")
     spark = next(iter(loads)).folder.spark
-    folders = {table: table._load(load_id) for table in loads}
-    lacking = [table for table in loads if folders[table] is None]
+    parts = {table: part for table in loads for part in table._all_parts() if _PART.fullmatch(part)[3] == load_id}
+    lacking = [table for table in loads if table not in parts]
     for table, staged in zip(lacking, concurrently(spark, lambda table: table._stage(loads[table]), lacking)):
-        folders[table] = table.folder / f"load={table._next_number()}-{load_id}"
-        staged.rename_to(folders[table])
-    return [spark.read.schema(rows.schema).parquet(folders[table].path) for table, rows in loads.items()]
+        parts[table] = f"{_next_name('load', table._all_parts())}-{load_id}"
+        table._publish(staged, parts[table])
+    # The space of a load that is repeated long after may have been freed.
+    return [table.read(rows.schema, list({parts[table]} & set(table.folder.names()))) for table, rows in loads.items()]
 
 
 class KeyedTable(Table):
-    """A table with one row per key, maintained by upserts.
+    """A table that is maintained by upserts.
 
-    ``combine`` reduces any rows of the table's schema to one per key. It must not depend on their order or
-    on repeats, which makes late and replayed loads harmless.
+    ``combine`` reduces rows of the table's schema to the current ones of each value of the ``keys``. It must not
+    depend on their order or on repeats, which makes late and replayed loads harmless.
 
-    An upsert stores only its own rows, and reading combines them with the snapshot. The snapshot is
-    rewritten once such pending rows outweigh it or lie in many folders, so a small load into a large table
-    does not pay for rewriting it.
+    An upsert stores only its own rows. A part is rewritten only together with smaller parts that amount to a good
+    share of it, so a row is rewritten a logarithmic number of times and small loads leave a large part alone.
+    Rewritten parts are laid out by the columns ``partition_by``.
     """
 
-    MAX_PENDING_LOADS = 32
+    PARTS_BEFORE_FOLDING = 16
+    # A million 64-bit hashes make a broadcast of some tens of megabytes.
+    MAX_BROADCAST_KEYS = 1_000_000
+    # Shuffling a part below this size is quicker than finding out which of its rows need it.
+    MIN_BYTES_LEFT_IN_PLACE = 64 << 20
 
-    def __init__(self, folder: Folder, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(folder, schema)
-        self.combine = combine
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current row of every key."""
-        _, pending = self._current()
-        rows = super().read(schema)
-        return self.combine(super().read()).select(rows.columns) if pending else rows
+        self.keys, self.combine, self.partition_by = keys, combine, partition_by
+
+    def current(self) -> DataFrame:
+        """The current rows. If the other parts are small, only the keys they touch are shuffled out of the largest."""
+        sizes = self._sizes()
+        if len(sizes) < 2:
+            return self.read(parts=list(sizes))
+        *others, largest = sizes
+        settled, pending = self.read(parts=[largest]), self.read(parts=others)
+        if sizes[largest] < self.MIN_BYTES_LEFT_IN_PLACE or pending.count() > self.MAX_BROADCAST_KEYS:
+            return self.combine(settled.unionByName(pending)).select(settled.columns)
+        key = F.xxhash64(*self.keys)
+        touched, matches = F.broadcast(pending.select(key.alias("_touched"))), key == F.col("_touched")
+        changed = self.combine(settled.join(touched, matches, "left_semi").unionByName(pending))
+        return settled.join(touched, matches, "left_anti").unionByName(changed)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys that are new and update those that are known."""
-        snapshot, pending = self._current()
-        if len(pending) < self.MAX_PENDING_LOADS and _size(pending) < _size(snapshot):
+        if folded := self._worth_folding():
+            self.replace(self.combine(self.read(parts=folded).unionByName(rows)), folded, self.partition_by)
+        elif self.exists():
             self.append(self.combine(rows))
         else:
-            self.replace(self.combine(super().read().unionByName(rows)))
+            self.replace(self.combine(rows), [], self.partition_by)
+
+    def _worth_folding(self) -> list[str]:
+        """The parts up to the largest one that is outweighed by the smaller ones, or half so if parts pile up."""
+        sizes = self._sizes()
+        share = 0.5 if len(sizes) >= self.PARTS_BEFORE_FOLDING else 1
+        smaller = accumulate(sizes.values(), initial=0)
+        outweighed = [below >= share * size for size, below in zip(sizes.values(), smaller)]
+        count = max((place for place, is_so in enumerate(outweighed, 1) if is_so), default=0)
+        return list(sizes)[:count] if share < 1 or count == len(sizes) else []
+
+    def _sizes(self) -> dict[str, int]:
+        """The bytes of each part, smallest first."""
+        return dict(sorted(((part, (self.folder / part).size()) for part in self.parts()), key=lambda item: item[1]))
 
 
-def _size(folders: list[Folder]) -> int:
-    return sum(folder.size() for folder in folders)
+def _next_name(kind: str, parts: list[str]) -> str:
+    numbers = (int(match[2]) for match in map(_PART.fullmatch, parts) if match[1] == kind)
+    return f"{kind}={max(numbers, default=0) + 1:08d}"

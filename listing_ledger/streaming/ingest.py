@@ -43,7 +43,7 @@ class BatchIngest(StreamJob):
         in_runs = IdSet(sheet, "run_id").in_range
         stores = (read_table(sheet.sparkSession, self.pages_dir, name) for name in ("developer_pages", "app_pages"))
         pages = (store.where(in_runs) for store in stores)
-        PageLoad(sheet, *pages, self.options).append_to(self.warehouse, arrival_id(number))
+        self.warehouse.append(*PageLoad(sheet, *pages, self.options).outputs(), arrival_id(number))
 
     def read(self) -> DataFrame:
         """Per batch and app, its rows in each history and the summary values that its download rows share."""

@@ -21,6 +21,8 @@ class StreamJob(ABC):
 
     # The crawl tables that the job takes as streams, in order.
     INPUTS: ClassVar[tuple[str, ...]]
+    # The columns of each of them that the job does without, and that a replay therefore does not copy.
+    UNREAD: ClassVar[Mapping[str, tuple[str, ...]]] = {}
     # Session settings that apply to this job's query only.
     SETTINGS: ClassVar[Mapping[str, str]] = {}
 
@@ -60,7 +62,8 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 2) -> DataFrame:
     """
     waiting, inbox = job.folder / "_waiting", job.folder / "inbox"
     for name in job.INPUTS:
-        rows = read_table(job.folder.spark, data_dir, name).withColumn("delivery", F.floor(F.rand(0) * deliveries))
+        rows = read_table(job.folder.spark, data_dir, name).drop(*job.UNREAD.get(name, ()))
+        rows = rows.withColumn("delivery", F.floor(F.rand(0) * deliveries))
         rows.write.partitionBy("delivery").parquet((waiting / name).path)
         (inbox / name).create()
 

@@ -21,6 +21,7 @@ class MilestoneAlerts(StreamJob):
     """
 
     INPUTS = ("changelog_entries",)
+    UNREAD = {"changelog_entries": ("status_text", "change_type")}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -54,11 +55,12 @@ class LatestMilestones(StreamJob):
     """Keeps each app's last two distinct milestones over all batches. The table is the only state."""
 
     INPUTS = ("changelog_entries",)
+    UNREAD = {"changelog_entries": ("status_text", "change_type")}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = "app_name string, date timestamp_ntz, label string"
-        self.milestones = KeyedTable(folder / "latest_milestones", schema, _last_two)
+        self.milestones = KeyedTable(folder / "latest_milestones", schema, ["app_name"], _last_two)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         milestones = install_events(with_date(entries)).select("app_name", "date", "label").dropna()
@@ -66,7 +68,7 @@ class LatestMilestones(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per app with its latest and previous milestone; a single one is both."""
-        pairs = pair_milestones(self.milestones.read(), ("app_name",), F.struct("date", "label"))
+        pairs = pair_milestones(self.milestones.current(), ("app_name",), F.struct("date", "label"))
         return pairs.select("app_name", "latest_date", "latest_installs", "previous_date", "previous_installs")
 
 

@@ -32,7 +32,7 @@ class FetchHealth(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = "run_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in self.COUNTS)
-        self.hours = KeyedTable(folder / "fetch_health", schema, self._latest_counts)
+        self.hours = KeyedTable(folder / "fetch_health", schema, ["run_id", "hour_start"], self._latest_counts)
 
     def writer(self, app_pages: DataFrame) -> DataStreamWriter:
         html = F.coalesce("html", F.lit(""))
@@ -47,7 +47,7 @@ class FetchHealth(StreamJob):
 
     def read(self) -> DataFrame:
         """Per run and hour: all fetches, and those that failed, were redirected, met a warning or had no chart."""
-        return self.hours.read()
+        return self.hours.current()
 
     def _latest_counts(self, hours: DataFrame) -> DataFrame:
         """Counts only grow, so the greatest are the latest."""
@@ -63,6 +63,7 @@ class LinkFetchLag(StreamJob):
     """
 
     INPUTS = ("developer_pages", "app_pages")
+    UNREAD = {"app_pages": ("final_url", "html")}
     _LINK = ("developer_fetch_id", "pos", *PAGE, "fetched_at")
 
     def __init__(self, folder: Folder, max_lag_seconds: int = 6 * 3_600, layout: Layout = LAYOUT):
@@ -72,9 +73,8 @@ class LinkFetchLag(StreamJob):
         address = "run_id bigint, url string, fetched_at timestamp_ntz"
         match = "event struct<fetched_at: timestamp_ntz, fetch_id: bigint>"
         self.fetches = Table(folder / "app_fetches", f"{address}, fetch_id bigint")
-        self.links = KeyedTable(
-            folder / "link_matches", f"developer_fetch_id bigint, pos bigint, {address}, {match}", self._best_matches
-        )
+        link = f"developer_fetch_id bigint, pos bigint, {address}, {match}"
+        self.links = KeyedTable(folder / "link_matches", link, self._LINK, self._best_matches)
 
     def writer(self, developer_pages: DataFrame, app_pages: DataFrame) -> DataStreamWriter:
         arrivals = [
@@ -91,7 +91,7 @@ class LinkFetchLag(StreamJob):
         )
         in_runs = IdSet(arrivals, "run_id").in_range
         known_links = self.links.read().where(in_runs).drop("event")
-        touched = lookup(known_links, fetches.select(*PAGE).distinct(), PAGE, "left_semi")
+        touched = lookup(known_links, fetches.select(*PAGE).distinct(), PAGE, "left_semi").distinct()
         links = checkpointed(touched.unionByName(new_links))
         self.links.upsert(next_event(links, self.fetches.read().where(in_runs), PAGE, "fetched_at", slot_seconds=600))
 
@@ -99,7 +99,7 @@ class LinkFetchLag(StreamJob):
         """Every link with the fetch that followed it in time and the lag; both are null if none did."""
         lag = seconds_between(F.col("fetched_at"), F.col("event.fetched_at"))
         in_time = lag <= self.max_lag_seconds
-        return self.links.read().select(
+        return self.links.current().select(
             "developer_fetch_id",
             "pos",
             F.col("url").alias("link"),
@@ -119,6 +119,7 @@ class CrawlSessions(StreamJob):
     """
 
     INPUTS = ("rating_payloads",)
+    UNREAD = {"rating_payloads": ("app_name", "payload")}
 
     def __init__(self, folder: Folder, max_gap_seconds: int = 300):
         super().__init__(folder)
@@ -127,6 +128,7 @@ class CrawlSessions(StreamJob):
         self.sessions = KeyedTable(
             folder / "crawl_sessions",
             "batch_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, visits bigint, revision bigint",
+            ["batch_id"],
             _latest_revision,
         )
 
@@ -143,7 +145,7 @@ class CrawlSessions(StreamJob):
         """Every session with its visits and the mean seconds from one to the next."""
         duration = seconds_between(F.col("started_at"), F.col("ended_at")).cast("double")
         pace = F.try_divide(duration, F.col("visits") - 1)
-        return self.sessions.read().drop("revision").withColumn("seconds_per_page", pace)
+        return self.sessions.current().drop("revision").withColumn("seconds_per_page", pace)
 
 
 def crawl_sessions(visits: DataFrame, max_gap_seconds: int) -> DataFrame:

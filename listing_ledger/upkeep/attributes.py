@@ -1,14 +1,15 @@
 """Stored listing attributes: as columns that come and go from load to load, and as validity periods."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_ledger.concurrency import concurrently
 from listing_ledger.functions.dates import time_slot
 from listing_ledger.history.rows import ENTRY_COLUMNS
 from listing_ledger.operators.attributes import (
-    OVERFLOW_COLUMN,
     VISIT,
     find_columns,
     tile_attributes,
@@ -16,18 +17,21 @@ from listing_ledger.operators.attributes import (
     widen,
     with_column_keys,
 )
-from listing_ledger.operators.frames import checkpointed_with, quoted
+from listing_ledger.operators.frames import quoted, stored, stored_with
 from listing_ledger.operators.joins import lookup
 from listing_ledger.operators.ranking import last_per_group
 from listing_ledger.sources.folders import Folder
-from listing_ledger.sources.tables import Table
+from listing_ledger.sources.tables import KeyedTable, Table
 
-_RESERVED_COLUMNS = (*ENTRY_COLUMNS, "installs", "update", OVERFLOW_COLUMN)
+_RESERVED_COLUMNS = (*ENTRY_COLUMNS, "installs", "update")
+# No attribute's key holds a space.
+_MONTH = "crawl month"
 
 _ATTRIBUTE = ("app_name", "tile_key")
+_PERIOD = (*_ATTRIBUTE, "valid_from")
 _PERIODS = (
     "app_name string, tile_key string, valid_from timestamp_ntz, valid_to timestamp_ntz, tile_value string, "
-    "observations bigint, last_seen timestamp_ntz"
+    "observations bigint, last_seen timestamp_ntz, revision bigint, is_open boolean"
 )
 _SLOT_SECONDS = 3_600
 
@@ -38,13 +42,22 @@ def wide_tiles(tiles: DataFrame) -> DataFrame:
     return widen(visit_attributes(rows), find_columns(rows))
 
 
+def append_new_visits(table: Table, months: Mapping[str, DataFrame]) -> None:
+    """Append as one load of :func:`wide_tiles` each month's visits that the table does not hold yet."""
+    is_new, held = not table.exists(), table.read(f"batch_id bigint, page_seq bigint, `{_MONTH}` string")
+
+    def append(month: str) -> None:
+        tiles = months[month] if is_new else lookup(months[month], held.where(F.col(_MONTH) == month), VISIT, "left_anti")
+        if is_new or not tiles.isEmpty():
+            table.append(wide_tiles(tiles).withColumn(_MONTH, F.lit(month)))
+
+    concurrently(table.folder.spark, append, months)
+
+
 def column_profile(wide: DataFrame) -> DataFrame:
     """For each attribute of a table of :func:`wide_tiles`, how many rows fill it and with how many values."""
-    names = [name for name in wide.columns if name not in (*VISIT, OVERFLOW_COLUMN)]
+    names = [name for name in wide.columns if name not in (*VISIT, _MONTH)]
     cells = F.map_from_arrays(F.lit(names), F.array(*map(quoted, names))).cast("map<string, string>")
-    if OVERFLOW_COLUMN in wide.columns:
-        overflow = F.coalesce(OVERFLOW_COLUMN, F.create_map())
-        cells = F.map_concat(F.map_filter(cells, lambda _, value: value.isNotNull()), overflow)
     filled = wide.select(F.explode(cells).alias("column_name", "value")).dropna()
     columns = filled.groupBy("column_name").agg(
         F.count("*").alias("filled_rows"), F.count_distinct("value").alias("distinct_values")
@@ -59,36 +72,46 @@ class AttributeVersions:
     A load that is newer than what is stored extends or closes the open periods. An observation that arrives
     late can split a period, which the periods alone do not say how to do. So all observations are kept as
     well, and the attributes that such a load touches, and only those, are rebuilt from them.
+
+    A load writes only the periods that it changes, under a new ``revision``; one without observations is withdrawn.
+    Closed periods lie in folders of their own, which a load that is not late does not even read.
     """
 
     def __init__(self, folder: Folder):
-        self.periods = Table(folder / "attribute_versions", _PERIODS)
+        newest = partial(last_per_group, keys=_PERIOD, order=["revision", "observations"])
+        self.periods = KeyedTable(folder / "attribute_versions", _PERIODS, _PERIOD, newest, partition_by=["is_open"])
         self.observations = Table(folder / "attribute_observations")
 
     def read(self) -> DataFrame:
         """One row per period; ``valid_to`` is null for the current one."""
-        return self.periods.read().drop("last_seen")
+        return self.periods.current().where(F.col("observations") > 0).drop("last_seen", "revision", "is_open")
 
     def apply(self, tiles: DataFrame, load_id: str | None = None) -> None:
         """Take in a load of raw tiles. The order of loads and repeats of them make no difference."""
         cleaned = tile_attributes(tiles).withColumnsRenamed({"key": "tile_key", "value": "tile_value"})
         observed = _one_per_instant(cleaned.select(*_ATTRIBUTE, "tile_value", "fetched_at", *VISIT, "pos"))
         load = self.observations.append(observed, load_id)
-        periods = self.periods.read()
-
-        if self.periods.exists():
-            starts = load.groupBy(*_ATTRIBUTE).agg(F.min("fetched_at").alias("start"))
-            current = periods.where(F.isnull("valid_to")).join(starts, list(_ATTRIBUTE))
-            late = current.where(F.col("start") <= F.col("last_seen")).select(*_ATTRIBUTE)
-            late, totals = checkpointed_with(late, attributes=F.count("*"))
-            if totals["attributes"]:
-                periods = lookup(periods, late, _ATTRIBUTE, "left_anti")
-                history = lookup(self.observations.read(), late, _ATTRIBUTE, "left_semi")
-                load = lookup(load, late, _ATTRIBUTE, "left_anti").unionByName(_one_per_instant(history))
-
-        is_open = F.isnull("valid_to")
-        extended = _join_periods(periods.where(is_open).unionByName(_single_periods(load)))
-        self.periods.replace(periods.where(~is_open).unionByName(extended))
+        changed = self._changes(load) if self.periods.exists() else _join_periods(_single_periods(load))
+        revision = F.lit(len(self.periods.parts()) + len(self.periods.superseded())).cast("bigint")
+        is_open = F.isnull("valid_to") & (F.col("observations") > 0)
+        self.periods.upsert(changed.withColumns({"revision": revision, "is_open": is_open}))
+
+    def _changes(self, load: DataFrame) -> DataFrame:
+        held, columns = self.periods.read(), _single_periods(load).columns
+        starts = stored(load.groupBy(*_ATTRIBUTE).agg(F.min("fetched_at").alias("start")))
+        # Every load leaves each of its attributes one open period, so the newest of those is the one still open.
+        open_periods = last_per_group(held.where("is_open").join(starts, list(_ATTRIBUTE)), _ATTRIBUTE, ["revision"])
+        is_late = F.col("start") <= F.col("last_seen")
+        open_periods, totals = stored_with(open_periods, late=F.count_if(is_late))
+        extended = open_periods.where(~is_late).select(columns)
+        if not totals["late"]:
+            return _join_periods(extended.unionByName(_single_periods(load)))
+
+        late = open_periods.where(is_late).select(*_ATTRIBUTE)
+        history = _one_per_instant(lookup(self.observations.read(), late, _ATTRIBUTE, "left_semi"))
+        observations = lookup(load, late, _ATTRIBUTE, "left_anti").unionByName(history)
+        withdrawn = lookup(held, late, _ATTRIBUTE, "left_semi").select(columns).withColumn("observations", F.lit(0))
+        return _join_periods(extended.unionByName(_single_periods(observations))).unionByName(withdrawn)
 
 
 def _one_per_instant(observations: DataFrame) -> DataFrame:

@@ -1,25 +1,41 @@
-"""Cutting an archive into the monthly loads in which it was crawled."""
+"""Cutting an archive into the loads in which it was crawled."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.functions.dates import month_of
+from listing_ledger.functions.dates import month_of, timestamp_literal
 from listing_ledger.sources.folders import scratch_folder
 
-_PARTITION = "load_month"
+# What Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def monthly_loads(rows: DataFrame, time: str = "fetched_at") -> dict[str, DataFrame]:
-    """The rows of each calendar month of ``time``, oldest first, under names such as ``2024-01``.
+def split_by(rows: DataFrame, column: str) -> dict[str | None, DataFrame]:
+    """The rows of each value of a column, without that column, under the value as text and in that order.
 
-    The archive is computed once and written by month, so that no load has to scan the other months.
+    The rows are computed once and written by value, so that no part has to scan the others.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "loads") / "by_month"
-    month = F.substring(month_of(F.col(time)).cast("string"), 1, 7)
-    rows.withColumn(_PARTITION, month).write.partitionBy(_PARTITION).parquet(folder.path)
+    folder = scratch_folder(rows.sparkSession, "loads") / "split"
+    rows.write.partitionBy(column).parquet(folder.path)
+    reader = rows.sparkSession.read.schema(rows.drop(column).schema)
+    values = {unquote(name.partition("=")[2]): name for name in folder.names() if "=" in name}
     return {
-        name.partition("=")[2]: spark.read.schema(rows.schema).parquet((folder / name).path)
-        for name in folder.names()
-        if name.startswith(_PARTITION)
+        None if value == _NULL_FOLDER else value: reader.parquet((folder / name).path) for value, name in values.items()
     }
+
+
+def monthly_loads(rows: DataFrame, time: str = "fetched_at") -> dict[str, DataFrame]:
+    """The rows of each calendar month of ``time``, oldest first, under names such as ``2024-01``."""
+    month = F.substring(month_of(F.col(time)).cast("string"), 1, 7)
+    return split_by(rows.withColumn("load_month", month), "load_month")
+
+
+def earlier_and_later(rows: DataFrame, time: str = "fetched_at") -> list[DataFrame]:
+    """The rows of the first and of the second half of their span of time; no loads if there are no rows."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return []
+    is_later = F.col(time) > timestamp_literal(first + (last - first) // 2)
+    return [rows.where(~is_later), rows.where(is_later)]

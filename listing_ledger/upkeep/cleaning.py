@@ -1,13 +1,18 @@
-"""Removing doubled rows from the changelog, and compacting a table of many small appends."""
+"""Removing doubled rows from the changelog, replacing stored rows, and compacting many small appends."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.counting import position_counts
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.sources.tables import Table
 
+# The column for the part of a table that a row lies in. No attribute's key holds a space.
+ORIGIN = "stored in"
+
 
 class CompactionError(RuntimeError):
     """The rewritten copy of a table does not match the table, which stays as it was."""
@@ -37,13 +42,25 @@ def cleaning_report(entries: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
+def replace_rows(table: Table, parts: Sequence[str], keys: DataFrame, new_rows: DataFrame | None = None) -> None:
+    """In one step, take out of some parts the rows that match one of the distinct ``keys``, and add any new rows."""
+    rows = new_rows
+    if parts:
+        held = table.read(parts=parts, origin=ORIGIN)
+        staying = SaltedJoin(held, keys.columns).join(held, keys, "left_anti").to(held.drop(ORIGIN).schema)
+        rows = staying if new_rows is None else staying.unionByName(new_rows, allowMissingColumns=True)
+    table.replace(rows, parts, partition_by=["entry_year"] if "entry_year" in rows.columns else [])
+
+
 def compact_by_year(table: Table, date: str = "date") -> None:
     """Rewrite a table into one folder per ``entry_year`` of its ``date`` column; undated rows get their own.
 
     Spark sizes the files: it gathers a small year into one and splits a large year over many tasks. The new
-    copy takes over only once its row count has been checked, and readers see the old one until then.
+    copy takes over only once its row count has been checked, and readers see the old one until then. Loads that
+    land in the meantime stay as they are.
     """
-    rows = table.read().withColumn("entry_year", F.year(date))
+    parts = table.parts()
+    rows = table.read(parts=parts).withColumn("entry_year", F.year(date))
     expected = rows.count()
 
     def check(written: DataFrame) -> None:
@@ -51,7 +68,7 @@ def compact_by_year(table: Table, date: str = "date") -> None:
             raise CompactionError(f"the copy of {table.folder.path} has {found} rows instead of {expected}")
 
     if expected:
-        table.replace(rows.hint("rebalance", "entry_year"), partition_by=["entry_year"], check=check)
+        table.replace(rows.hint("rebalance", "entry_year"), parts=parts, partition_by=["entry_year"], check=check)
 
 
 def read_years(table: Table, first: int, last: int, date: str = "date") -> DataFrame:

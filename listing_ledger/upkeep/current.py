@@ -16,6 +16,7 @@ from listing_ledger.operators.ratings import latest_ratings
 from listing_ledger.sources.folders import Folder
 from listing_ledger.sources.tables import KeyedTable
 
+_ENTRY = ("app_name", "date", "description")
 _SIGHTINGS = (
     "app_name string, date timestamp_ntz, description string, first_seen timestamp_ntz, last_seen timestamp_ntz"
 )
@@ -34,10 +35,10 @@ def changelog_table(folder: Folder) -> KeyedTable:
     """Each distinct entry of each app once, with when it was first and last seen. Takes :func:`entry_sightings`."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        entries = rows.groupBy("app_name", "date", "description")
+        entries = rows.groupBy(*_ENTRY)
         return entries.agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
-    return KeyedTable(folder, _SIGHTINGS, combine)
+    return KeyedTable(folder, _SIGHTINGS, _ENTRY, combine)
 
 
 def entry_sightings(entries: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def ratings_table(folder: Folder) -> KeyedTable:
 
     A row remembers which crawl it came from, so an older load that arrives late overwrites nothing.
     """
-    return KeyedTable(folder, _RATINGS, latest_ratings)
+    return KeyedTable(folder, _RATINGS, ["app_name", "day"], latest_ratings)
 
 
 def catalog_table(folder: Folder) -> KeyedTable:
@@ -64,7 +65,7 @@ def catalog_table(folder: Folder) -> KeyedTable:
         )
         return apps.select("app_name", "first_seen_at", "newest.*").select(rows.columns)
 
-    return KeyedTable(folder, _CATALOG, combine)
+    return KeyedTable(folder, _CATALOG, ["app_name"], combine)
 
 
 def catalog_candidates(entries: DataFrame, sheet: DataFrame) -> DataFrame:

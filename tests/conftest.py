@@ -1,8 +1,10 @@
 import os
 from contextlib import ExitStack
+from datetime import datetime
 
 import pytest
 
+from listing_ledger.history import options
 from listing_ledger.session import build_session, changed_settings
 from listing_ledger.sources.folders import Folder
 from tests.support.awkward import awkward_tables
@@ -10,12 +12,28 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    for_small_tables = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # No test runs long enough for the optimising compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[4]", for_small_tables)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def real_clock():
+    """Stamp loads with the time that the jobs' SQL assumes, and offer the clock that this replaces."""
+    clock = options.current_time
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(options, "current_time", lambda: datetime(2025, 1, 1))
+        yield clock
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

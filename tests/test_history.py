@@ -1,6 +1,5 @@
 """The load on cases worked out by hand, and its behaviour when it is repeated or interrupted."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,10 +14,10 @@ from listing_ledger.operators.changelog import app_summary, with_date
 from listing_ledger.operators.pages import Layout, check_pages
 from listing_ledger.plans import history
 from listing_ledger.plans.sql import SqlLibrary
-from listing_ledger.sources.folders import Folder
 from listing_ledger.sources.sheet import SheetError
 from tests.support.listing import PAGE, one_page_crawl
-from tests.support.tables import assert_matches_sql, assert_same_rows, query
+from tests.support.stopping import stopped_before_publishing
+from tests.support.tables import assert_matches_sql, assert_same_rows, query, write_tables
 
 # Entries as (month of 2020, description) in page order, then the summary's release month, category, previous
 # month and label, and latest month and label.
@@ -91,8 +90,9 @@ def test_a_page_that_is_not_utf8_stops_nothing(spark):
     assert check_pages(pages).first().reason is None
 
 
-def test_every_attribute_gets_a_column_and_a_repeated_link_repeats_the_rows(spark, tmp_path, folder):
-    report = history.scrape_to_history(spark, one_page_crawl(tmp_path, links=2), folder.path, LoadOptions())
+def test_attributes_get_columns_and_a_repeated_link_repeats_the_rows(spark, tmp_path, folder, monkeypatch, real_clock):
+    monkeypatch.setattr("listing_ledger.history.options.current_time", real_clock)
+    report = history.scrape_to_history(spark, one_page_crawl(tmp_path, links=2), folder.path)
     assert_same_rows(report, [(1, 1, "loaded", 2, 0, 0, 2, 4, 4)])
 
     downloads, ratings = Warehouse(folder).downloads.read(), Warehouse(folder).ratings.read()
@@ -104,11 +104,18 @@ def test_every_attribute_gets_a_column_and_a_repeated_link_repeats_the_rows(spar
     assert abs(datetime.now(UTC) - stamp.replace(tzinfo=UTC)).total_seconds() < 600
 
 
+def test_any_number_of_attributes_get_a_column_each(spark, tmp_path, folder):
+    tooltips = [*(f"Key {number}" for number in range(1_200)), "Other attributes"]
+    tiles = [(1, 0, pos, "app", datetime(2024, 1, 1), tooltip, tooltip) for pos, tooltip in enumerate(tooltips)]
+    crawl = write_tables(tmp_path / "crawl", info_tiles=tiles, changelog_entries=[tiles[0][:5]])
+    history.download_history(spark, crawl, folder.path)
+    (row,) = Warehouse(folder).downloads.read().drop(*ENTRY_COLUMNS, *DERIVED_COLUMNS).collect()
+    assert row.asDict() == {tooltip.lower().replace(" ", "_"): tooltip for tooltip in tooltips}
+
+
 def test_options_for_another_site(spark, tmp_path, folder):
     html = PAGE.replace('ul class="app-changelog"', 'ul id="log"').replace("Jan 1, 2020", "1st of January 2020")
-    options = replace(
-        history.OPTIONS, layout=Layout(changelog="#log"), read_date=parse_free_form, tidy=True, with_change_type=True
-    )
+    options = LoadOptions(layout=Layout(changelog="#log"), read_date=parse_free_form, tidy=True, with_change_type=True)
     history.scrape_to_history(
         spark, one_page_crawl(tmp_path, html.replace("2020-01-01", "1/31/20")), folder.path, options
     )
@@ -123,21 +130,9 @@ def test_nothing_is_written_if_no_row_is_enabled(spark, tmp_path, folder):
     assert not Path(folder.path).exists()
 
 
-def stop_before_publishing(monkeypatch, table: str):
-    rename = Folder.rename_to
-
-    def interrupted(source, target):
-        if table in target.path:
-            raise OSError("stopped")
-        rename(source, target)
-
-    monkeypatch.setattr(Folder, "rename_to", interrupted)
-
-
 def test_a_named_load_that_stopped_between_its_appends_is_finished_by_running_it_again(spark, tmp_path, folder):
     crawl, warehouse = one_page_crawl(tmp_path), Warehouse(folder)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_before_publishing(patch, "rating_history")
+    with stopped_before_publishing("rating_history"):
         history.scrape_to_history(spark, crawl, folder.path, load_id="monday")
     assert warehouse.downloads.exists() and not warehouse.ratings.exists()
 
@@ -152,8 +147,7 @@ def test_a_second_load_keeps_the_rows_of_the_first(spark, awkward_dir, folder):
 
 def test_resuming_adds_only_what_each_table_lacks(spark, awkward_dir, folder):
     sql, warehouse = SqlLibrary(), Warehouse(folder)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_before_publishing(patch, "rating_history")
+    with stopped_before_publishing("rating_history"):
         history.resume_interrupted_load(spark, awkward_dir, folder.path)
 
     report = history.resume_interrupted_load(spark, awkward_dir, folder.path).collect()

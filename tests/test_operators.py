@@ -74,12 +74,12 @@ def test_spread_shuffles_only_an_input_with_too_few_splits(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_attributes_beyond_the_column_limit_are_kept_in_a_map(spark):
+def test_any_key_can_name_an_attribute_column(spark):
     cells = [(1, 0, "b.`c", "x", 0), (2, 0, "b.`c", "y", 0), (1, 0, "rare", "z", 0)]
     rows = spark.createDataFrame(cells, "batch_id int, page_seq int, key string, value string, precedence int")
-    wide = attributes.widen(attributes.visit_attributes(rows), attributes.find_columns(rows, limit=1))
-    assert wide.columns == ["batch_id", "page_seq", "b.`c", "other_attributes"]
-    assert_same_rows(wide, [(1, 0, "x", {"rare": "z"}), (2, 0, "y", {})])
+    wide = attributes.widen(attributes.visit_attributes(rows), attributes.find_columns(rows))
+    assert wide.columns == ["batch_id", "page_seq", "b.`c", "rare"]
+    assert_same_rows(wide, [(1, 0, "x", "z"), (2, 0, "y", None)])
 
 
 def test_position_counts_tell_any_two_positions_apart(spark):

@@ -4,34 +4,33 @@ import re
 
 import pytest
 
+from listing_ledger.operators import graphs
+from listing_ledger.operators.joins import IdSet
 from listing_ledger.plans.catalog import JOBS
 from tests.support.ahead import run_ahead
+from tests.support.plans import all_steps, assert_sound, operators, plan_of, watching_computed_frames
+from tests.support.tables import assert_same_rows
 
-FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 ACCEPT_AN_EMPTY_SHEET = [name for name in JOBS if name != "scrape_to_history"]
 
 
-def plan_of(frame) -> str:
-    """What ``explain("formatted")`` prints, without going through the output that all threads share."""
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-
-
-def operators(frame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
-
-
 @pytest.fixture(scope="module")
 def check_on_empty_tables(spark, empty_dir):
     def check(name):
-        result = JOBS[name](spark, empty_dir)
-        assert not FORBIDDEN & set(operators(result))
-        assert result.collect() == []
+        assert JOBS[name](spark, empty_dir).collect() == []
 
-    yield from run_ahead(check, ACCEPT_AN_EMPTY_SHEET)
+    with watching_computed_frames(assert_sound):
+        yield from run_ahead(check, ACCEPT_AN_EMPTY_SHEET)
+
+
+@pytest.fixture
+def nothing_is_broadcast(settings, monkeypatch):
+    monkeypatch.setattr(IdSet, "MAX_BROADCAST", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.mark.parametrize("name", ACCEPT_AN_EMPTY_SHEET)
-def test_empty_tables_give_an_empty_result_by_a_sound_plan(check_on_empty_tables, name):
+def test_empty_tables_give_an_empty_result_by_sound_plans(check_on_empty_tables, name):
     check_on_empty_tables(name)
 
 
@@ -69,5 +68,30 @@ def test_pages_are_parsed_once_from_a_narrow_scan(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["rating_points", "decode_rating_items", "rating_trend"])
 def test_payloads_are_decoded_in_one_step_within_the_jvm(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
-    assert sum("read_to_the_end" in step for step in plan.split("\n\n(")) == 1
+    assert sum("read to the end" in step for step in plan.split("\n\n(")) == 1
     assert not re.search("Python|Arrow", plan)
+
+
+def test_an_unsound_plan_is_noticed_even_if_its_result_is_only_written(spark, folder):
+    with watching_computed_frames(assert_sound), pytest.raises(AssertionError, match="NestedLoop"):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(folder.path)
+
+
+@pytest.mark.parametrize(("name", "tables"), [("follow_links", 1), ("latest_page_snapshots", 1), ("load_rejects", 2)])
+def test_html_is_shuffled_once_and_never_ranked_or_aggregated(spark, awkward_dir, nothing_is_broadcast, name, tables):
+    carrying = [step for step, details in all_steps(lambda: JOBS[name](spark, awkward_dir)) if "html#" in details]
+    assert carrying.count("Exchange") == tables
+    assert not [step for step in carrying if re.search("Window|Aggregate", step)]
+
+
+def test_the_download_history_reads_the_entries_twice(spark, awkward_dir, nothing_is_broadcast):
+    steps = all_steps(lambda: JOBS["download_history"](spark, awkward_dir))
+    assert sum(step == "Scan" and "changelog_entries.parquet" in details for step, details in steps) == 2
+
+
+def test_each_level_of_a_search_writes_only_its_own_nodes(spark, nothing_is_broadcast, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 2)
+    edges = spark.createDataFrame([*((0, n) for n in range(1, 8)), (7, 8), (8, 0), (8, 9)], "node int, target int")
+    reached = graphs.shortest_paths(edges, edges.select("node").where("node = 0"))
+    assert_same_rows(reached, [(0, 0, 0), *((n, 1, 0) for n in range(1, 8)), (8, 2, 0), (9, 3, 0)])
+    assert all(spark.read.parquet(file).select("depth").distinct().count() <= 1 for file in reached.inputFiles())

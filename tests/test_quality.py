@@ -35,6 +35,41 @@ def test_wherever_a_page_is_cut_only_whole_values_are_salvaged(spark):
     assert found[0] == set() and found[-1] == CONTENT
 
 
+def test_a_cut_value_is_not_passed_off_as_whole(spark):
+    cut = PAGE[: PAGE.index("204")]
+    pages = [f"<!-- </body> -->{cut}", f"<script>'</html>'</script>{cut}", f"</body>{cut}", f"{cut}<!-- <b>", f"{cut}<i a='>"]
+    assert salvaged(spark, pages) == [{row for row in CONTENT if row[0] != "stars"}] * len(pages)
+    given = spark.createDataFrame(list(enumerate([f"{PAGE}</body>", *pages])), "id int, html string")
+    assert_same_rows(salvage(given).select("id", "cut_off").distinct(), [(n, n > 0) for n in range(len(pages) + 1)])
+
+
+def test_an_icon_ahead_of_a_page_changes_nothing(spark):
+    assert salvaged(spark, [f"<svg><title/></svg>{PAGE}"]) == [CONTENT]
+
+
+def test_damaged_pages_are_held_against_the_stored_copy(spark, tmp_path):
+    def fetch(fetch_id, html, url="u"):
+        return fetch_id, 1, url, None, datetime(2024, 1, fetch_id), html
+
+    damaged = [fetch(3, PAGE[: PAGE.index("100+")]), fetch(4, PAGE.replace("3 MB", "8 MB")), fetch(5, None), fetch(6, PAGE, "v")]
+    crawl = write_tables(tmp_path, app_pages=[fetch(1, ""), fetch(2, PAGE)], damaged_pages=damaged)
+    expected = [(3, 5, 8, 5), (4, 8, 8, 7), (5, 0, 8, 0), (6, 8, None, None)]
+    assert_same_rows(quality.audit_damaged_pages(spark, crawl).drop("run_id", "url"), expected)
+
+
+def test_page_dates_that_read_two_ways_get_both_meanings(spark, tmp_path):
+    readings = {
+        "7/4/20": (datetime(2020, 7, 4), datetime(2020, 4, 7), "ambiguous"),
+        "4/4/20": (datetime(2020, 4, 4), None, "absolute"),
+        "17.4.2023 1am CET": (datetime(2023, 4, 17), None, "absolute"),
+        "3\xa0weeks  ago": (datetime(2024, 1, 1), None, "relative"),
+        None: (None, None, "unreadable"),
+    }
+    rows = [(1, 0, pos, "app", datetime(2024, 1, 22, 8), text) for pos, text in enumerate(readings)]
+    typed = quality.type_page_dates(spark, write_tables(tmp_path, page_dates=rows * 2))
+    assert_same_rows((row[4:] for row in typed.collect()), [(text, *reading) for text, reading in readings.items()])
+
+
 def test_salvage_finds_misplaced_sections_and_leaves_out_faulty_parts(spark):
     nested = PAGE.replace('<div class="infotiles">', '<div><div class="infotiles">').replace(
         'id="ratinghistory">', "></div>"

@@ -1,6 +1,6 @@
 """The control sheet, shared folders, and tables that change atomically."""
 
-from pathlib import Path
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from listing_ledger.sources.crawl import SCHEMAS
 from listing_ledger.sources.folders import scratch_folder, shared_root
 from listing_ledger.sources.sheet import SheetError, read_sheet, read_stored_sheet, write_sheet
-from listing_ledger.sources.tables import KeyedTable, Table, append_together
+from listing_ledger.sources.tables import ConflictError, KeyedTable, Table, append_together
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows
 
 
@@ -100,19 +101,47 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(folder):
         Table(folder).read()
 
 
-def test_small_upserts_leave_the_snapshot_alone_until_they_pile_up(spark, folder):
-    table = KeyedTable(
-        folder, "id bigint, value bigint", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value"))
-    )
-    table.MAX_PENDING_LOADS = 2
+def test_of_two_rewrites_of_the_same_parts_only_the_first_takes_over(spark, folder):
+    table = Table(folder)
+    table.append(spark.range(2))
+    with pytest.raises(ConflictError):
+        table.replace(spark.range(7), check=lambda _: Table(folder).replace(spark.range(1)))
+    assert_same_rows(table.read(), [(0,)])
+
+
+def test_a_table_frees_only_what_it_wrote_itself_and_still_knows_those_loads(spark, folder):
+    Table(folder).append(spark.range(1), "theirs")
+    table = Table(folder)
+    table.append(spark.range(1), "own")
+    table.replace(table.read())
+    table.free_space()
+    assert [name for name in folder.names() if "=" in name] == ["load=00000001-theirs", "snapshot=00000001"]
+    assert table.append(spark.range(9), "own").count() == 0
+    assert_same_rows(table.read(), [(0,), (0,)])
+
+
+def greatest_values(folder) -> KeyedTable:
+    def combine(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    return KeyedTable(folder, "id bigint, value bigint", ["id"], combine)
+
+
+def test_forty_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, folder):
+    table = greatest_values(folder)
+    table.MIN_BYTES_LEFT_IN_PLACE = 0
+    table.upsert(spark.range(50_000).withColumn("value", F.lit(1).cast("bigint")))
+    (large,) = table.parts()
+    for number in range(40):
+        table.upsert(spark.sql(f"SELECT nullif({number % 20 - 10}L, -10L) AS id, {number // 20 * 2}L AS value"))
+    assert large in table.parts() and len(table.parts()) <= table.PARTS_BEFORE_FOLDING
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan_of(table.current()))
+    for table.MAX_BROADCAST_KEYS in (1_000, 0):
+        assert_same_rows(table.current().agg(F.count("*"), F.sum("value")), [(50_010, 50_030)])
 
-    def snapshots_after(rows):
-        table.upsert(rows)
-        return len(list(Path(folder.path).glob("snapshot=*")))
 
-    assert snapshots_after(spark.range(20_000).withColumn("value", F.lit(0).cast("bigint"))) == 1
-    assert snapshots_after(spark.sql("SELECT 5L AS id, 2L AS value")) == 1
-    assert snapshots_after(spark.sql("SELECT -1L AS id, 3L AS value")) == 1
-    assert_same_rows(table.read().agg(F.count("*"), F.sum("value")), [(20_001, 5)])
-    assert snapshots_after(spark.sql("SELECT 5L AS id, 1L AS value")) == 2
-    assert_same_rows(table.read().agg(F.count("*"), F.sum("value")), [(20_001, 5)])
+def test_upserts_that_outweigh_a_table_are_merged_into_it(spark, folder):
+    table = greatest_values(folder)
+    for start, end in [(0, 20_000), (10_000, 25_000), (20_000, 35_000), (0, 1)]:
+        table.upsert(spark.range(start, end).withColumn("value", F.col("id")))
+    assert len(table.parts()) == 1 and table.current().count() == 35_000

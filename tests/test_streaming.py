@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from listing_ledger.history.options import LoadOptions
 from listing_ledger.plans import streams
-from listing_ledger.plans.history import OPTIONS
 from listing_ledger.plans.sql import SqlLibrary
 from listing_ledger.sources.crawl import SCHEMAS
 from listing_ledger.sources.folders import Folder
@@ -78,7 +78,7 @@ def test_a_link_takes_a_better_fetch_that_arrives_later(folder):
 )
 def test_a_crash_right_after_a_write_neither_loses_nor_doubles_rows(awkward_dir, folder, job_type):
     def new_job(name):
-        return job_type(folder / name, awkward_dir, OPTIONS) if job_type is BatchIngest else job_type(folder / name)
+        return job_type(folder / name, *((awkward_dir, LoadOptions()) if job_type is BatchIngest else ()))
 
     rename = Folder.rename_to
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from listing_ledger.operators.changelog import with_date
 from listing_ledger.operators.ratings import rated_points
+from listing_ledger.plans import upkeep
+from listing_ledger.plans.catalog import JOBS
 from listing_ledger.plans.sql import SqlLibrary
-from listing_ledger.sources.crawl import read_table
+from listing_ledger.sources.crawl import SCHEMAS, read_table
 from listing_ledger.sources.tables import Table
 from listing_ledger.upkeep import attributes, cleaning, current
 from listing_ledger.upkeep.backfill import monthly_loads
@@ -33,14 +35,14 @@ def test_changelog_table(entries, awkward_dir, folder):
     table = current.changelog_table(folder)
     for load in late_and_repeated(monthly_loads(entries)):
         table.upsert(current.entry_sightings(load))
-    assert_matches_sql(table.read(), awkward_dir, SQL.statement("merge_changelog"))
+    assert_matches_sql(table.current(), awkward_dir, SQL.statement("merge_changelog"))
 
 
 def test_ratings_table(spark, awkward_dir, folder):
     table = current.ratings_table(folder)
     for load in late_and_repeated(monthly_loads(rated_points(read_table(spark, awkward_dir, "rating_payloads")))):
         table.upsert(load)
-    ratings = table.read("app_name string, day date, rating double, fetched_at timestamp_ntz")
+    ratings = table.current().select("app_name", "day", "rating", "fetched_at")
     assert_matches_sql(ratings, awkward_dir, SQL.statement("upsert_daily_ratings"))
 
 
@@ -49,7 +51,7 @@ def test_catalog_table(spark, entries, awkward_dir, folder):
     candidates = current.catalog_candidates(entries, read_table(spark, awkward_dir, "watchlist"))
     for load in late_and_repeated(monthly_loads(candidates, "seen_at")):
         table.upsert(load)
-    assert_matches_sql(table.read(), awkward_dir, SQL.statement("upsert_app_catalog"))
+    assert_matches_sql(table.current(), awkward_dir, SQL.statement("upsert_app_catalog"))
 
 
 def test_attribute_versions_of_a_hot_app_whose_value_flaps(spark, tmp_path, folder):
@@ -66,10 +68,53 @@ def test_attribute_versions_of_a_hot_app_whose_value_flaps(spark, tmp_path, fold
     assert_matches_sql(versions.read(), data_dir, SQL.statement("attribute_versions"))
 
 
-def test_the_column_profile_covers_attributes_in_the_overflow_map(spark):
-    rows = [(1, 0, "x", None), (2, 0, None, {"a": "y", "b": "z"}), (3, 0, "x", {})]
-    wide = spark.createDataFrame(rows, "batch_id int, page_seq int, a string, other_attributes map<string, string>")
-    assert_same_rows(attributes.column_profile(wide), [("a", 3, 0, 2), ("b", 1, 2, 1)])
+def price_tile(visit: int, day: int, app: str = "app", tooltip: str = "Price", text: str = "free") -> tuple:
+    return visit, 0, 0, app, datetime(2024, 1, day), tooltip, text
+
+
+def test_a_load_of_attributes_writes_only_the_periods_that_it_changes(spark, folder):
+    def apply(*tiles):
+        versions.apply(spark.createDataFrame(tiles, SCHEMAS["info_tiles"]))
+
+    versions = attributes.AttributeVersions(folder)
+    apply(*(price_tile(n, 1 + n % 3, f"app{n // 3}", text=str(n)) for n in range(300)))
+    first = versions.periods.parts()
+    apply(price_tile(900, 9, "app0"))
+    (added,) = set(versions.periods.parts()) - set(first)
+    assert set(first) < set(versions.periods.parts())
+    assert_same_rows(versions.periods.read(parts=[added]).select("tile_value", "is_open"), [("2", False), ("free", True)])
+    assert versions.read().count() == 301
+
+
+def test_versions_come_from_two_loads_even_within_one_month(spark, tmp_path, folder):
+    crawl = write_tables(tmp_path / "crawl", info_tiles=[price_tile(1, 1), price_tile(2, 2, text="$1")])
+    assert_matches_sql(upkeep.attribute_versions(spark, crawl, folder.path), crawl, SQL.statement("attribute_versions"))
+    observations = attributes.AttributeVersions(folder).observations
+    assert [observations.read(parts=[part]).count() for part in observations.parts()] == [1, 1]
+
+
+def test_a_late_visit_of_a_loaded_month_is_appended_by_the_next_run(spark, tmp_path, folder):
+    tiles = [price_tile(1, 1), price_tile(2, 2, tooltip="Other attributes")]
+    upkeep.append_evolving_attributes(spark, write_tables(tmp_path / "early", info_tiles=tiles[:1]), folder.path)
+    for _ in range(2):
+        profile = upkeep.append_evolving_attributes(spark, write_tables(tmp_path / "late", info_tiles=tiles), folder.path)
+        assert_same_rows(profile, [("price", 1, 1, 1), ("other_attributes", 1, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("latest_page_snapshots", "page_snapshots"),
+        ("quarantine_pages", "page_quarantine"),
+        ("quarantine_payloads", "payload_quarantine"),
+    ],
+)
+def test_a_second_run_does_not_double_a_table(spark, tmp_path, folder, job, table):
+    failed = {"app_pages": [(1, 1, "u", None, datetime(2024, 1, 1))], "rating_payloads": [(1, 0, "app")]}
+    crawl = write_tables(tmp_path / "crawl", **failed)
+    for _ in range(2):
+        JOBS[job](spark, crawl, folder.path)
+    assert Table(folder / table).read().count() == 1
 
 
 def test_cleaning_twice_removes_nothing_more(entries):
@@ -91,6 +136,19 @@ def test_compaction_keeps_every_row_and_later_loads(entries, folder):
     assert_same_rows(table.read().drop("entry_year"), rows.collect() * 2)
 
 
+def test_a_load_that_lands_during_a_compaction_survives(spark, folder, monkeypatch):
+    def load(number):
+        Table(folder).append(spark.sql(f"SELECT {number} AS id, TIMESTAMP_NTZ '2021-01-01' AS date"), f"load{number}")
+
+    table = Table(folder)
+    load(1)
+    replace = table.replace
+    monkeypatch.setattr(table, "replace", lambda rows, **options: load(2) or replace(rows, **options))
+    cleaning.compact_by_year(table)
+    load(2)
+    assert_same_rows(table.read().select("id"), [(1,), (2,)])
+
+
 def test_a_copy_that_lost_rows_does_not_take_over(entries, folder, monkeypatch):
     table = Table(folder)
     expected = table.append(with_date(entries)).collect()

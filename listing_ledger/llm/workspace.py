@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from listing_ledger.session import changed_settings
-from listing_ledger.sources.folders import ScratchFolder, scratch_folder
+from listing_ledger.sources.folders import OwnFolder, scratch_folder
 
 # Spark's default limit.
 MAX_BUCKETS = 100_000
@@ -24,7 +24,7 @@ class Workspace:
     """Stores tables until it is closed, or else until the application ends."""
 
     def __init__(self):
-        self._folders: list[ScratchFolder] = []
+        self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> Self:
         return self

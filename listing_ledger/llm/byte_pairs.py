@@ -1,4 +1,4 @@
-"""Encoding with a byte-level BPE file of the ``tokenizers`` library, into ids that are stored as compact bytes."""
+"""Encoding with a byte-level BPE file of the ``tokenizers`` library, with the same ids as for each whole text."""
 
 import json
 import os
@@ -9,8 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from listing_ledger.llm.batches import binary_array
-from listing_ledger.llm.chunk_table import Segmenter, encode_by_chunks
+from listing_ledger.llm.chunk_table import ENCODED, Finish, Segmenter, encode_by_chunks
 from listing_ledger.llm.groups import id_and_text
 from listing_ledger.llm.workspace import Workspace
 
@@ -40,21 +39,18 @@ class BytePairs:
         greatest = max([*parts["model"]["vocab"].values(), *(token["id"] for token in added)])
         self.id_type = np.min_scalar_type(greatest).newbyteorder("<")
 
-    def encode(self, space: Workspace, documents: DataFrame, end_id: int) -> DataFrame:
-        """The ``doc_id`` and ``ids`` of every row: the bytes of an ``id_type`` array that ends in ``end_id``.
+    def encode(
+        self, space: Workspace, documents: DataFrame, end_id: int, finish: Finish = iter, schema: str = ENCODED
+    ) -> DataFrame:
+        """The ``doc_id`` and ``ids`` of every row, ending in ``end_id``; see :func:`encode_by_chunks` for the rest.
 
         No other special token is added. A null or empty text gives the end id alone, and a text of any length is
         encoded whole. Rows with a null or repeated id are encoded like any other. Other columns are ignored.
-        The result reads from ``space``.
         """
-        id_type, segmenter = self.id_type, partial(_segmenter, self.definition)
-        if not 0 <= end_id <= np.iinfo(id_type).max:
+        if not 0 <= end_id <= np.iinfo(self.id_type).max:
             raise ValueError(f"the end id {end_id} does not fit the type of the other ids")
-
-        def to_bytes(ids: np.ndarray, bounds: np.ndarray):
-            return binary_array(ids.astype(id_type), bounds)
-
-        return encode_by_chunks(space, id_and_text(documents), _WHITE_SPACE, segmenter, end_id, to_bytes, "binary")
+        segmenter = partial(_segmenter, self.definition)
+        return encode_by_chunks(space, id_and_text(documents), _WHITE_SPACE, segmenter, end_id, finish, schema)
 
 
 def _segmenter(definition: str) -> Segmenter:

@@ -16,13 +16,16 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from listing_ledger.llm import parcels
-from listing_ledger.llm.batches import binary_array, bytes_of, column, one_list
+from listing_ledger.llm.batches import binary_array, bytes_of, column, list_array, one_list
 from listing_ledger.llm.hashing import hash_bytes
 from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_slices, unpack
 from listing_ledger.llm.ragged import bounds_of, ranges, run_bounds
 from listing_ledger.llm.workspace import Workspace
 
 Segmenter = Callable[[list[str]], Iterable[list[int]]]
+Finish = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+ENCODED = "doc_id bigint, ids array<int>"
 
 _BLOCK = "doc_ids array<bigint>, lengths binary, positions binary, chunks binary, n_chunks bigint"
 _CHUNKS_PER_SHARD = 500_000
@@ -37,20 +40,20 @@ def encode_by_chunks(
     joiners: str,
     load_segmenter: Callable[[], Segmenter],
     end_id: int,
-    to_column: Callable[[np.ndarray, np.ndarray], pa.Array],
-    column_type: str,
+    finish: Finish = iter,
+    schema: str = ENCODED,
 ) -> DataFrame:
     """The ``doc_id`` and ``ids`` of each row of ``texts``, ending in ``end_id``. The result reads from ``space``.
 
-    A text is cut before each space that does not follow one of the ``joiners``. ``to_column`` turns the ids of a
-    batch of texts and their bounds into values of ``column_type``.
+    A text is cut before each space that does not follow one of the ``joiners``. ``finish`` may turn the batches of
+    that result into rows of another ``schema``, which saves sending all ids to a second Python worker.
     """
     blocks = parcels.store_blocks(space, texts, partial(_describe, joiners), _BLOCK)
     shards = parcels.count_shards(blocks, "n_chunks", _CHUNKS_PER_SHARD)
     asked = blocks.select("block", "chunks").mapInArrow(lambda batches: _ask(batches, shards), PARCELS)
     answers = parcels.at_shards(asked, shards).applyInArrow(lambda rows: _segment(rows, load_segmenter()), PARCELS)
     return parcels.at_blocks(blocks.drop("chunks"), answers).applyInArrow(
-        lambda block, rows: _join_back(block, rows, end_id, to_column), f"doc_id bigint, ids {column_type}"
+        lambda block, rows: pa.Table.from_batches(finish(_join_back(block, rows, end_id))), schema
     )
 
 
@@ -104,7 +107,7 @@ def _segment(asked: pa.Table, segmenter: Segmenter) -> pa.Table:
     return answered(asked, [pack(np.concatenate(([len(a)], a.value_lengths(), a.flatten()))) for a in answers])
 
 
-def _join_back(block: pa.Table, answers: pa.Table, end_id: int, to_column) -> pa.Table:
+def _join_back(block: pa.Table, answers: pa.Table, end_id: int) -> Iterator[pa.RecordBatch]:
     parts = [np.split(values[1:], values[:1]) for values in (unpack(parcel, np.int32) for parcel in in_order(answers))]
     # The end id is one more chunk, which is put after every text.
     sizes, ids = (np.concatenate(values, dtype=np.int32) for values in zip(*parts, ([1], [end_id])))
@@ -112,13 +115,12 @@ def _join_back(block: pa.Table, answers: pa.Table, end_id: int, to_column) -> pa
     bounds = bounds_of(unpack(block["lengths"][0].as_py()))
     positions = np.insert(unpack(block["positions"][0].as_py(), np.int32), bounds[1:], len(sizes) - 1)
     bounds += np.arange(len(bounds))
-    cuts, batches = run_bounds(bounds[:-1] // _CHUNKS_AT_ONCE), []
+    cuts = run_bounds(bounds[:-1] // _CHUNKS_AT_ONCE)
     for start, end in zip(cuts, cuts[1:]):
         chunks = positions[bounds[start] : bounds[end]]
         id_bounds = bounds_of(sizes[chunks])[bounds[start : end + 1] - bounds[start]]
-        encoded = to_column(ids[ranges(firsts[chunks], sizes[chunks])], id_bounds)
-        batches.append(pa.record_batch({"doc_id": doc_ids[start:end], "ids": encoded}))
-    return pa.Table.from_batches(batches)
+        encoded = list_array(ids[ranges(firsts[chunks], sizes[chunks])], id_bounds)
+        yield pa.record_batch({"doc_id": doc_ids[start:end], "ids": encoded})
 
 
 def _hashes(chunks: pa.Array) -> np.ndarray:

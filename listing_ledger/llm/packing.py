@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.llm.batches import binary_array, bytes_of
+from listing_ledger.llm.batches import binary_array, items_of
 from listing_ledger.llm.byte_pairs import BytePairs
 from listing_ledger.llm.groups import numbered, one_per_id
 from listing_ledger.llm.pack_plan import Pattern, plan_patterns
@@ -35,15 +35,14 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    id_bytes = tokenizer.id_type.itemsize
+    texts, id_type = one_per_id(documents.select("doc_id", "text"), "doc_id", "text"), tokenizer.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_at_windows(batch, window, id_bytes) for batch in batches)
+        return (_cut_at_windows(batch, window, id_type) for batch in batches)
 
     with Workspace() as space:
-        encoded = tokenizer.encode(space, one_per_id(documents.select("doc_id", "text"), "doc_id", "text"), end_id)
-        pieces = stored(encoded.mapInArrow(cut, _PIECE))
-    return place_pieces(pieces, id_bytes, window, max_padding)
+        pieces = stored(tokenizer.encode(space, texts, end_id, cut, _PIECE))
+    return place_pieces(pieces, id_type.itemsize, window, max_padding)
 
 
 def place_pieces(pieces: DataFrame, id_bytes: int, window: int, max_padding: float) -> DataFrame:
@@ -99,9 +98,9 @@ def assemble_sequences(pieces: DataFrame, id_bytes: int, window: int = 1024, pad
     )
 
 
-def _cut_at_windows(batch: pa.RecordBatch, window: int, id_bytes: int) -> pa.RecordBatch:
-    data, bounds = bytes_of(batch["ids"])
-    tokens = np.diff(bounds) // id_bytes
+def _cut_at_windows(batch: pa.RecordBatch, window: int, id_type: np.dtype) -> pa.RecordBatch:
+    ids, bounds = items_of(batch["ids"])
+    tokens = np.diff(bounds)
     counts = -(-tokens // window)
     rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * window
     lengths = np.minimum(tokens[rows] - starts, window)
@@ -110,7 +109,7 @@ def _cut_at_windows(batch: pa.RecordBatch, window: int, id_bytes: int) -> pa.Rec
         "start": starts,
         "length": lengths,
         "doc_tokens": tokens[rows],
-        "ids": binary_array(data, bounds_of(lengths) * id_bytes),
+        "ids": binary_array(ids.to_numpy().astype(id_type), bounds_of(lengths)),
     })
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from listing_ledger.llm.batches import items_of, list_array
-from listing_ledger.llm.chunk_table import Segmenter, encode_by_chunks
+from listing_ledger.llm.batches import items_of
+from listing_ledger.llm.chunk_table import ENCODED, Finish, Segmenter, encode_by_chunks
 from listing_ledger.llm.groups import id_and_text
 from listing_ledger.llm.workspace import Workspace
 
@@ -47,26 +47,41 @@ class SentencePieces:
         A null or empty text gives the end id alone, and a text of any length is encoded whole. Rows with a null or
         repeated id are encoded like any other. Other columns are ignored, and no rows give no rows.
         """
-        text = F.col("text")
-        # With a space in front, the first word of a text is the same chunk as anywhere else.
-        marked = id_and_text(documents).withColumn("text", F.when(text != "", F.concat(F.lit(" "), text)).otherwise(""))
-        segmenter = partial(_segmenter, self.model + _NO_LEADING_MARKER)
-        return encode_by_chunks(Workspace(), marked, " " + MARKER, segmenter, self.end_id, list_array, "array<int>")
+        return self._encode(documents, iter, ENCODED)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of the model's ids, as the library decodes it. Null gives null."""
         model = self.model
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model)
-            for batch in batches:
-                values, bounds = items_of(batch)
-                values = values.to_numpy()
-                texts = [processor.decode(values[start:end].tolist()) or "" for start, end in zip(bounds, bounds[1:])]
-                yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
+            return map(partial(_decode, SentencePieceProcessor(model_proto=model)), batches)
 
         return F.arrow_udf(decode_batches, "string")(ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """:meth:`encode`, with the ids ``decoded`` again in the same task."""
+        model = self.model
+
+        def with_decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            processor = SentencePieceProcessor(model_proto=model)
+            return (batch.append_column("decoded", _decode(processor, batch["ids"])) for batch in batches)
+
+        return self._encode(documents, with_decoded, f"{ENCODED}, decoded string")
+
+    def _encode(self, documents: DataFrame, finish: Finish, schema: str) -> DataFrame:
+        text = F.col("text")
+        # With a space in front, the first word of a text is the same chunk as anywhere else.
+        marked = id_and_text(documents).withColumn("text", F.when(text != "", F.concat(F.lit(" "), text)).otherwise(""))
+        segmenter = partial(_segmenter, self.model + _NO_LEADING_MARKER)
+        return encode_by_chunks(Workspace(), marked, " " + MARKER, segmenter, self.end_id, finish, schema)
+
+
+def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    values, bounds = items_of(ids)
+    values = values.to_numpy()
+    texts = [processor.decode(values[start:end].tolist()) or "" for start, end in zip(bounds, bounds[1:])]
+    return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
 
 def _segmenter(model: bytes) -> Segmenter:
     return partial(SentencePieceProcessor(model_proto=model).encode, num_threads=1)

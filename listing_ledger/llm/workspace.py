@@ -16,6 +16,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A merge join trusts the order of buckets that are one sorted file each.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A batch of texts is held outside the heap, and once more in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -65,10 +65,10 @@ class HashedNgrams:
 class Ftrl:
     """Follow-the-regularised-leader updates. The state is the sums ``z`` and ``n`` of the paper, as two rows."""
 
-    alpha: float = 0.5
-    beta: float = 0.05
+    alpha: float = 4.0
+    beta: float = 0.5
     l1: float = 0.02
-    l2: float = 0.05
+    l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; exactly zero where the evidence is weak."""
@@ -107,7 +107,7 @@ def train_quality_model(
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = 40_000,
-    passes: int = 3,
+    passes: int = 4,
     learners: int = 4,
     features: HashedNgrams = HashedNgrams(),
     updates: Ftrl = Ftrl(),

@@ -59,6 +59,7 @@ def cross_entropy_difference(
         raise ValueError("order, min_count and smoothing must be positive")
     conditions = {"in_target": in_target, "in_background": F.lit(True) if in_background is None else in_background}
     texts = id_and_text(documents, *(F.coalesce(c, F.lit(False)).alias(name) for name, c in conditions.items()))
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     with Workspace() as space:
         blocks = parcels.store_blocks(space, texts, partial(_describe, order), _BLOCK)
         known = space.store(_look_up_words(blocks, min_count))

@@ -52,11 +52,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
     model = SentencePieces(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    return model.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    return model.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,7 +34,7 @@ class CrossPolytopeHash:
     largest component. A bucket is the result of several ``hashes``. A vector lives in one bucket of each table and
     ``probes`` that one and the next likeliest.
 
-    With 64 dimensions the defaults give two million buckets per table, and miss about one pair in a thousand at a
+    With 64 dimensions the defaults give two million buckets per table, and miss about one pair in 30,000 at a
     cosine of 0.98 and far fewer above it. Each further hash multiplies the buckets by twice the dimensions, and
     needs about half as many tables again for the same recall.
     """

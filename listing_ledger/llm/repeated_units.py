@@ -50,7 +50,8 @@ def remove_repeated_units(
     digests = _Digests(_LINE_FEEDS_BETWEEN[unit], min_unit_bytes, passage_words)
     documents = one_per_id(documents, "doc_id", "text")
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
-    texts, is_unit = id_and_text(documents, rank.alias("rank")), F.col("is_unit")
+    readable, is_unit = F.make_valid_utf8("text"), F.col("is_unit")
+    texts = id_and_text(documents, rank.alias("rank")).withColumn("text", readable)
     with Workspace() as space:
         found = space.store(spread(texts).mapInArrow(digests.of_units_and_samples, _OCCURRENCE))
         repeats = space.store(later_occurrences(found.where(is_unit), ["digest"], _ORDER))
@@ -63,8 +64,9 @@ def remove_repeated_units(
         removed = stored(_word_ranges(repeats, "words"))
 
     def cut(found: Column) -> dict[str, Column]:
-        result = F.arrow_udf(_cut_texts, _CUT)("text", found["words"])
-        return {"text": result["text"], "removed": result["removed"]}
+        # Texts from which nothing is removed do not travel to Python.
+        result = F.arrow_udf(_cut_texts, _CUT)(F.when(found.isNotNull(), readable), found["words"])
+        return {"text": F.coalesce(result["text"], "text"), "removed": result["removed"]}
 
     return with_results(documents, removed, cut)
 
@@ -139,18 +141,18 @@ def _marked_words(word_ranges: pa.Array, words: Words) -> np.ndarray:
 
 
 def _cut_texts(texts: pa.Array, word_ranges: pa.Array) -> pa.Array:
-    kept, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
+    kept, removed = [None] * len(texts), [[]] * len(texts)
     for row in np.flatnonzero(word_ranges.is_valid()).tolist():
         words = split_words(texts[row : row + 1])
-        marked = _marked_words(word_ranges[row : row + 1], words)
-        kept[row], removed[row] = _cut(words.data[:-1].tobytes(), _byte_spans(words, marked))
+        text, marked = words.data[:-1].tobytes(), _marked_words(word_ranges[row : row + 1], words)
+        kept[row], removed[row] = _cut(text, _byte_spans(text, words, marked))
     spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, spans)], ["text", "removed"])
 
 
-def _byte_spans(words: Words, marked: np.ndarray) -> Iterator[tuple[int, int]]:
+def _byte_spans(text: bytes, words: Words, marked: np.ndarray) -> Iterator[tuple[int, int]]:
     """Each run of marked words with the white space on one side of it. The side with more line feeds stays."""
-    text, count = words.data[:-1].tobytes(), len(marked)
+    count = len(marked)
     for first, after in zip(*true_runs(marked)):
         start, end = words.starts[first], words.ends[after - 1]
         previous = words.ends[first - 1] if first else 0

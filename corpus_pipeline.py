@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
     """The documents with the text that ``remove`` leaves them, without those that it leaves blank."""
-    cleaned = remove(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = remove(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     judged = with_computed(cleaned, new_text=F.col("text"), changed=F.size(removed) > 0)
     text, changed = F.col("new_text"), F.col("changed")
     row = F.col("row").withField("text", text)

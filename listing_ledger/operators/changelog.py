@@ -84,19 +84,21 @@ def app_summary(entries: DataFrame, tidy: bool = False) -> DataFrame:
 
 
 def visit_highlights(entries: DataFrame) -> DataFrame:
-    """Each visit's number of ``rows`` and its ``highlights``, the three entries that can matter to a summary.
+    """The visits, their number of ``rows`` and the ``highlights`` that can matter to a summary, in one aggregation.
 
-    A very long page takes several rows, each for a range of positions.
+    A visit takes one narrow row for each distinct milestone and one for all its other entries.
     """
-    description = F.col("description")
-    first = F.min(F.when(mentions_version(description), _sortable(F.col("date"), F.col("pos"), description)))
-    tagged = F.when(mentions_installs(description), _sortable(F.col("date"), F.col("pos"), tag_installs(description)))
-    visits = entries.groupBy(*APP_IN_BATCH, "page_seq", F.shiftright("pos", 10).alias("range"))
-    return visits.agg(F.count("*").alias("rows"), _highlights(first, F.collect_set(tagged))).drop("range")
+    date, pos, description = F.col("date"), F.col("pos"), F.col("description")
+    first_version = F.min(F.when(mentions_version(description), _sortable(date, pos, description)))
+    milestone = F.when(mentions_installs(description), _sortable(date, pos, tag_installs(description)))
+    # A milestone that was delivered twice fills both places of a summary.
+    copies = F.array_repeat("milestone", F.least(F.count("milestone"), F.lit(2)).cast("int"))
+    parts = entries.withColumn("milestone", milestone).groupBy(*APP_IN_BATCH, "page_seq", "milestone")
+    return parts.agg(F.count("*").alias("rows"), _highlights(first_version, copies)).drop("milestone")
 
 
 def page_highlights(entries: Column, read_date: DateReader = parse_timestamp) -> Column:
-    """The same ``highlights`` of a page's array of entries."""
+    """The ``highlights`` of a page's array of entries: its first version and its last two milestones."""
 
     def mentioning(mentions: Callable[[Column], Column]) -> Column:
         def sortable(entry: Column, pos: Column) -> Column:

@@ -11,7 +11,7 @@ from listing_ledger.history.rows import download_rows_from_fragments, download_r
 from listing_ledger.operators.attributes import VISIT
 from listing_ledger.operators.crawl import batch_links, enabled_batches, follow_links, visited_pages
 from listing_ledger.operators.frames import checkpointed, spread, stored
-from listing_ledger.operators.joins import IdSet, SaltedJoin, lookup
+from listing_ledger.operators.joins import IdSet, SaltedJoin
 from listing_ledger.operators.pages import check_pages
 from listing_ledger.operators.ratings import check_payloads
 from listing_ledger.operators.unions import count_side_by_side
@@ -66,7 +66,7 @@ class VisitLoad:
         checked = check_pages(visited_pages(self.visits, app_pages), options.layout, options.read_date)
         self.pages = stored(checked.drop("payload", "matching_scripts"))
         self.found = self.visits.where(F.isnotnull("fetch_id")).select(*VISIT, "app_name", "fetch_id")
-        self.by_page = SaltedJoin(self.found, ["fetch_id"], _VISITS_PER_TASK)
+        self.by_page = SaltedJoin(self.visits, ["fetch_id"], _VISITS_PER_TASK)
 
     def download_rows(self) -> DataFrame:
         """The load's share of the download history."""
@@ -115,7 +115,7 @@ class VisitLoad:
         return self.pages.where(F.isnull("reason"))
 
     def _judged_visits(self) -> DataFrame:
-        judged = lookup(self.visits, self.refused(), ["fetch_id"])
+        judged = self.by_page.join(self.visits, self.refused(), "left")
         return judged.withColumn("reason", F.coalesce("reason", "page_reason"))
 
 

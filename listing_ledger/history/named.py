@@ -55,19 +55,21 @@ class NamedWarehouse:
         for run in sorted(downloads | ratings, key=_run_order):
             if run in downloads:
                 unused = {name for name in attributes if (run, name) not in used and run != last}
-                self.downloads.append(downloads[run].select([quoted(c) for c in downloads[run].columns if c not in unused]))
+                brought = [quoted(name) for name in downloads[run].columns if name not in unused]
+                self.downloads.append(downloads[run].select(brought))
             if run in ratings:
                 self.ratings.append(ratings[run])
         self.rejects.append(rejects)
 
     def report_by_run(self, sheet: DataFrame) -> DataFrame:
-        """Per run: its rows in each history, its apps, the attributes it has values for, and how many of those are new."""
+        """Per run: its rows in each history, its apps, its attributes with values, and how many of those are new."""
         downloads, runs = self.downloads.read(), _runs_of_batches(sheet)
         counts = count_side_by_side(APP_IN_BATCH, {"download_rows": downloads, "rating_rows": self.ratings.read()})
         filled = downloads.select("batch_id", _filled(_attribute_columns(downloads))).distinct()
         uses = stored(lookup(filled, runs, ["batch_id"]).select(_RUN, "attribute").distinct())
         firsts = uses.groupBy(F.col("attribute").alias("new_attribute")).agg(F.min(_RUN).alias(_RUN))
-        return union_by_name([lookup(counts, runs, ["batch_id"]), uses, firsts]).groupBy(F.col(_RUN).alias("run_id")).agg(
+        stacked = union_by_name([lookup(counts, runs, ["batch_id"]), uses, firsts])
+        return stacked.groupBy(F.col(_RUN).alias("run_id")).agg(
             F.sum("download_rows").alias("download_rows"),
             F.sum("rating_rows").alias("rating_rows"),
             F.count_distinct("app_name").alias("apps"),

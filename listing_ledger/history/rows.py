@@ -62,7 +62,7 @@ def download_rows_from_fragments(
     columns = find_columns(attributes)
     visit = [*VISIT, "app_name"]
     visits = stored(visit_highlights(with_date(entries, options.read_date)))
-    context = lookup(visits.select(visit).distinct(), _summaries(visits, options), APP_IN_BATCH)
+    context = _with_summaries(visits.select(visit).distinct(), visits, options)
     context = lookup(context, widen(visit_attributes(attributes), columns), VISIT)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
     return _download_columns(SaltedJoin(visits, visit, weight="rows").join(rows, context, "left"), columns, options)
@@ -83,7 +83,7 @@ def download_rows_from_pages(
     )
 
     highlights = pages.select("fetch_id", page_highlights(F.col("entries"), options.read_date))
-    rows = lookup(visits, _summaries(stored(by_page.join(visits, highlights)), options), APP_IN_BATCH)
+    rows = _with_summaries(visits, stored(by_page.join(visits, highlights)), options)
     rows = by_page.join(rows, widen(content, columns))
     return _download_columns(_unnest_entries(rows), columns, options)
 
@@ -105,9 +105,10 @@ def _column_of(key: Column) -> Column:
     return distinct_attribute_column(key, RESERVED_COLUMNS)
 
 
-def _summaries(visits: DataFrame, options: LoadOptions) -> DataFrame:
+def _with_summaries(visits: DataFrame, highlights: DataFrame, options: LoadOptions) -> DataFrame:
     """The load time is part of the summary, so an app without a version entry has neither."""
-    return _stamped(summary_of_highlights(visits, options.tidy), options)
+    summaries = _stamped(summary_of_highlights(highlights, options.tidy), options)
+    return SaltedJoin(highlights, APP_IN_BATCH).join(visits, summaries, "left")
 
 
 def _stamped(rows: DataFrame, options: LoadOptions) -> DataFrame:

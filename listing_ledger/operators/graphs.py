@@ -87,7 +87,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
             found.write.parquet(path := (levels / str(depth)).path)
             if (frontier := reader.parquet(path)).isEmpty():
                 return reader.parquet(levels.path)
-            steps = sliced.join(frontier.join(hubs, "node", "left").select("node", each_slice, "start"), ["node", "slice"])
+            senders = frontier.join(hubs, "node", "left").select("node", each_slice, "start")
+            steps = sliced.join(senders, ["node", "slice"])
             nearest = F.lit(depth).alias("depth"), F.min("start").alias("start")
             targets = stored(steps.groupBy(F.col("target").alias("node")).agg(*nearest))
             known = reader.parquet(levels.path).join(targets, "node", "left_semi")

@@ -183,7 +183,10 @@ def expire_history(
     folder, options = output_folder(spark, output_dir, "history"), options.started_now()
     warehouse = Warehouse(folder)
     warehouse.fill(lambda: _fragment_outputs(spark, data_dir, options))
-    histories = {"download": (warehouse.downloads, "changelog_entries"), "rating": (warehouse.ratings, "rating_payloads")}
+    histories = {
+        "download": (warehouse.downloads, "changelog_entries"),
+        "rating": (warehouse.ratings, "rating_payloads"),
+    }
 
     def expire(name: str) -> DataFrame:
         (table, source), archive = histories[name], Table(folder / f"{name}_archive")

@@ -47,7 +47,7 @@ def append_new_visits(table: Table, months: Mapping[str, DataFrame]) -> None:
     is_new, held = not table.exists(), table.read(f"batch_id bigint, page_seq bigint, `{_MONTH}` string")
 
     def append(month: str) -> None:
-        tiles = months[month] if is_new else lookup(months[month], held.where(F.col(_MONTH) == month), VISIT, "left_anti")
+        tiles = lookup(months[month], held.where(F.col(_MONTH) == month), VISIT, "left_anti")
         if is_new or not tiles.isEmpty():
             table.append(wide_tiles(tiles).withColumn(_MONTH, F.lit(month)))
 

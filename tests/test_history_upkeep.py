@@ -106,7 +106,7 @@ def test_a_stopped_repair_is_finished_and_a_finished_one_is_left_alone(spark, aw
     expected = repaired_by_hand(awkward_dir, tmp_path / "by_hand")
     assert_same_rows(history.repair_history(spark, awkward_dir, folder.path, repair_time=REPAIRED), expected)
     files = files_under(folder)
-    assert_same_rows(history.repair_history(spark, awkward_dir, folder.path, repair_time=datetime(2030, 1, 1)), expected)
+    assert_same_rows(history.repair_history(spark, awkward_dir, folder.path, repair_time=datetime.max), expected)
     assert files_under(folder) == files
 
 
@@ -118,7 +118,8 @@ def test_a_stopped_expiry_is_finished_without_losing_or_doubling_a_row(spark, aw
     assert archive.read().count() > 0
     assert [name for name in Warehouse(folder).downloads.folder.names() if "=" in name] == ["snapshot=00000001"]
 
-    assert_matches_sql(history.expire_history(spark, awkward_dir, folder.path), awkward_dir, SQL.statement("expire_history"))
+    report = history.expire_history(spark, awkward_dir, folder.path)
+    assert_matches_sql(report, awkward_dir, SQL.statement("expire_history"))
     both = ratings.read().unionByName(archive.read().drop(ORIGIN))
     assert_matches_sql(both, awkward_dir, SQL.statement("rating_history"))
     assert set(ratings.superseded()) < set(ratings.folder.names()), "what an earlier run wrote is never removed"

@@ -37,7 +37,8 @@ def test_wherever_a_page_is_cut_only_whole_values_are_salvaged(spark):
 
 def test_a_cut_value_is_not_passed_off_as_whole(spark):
     cut = PAGE[: PAGE.index("204")]
-    pages = [f"<!-- </body> -->{cut}", f"<script>'</html>'</script>{cut}", f"</body>{cut}", f"{cut}<!-- <b>", f"{cut}<i a='>"]
+    pages = [f"{decoy}{cut}" for decoy in ("<!-- </body> -->", "<script>'</html>'</script>", "</body>")]
+    pages += [f"{cut}<!-- <b>", f"{cut}<i a='>"]
     assert salvaged(spark, pages) == [{row for row in CONTENT if row[0] != "stars"}] * len(pages)
     given = spark.createDataFrame(list(enumerate([f"{PAGE}</body>", *pages])), "id int, html string")
     assert_same_rows(salvage(given).select("id", "cut_off").distinct(), [(n, n > 0) for n in range(len(pages) + 1)])
@@ -51,7 +52,8 @@ def test_damaged_pages_are_held_against_the_stored_copy(spark, tmp_path):
     def fetch(fetch_id, html, url="u"):
         return fetch_id, 1, url, None, datetime(2024, 1, fetch_id), html
 
-    damaged = [fetch(3, PAGE[: PAGE.index("100+")]), fetch(4, PAGE.replace("3 MB", "8 MB")), fetch(5, None), fetch(6, PAGE, "v")]
+    damaged = [fetch(3, PAGE[: PAGE.index("100+")]), fetch(4, PAGE.replace("3 MB", "8 MB"))]
+    damaged += [fetch(5, None), fetch(6, PAGE, "v")]
     crawl = write_tables(tmp_path, app_pages=[fetch(1, ""), fetch(2, PAGE)], damaged_pages=damaged)
     expected = [(3, 5, 8, 5), (4, 8, 8, 7), (5, 0, 8, 0), (6, 8, None, None)]
     assert_same_rows(quality.audit_damaged_pages(spark, crawl).drop("run_id", "url"), expected)

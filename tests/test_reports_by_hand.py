@@ -12,7 +12,8 @@ from tests.support.tables import assert_same_rows, write_tables
 
 PAGES = count()
 RELEASE = "Version 1.0 in Tools for free"
-SHEET = [(batch, 1, f"https://store.example/?id={name}", "enable") for batch, name in enumerate(["Acme", "Bolt", "Cask"], 1)]
+DEVELOPERS = {1: "Acme", 2: "Bolt", 3: "Cask"}
+SHEET = [(batch, 1, f"https://store.example/?id={name}", "enable") for batch, name in DEVELOPERS.items()]
 
 
 def day(number: int) -> date:
@@ -97,7 +98,8 @@ CASES = {
     "price_periods": case(
         [("a", day(0), day(10), Decimal(0), Decimal(1), 2), ("a", day(10), None, Decimal(1), Decimal(0), 1)],
         log("a", (0, "Price changed from free to $8.00"), (0, 10), (9, 50), (10, 100), (11, 50), seen=20),
-        log("a", *((0, f"Price changed from free to ${n}.00") for n in (1, 9)), (10, "Price changed from $1.00 to free")),
+        log("a", *((0, f"Price changed from free to ${n}.00") for n in (1, 9))),
+        log("a", (10, "Price changed from $1.00 to free")),
     ),
     "update_waves": case(
         [("Acme", day(0), day(14), 3, 2), ("Acme", day(31), day(31), 2, 2)],
@@ -174,7 +176,8 @@ CASES = {
         [("Update", "update", 2, 2 / 3, 2 / 3), ("Update", "both", 1, 1 / 3, 1.0)]
         + [(None, "update", 1, 1 / 3, 1 / 3), (None, "none", 2, 2 / 3, 1.0)],
         [entry(pos, None, "Version 2", "Update") for pos in (0, 0, 1)],
-        [entry(2, None, "Versions reinstalls", "Update"), entry(3, None, "Version"), entry(4, None, "Installs"), entry(5)],
+        [entry(2, None, "Versions reinstalls", "Update"), entry(3, None, "Version")],
+        [entry(4, None, "Installs"), entry(5)],
     ),
     "milestone_regressions": case(
         [("a", day(3), 50, 100, day(1))],

@@ -82,7 +82,8 @@ def test_a_load_of_attributes_writes_only_the_periods_that_it_changes(spark, fol
     apply(price_tile(900, 9, "app0"))
     (added,) = set(versions.periods.parts()) - set(first)
     assert set(first) < set(versions.periods.parts())
-    assert_same_rows(versions.periods.read(parts=[added]).select("tile_value", "is_open"), [("2", False), ("free", True)])
+    written = versions.periods.read(parts=[added]).select("tile_value", "is_open")
+    assert_same_rows(written, [("2", False), ("free", True)])
     assert versions.read().count() == 301
 
 
@@ -96,8 +97,9 @@ def test_versions_come_from_two_loads_even_within_one_month(spark, tmp_path, fol
 def test_a_late_visit_of_a_loaded_month_is_appended_by_the_next_run(spark, tmp_path, folder):
     tiles = [price_tile(1, 1), price_tile(2, 2, tooltip="Other attributes")]
     upkeep.append_evolving_attributes(spark, write_tables(tmp_path / "early", info_tiles=tiles[:1]), folder.path)
+    late = write_tables(tmp_path / "late", info_tiles=tiles)
     for _ in range(2):
-        profile = upkeep.append_evolving_attributes(spark, write_tables(tmp_path / "late", info_tiles=tiles), folder.path)
+        profile = upkeep.append_evolving_attributes(spark, late, folder.path)
         assert_same_rows(profile, [("price", 1, 1, 1), ("other_attributes", 1, 1, 1)])
 
 

@@ -205,7 +205,7 @@ def _add_up(asked: pa.Table, models: int) -> tuple[np.ndarray, list[np.ndarray]]
     """Each model's total for every distinct key of a shard, and for each parcel the indices of its keys."""
     keys = [np.cumsum(unpack(parcel, np.uint64)) for parcel in asked["parcel"].to_pylist()]
     codes = _distinct(np.concatenate(keys))[1]
-    counts = np.concatenate([unpack(part, np.uint32).reshape(models, -1) for part in asked["counts"].to_pylist()], axis=1)
+    counts = np.hstack([unpack(part, np.uint32).reshape(models, -1) for part in asked["counts"].to_pylist()])
     totals = np.stack([np.bincount(codes, of_model).astype(np.int64) for of_model in counts])
     return totals, np.split(codes, np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
 

@@ -120,7 +120,8 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     id_type = tokenizer.id_type
 
     def checksums(pieces: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.frombuffer(ids, id_type).astype("<u4")) for ids in pieces.to_pylist()], pa.int64())
+        widened = (np.frombuffer(ids.as_py(), id_type).astype("<u4") for ids in pieces)
+        return pa.array(map(zlib.crc32, widened), pa.int64())
 
     checksum = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
     pieces = pack_documents(documents, tokenizer, end_id=0, window=1024)

@@ -79,7 +79,7 @@ class _Level(NamedTuple):
 
 
 class SuffixIndex:
-    """Levels of 1, 2, 4, ... batches, so that a suffix is rewritten, and a batch compared, a logarithmic number of times.
+    """Levels of 1, 2, 4, ... batches, so that a suffix is rewritten only a logarithmic number of times.
 
     Every array is a table of the same ``shards`` sorted buckets. Scanning or merging two of them is a merge join
     that shuffles nothing. The arrays last until the index is closed.

@@ -41,7 +41,7 @@ def as_terms(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def top_k_search(
     queries: DataFrame, candidates: DataFrame, k: int, exclude_own: bool = False, shard_postings: int = 1_000_000
 ) -> DataFrame:
-    """For each query, the ``k`` candidates with the greatest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` greatest inner products, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both frames hold sparse vectors: a ``vec_id``, distinct integer ``terms`` and as many integer ``weights``, which
     may be negative. The candidates are dealt into shards and the queries into blocks of about ``shard_postings``

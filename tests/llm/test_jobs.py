@@ -42,7 +42,8 @@ def tables_dir(sample_dir, tmp_path_factory) -> str:
         row | {"vec_id": 10_000 + number, "embedding": row["embedding"] + rng.normal(0, 0.02, len(row["embedding"]))}
         for number, row in enumerate(vectors[:100].to_pylist() * 2)
     ]
-    pq.write_table(pa.concat_tables([vectors, pa.Table.from_pylist(copies, vectors.schema)]), folder / "embeddings.parquet")
+    vectors = pa.concat_tables([vectors, pa.Table.from_pylist(copies, vectors.schema)])
+    pq.write_table(vectors, folder / "embeddings.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), folder / "documents.parquet")
     return str(folder)
 
@@ -87,7 +88,8 @@ def test_suffix_array_digests(spark, sample_dir, texts):
 def test_no_long_passage_is_left_twice(spark, sample_dir, texts):
     result = jobs.substring_dedup(spark, sample_dir).collect()
     assert all(len(row.text) + row.n_removed == len(texts[row.doc_id]) for row in result) and len(result) == len(texts)
-    passages = [hash(tuple(w[start : start + 50])) for w in (r.text.split() for r in result) for start in range(len(w) - 49)]
+    remaining = (tuple(row.text.split()) for row in result)
+    passages = [hash(words[start : start + 50]) for words in remaining for start in range(len(words) - 49)]
     assert len(set(passages)) == len(passages)
 
 
@@ -134,7 +136,7 @@ def test_the_pipeline_packs_exactly_the_clean_text(spark, planted, tokenizer_dir
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == wanted
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, planted, name, stage):
     folder, given, _ = planted
     rows = [row for row in with_odd_rows(given) if row[0] is None or row[0] >= 0]

@@ -111,7 +111,8 @@ def test_repeated_bytes_equal_brute_force(spark, min_length, batches, group_rows
     rng = random.Random(3)
     noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400))
     edges = [noise, f"1{noise[:99]}1", f"2{noise[200:300]}2", noise[300:350], noise[350:]]
-    rows = with_odd_rows([*pasted_passages(rng), *edges, *("".join(rng.choices("aé", [40, 1], k=300)) for _ in range(9))])
+    monotonous = ["".join(rng.choices("aé", [40, 1], k=300)) for _ in range(9)]
+    rows = with_odd_rows([*pasted_passages(rng), *edges, *monotonous])
     data = {doc_id: (text or "").encode() for doc_id, text in by_id(rows).items()}
     expected = repeated_places(data, min_length)
 
@@ -122,8 +123,8 @@ def test_repeated_bytes_equal_brute_force(spark, min_length, batches, group_rows
         assert [place for start, end in row.removed for place in range(start, end)] == sorted(gone)
         assert len(row.removed) == sum(place - 1 not in gone for place in gone)
         assert row.kept_bytes == bytes(byte for place, byte in enumerate(own) if place not in gone)
-        whole_characters = bytes(255 if place in gone else byte for place, byte in enumerate(own)).decode(errors="ignore")
-        assert row.text == (by_id(rows)[row.doc_id] and whole_characters)
+        spoilt = bytes(255 if place in gone else byte for place, byte in enumerate(own))
+        assert row.text == (by_id(rows)[row.doc_id] and spoilt.decode(errors="ignore"))
         assert (row.n_bytes, row.spans) == (len(own), "extra")
 
 

@@ -84,7 +84,8 @@ def losses_by_hand(texts: list[list[str]], members: list[bool], vocabulary: set[
         for window in own:
             chance, weight = 1 / (len(vocabulary) + 2), len(vocabulary) + 2
             for n in reversed(range(order)):
-                gram, context = (total[key] - left_out[key] for key in (("gram", window[n:]), ("context", window[n:-1])))
+                keys = ("gram", window[n:]), ("context", window[n:-1])
+                gram, context = (total[key] - left_out[key] for key in keys)
                 chance, weight = (gram + weight * chance) / (context + weight), 100
             bits -= math.log2(chance)
         losses.append(bits / len(own))

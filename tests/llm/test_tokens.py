@@ -39,7 +39,7 @@ def byte_pairs(tokenizer_dir):
     return BytePairs(tokenizer_dir / "byte_bpe_50k.json")
 
 
-@pytest.mark.parametrize("rows", [with_odd_rows(jumbles(2_000)), [(1, None), (2, "")], []], ids=["odd", "blank", "none"])
+@pytest.mark.parametrize("rows", [with_odd_rows(jumbles(2_000)), [(1, None), (2, "")], []])
 def test_sentence_pieces_equal_the_library(spark, pieces, monkeypatch, rows):
     monkeypatch.setattr(parcels, "BLOCK_BYTES", 20_000)
     library = SentencePieceProcessor(model_proto=pieces.model)

@@ -64,7 +64,7 @@ def drop_near_duplicates(documents: DataFrame, sketcher: Sketcher = Sketcher())
     """The documents that :func:`near_duplicate_documents` keeps, with all their columns."""
     documents = one_per_id(documents, "doc_id", "text")
     dropped = near_duplicate_documents(documents, sketcher).where(~F.col("kept"))
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return documents.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti")
 
 
 def _anchors(space: Workspace, members: DataFrame) -> DataFrame:

@@ -16,4 +16,5 @@ def with_results(
     """
     name = f"found_{uuid.uuid4().hex}"
     found = findings.select("doc_id", F.struct(*findings.drop("doc_id").columns).alias(name))
-    return documents.join(found, "doc_id", "left").withColumns(columns(F.col(name))).drop(name)
+    # Findings grow with the corpus, and their lists take far more memory than their files suggest.
+    return documents.join(found.hint("merge"), "doc_id", "left").withColumns(columns(F.col(name))).drop(name)

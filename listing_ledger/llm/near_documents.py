@@ -2,7 +2,10 @@
 
 Pairs never become rows. Documents that share a bucket, that is, a band, are gathered around an *anchor* in
 *blocks* of a bounded size, and each block is compared within itself and with its anchor. That joins a group of
-near copies of any size in linear work. A second pass visits only the buckets whose documents are still apart.
+near copies of any size in linear work.
+
+A second pass compares what is still apart. Documents whose anchors are connected by then are a *family*, which is
+searched once, not once for every band that its members share. Buckets are searched only across families.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.llm.batches import column, matrix_of, numbers, whole_groups
@@ -20,6 +23,7 @@ from listing_ledger.llm.groups import gathered, id_and_text, in_tiles, one_per_i
 from listing_ledger.llm.sketches import SKETCH, Sketcher, shingle_set
 from listing_ledger.llm.workspace import Workspace, stored
 from listing_ledger.operators.frames import spread
+from listing_ledger.operators.joins import SaltedJoin
 
 # A document takes one place in a block, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 2_000
@@ -51,8 +55,7 @@ def near_duplicate_documents(documents: DataFrame, sketcher: Sketcher = Sketcher
         links = space.store(_confirm(_meetings_with_anchors(crowd), crowd, texts, sketcher))
         roots = space.store(component_roots(links))
 
-        joined = crowd.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        crowd = space.store(joined.withColumn("component", F.coalesce("root", doc_id)).drop("root"))
+        crowd = space.store(_with_families(crowd, roots))
         meetings = space.store(_meetings_across_blocks(space, members, crowd, sketcher, block_rows))
         if not meetings.isEmpty():
             links = _confirm(meetings, crowd, texts, sketcher).union(roots)
@@ -75,74 +78,82 @@ def _anchors(space: Workspace, members: DataFrame) -> DataFrame:
     return led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("anchor"))
 
 
+def _places() -> Column:
+    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+
+
 def _in_blocks(anchored: DataFrame, block_rows: int) -> DataFrame:
-    places = (F.sum, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("places") / block_rows))
-    sized = with_group_totals(anchored, ["anchor"], ["doc_id"], places=places)
+    sized = with_group_totals(anchored, ["anchor"], ["doc_id"], places=(F.sum, _places()))
     return sized.select(*anchored.columns, F.xxhash64("anchor", part).alias("block"))
 
 
 def _meetings_with_anchors(crowd: DataFrame) -> DataFrame:
     attending = F.explode(F.array("doc_id", "anchor")).alias("doc_id")
-    return crowd.select(attending, F.col("block").alias("meeting")).distinct()
+    return crowd.select(attending, F.col("block").alias("meeting")).distinct().withColumn("side", F.lit(0))
+
+
+def _with_families(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each document with its own ``component``, and that of its anchor as ``family``."""
+    own = crowd.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    both = SaltedJoin(crowd, ["anchor"]).join(own, roots.toDF("anchor", "family"), "left")
+    labels = {"component": F.coalesce("root", "doc_id"), "family": F.coalesce("family", "anchor")}
+    return both.withColumns(labels).drop("root", "anchor")
 
 
 def _meetings_across_blocks(
     space: Workspace, members: DataFrame, crowd: DataFrame, sketcher: Sketcher, block_rows: int
 ) -> DataFrame:
-    """A meeting for every two blocks with a candidate pair that is still apart, attended by just such documents.
+    """A meeting for every tile with a candidate pair that is still apart, attended by just such documents.
 
-    The largest component of a bucket is *settled*. Its documents are screened against the others there, but not
-    against each other.
+    The *parties* of a family are its components, and those of a bucket its families. The largest party is
+    *settled*: its documents are screened against the other parties, but not against each other.
     """
-    labelled = members.select("doc_id", "bucket").join(crowd.select("doc_id", "component", "block"), "doc_id")
-    extremes = {f"{end.__name__}_{name}": (end, name) for name in ("component", "block") for end in (F.min, F.max)}
-    mixed = with_group_totals(labelled, ["bucket"], ["doc_id"], **extremes).where(
-        (F.col("min_component") < F.col("max_component")) & (F.col("min_block") < F.col("max_block"))
-    )
-    contested = space.store(mixed.select("doc_id", "bucket", "component"))
-    parties = with_group_totals(contested, ["bucket", "component"], ["doc_id"]).withColumnRenamed("group_size", "size")
-    led = with_group_totals(parties, ["bucket"], ["doc_id"], largest=(F.max, F.struct("size", "component")))
-
-    settled, draw = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
-    open_blocks = F.ceil((F.col("group_size") - F.col("largest.size")) / block_rows)
+    buckets = members.join(crowd, "doc_id").withColumn("party", F.col("family"))
+    families = crowd.withColumns({"bucket": F.xxhash64("family"), "party": F.col("component")})
+    columns = "doc_id", "bucket", "party", "block", _places().alias("places")
+    extremes = {f"{end.__name__}_{name}": (end, name) for name in ("party", "block") for end in (F.min, F.max)}
+    searched = buckets.select(*columns).union(families.select(*columns))
+    mixed = with_group_totals(searched, ["bucket"], ["doc_id"], **extremes)
+    contested = space.store(mixed.where("min_party < max_party AND min_block < max_block").drop("block", *extremes))
+    parties = with_group_totals(contested.drop("group_size"), ["bucket", "party"], ["doc_id"], size=(F.sum, "places"))
+    totals = {"taken": (F.sum, "places"), "largest": (F.max, F.struct("size", "party"))}
+    led = with_group_totals(parties.drop("group_size"), ["bucket"], ["doc_id"], **totals)
+
+    settled, draw = F.col("party") == F.col("largest.party"), F.xxhash64("doc_id")
+    open_blocks = F.ceil((F.col("taken") - F.col("largest.size")) / block_rows)
     settled_blocks = F.ceil(F.col("largest.size") / block_rows)
     tiles = in_tiles(
-        led.join(crowd.drop("anchor", "component"), "doc_id"),
+        led.join(crowd, "doc_id"),
         "bucket",
         block=F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks)),
         partners=open_blocks + F.when(settled, 0).otherwise(settled_blocks),
     )
-    wanted = tiles.select("tile", "side", "doc_id", "component", "block", "n_shingles", "odd").mapInArrow(
-        lambda batches: _screen(batches, sketcher), "doc_id bigint, meeting bigint"
+    return tiles.select("tile", "side", "doc_id", "party", "component", "block", "n_shingles", "odd").mapInArrow(
+        lambda batches: _screen(batches, sketcher), "doc_id bigint, meeting bigint, side tinyint"
     )
-    return wanted.distinct()
 
 
 def _screen(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "tile", _ROWS_AT_ONCE):
-        doc_id, tile, side, block = numbers(rows, "doc_id", "tile", "side", "block")
-        facing = (tile[:, None] == tile) & (side[:, None] == -side) & (block[:, None] != block)
-        own, other = np.nonzero(facing & _candidates(rows, sketcher)[0])
-        blocks, index = np.unique(block, return_inverse=True)
-        wanted = np.zeros((len(rows), len(blocks)), bool)
-        wanted[own, index[other]] = True
-        own, other = np.nonzero(wanted)
-        yield pa.record_batch({"doc_id": doc_id[own], "meeting": block[own] ^ blocks[other]})
+        doc_id, tile, side, party, block = numbers(rows, "doc_id", "tile", "side", "party", "block")
+        unmet = (tile[:, None] == tile) & (party[:, None] != party) & (block[:, None] != block)
+        wanted = (unmet & _candidates(rows, sketcher)[0]).any(axis=1)
+        yield pa.record_batch({"doc_id": doc_id[wanted], "meeting": tile[wanted], "side": side[wanted]})
 
 
 def _candidates(rows: pa.Table, sketcher: Sketcher) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs are still apart and could be similar enough by size and by odd sketch, and their estimates."""
-    component, sizes = numbers(rows, "component", "n_shingles")
+    """Which facing pairs are still apart and could be similar enough by size and odd sketch, and their estimates."""
+    side, component, sizes = numbers(rows, "side", "component", "n_shingles")
     estimates = sketcher.similarities(matrix_of(column(rows, "odd"), np.uint64))
     large_enough = sizes[:, None] + 1 > sketcher.threshold * sizes
     plausible = large_enough & large_enough.T & (estimates >= sketcher.least_estimate)
-    return plausible & (component[:, None] != component), estimates
+    return plausible & (side[:, None] == -side) & (component[:, None] != component), estimates
 
 
 def _confirm(meetings: DataFrame, crowd: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Links between the components that the documents of each meeting connect."""
-    attending = meetings.join(crowd.drop("anchor", "block"), "doc_id").join(texts, "doc_id")
+    attending = meetings.join(crowd.select("doc_id", "component", "n_shingles", "odd"), "doc_id").join(texts, "doc_id")
     return gathered(attending, "meeting").mapInArrow(
         lambda batches: _hold_meetings(batches, sketcher), "node bigint, target bigint"
     )

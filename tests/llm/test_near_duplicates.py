@@ -63,6 +63,14 @@ def test_document_groups_equal_brute_force(spark, block_rows):
     assert (texts.index(at_threshold), texts.index(at_threshold) + 1) in links
 
 
+def test_links_between_the_neighbourhoods_of_different_anchors_are_found(spark):
+    words = prose(random.Random(17), 2_000, 10**9).split()
+    # Each text is the one before moved on by 8 words, a similarity of 0.852, but every hundredth moves further.
+    texts = [" ".join(words[start + start // 800 :][:104]) for start in range(0, 1_600, 8)]
+    result = near_duplicate_documents(frame(spark, list(enumerate(texts))), Sketcher(0.85)).collect()
+    assert {row.doc_id: row.component_id for row in result} == {n: n // 100 * 100 for n in range(200)}
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     rng, sketcher = random.Random(6), Sketcher(0.85)
     base = prose(rng, 1_000)

@@ -50,15 +50,17 @@ def near_duplicate_documents(documents: DataFrame, sketcher: Sketcher = Sketcher
         banded = distinct.select(doc_id, F.explode("bands").alias("bucket"))
         members = space.store(with_group_totals(banded, ["bucket"], ["doc_id"]).where(F.col("group_size") > 1))
 
-        anchored = space.store(_anchors(space, members).join(sketches.select(doc_id, "n_shingles", "odd"), "doc_id"))
-        crowd = space.store(_in_blocks(anchored, block_rows).withColumn("component", doc_id))
-        links = space.store(_confirm(_meetings_with_anchors(crowd), crowd, texts, sketcher))
+        anchored = _anchors(space, members).join(sketches.select(doc_id, "n_shingles", "odd"), "doc_id")
+        anchored = space.store(anchored.join(texts, "doc_id"))
+        crowd = space.store(_in_blocks(anchored.drop("text"), block_rows).withColumn("component", doc_id))
+        crowd_texts = anchored.select(doc_id, "text")
+        links = space.store(_confirm(_meetings_with_anchors(crowd), crowd, crowd_texts, sketcher))
         roots = space.store(component_roots(links))
 
         crowd = space.store(_with_families(crowd, roots))
         meetings = space.store(_meetings_across_blocks(space, members, crowd, sketcher, block_rows))
         if not meetings.isEmpty():
-            links = _confirm(meetings, crowd, texts, sketcher).union(roots)
+            links = _confirm(meetings, crowd, crowd_texts, sketcher).union(roots)
             roots = space.store(component_roots(space.store(links)))
         return stored(_for_all_documents(texts, copies, roots))
 

@@ -16,9 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from listing_ledger.llm import parcels
-from listing_ledger.llm.batches import binary_array, bytes_of, column, list_array, one_list
+from listing_ledger.llm.batches import binary_array, bytes_of, column, is_first, list_array, one_list
 from listing_ledger.llm.hashing import hash_bytes
-from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_slices, unpack
+from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_of, shard_slices, unpack
 from listing_ledger.llm.ragged import bounds_of, ranges, run_bounds
 from listing_ledger.llm.workspace import Workspace
 
@@ -52,30 +52,37 @@ def encode_by_chunks(
     shards = parcels.count_shards(blocks, "n_chunks", _CHUNKS_PER_SHARD)
     asked = blocks.select("block", "chunks").mapInArrow(lambda batches: _ask(batches, shards), PARCELS)
     answers = parcels.at_shards(asked, shards).applyInArrow(lambda rows: _segment(rows, load_segmenter()), PARCELS)
-    return parcels.at_blocks(blocks.drop("chunks"), answers).applyInArrow(
-        lambda block, rows: pa.Table.from_batches(finish(_join_back(block, rows, end_id))), schema
+    return parcels.at_blocks(blocks, answers).applyInArrow(
+        lambda block, rows: pa.Table.from_batches(finish(_join_back(block, rows, shards, end_id))), schema
     )
 
 
 def _describe(joiners: str, batch: pa.RecordBatch) -> dict:
-    """A block: its distinct chunks in the order of their hashes, and its texts as positions in that list."""
+    """A block: its distinct chunks as they first occur, and its texts as positions in that list, counted from 1.
+
+    A first occurrence is always the next in the list, and is written as 0 to save space.
+    """
     data, bounds = bytes_of(batch["text"])
     edges = np.zeros(len(data) + 1, bool)
     edges[_cuts(data, joiners)] = edges[bounds] = True
     edges = np.flatnonzero(edges)
     coded = binary_array(data, edges).dictionary_encode()
-    order = np.argsort(_hashes(coded.dictionary))
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order))
     return {
         "doc_ids": one_list(batch["doc_id"]),
         "lengths": [pack(np.diff(np.searchsorted(edges, bounds)))],
-        "positions": [pack(place[coded.indices.to_numpy()])],
-        "chunks": [_pack_chunks(coded.dictionary.take(order))],
-        "n_chunks": [len(order)],
+        "positions": [pack((coded.indices.to_numpy() + 1) * ~is_first(coded))],
+        "chunks": [_pack_chunks(coded.dictionary)],
+        "n_chunks": [len(coded.dictionary)],
     }
 
 
+def _positions(block: pa.Table) -> np.ndarray:
+    positions = unpack(block["positions"][0].as_py(), np.int32) - 1
+    firsts = np.flatnonzero(positions < 0)
+    positions[firsts] = np.arange(len(firsts))
+    return positions
+
+
 def _cuts(data: np.ndarray, joiners: str) -> np.ndarray:
     spaces = np.flatnonzero(data == ord(" "))
     previous, joined = data[spaces - 1], np.zeros(len(spaces), bool)
@@ -90,8 +97,8 @@ def _cuts(data: np.ndarray, joiners: str) -> np.ndarray:
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         chunks = _unpack_chunks(row["chunks"])
-        slices = shard_slices(_hashes(chunks), shards)
-        yield parcels_of(row["block"], {shard: _pack_chunks(chunks[part]) for shard, part in slices})
+        dealt = _by_shard(chunks, shards).items()
+        yield parcels_of(row["block"], {shard: _pack_chunks(chunks.take(part)) for shard, part in dealt})
 
 
 def _segment(asked: pa.Table, segmenter: Segmenter) -> pa.Table:
@@ -107,13 +114,16 @@ def _segment(asked: pa.Table, segmenter: Segmenter) -> pa.Table:
     return answered(asked, [pack(np.concatenate(([len(a)], a.value_lengths(), a.flatten()))) for a in answers])
 
 
-def _join_back(block: pa.Table, answers: pa.Table, end_id: int) -> Iterator[pa.RecordBatch]:
+def _join_back(block: pa.Table, answers: pa.Table, shards: int, end_id: int) -> Iterator[pa.RecordBatch]:
     parts = [np.split(values[1:], values[:1]) for values in (unpack(parcel, np.int32) for parcel in in_order(answers))]
     # The end id is one more chunk, which is put after every text.
     sizes, ids = (np.concatenate(values, dtype=np.int32) for values in zip(*parts, ([1], [end_id])))
     firsts, doc_ids = bounds_of(sizes), column(block, "doc_ids").flatten()
     bounds = bounds_of(unpack(block["lengths"][0].as_py()))
-    positions = np.insert(unpack(block["positions"][0].as_py(), np.int32), bounds[1:], len(sizes) - 1)
+    asked = np.concatenate([np.zeros(0, int), *_by_shard(_unpack_chunks(block["chunks"][0].as_py()), shards).values()])
+    answer_of = np.empty(len(asked), np.int32)
+    answer_of[asked] = np.arange(len(asked))
+    positions = np.insert(answer_of[_positions(block)], bounds[1:], len(asked))
     bounds += np.arange(len(bounds))
     cuts = run_bounds(bounds[:-1] // _CHUNKS_AT_ONCE)
     for start, end in zip(cuts, cuts[1:]):
@@ -123,9 +133,12 @@ def _join_back(block: pa.Table, answers: pa.Table, end_id: int) -> Iterator[pa.R
         yield pa.record_batch({"doc_id": doc_ids[start:end], "ids": encoded})
 
 
-def _hashes(chunks: pa.Array) -> np.ndarray:
+def _by_shard(chunks: pa.Array, shards: int) -> dict[int, np.ndarray]:
+    """The indices of each shard's chunks."""
     data, bounds = bytes_of(chunks)
-    return hash_bytes(data, bounds[:-1], bounds[1:])
+    owners = shard_of(hash_bytes(data, bounds[:-1], bounds[1:]), shards)
+    order = np.argsort(owners, kind="stable")
+    return {shard: order[part] for shard, part in shard_slices(owners[order])}
 
 
 def _pack_chunks(chunks: pa.Array) -> bytes:

@@ -19,7 +19,7 @@ from listing_ledger.llm import parcels
 from listing_ledger.llm.batches import column, numbers, one_list, text_slices
 from listing_ledger.llm.groups import id_and_text
 from listing_ledger.llm.hashing import GOLDEN, mix, split_words
-from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_slices, unpack
+from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_of, shard_slices, unpack
 from listing_ledger.llm.ragged import bounds_of, owners, run_bounds, sums
 from listing_ledger.llm.workspace import Workspace, stored
 
@@ -194,7 +194,7 @@ class _Scorer:
 
 
 def _parcels(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    parts = dict(shard_slices(keys, shards))
+    parts = dict(shard_slices(shard_of(keys, shards)))
     packed = pa.array([pack(counts[:, part]) for part in parts.values()], pa.binary())
     # The gaps between sorted hashes compress better than the hashes.
     gaps = {shard: pack(np.diff(keys[part], prepend=np.uint64(0))) for shard, part in parts.items()}

@@ -1,7 +1,7 @@
 """Looking up the words or n-grams of a corpus in a distributed table, without a row for each of them.
 
 A corpus has too many words to shuffle them one by one. So it is stored in *blocks* of a few megabytes, each one
-row. A block's distinct keys are sorted by hash and cut into one compressed *parcel* for each *shard*, a range of
+row. A block's distinct keys are dealt into one compressed *parcel* for each *shard*, a range of
 hashes. A shard sees its keys from all blocks and answers every parcel in order, so neither keys nor positions
 travel back, and the blocks do not move. A key is sent once per block however frequent it is.
 """
@@ -43,11 +43,15 @@ def count_shards(blocks: DataFrame, keys: str, keys_per_shard: int) -> int:
     return max(blocks.sparkSession.sparkContext.defaultParallelism, total // keys_per_shard + 1)
 
 
-def shard_slices(sorted_hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that owns some of the hashes, and which those are."""
-    shard = (sorted_hashes >> 32) * np.uint64(shards) >> 32
-    cuts = run_bounds(shard)
-    return zip(shard[cuts[:-1]].tolist(), map(slice, cuts.tolist(), cuts[1:].tolist()))
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each hash. Sorted hashes have sorted shards."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+
+
+def shard_slices(sorted_shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard that occurs, and where."""
+    cuts = run_bounds(sorted_shards)
+    return zip(sorted_shards[cuts[:-1]].tolist(), map(slice, cuts.tolist(), cuts[1:].tolist()))
 
 
 def parcels_of(block: int, parcels: dict[int, bytes]) -> pa.RecordBatch:

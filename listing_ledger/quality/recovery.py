@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listing_ledger.functions.arrays import key_value, zip_shortest
 from listing_ledger.functions.attributes import tile_pairs
+from listing_ledger.functions.dates import parse_day
 from listing_ledger.operators.crawl import FETCH_ORDER, PAGE, visited_pages
 from listing_ledger.operators.frames import spread, stored
 from listing_ledger.operators.joins import SaltedJoin, lookup
@@ -66,11 +67,13 @@ def audit_salvage(damaged: DataFrame, app_pages: DataFrame, layout: Layout = LAY
     """For each damaged fetch, how many values can be ``salvaged``, held against the page store's copy of that page.
 
     ``stored`` counts the values of that copy, the run's latest fetch of the address, and ``confirmed`` the salvaged
-    values that it has too. Both are null if there is no copy with any value. Equal values count once.
+    values that it has too. Both are null if there is no copy with any value. Equal values count once, and an
+    entry's date counts by its day, since the spelling varies between fetches.
     """
     wanted = lookup(app_pages.select(*PAGE, *FETCH_ORDER), damaged.select(*PAGE).distinct(), PAGE, "left_semi")
     copies = stored(last_per_group(wanted, PAGE, FETCH_ORDER))
-    values = F.collect_set(F.xxhash64("section", "key", "value"))
+    key = F.coalesce(parse_day(F.col("key")).cast("string"), "key")
+    values = F.collect_set(F.xxhash64("section", key, "value"))
     known = salvage(visited_pages(copies, app_pages), layout).groupBy("fetch_id").agg(values.alias("known"))
     saved = salvage(spread(damaged.select("fetch_id", "html")), layout).groupBy("fetch_id").agg(values.alias("saved"))
 

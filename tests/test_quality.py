@@ -52,8 +52,8 @@ def test_damaged_pages_are_held_against_the_stored_copy(spark, tmp_path):
     def fetch(fetch_id, html, url="u"):
         return fetch_id, 1, url, None, datetime(2024, 1, fetch_id), html
 
-    damaged = [fetch(3, PAGE[: PAGE.index("100+")]), fetch(4, PAGE.replace("3 MB", "8 MB"))]
-    damaged += [fetch(5, None), fetch(6, PAGE, "v")]
+    changed = PAGE.replace("3 MB", "8 MB").replace("Feb 1, 2020", "2020-02-01")
+    damaged = [fetch(3, PAGE[: PAGE.index("100+")]), fetch(4, changed), fetch(5, None), fetch(6, PAGE, "v")]
     crawl = write_tables(tmp_path, app_pages=[fetch(1, ""), fetch(2, PAGE)], damaged_pages=damaged)
     expected = [(3, 5, 8, 5), (4, 8, 8, 7), (5, 0, 8, 0), (6, 8, None, None)]
     assert_same_rows(quality.audit_damaged_pages(spark, crawl).drop("run_id", "url"), expected)

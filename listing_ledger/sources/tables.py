@@ -152,7 +152,8 @@ class KeyedTable(Table):
     """A table that is maintained by upserts.
 
     ``combine`` reduces rows of the table's schema to the current ones of each value of the ``keys``. It must not
-    depend on their order or on repeats, which makes late and replayed loads harmless.
+    depend on their order or on repeats, which makes late and replayed loads harmless. :meth:`current` applies it,
+    whereas :meth:`read` gives the stored rows, outdated ones included.
 
     An upsert stores only its own rows. A part is rewritten only together with smaller parts that amount to a good
     share of it, so a row is rewritten a logarithmic number of times and small loads leave a large part alone.

@@ -3,7 +3,9 @@
 Each is a :class:`~listing_ledger.sources.tables.KeyedTable` together with a function that turns a load into
 rows for it. Loads may come late or twice::
 
-    changelog_table(folder).upsert(entry_sightings(todays_entries))
+    table = changelog_table(folder)
+    table.upsert(entry_sightings(todays_entries))
+    table.current().show()
 """
 
 from pyspark.sql import DataFrame

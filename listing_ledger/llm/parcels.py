@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from listing_ledger.llm.batches import small_batches
+from listing_ledger.llm.groups import shuffle_partitions
 from listing_ledger.llm.ragged import run_bounds
 from listing_ledger.llm.workspace import MAX_BUCKETS, Workspace
 from listing_ledger.operators.frames import spread
@@ -64,8 +65,9 @@ def parcels_of(block: int, parcels: dict[int, bytes]) -> pa.RecordBatch:
 
 
 def at_shards(parcels: DataFrame, shards: int) -> GroupedData:
-    """The parcels of each shard, in a task of its own."""
-    return parcels.repartitionById(shards, "shard").groupBy("shard")
+    """The parcels of each shard. If the shards far outnumber the session's partitions, a task takes several."""
+    tasks = min(shards, 4 * max(shuffle_partitions(parcels), parcels.sparkSession.sparkContext.defaultParallelism))
+    return parcels.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def answered(parcels: pa.Table, answers: list[bytes]) -> pa.Table:

@@ -7,26 +7,23 @@ broadcast. Their counts stay in shards, and the documents look them up in :mod:`
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.llm import parcels
-from listing_ledger.llm.batches import column, numbers, one_list, text_slices
+from listing_ledger.llm.batches import column, one_list, text_slices
 from listing_ledger.llm.groups import id_and_text
 from listing_ledger.llm.hashing import GOLDEN, mix, split_words
 from listing_ledger.llm.parcels import PARCELS, answered, in_order, pack, parcels_of, shard_of, shard_slices, unpack
 from listing_ledger.llm.ragged import bounds_of, owners, run_bounds, sums
 from listing_ledger.llm.workspace import Workspace, stored
 
-_BLOCK = (
-    "doc_ids array<bigint>, in_target array<boolean>, in_background array<boolean>, lengths binary, positions binary,"
-    " words binary, target_counts binary, n_words bigint, n_ngrams bigint, n_target bigint, n_background bigint"
-)
+_BLOCK = "doc_ids array<bigint>, lengths array<bigint>, positions binary, words binary, n_words bigint, n_ngrams bigint"
+_MODELS = ("target", "background")
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 _KEYS_PER_SHARD = 2_000_000
 _UNKNOWN, _END, _START = mix(np.arange(1, 4, dtype=np.uint64))
@@ -34,40 +31,42 @@ _UNKNOWN, _END, _START = mix(np.arange(1, 4, dtype=np.uint64))
 
 def cross_entropy_difference(
     documents: DataFrame,
-    in_target: Column,
-    in_background: Column | None = None,
+    target: DataFrame,
+    background: DataFrame | None = None,
     order: int = 2,
     min_count: int = 2,
     smoothing: float = 100.0,
 ) -> DataFrame:
-    """Score every document with two n-gram models: of the documents ``in_target``, and of those ``in_background``.
+    """Score every document with two n-gram models: one of the ``target`` and one of the ``background``.
 
-    The background is all documents unless given. To learn the target from other texts, add them as rows that are
-    in the target only. The models are matched: they have the same ``order``, and back off to shorter n-grams with
-    the weight of ``smoothing`` observations, down to add-one unigrams. They share one vocabulary, the lower-case
-    words that occur ``min_count`` times in the target, and read any other word as one unknown word. A document's
-    own n-grams are taken out of the counts before it is scored, so that no model gains by having seen it.
+    Each is given by the ``doc_id`` of its documents, and the background is all documents unless given. To learn the
+    target from other texts, add them as documents that are in the target only.
+
+    The models are matched: they have the same ``order``, and back off to shorter n-grams with the weight of
+    ``smoothing`` observations, down to add-one unigrams. They share one vocabulary, the lower-case words that occur
+    ``min_count`` times in the target, and read any other word as one unknown word. A document's own n-grams are
+    taken out of the counts before it is scored, so that no model gains by having seen it.
 
     Returns ``doc_id``, ``n_tokens`` (its words and an end mark), ``target_loss`` and ``background_loss`` in bits per
     token, and their difference as ``score``. The lower the score, the more a document is like the target.
 
-    A null or empty text is the end mark alone, and a text of any length is read whole. A null condition is false.
-    Rows with a null or repeated id count and are scored like any other. Other columns are ignored. An empty target
-    knows no words, and no rows give no rows.
+    A null or empty text is the end mark alone, and a text of any length is read whole. Rows with a null or
+    repeated id count and are scored like any other, though a null id cannot be listed. Other columns are ignored.
+    An empty target knows no words, and no rows give no rows.
     """
     if min(order, min_count) < 1 or smoothing <= 0:
         raise ValueError("order, min_count and smoothing must be positive")
-    conditions = {"in_target": in_target, "in_background": F.lit(True) if in_background is None else in_background}
-    texts = id_and_text(documents, *(F.coalesce(c, F.lit(False)).alias(name) for name, c in conditions.items()))
-    texts = texts.withColumn("text", F.make_valid_utf8("text"))
+    texts = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
     with Workspace() as space:
         blocks = parcels.store_blocks(space, texts, partial(_describe, order), _BLOCK)
+        members = space.store(_members(blocks, target, background))
+        blocks = blocks.join(members, "block")
         known = space.store(_look_up_words(blocks, min_count))
         vocabulary = known.agg(F.zeroifnull(F.sum("new_words"))).first()[0]
         known = known.drop("new_words")
         counts = space.store(_look_up_ngrams(blocks, known, order))
         answers = known.withColumn("about_words", F.lit(True)).union(counts.withColumn("about_words", F.lit(False)))
-        tokens = tuple(blocks.agg(F.sum("n_target"), F.sum("n_background")).first())
+        tokens = tuple(members.agg(F.sum("n_target"), F.sum("n_background")).first())
         scorer = _Scorer(order, smoothing, vocabulary + len((_UNKNOWN, _END)), tokens)
         losses = parcels.at_blocks(blocks, answers).applyInArrow(lambda row, told: scorer.losses(row, told), _SCORES)
         return stored(losses.withColumn("score", F.col("target_loss") - F.col("background_loss")))
@@ -78,29 +77,47 @@ def _describe(order: int, batch: pa.RecordBatch) -> dict:
     slices = (split_words(pc.utf8_lower(batch["text"][part])) for part in text_slices(batch["text"]))
     hashes, lengths = map(np.concatenate, zip(*((words.hashes(), np.diff(words.bounds)) for words in slices)))
     words, positions = _distinct(hashes)
-    in_target, in_background = numbers(batch, "in_target", "in_background")
     return {
         "doc_ids": one_list(batch["doc_id"]),
-        "in_target": one_list(batch["in_target"]),
-        "in_background": one_list(batch["in_background"]),
-        "lengths": [pack(lengths)],
+        "lengths": one_list(lengths),
         "positions": [pack(positions)],
         "words": [pack(words)],
-        "target_counts": [pack(np.bincount(positions[np.repeat(in_target, lengths)], minlength=len(words)))],
         "n_words": [len(words)],
         "n_ngrams": [len(words) + (order - 1) * (len(hashes) + len(batch))],
-        "n_target": [(lengths + 1)[in_target].sum()],
-        "n_background": [(lengths + 1)[in_background].sum()],
     }
 
 
+def _members(blocks: DataFrame, target: DataFrame, background: DataFrame | None) -> DataFrame:
+    """For each block and model, the texts that count and their number of tokens. Only ids are shuffled for this."""
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select("block", "pos", "col.*")
+    totals = []
+    for name, listed in zip(_MODELS, (target, background)):
+        belongs = F.lit(True)
+        if listed is not None:
+            ids = listed.select(F.col("doc_id").alias(name)).distinct()
+            texts, belongs = texts.join(ids, F.col("doc_ids") == F.col(name), "left"), F.isnotnull(name)
+        tokens = F.zeroifnull(F.sum(F.when(belongs, F.col("lengths") + 1)))
+        totals += [F.collect_list(F.when(belongs, F.col("pos"))).alias(f"in_{name}"), tokens.alias(f"n_{name}")]
+    return texts.groupBy("block").agg(*totals)
+
+
+def _lengths(row: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return column(row, "lengths").flatten().to_numpy()
+
+
+def _belonging(row: pa.Table | pa.RecordBatch, model: str) -> np.ndarray:
+    return np.isin(np.arange(len(_lengths(row))), column(row, f"in_{model}").flatten().to_numpy())
+
+
 def _look_up_words(blocks: DataFrame, min_count: int) -> DataFrame:
     """Parcels that tell each block which of its words are known. Their ``new_words`` add up to the vocabulary."""
     shards = parcels.count_shards(blocks, "n_words", _KEYS_PER_SHARD)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield _parcels(row["block"], unpack(row["words"], np.uint64), unpack(row["target_counts"])[None], shards)
+        for row in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
+            words, positions = unpack(row["words"][0].as_py(), np.uint64), unpack(row["positions"][0].as_py())
+            counts = np.bincount(positions[np.repeat(_belonging(row, "target"), _lengths(row))], minlength=len(words))
+            yield _parcels(row["block"][0].as_py(), words, counts[None], shards)
 
     def answer(asked: pa.Table) -> pa.Table:
         (totals,), wanted = _add_up(asked, 1)
@@ -108,7 +125,7 @@ def _look_up_words(blocks: DataFrame, min_count: int) -> DataFrame:
         new_words = pa.array([np.count_nonzero(known)] + [0] * (len(asked) - 1), pa.int64())
         return answered(asked, [pack(known[keys]) for keys in wanted]).append_column("new_words", new_words)
 
-    asked = blocks.select("block", "words", "target_counts").mapInArrow(ask, f"{PARCELS}, counts binary")
+    asked = blocks.mapInArrow(ask, f"{PARCELS}, counts binary")
     return parcels.at_shards(asked, shards).applyInArrow(answer, f"{PARCELS}, new_words bigint")
 
 
@@ -139,7 +156,7 @@ class _Block:
     def __init__(self, row: pa.Table, word_answers: pa.Table, order: int):
         known = np.concatenate([np.zeros(0, bool), *(unpack(parcel, bool) for parcel in in_order(word_answers))])
         words = np.where(known, unpack(row["words"][0].as_py(), np.uint64), _UNKNOWN)
-        lengths = unpack(row["lengths"][0].as_py())
+        lengths = _lengths(row)
         tokens = np.insert(words[unpack(row["positions"][0].as_py())], np.cumsum(lengths), _END)
         self.bounds = bounds_of(lengths + 1)
         hashes = np.tile(tokens, (order, 1))
@@ -147,8 +164,7 @@ class _Block:
             hashes[longer] = mix(self.previous(hashes[longer - 1], _START + np.uint64(longer)) * GOLDEN + tokens)
         self.keys, grams = _distinct(hashes.ravel())
         self.grams = grams.reshape(order, -1)
-        flags = (column(row, name).flatten().to_numpy(zero_copy_only=False) for name in ("in_target", "in_background"))
-        self.counted = [np.repeat(flag, lengths + 1) for flag in flags]
+        self.counted = [np.repeat(_belonging(row, model), lengths + 1) for model in _MODELS]
 
     def previous(self, values: np.ndarray, at_start) -> np.ndarray:
         """For each token the value of the token before it, and ``at_start`` for the first of each text."""
@@ -178,10 +194,10 @@ class _Scorer:
         totals = np.concatenate([unpack(parcel).reshape(2, -1) for parcel in about_ngrams], axis=1)
         own, lengths = [block.own_counts(grams) for grams in block.grams], np.diff(block.bounds)
         result = {"doc_id": column(row, "doc_ids").flatten(), "n_tokens": lengths}
-        for name, total, counted, tokens in zip(("target_loss", "background_loss"), totals, block.counted, self.tokens):
+        for name, total, counted, tokens in zip(_MODELS, totals, block.counted, self.tokens):
             counts = [total[grams] - counted * in_own_text for grams, in_own_text in zip(block.grams, own)]
             chances = self._chances(block, counts, tokens - counted * np.repeat(lengths, lengths))
-            result[name] = sums(-np.log2(chances), block.bounds) / lengths
+            result[f"{name}_loss"] = sums(-np.log2(chances), block.bounds) / lengths
         return pa.table(result)
 
     def _chances(self, block: _Block, counts: list[np.ndarray], tokens: np.ndarray) -> np.ndarray:

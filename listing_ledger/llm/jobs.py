@@ -103,10 +103,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled good and harmless than like the whole corpus."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    wanted = labels.groupBy("doc_id").agg(F.bool_and((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("wanted"))
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return cross_entropy_difference(documents.join(wanted, "doc_id", "left"), in_target=F.col("wanted"))
+    wanted = read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    return cross_entropy_difference(read_corpus_table(spark, data_dir, "documents"), target=wanted)
 
 
 def quality_score(documents: DataFrame, labels: DataFrame) -> Column:

@@ -104,8 +104,9 @@ def test_cross_entropies_equal_brute_force(spark, monkeypatch, order, target_ids
     target, background = (losses_by_hand(texts, members, vocabulary, order) for members in (in_target, in_background))
     expected = [(d or 0, len(words) + 1, t, b, t - b) for (d, _), words, t, b in zip(rows, texts, target, background)]
 
-    doc_id = F.col("doc_id")
-    result = cross_entropy_difference(frame(spark, rows), doc_id.isin(list(target_ids)), doc_id != 5, order)
+    documents, doc_id = frame(spark, rows), F.col("doc_id")
+    listed = documents.where(doc_id.isin(list(target_ids))), documents.where(doc_id != 5)
+    result = cross_entropy_difference(documents, *listed, order)
     scores = sorted(map(tuple, result.fillna(0, "doc_id").collect()))
     assert np.allclose(np.array(scores, float), np.array(sorted(expected), float), rtol=1e-9, atol=1e-9)
     if order == 2:
@@ -115,7 +116,7 @@ def test_cross_entropies_equal_brute_force(spark, monkeypatch, order, target_ids
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words_is_scored(spark, rows):
-    result = cross_entropy_difference(frame(spark, rows), F.lit(True)).collect()
+    result = cross_entropy_difference(frame(spark, rows), frame(spark, rows)).collect()
     assert sorted((row.doc_id, row.n_tokens, row.score) for row in result) == [(doc_id, 1, 0) for doc_id, _ in rows]
 
 

@@ -174,7 +174,7 @@ class _Block:
 
     def own_counts(self, grams: np.ndarray) -> np.ndarray:
         """For each token, how often its n-gram occurs in its own text."""
-        codes = pa.array(owners(self.bounds) << 32 | grams).dictionary_encode().indices.to_numpy()
+        codes = _distinct(owners(self.bounds) << 32 | grams)[1]
         return np.bincount(codes).astype(np.int32)[codes]
 
 

@@ -16,6 +16,7 @@ from listing_ledger.llm.ragged import bounds_of, covered, owners, owners_at, sum
 from listing_ledger.llm.results import with_results
 from listing_ledger.llm.workspace import Workspace, stored
 from listing_ledger.operators.frames import spread
+from listing_ledger.operators.unions import union_by_name
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _OCCURRENCE = "doc_id bigint, rank double, digest bigint, start int, end int, is_unit boolean"
@@ -60,8 +61,9 @@ def remove_repeated_units(
             suspects = _word_ranges(samples.where(F.col("group_size") > 1), "starts")
             marked = texts.join(suspects, "doc_id").join(_word_ranges(repeats, "gone"), "doc_id", "left")
             passages = space.store(marked.mapInArrow(digests.of_passages, _OCCURRENCE))
-            repeats = repeats.unionByName(later_occurrences(passages, ["digest"], _ORDER))
-        removed = stored(_word_ranges(repeats, "words"))
+            removed = stored(_with_later_passages(repeats, passages, passage_words))
+        else:
+            removed = stored(_word_ranges(repeats, "words"))
 
     def cut(found: Column) -> dict[str, Column]:
         # Texts from which nothing is removed do not travel to Python.
@@ -134,6 +136,24 @@ def _word_ranges(occurrences: DataFrame, name: str) -> DataFrame:
     return occurrences.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
 
 
+def _with_later_passages(repeats: DataFrame, passages: DataFrame, span: int) -> DataFrame:
+    """The ranges of ``words`` that go from each document: its repeated units, and passages that occurred earlier.
+
+    A passage starts at almost every word of a repeat, too many to join back to their digests. Each digest is
+    reduced to its earliest place instead, and a document loses those of its passages that are no such place.
+    """
+    earliest = passages.groupBy("digest").agg(F.min(F.struct(*_ORDER)).alias("place"))
+    findings = union_by_name([
+        repeats.select("doc_id", F.struct("start", "end").alias("unit")),
+        passages.select("doc_id", F.col("start").alias("passage")),
+        earliest.select("place.doc_id", F.col("place.start").alias("earliest")),
+    ])
+    later = F.array_except(F.collect_list("passage"), F.collect_list("earliest"))
+    ranges = F.transform(later, lambda start: F.struct(start.alias("start"), (start + span).alias("end")))
+    removed = findings.groupBy("doc_id").agg(F.concat(F.collect_list("unit"), ranges).alias("words"))
+    return removed.where(F.size("words") > 0)
+
+
 def _marked_words(word_ranges: pa.Array, words: Words) -> np.ndarray:
     items, bounds = items_of(word_ranges)
     before = words.bounds[owners(bounds)]

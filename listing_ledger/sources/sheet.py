@@ -1,5 +1,7 @@
 """The control sheet as CSV, the form in which a spreadsheet hands it over."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,7 +10,11 @@ from listing_ledger.sources.crawl import SCHEMAS, read_table, table_path
 
 REQUIRED_COLUMNS = ("batch_id", "run_id", "url", "scrape")
 
-_MAX_RUNS = 2**20
+# A batch id reads as its run id followed by ten digits, which leaves room for run ids such as 20241201.
+_IDS_PER_RUN = 10**10
+_RUN_IDS = range(2**63 // _IDS_PER_RUN)
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 # RFC 4180, with every cell taken literally: "enable " must not turn into "enable".
 _CSV_OPTIONS = {
@@ -50,15 +56,18 @@ def read_sheet(spark: SparkSession, path: str, run_id: int | None = None) -> Dat
     # With a null marker that no cell holds, only an unquoted empty cell is null and "" stays empty.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0", mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
-    ids = {} if run_id is None else _batch_ids(run_id)
-    require_columns([*header, *ids])
+    require_columns(header if run_id is None else [*header, "run_id", "batch_id"])
     declared = StructType.fromDDL(SCHEMAS["watchlist"])
     as_laid_out = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return reader.schema(StructType(as_laid_out)).csv(path).withColumns(ids).to(declared)
-
-
-def _batch_ids(run_id: int) -> dict[str, Column]:
-    if not 0 <= run_id < _MAX_RUNS:
-        raise SheetError(f"to number its batches, a run id must lie between 0 and {_MAX_RUNS - 1}")
-    first_batch = run_id * (2**63 // _MAX_RUNS)
-    return {"run_id": F.lit(run_id), "batch_id": F.monotonically_increasing_id() + first_batch}
+    sheet = reader.schema(StructType(as_laid_out)).csv(path)
+    return sheet.withColumns({} if run_id is None else _batch_ids(sheet, run_id)).to(declared)
+
+
+def _batch_ids(sheet: DataFrame, run_id: int) -> dict[str, Column]:
+    """Number the rows without gaps, each partition after those before it. Only their sizes are collected."""
+    if run_id not in _RUN_IDS:
+        raise SheetError(f"to number its batches in 64 bits, a run id must lie between 0 and {_RUN_IDS[-1]}")
+    sizes = dict(sheet.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect())
+    before = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
+    place = F.lit(list(before))[F.spark_partition_id()] + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return {"run_id": F.lit(run_id), "batch_id": place + run_id * _IDS_PER_RUN}

@@ -38,6 +38,16 @@ def test_a_plain_sheet_gets_batch_ids_that_differ_between_runs_and_survive_filte
     assert_same_rows(first.where("scrape = 'enable'"), first.collect()[1:])
 
 
+def test_a_run_may_be_named_by_its_date_and_its_sheet_may_be_several_files(spark, tmp_path):
+    for rows in (3, 0, 1, 2):
+        (tmp_path / f"sheet{rows}.csv").write_text("url,scrape\n" + "u,enable\n" * rows)
+    batches = read_sheet(spark, str(tmp_path), run_id=20241201).select("run_id", "batch_id")
+    assert_same_rows(batches, [(20241201, 20241201_0000000000 + place) for place in range(6)])
+    assert read_sheet(spark, str(tmp_path / "sheet0.csv"), run_id=1).collect() == []
+    with pytest.raises(SheetError, match="64 bits"):
+        read_sheet(spark, str(tmp_path), run_id=10**9)
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark, tmp_path):
     sheet = spark.createDataFrame([(1, 1, "u")], "batch_id bigint, run_id bigint, url string")
     write_sheet(sheet, str(tmp_path / "csv"))

@@ -1,6 +1,7 @@
 """From links between near duplicates to the classes that they connect."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,17 @@ from listing_ledger.llm.batches import numbers
 from listing_ledger.operators.graphs import connected_components
 
 # This many links take a task about 100 MB.
-LINKS_PER_TASK = 1_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
-def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def component_roots(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """The smallest ``root`` that each ``node`` is connected to. Roots themselves get no row.
 
-    ``links`` is a table of ``node`` and ``target``. It is counted first: a graph that fits in one task is finished
-    in one step, and any other in distributed passes, with the same result.
+    ``links`` has the columns ``node`` and ``target``. Every task first turns the links it holds into stars, about
+    ``links_at_once`` at a time. Links that were found together lie together, so few distributed passes remain.
     """
     links = links.select("node", "target").where(F.col("node") != F.col("target"))
-    if links.count() > links_per_task:
-        return connected_components(links)
-    return links.coalesce(1).mapInArrow(_roots, "node bigint, root bigint")
+    return connected_components(links.mapInArrow(partial(_contract, links_at_once), "node bigint, target bigint"))
 
 
 def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -38,9 +37,20 @@ def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarra
     return roots
 
 
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = numbers(pa.Table.from_batches(batches), "node", "target")
-        nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
-        roots = nodes[least_connected(*np.split(numbered, 2), len(nodes))]
-        yield pa.record_batch({"node": nodes, "root": roots}).filter(pa.array(nodes != roots))
+def _contract(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= links_at_once:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Links that connect the same nodes, each straight to the least of its component."""
+    ends = numbers(pa.Table.from_batches(links), "node", "target")
+    nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
+    roots = nodes[least_connected(*np.split(numbered, 2), len(nodes))]
+    return pa.record_batch({"node": nodes, "target": roots}).filter(pa.array(nodes != roots))

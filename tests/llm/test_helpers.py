@@ -82,13 +82,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, settings
     assert all(np.bincount([row.task for row in result]).max() < 9_000 / 12 for result in (totals, counted))
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1_000])
-def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
+@pytest.mark.parametrize(("tasks", "links_at_once"), [(1, 1_000), (3, 10)])
+def test_components_do_not_depend_on_which_links_lie_together(spark, settings, tasks, links_at_once):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng = random.Random(16)
     links = [(rng.randrange(-60, 60), rng.randrange(-60, 60)) for _ in range(90)]
-    roots = component_roots(spark.createDataFrame(links, "node bigint, target bigint"), links_per_task)
+    table = spark.createDataFrame(links, "node bigint, target bigint").repartition(tasks)
     expected = [(node, root) for node, root in least_reachable(range(-60, 60), links).items() if node != root]
-    assert sorted(map(tuple, roots.collect())) == expected
+    assert sorted(map(tuple, component_roots(table, links_at_once).collect())) == expected
 
 
 def test_a_workspace_stores_buckets_in_the_shared_folder_and_leaves_nothing_behind(spark):

@@ -11,7 +11,7 @@ from listing_ledger.functions.urls import (
     resolve_url,
 )
 from listing_ledger.operators.frames import checkpointed, spread, stored
-from listing_ledger.operators.joins import IdSet, SaltedJoin, lookup
+from listing_ledger.operators.joins import IdSet, SaltedJoin
 from listing_ledger.operators.pages import LAYOUT, Layout, extract, hrefs
 from listing_ledger.operators.ranking import last_per_group
 
@@ -86,11 +86,13 @@ def batch_links(batches: DataFrame, developer_pages: DataFrame, layout: Layout =
 def follow_links(links: DataFrame, app_pages: DataFrame) -> DataFrame:
     """Add to each of :func:`batch_links` the ``fetch_id`` and ``app_name`` of the page it leads to.
 
-    A link without a stored page gets the ``reason`` ``missing_page``. No html is read.
+    A link without a stored page gets the ``reason`` ``missing_page``. No html is read, and the links to an app
+    that every developer's page promotes are dealt out among the tasks.
     """
-    pages = last_per_group(linked_fetches(app_pages), ["run_id", "link"], FETCH_ORDER).drop("fetched_at")
+    links, target = checkpointed(links), ["run_id", "link"]
+    pages = last_per_group(linked_fetches(app_pages), target, FETCH_ORDER).drop("fetched_at")
     reason = F.coalesce("reason", F.when(F.isnull("fetch_id"), "missing_page"))
-    return lookup(links, pages, ["run_id", "link"]).withColumn("reason", reason)
+    return SaltedJoin(links, target).join(links, pages, "left").withColumn("reason", reason)
 
 
 def linked_fetches(app_pages: DataFrame) -> DataFrame:

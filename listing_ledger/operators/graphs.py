@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_ledger.operators.frames import checkpointed, checkpointed_with, stored, stored_with
-from listing_ledger.operators.joins import lookup
+from listing_ledger.operators.joins import SaltedJoin, lookup
 from listing_ledger.sources.folders import scratch_folder
 
 EDGES_PER_SLICE = 100_000
@@ -46,18 +46,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of each node's component, as ``node`` and ``root``. Roots themselves get no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
+    Beyond" (2014), whose number of passes grows with the logarithm of a chain's length. The steps gather a
+    component's links at its root, so every pass counts the links of each node and salts the joins of the hubs.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("node", "target").alias("high"), F.least("node", "target").alias("low"))
     links, totals = stored_with(links.where(high != low).distinct(), moved=F.count("*"))
     while totals["moved"]:
+        by_end = SaltedJoin(links.select(F.explode(F.array(high, low)).alias("end")), ["end"])
         # Large star: a link's lower end moves on to that node's own least neighbour.
-        lowered = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), ["low"]).select(
+        lowered = by_end.join(links.select(high, low, low.alias("end")), _least_neighbours(links), "left").select(
             high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
         )
         # Small star: a node keeps the link to its least neighbour, and hands that neighbour its other links.
-        starred = lookup(lowered, _least_neighbours(lowered), ["high"]).select(
+        starred = by_end.join(lowered.withColumn("end", high), _least_neighbours(lowered), "left").select(
             F.when(low == least, high).otherwise(low).alias("high"),
             least.alias("low"),
             (F.col("moved") | (low != least)).alias("moved"),
@@ -130,7 +132,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    return links.groupBy(F.col("high").alias("end")).agg(F.min("low").alias("least"))
 
 
 @contextmanager

@@ -2,13 +2,15 @@
 
 import pytest
 
+from listing_ledger.operators.graphs import connected_components
 from listing_ledger.operators.joins import IdSet
 from listing_ledger.plans.catalog import JOBS
 from listing_ledger.plans.sql import SqlLibrary
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import crawl_of, fragments_of
 from tests.support.listing import PAGE
-from tests.support.tables import assert_matches_sql, write_tables
+from tests.support.plans import plan_of, watching_computed_frames
+from tests.support.tables import assert_matches_sql, assert_same_rows, write_tables
 
 SQL = SqlLibrary()
 FRAGMENT_JOBS = ["download_history", "changelog_revisions", "drop_repeated_visits", "stream_crawl_sessions"]
@@ -50,3 +52,14 @@ def test_fragment_job(spark, lopsided_dir, name):
 def test_history_from_pages(spark, lopsided_dir, tmp_path, table):
     accepted = write_tables(tmp_path, **fragments_of(crawl_of(lopsided_dir).accepted))
     assert_matches_sql(JOBS[f"{table}_from_pages"](spark, lopsided_dir), accepted, SQL.statement(table))
+
+
+def test_the_links_of_a_hub_are_dealt_into_shares(spark):
+    """The greatest node is the hub at first, and the root once it has taken over the links."""
+    edges = spark.range(300).selectExpr("300L AS node", "id AS target").union(spark.sql("SELECT 400L, 401L"))
+    plans = []
+    with watching_computed_frames(lambda frame: plans.append(plan_of(frame))):
+        roots = connected_components(edges)
+    assert_same_rows(roots, [*((node, 0) for node in range(1, 301)), (401, 400)])
+    join_keys = [line for plan in plans for line in plan.splitlines() if line.startswith("Left keys")]
+    assert join_keys and all("_share" in keys for keys in join_keys)

@@ -30,7 +30,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of three or more lines that occurred earlier."""
+    """Delete the lines that occurred earlier. Those both very short and rare go only within a repeated run."""
     return _rewritten(docs, remove_repeated_lines, "removed_lines")
 
 

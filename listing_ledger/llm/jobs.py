@@ -38,7 +38,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier, and which lines those were."""
+    """Each document without the lines and runs of lines that occurred earlier, and which lines those were."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select(
         "doc_id",

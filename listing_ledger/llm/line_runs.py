@@ -1,4 +1,4 @@
-"""Removing runs of lines that occurred earlier, found by winnowing.
+"""Removing lines that occurred earlier: long runs are found by winnowing, and shorter repeats line by line.
 
 See Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 Everything here is a built-in Spark function.
@@ -11,17 +11,23 @@ from listing_ledger.llm.groups import id_and_text, later_occurrences, one_per_id
 from listing_ledger.llm.results import with_results
 from listing_ledger.llm.workspace import Workspace, stored
 from listing_ledger.operators.frames import spread, with_computed
+from listing_ledger.operators.unions import union_by_name
 
 _PADDING = " \t\r\f\v"
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts earlier, in any document.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2, short_below: int = 10, rare_below: int = 5
+) -> DataFrame:
+    """Delete every line, and every run of at least ``min_lines`` lines, that also occurs earlier in any document.
+
+    A line that has fewer than ``short_below`` bytes and also fewer than ``rare_below`` occurrences in all repeats by
+    chance, so it goes only as part of such a run. With either set to 0, no repeated line stays.
 
     Each ``gram_lines`` consecutive lines are hashed, and the least hash within every ``min_lines`` lines is a
     fingerprint, so two equal runs are certain to share one. Positions with the same fingerprint are extended up
     and down until they span ``min_lines``. Those that still match an earlier position go, and as they overlap, a
-    longer run goes whole. Runs are judged on the input, by 64-bit hashes of their lines.
+    longer run goes whole. Lines and runs are judged on the input, by 64-bit hashes of the lines.
 
     Lines are compared without the white space around them. Blank lines are skipped in comparing, and go only
     from inside a run.
@@ -34,10 +40,13 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram_lines:
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
     documents = one_per_id(documents, "doc_id", "text")
+    texts = spread(id_and_text(documents))
     with Workspace() as space:
-        prints = space.store(fingerprints(spread(id_and_text(documents)), min_lines, gram_lines))
+        prints = space.store(fingerprints(texts, min_lines, gram_lines))
         matched = with_group_totals(prints, ["fingerprint"], ["doc_id", "position"]).where(F.col("group_size") > 1)
-        repeats = later_occurrences(space.store(_extended(matched, min_lines)), ["run"], ["doc_id", "first"])
+        runs = later_occurrences(space.store(_extended(matched, min_lines)), ["run"], ["doc_id", "first"])
+        singles = _later_lines(space.store(_hashed_lines(texts)), short_below, rare_below)
+        repeats = union_by_name([runs.drop("run"), singles])
         lines = F.flatten(F.collect_list(F.sequence("first", "last")))
         removed = stored(repeats.groupBy("doc_id").agg(F.sort_array(F.array_distinct(lines)).alias("lines")))
     return with_results(documents, removed, _without_lines)
@@ -83,6 +92,25 @@ def _extended(matched: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The ``number``, ``hash`` and ``length`` in bytes of each line that is not blank."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    trimmed = F.btrim("line", F.lit(_PADDING))
+    return lines.where(trimmed != "").select(
+        "doc_id", "number", F.xxhash64(trimmed).alias("hash"), F.octet_length(trimmed).alias("length")
+    )
+
+
+def _later_lines(lines: DataFrame, short_below: int, rare_below: int) -> DataFrame:
+    """The lines that occurred earlier and are not both short and rare, each as its own ``first`` and ``last``."""
+    order, size = ["doc_id", "number"], F.col("group_size")
+    place = F.struct(*order)
+    counted = with_group_totals(lines, ["hash"], order, earliest=(F.min, place), n_bytes=(F.max, "length"))
+    by_chance = (F.col("n_bytes") < short_below) & (size < rare_below)
+    later = counted.where((size > 1) & ~by_chance).where(place > F.col("earliest"))
+    return later.select("doc_id", F.col("number").alias("first"), F.col("number").alias("last"))
+
+
 def _starts(items: Column, span: int) -> Column:
     return F.sequence(F.lit(0), F.size(items) - span)
 

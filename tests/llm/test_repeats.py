@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ def pasted_passages(rng: random.Random) -> list[str]:
     ]
 
 
+# Where every line counts as short and rare, only runs go, so single lines cannot hide a run that was missed.
+@pytest.mark.parametrize(("short_below", "rare_below"), [(10, 5), (10**6, 10**6)])
 @pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (5, 2), (1, 1)])
-def test_line_runs_equal_brute_force(spark, min_lines, gram_lines):
+def test_line_runs_equal_brute_force(spark, min_lines, gram_lines, short_below, rare_below):
     rng = random.Random(min_lines)
     choices = ["one", "two", " two\r", "three", "four", ""]
     rows = with_odd_rows(["\n".join(rng.choices(choices, k=rng.randrange(1, 25))) for _ in range(40)])
@@ -52,7 +55,14 @@ def test_line_runs_equal_brute_force(spark, min_lines, gram_lines):
             expected[doc_id].update(range(run[0], run[-1] + 1) if content in seen else ())
             seen.add(content)
 
-    result = remove_repeated_lines(frame(spark, rows), min_lines, gram_lines).collect()
+    contents = {(doc_id, n): lines[doc_id][n].encode().strip() for doc_id in filled for n in filled[doc_id]}
+    counts = Counter(contents.values())
+    for (doc_id, n), content in contents.items():
+        if content in seen and (len(content) >= short_below or counts[content] >= rare_below):
+            expected[doc_id].add(n)
+        seen.add(content)
+
+    result = remove_repeated_lines(frame(spark, rows), min_lines, gram_lines, short_below, rare_below).collect()
     assert sorted((r.doc_id, r.removed_lines) for r in result) == [(d, sorted(gone)) for d, gone in expected.items()]
     for row in result:
         staying = [line for n, line in enumerate(lines[row.doc_id]) if n not in expected[row.doc_id]]
@@ -60,6 +70,21 @@ def test_line_runs_equal_brute_force(spark, min_lines, gram_lines):
         assert (row.n_lines, row.lines, row["odd.name"]) == (len(lines[row.doc_id]), "extra", "extra")
 
 
+def test_repeats_of_one_or_two_lines_go_from_documents_of_any_length(spark):
+    # These lines are made up for the test.
+    one, two = "Subscribe to our newsletter", "All rights reserved"
+    texts = [one, f"a\n{one}\n{two}\nb", f"c\n{one}\n{two}\nd", f" {two}\r\ne", one, "said just twice\nsaid just twice"]
+    result = remove_repeated_lines(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [one, f"a\n{two}\nb", "c\nd", "e", "", "said just twice"]
+    assert [row.removed_lines for row in result] == [[], [1], [1, 2], [0], [0], [1]]
+
+
+def test_a_repeated_line_stays_only_if_it_is_short_and_rare_and_in_no_run(spark):
+    copies = {"x" * 9: 4, "y": 5, "z" * 10: 2, "é" * 5: 2, "a\nb\n\nc": 2}
+    result = remove_repeated_lines(frame(spark, list(enumerate(Counter(copies).elements())))).collect()
+    assert Counter(row.text for row in result if row.text) == dict.fromkeys(copies, 1) | {"x" * 9: 4}
+
+
 def test_winnowing_keeps_few_fingerprints_but_one_in_every_window(spark):
     text = "\n".join(f"line {number}" for number in range(1_000))
     positions = sorted(row.position for row in fingerprints(id_and_text(frame(spark, [(1, text)])), 10, 2).collect())

@@ -34,8 +34,8 @@ def remove_repeated_units(
     """Keep the earliest occurrence of every line (or ``"paragraph"``) and long passage, and remove the others.
 
     Units are compared in lower case and without regard to the white space around their words, by 64-bit digests.
-    Those whose words have fewer than ``min_unit_bytes``, such as headings, repeat by chance and stay. Earliest means
-    the least numeric ``rank`` (null last), then the least ``doc_id``, then the least offset.
+    Those that have fewer than ``min_unit_bytes`` with one space between their words, such as headings, stay. Earliest
+    means the least numeric ``rank`` (null last), then the least ``doc_id``, then the least offset.
 
     Text that is pasted into the middle of a line is no line of its own, so every ``passage_words`` consecutive
     words are a unit as well, unless all of them already go as lines. ``None`` compares whole lines only. Passages
@@ -109,8 +109,10 @@ class _Digests:
         next_words = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         after_feeds, feeds = np.unique(next_words, return_counts=True)
         bounds = np.union1d(words.bounds, after_feeds[feeds >= self.line_feeds])
-        long = sums(words.ends - words.starts, bounds) >= self.min_unit_bytes
-        return bounds[:-1][long], np.diff(bounds)[long]
+        lengths = np.diff(bounds)
+        spaces = lengths - 1
+        long = sums(words.ends - words.starts, bounds) + spaces >= self.min_unit_bytes
+        return bounds[:-1][long], lengths[long]
 
 
 def _normalised(batch: pa.RecordBatch) -> Words:

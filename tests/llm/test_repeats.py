@@ -103,7 +103,7 @@ def test_repeated_units_equal_brute_force(spark, unit, separator, passage_words)
         words[doc_id], gone[doc_id] = [], set()
         for part in re.split(separator.encode(), lower(text).encode()):
             content = tuple(part.split())
-            if content in seen and sum(map(len, content)) >= 30:
+            if content in seen and len(b" ".join(content)) >= 30:
                 gone[doc_id].update(range(len(words[doc_id]), len(words[doc_id]) + len(content)))
             seen.add(content)
             words[doc_id] += content
@@ -122,6 +122,17 @@ def test_repeated_units_equal_brute_force(spark, unit, separator, passage_words)
         assert (row.text is None, row.start, row.words) == (by_id(rows)[row.doc_id] is None, "extra", "extra")
 
 
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+def test_the_size_of_a_unit_counts_one_space_between_its_words(spark, unit):
+    # These lines are made up for the test. They have 31, 30 and 29 bytes.
+    above = "Released under the MIT License."
+    at, below = "a b c d e f g h i j k l m n é", "a b c d e f g h i j k l m n o"
+    padded = f"  {below}\r".replace(" ", " \t")
+    rows = list(enumerate([above, at, below, above, at, below, padded]))
+    result = remove_repeated_units(frame(spark, rows), unit).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [above, at, below, "", "", below, padded]
+
+
 def test_the_best_ranked_occurrence_stays_and_the_layout_around_a_cut_is_kept(spark):
     line = "this very line is shared by four of the documents"
     rows = [(1, f"é\n  {line}\n    next"), (2, f"{line}\nend"), (3, f"top\n{line}"), (4, f"a\n\n{line}\nb")]

@@ -30,6 +30,10 @@ class SaltedJoin:
     almost nothing, and a narrow row may be unnested into hundreds after the join. This counts the keys of
     ``rows`` once, deals out the rows of every key that would overfill a task, and gives each share its own copy
     of the match. Rows that were counted already can come as their counts, in the column ``weight``.
+
+    Every task joins exactly one partition, since it keeps the sort buffers of all that it joins until it ends. A small
+    join has one partition per core. A larger one grows to the session's number of shuffle partitions, and beyond that
+    by one for every ``rows_per_task``.
     """
 
     # A key that is not among this many commonest holds less than a thousandth of the rows.
@@ -42,9 +46,12 @@ class SaltedJoin:
         counts = hashed.rollup("key").agg(F.sum("weight").alias("count"))
         commonest = dict(counts.orderBy(F.desc("count")).limit(self.MAX_HOT_KEYS + 1).collect())
         total = commonest.pop(None, 0)
-        self.tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // rows_per_task)
+        spark = rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, total // rows_per_task)
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = max(tasks, min(usual, self.SHARES_PER_TASK * total // rows_per_task))
         # Shares are much smaller than a task, so that hashing spreads them evenly.
-        loads = {key: count * self.tasks / total for key, count in commonest.items()}
+        loads = {key: count * tasks / total for key, count in commonest.items()}
         self.hot_shares = {key: math.ceil(self.SHARES_PER_TASK * load) for key, load in loads.items() if load > 1}
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -58,8 +65,12 @@ class SaltedJoin:
             in_order = rows.sortWithinPartitions(*map(quoted, rows.columns))
             rows = in_order.withColumn("_share", F.pmod(F.hash(F.monotonically_increasing_id()), shares))
             table = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        # Spark raises the number of partitions to the session's default, which a small join does not need.
-        return rows.repartition(self.tasks, *on).join(table, on, how).drop("_share").coalesce(self.tasks)
+        # Spark raises a shuffle that leads straight into a join to the session's number of partitions, which a small
+        # join does not need. With a key renamed in between, it leaves the number as it is.
+        first, *others = on
+        dealt = (side.repartition(self.partitions, *on) for side in (rows, table))
+        rows, table = (side.withColumnRenamed(first, "_key") for side in dealt)
+        return rows.join(table, ["_key", *others], how).withColumnRenamed("_key", first).drop("_share")
 
 
 class IdSet:

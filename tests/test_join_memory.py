@@ -11,6 +11,7 @@ from tests.support.tables import assert_same_rows
 JOINING_JOBS = [
     "changelog_revisions",
     "crawl_coverage",
+    "audit_damaged_pages",
 ]
 
 

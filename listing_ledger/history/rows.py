@@ -58,12 +58,12 @@ def download_rows_from_fragments(
     Summaries and attributes are first gathered per visit. The entries are then read a second time and shuffled by
     their page, so the entries of a hot app or batch are spread as evenly as any others.
     """
-    attributes = attribute_rows(tiles, cells).withColumn("key", _column_of(F.col("key")))
-    columns = find_columns(attributes)
+    attributes = stored(visit_attributes(attribute_rows(tiles, cells).withColumn("key", _column_of(F.col("key")))))
+    columns = find_columns(attributes.select(F.explode("attributes")))
     visit = [*VISIT, "app_name"]
     visits = stored(visit_highlights(with_date(entries, options.read_date)))
     context = _with_summaries(visits.select(visit).distinct(), visits, options)
-    context = lookup(context, widen(visit_attributes(attributes), columns), VISIT)
+    context = lookup(context, widen(attributes, columns), VISIT)
     rows = entries.select(*PLACE_COLUMNS, "date_text", "status_text", "description", "change_type")
     return _download_columns(SaltedJoin(visits, visit, weight="rows").join(rows, context, "left"), columns, options)
 

@@ -5,8 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_ledger.functions.arrays import let
 from listing_ledger.functions.attributes import attribute_column, star_pairs, tile_key, tile_value
-from listing_ledger.operators.ranking import last_per_group
 
 VISIT = ("batch_id", "page_seq")
 
@@ -43,10 +43,14 @@ def with_column_keys(rows: DataFrame, reserved: Collection[str]) -> DataFrame:
 
 
 def visit_attributes(rows: DataFrame, visit: Sequence[str] = VISIT) -> DataFrame:
-    """One row per visit with the map ``attributes``. Repeats are dropped before anything is collected."""
-    winners = last_per_group(rows, [*visit, "key"], ["precedence"])
-    entries = F.collect_list(F.when(F.isnotnull("key"), F.struct("key", "value")))
-    return winners.groupBy(*visit).agg(F.map_from_entries(entries).alias("attributes"))
+    """One row per visit with the map ``attributes``, in one shuffle. Repeats are dropped as they are collected."""
+
+    def last_of_each_key(ordered: Column) -> Column:
+        last = F.filter(ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
+        return let(last, lambda winners: F.map_from_arrays(winners["key"], winners["value"]))
+
+    entries = F.collect_set(F.when(F.isnotnull("key"), F.struct("key", "precedence", "value")))
+    return rows.groupBy(*visit).agg(let(F.sort_array(entries), last_of_each_key).alias("attributes"))
 
 
 def find_columns(rows: DataFrame) -> list[str]:

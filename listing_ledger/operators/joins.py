@@ -93,3 +93,37 @@ class IdSet:
         if self.is_small:
             return nearby.join(F.broadcast(self.ids), self.column, "left_semi")
         return lookup(nearby, self.ids.distinct(), [self.column], "left_semi")
+
+
+class KeySet:
+    """Distinct keys of any columns, in a frame that is cheap to read again, for dividing the rows of large tables.
+
+    The rows are not shuffled if the keys are small enough to broadcast, and otherwise once.
+    """
+
+    MAX_BROADCAST_BYTES = 32 << 20
+    # What a broadcast key takes besides its values.
+    _OVERHEAD_BYTES = 64
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        size = F.octet_length(F.concat_ws("", *map(quoted, keys.columns))) + self._OVERHEAD_BYTES
+        self.is_small = keys.agg(F.zeroifnull(F.sum(size))).first()[0] <= self.MAX_BROADCAST_BYTES
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return self._filter(rows, matching=True)
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """All other rows, those with a null in their key included."""
+        return self._filter(rows, matching=False)
+
+    def _filter(self, rows: DataFrame, matching: bool) -> DataFrame:
+        on = self.keys.columns
+        if self.is_small:
+            kept = rows.join(F.broadcast(self.keys), on, "left_semi" if matching else "left_anti")
+        else:
+            # Spark would move a semi or anti join ahead of the dealing, and so shuffle the rows twice.
+            marked = SaltedJoin(rows, on).join(rows, self.keys.withColumn("is listed", F.lit(True)), "left")
+            kept = marked.where(F.isnotnull("is listed") if matching else F.isnull("is listed"))
+        return kept.select(*map(quoted, rows.columns))

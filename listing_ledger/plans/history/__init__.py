@@ -199,8 +199,12 @@ def expire_history(
 
 def _fragment_outputs(spark: SparkSession, data_dir: str, options: LoadOptions) -> tuple[DataFrame, ...]:
     fragments = (read_table(spark, data_dir, name) for name in ("changelog_entries", "info_tiles", "star_cells"))
-    charts = PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options)
-    return download_rows_from_fragments(*fragments, options), charts.rating_rows(), charts.rejects()
+    loads = (
+        lambda: download_rows_from_fragments(*fragments, options),
+        lambda: PayloadLoad(spread(read_table(spark, data_dir, "rating_payloads")), options),
+    )
+    downloads, charts = concurrently(spark, lambda load: load(), loads)
+    return downloads, charts.rating_rows(), charts.rejects()
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,9 +72,12 @@ class Table:
         # Snapshots may be partitioned, each in its own way.
         loads = [part for part in parts if part.startswith("load")]
         groups = filter(None, [*([part] for part in parts if part.startswith("snapshot")), loads])
-        frames = [reader.parquet(*((self.folder / part).path for part in group)) for group in groups]
-        own_part = F.regexp_extract("_metadata.file_path", r".*/((?:load|snapshot)=[^/]+)/", 1)
-        return union_by_name([rows.withColumn(origin, own_part) if origin else rows for rows in frames])
+
+        def read_group(group: list[str]) -> DataFrame:
+            rows = reader.parquet(*((self.folder / part).path for part in group))
+            return rows.withColumn(origin, _own_part(group)) if origin else rows
+
+        return union_by_name([read_group(group) for group in groups])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add a load and return its rows as stored. Appending under a ``load_id`` again adds nothing."""
@@ -214,6 +217,13 @@ class KeyedTable(Table):
         return dict(sorted(((part, (self.folder / part).size()) for part in self.parts()), key=lambda item: item[1]))
 
 
+def _own_part(group: Sequence[str]) -> Column:
+    """The part that a row lies in. Only loads are read several at a time, and they have no folders within."""
+    if len(group) == 1:
+        return F.lit(group[0])
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
 def _next_name(kind: str, parts: list[str]) -> str:
     numbers = (int(match[2]) for match in map(_PART.fullmatch, parts) if match[1] == kind)
     return f"{kind}={max(numbers, default=0) + 1:08d}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.counting import position_counts
-from listing_ledger.operators.joins import SaltedJoin, lookup
+from listing_ledger.operators.joins import KeySet, lookup
 from listing_ledger.sources.tables import Table
 
 # The column for the part of a table that a row lies in. No attribute's key holds a space.
@@ -46,8 +46,7 @@ def replace_rows(table: Table, parts: Sequence[str], keys: DataFrame, new_rows:
     """In one step, take out of some parts the rows that match one of the distinct ``keys``, and add any new rows."""
     rows = new_rows
     if parts:
-        held = table.read(parts=parts, origin=ORIGIN)
-        staying = SaltedJoin(held, keys.columns).join(held, keys, "left_anti").to(held.drop(ORIGIN).schema)
+        staying = KeySet(keys).omit(table.read(parts=parts, origin=ORIGIN)).drop(ORIGIN)
         rows = staying if new_rows is None else staying.unionByName(new_rows, allowMissingColumns=True)
     table.replace(rows, parts, partition_by=["entry_year"] if "entry_year" in rows.columns else [])
 

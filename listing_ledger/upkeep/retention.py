@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listing_ledger.functions.dates import timestamp_literal
 from listing_ledger.operators.changelog import APP_IN_BATCH
 from listing_ledger.operators.frames import stored
-from listing_ledger.operators.joins import SaltedJoin
+from listing_ledger.operators.joins import KeySet
 from listing_ledger.operators.unions import count_side_by_side
 from listing_ledger.sources.tables import Table
 from listing_ledger.upkeep.cleaning import ORIGIN, replace_rows
@@ -41,10 +41,11 @@ def expire_snapshots(history: Table, archive: Table, times: DataFrame, cutoff: d
     last = quarters.agg(F.max(F.struct("time", "batch_id"))["batch_id"].alias("batch_id"))
     expired = stored(old.join(last, list(APP_IN_BATCH), "left_anti").select(place))
     if parts := [row[ORIGIN] for row in expired.select(ORIGIN).distinct().collect()]:
-        unsaved = expired.join(archive.read(f"`{ORIGIN}` string, {_SNAPSHOT}").distinct(), place, "left_anti")
-        rows = history.read(parts=parts, origin=ORIGIN)
-        archive.append(SaltedJoin(rows, place).join(rows, unsaved, "left_semi").to(rows.schema))
-        replace_rows(history, parts, expired)
+        snapshots = expired.select(*APP_IN_BATCH).distinct()
+        saved = stored(archive.read(f"`{ORIGIN}` string, {_SNAPSHOT}").where(F.col(ORIGIN).isin(parts)).distinct())
+        leaving = KeySet(snapshots).pick(history.read(parts=parts, origin=ORIGIN))
+        archive.append(KeySet(saved).omit(leaving))
+        replace_rows(history, parts, snapshots)
     history.free_space()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listing_ledger.operators import attributes, graphs, joins, sequences
 from listing_ledger.operators.counting import position_counts
 from listing_ledger.operators.frames import spread
+from tests.support.plans import steps_of
 from tests.support.tables import assert_same_rows
 
 START = datetime(2024, 1, 1)
@@ -61,6 +62,18 @@ def test_a_salted_join_deals_rows_out_alike_in_whatever_order_a_retry_reads_them
     assert forwards == backwards and len(set(forwards.values())) > 1
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(0, 1), (1_000, 0)])
+def test_a_key_set_divides_rows_exactly_in_one_shuffle_at_most(spark, settings, monkeypatch, limit, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins.KeySet, "MAX_BROADCAST_BYTES", limit)
+    keys = joins.KeySet(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "batch bigint, app string"))
+    listed, others = [("x", 1, "a")] * 20, [("y", 1, "b"), ("y", 1, "b"), ("z", 3, None), (None, None, "a")]
+    rows = spark.createDataFrame(listed + others, "`v1.note` string, batch bigint, app string")
+    for found, expected in ((keys.pick(rows), listed), (keys.omit(rows), others)):
+        assert sum(step == "Exchange" and "note#" in details for step, details in steps_of(found)) == shuffles
+        assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("limit", [0, 100])
 def test_an_id_set_is_exact_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins.IdSet, "MAX_BROADCAST", limit)

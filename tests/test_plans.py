@@ -89,6 +89,13 @@ def test_the_download_history_reads_the_entries_twice(spark, awkward_dir, nothin
     assert sum(step == "Scan" and "changelog_entries.parquet" in details for step, details in steps) == 2
 
 
+def test_an_expiry_reads_tiles_once_and_moves_stored_rows_without_a_shuffle(spark, awkward_dir):
+    steps = all_steps(lambda: JOBS["expire_history"](spark, awkward_dir))
+    assert not [step for step, details in steps if step == "Exchange" and re.search("rating_status#|update#", details)]
+    assert not [step for step, details in steps if "file_path" in details]
+    assert sum(step == "Scan" and "info_tiles.parquet" in details for step, details in steps) == 1
+
+
 def test_each_level_of_a_search_writes_only_its_own_nodes(spark, nothing_is_broadcast, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 2)
     edges = spark.createDataFrame([*((0, n) for n in range(1, 8)), (7, 8), (8, 0), (8, 9)], "node int, target int")

@@ -155,3 +155,14 @@ def test_upserts_that_outweigh_a_table_are_merged_into_it(spark, folder):
     for start, end in [(0, 20_000), (10_000, 25_000), (20_000, 35_000), (0, 1)]:
         table.upsert(spark.range(start, end).withColumn("value", F.col("id")))
     assert len(table.parts()) == 1 and table.current().count() == 35_000
+
+
+def test_rows_know_their_part_among_loads_and_partitioned_snapshots(spark, folder):
+    table = Table(folder / "load=elsewhere")
+    first, second, third = (spark.createDataFrame([(n, 2024)], "id bigint, year int") for n in range(3))
+    table.replace(first, partition_by=["year"])
+    table.append(second, "v1.0")
+    table.append(third, "late-one")
+    expected = [(0, "snapshot=00000001"), (1, "load=00000001-v1.0"), (2, "load=00000002-late-one")]
+    assert_same_rows(table.read("id bigint", origin="part").select("id", "part"), expected)
+    assert_same_rows(table.read(parts=[expected[1][1]], origin="part").select("id", "part"), expected[1:2])

@@ -12,6 +12,7 @@ JOINING_JOBS = [
     "changelog_revisions",
     "crawl_coverage",
     "audit_damaged_pages",
+    "download_history_from_pages",
 ]
 
 

@@ -13,6 +13,7 @@ JOINING_JOBS = [
     "crawl_coverage",
     "audit_damaged_pages",
     "download_history_from_pages",
+    "repair_history",
     "scrape_to_history",
 ]
 

@@ -107,4 +107,4 @@ def visited_pages(visits: DataFrame, fetches: DataFrame, *columns: str) -> DataF
     The html is shuffled once at most: to pick the fetches if they are many, or else to give every core a share.
     """
     wanted, pages = IdSet(visits, "fetch_id"), fetches.select("fetch_id", *columns, "html")
-    return wanted.pick(spread(pages) if wanted.is_small else pages)
+    return wanted.pick(spread(pages, "fetch_id") if wanted.is_small else pages)

@@ -37,3 +37,9 @@ def test_a_salted_join_gives_each_task_one_partition_and_grows_with_its_rows(spa
 def test_joined_partitions_are_not_merged_into_fewer_tasks(spark, awkward_dir, name):
     steps = {step for step, _ in all_steps(lambda: JOBS[name](spark, awkward_dir))}
     assert "SortMergeJoin" in steps and "Coalesce" not in steps
+
+
+def test_developer_pages_are_dealt_out_by_their_id_which_needs_no_sort(spark, awkward_dir):
+    steps = all_steps(lambda: JOBS["crawl_coverage"](spark, awkward_dir))
+    shuffles = [details for step, details in steps if step == "Exchange" and "html#" in details]
+    assert shuffles and all("hashpartitioning(fetch_id#" in details for details in shuffles)

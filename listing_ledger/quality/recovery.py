@@ -72,10 +72,8 @@ def audit_salvage(damaged: DataFrame, app_pages: DataFrame, layout: Layout = LAY
     """
     wanted = lookup(app_pages.select(*PAGE, *FETCH_ORDER), damaged.select(*PAGE).distinct(), PAGE, "left_semi")
     copies = stored(last_per_group(wanted, PAGE, FETCH_ORDER))
-    key = F.coalesce(parse_day(F.col("key")).cast("string"), "key")
-    values = F.collect_set(F.xxhash64("section", key, "value"))
-    known = salvage(visited_pages(copies, app_pages), layout).groupBy("fetch_id").agg(values.alias("known"))
-    saved = salvage(spread(damaged.select("fetch_id", "html")), layout).groupBy("fetch_id").agg(values.alias("saved"))
+    known = _value_hashes(salvage(visited_pages(copies, app_pages), layout), "known")
+    saved = _value_hashes(salvage(spread(damaged.select("fetch_id", "html"), "fetch_id"), layout), "saved")
 
     fetches = damaged.select("fetch_id", *PAGE)
     with_copy = SaltedJoin(fetches, PAGE).join(fetches, copies.join(known, "fetch_id").select(*PAGE, "known"), "left")
@@ -86,6 +84,13 @@ def audit_salvage(damaged: DataFrame, app_pages: DataFrame, layout: Layout = LAY
     )
 
 
+def _value_hashes(salvaged: DataFrame, name: str) -> DataFrame:
+    """Each fetch's distinct values as hashes. Collecting sorts all rows of a task, so the texts are dropped first."""
+    key = F.coalesce(parse_day(F.col("key")).cast("string"), "key")
+    hashes = salvaged.select("fetch_id", F.xxhash64("section", key, "value").alias("hash"))
+    return hashes.groupBy("fetch_id").agg(F.collect_set("hash").alias(name))
+
+
 def _untangling_parser(layout: Layout) -> Callable[[str | None], Element]:
     """A parser in whose trees no element that holds a value contains another, as one left unclosed would."""
     entry_parts = layout.entry_date, layout.entry_type, layout.entry_description

@@ -43,3 +43,10 @@ def test_developer_pages_are_dealt_out_by_their_id_which_needs_no_sort(spark, aw
     steps = all_steps(lambda: JOBS["crawl_coverage"](spark, awkward_dir))
     shuffles = [details for step, details in steps if step == "Exchange" and "html#" in details]
     assert shuffles and all("hashpartitioning(fetch_id#" in details for details in shuffles)
+
+
+def test_an_audit_buffers_neither_pages_nor_their_texts(spark, awkward_dir):
+    steps = all_steps(lambda: JOBS["audit_damaged_pages"](spark, awkward_dir))
+    collecting = [details for _, details in steps if "partial_collect_set" in details]
+    assert len(collecting) == 2 and not any("value#" in details for details in collecting)
+    assert not any("RoundRobinPartitioning" in details for _, details in steps)

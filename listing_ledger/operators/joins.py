@@ -78,6 +78,8 @@ class IdSet:
 
     # A million 64-bit ids make a broadcast of some tens of megabytes.
     MAX_BROADCAST = 1_000_000
+    # A partition's hash table cannot spill, so beyond this many ids in each the rows are sorted instead.
+    MAX_PER_PARTITION = 2_000_000
 
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
@@ -88,11 +90,17 @@ class IdSet:
         self.is_small = self.count <= self.MAX_BROADCAST
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the ids. If those are few enough to broadcast, the rows are not shuffled."""
+        """The rows with one of the ids. If those are few enough to broadcast, the rows are not shuffled.
+
+        Otherwise a task holds only its share of the ids, and the rows, which may be whole pages, stream past them.
+        """
         nearby = rows.where(self.in_range)
         if self.is_small:
             return nearby.join(F.broadcast(self.ids), self.column, "left_semi")
-        return lookup(nearby, self.ids.distinct(), [self.column], "left_semi")
+        ids, partitions = self.ids.distinct(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if self.count <= partitions * self.MAX_PER_PARTITION:
+            ids = ids.hint("shuffle_hash")
+        return lookup(nearby, ids, [self.column], "left_semi")
 
 
 class KeySet:

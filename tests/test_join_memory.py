@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from listing_ledger.operators.joins import SaltedJoin
+from listing_ledger.operators.joins import IdSet, SaltedJoin
 from listing_ledger.plans.catalog import JOBS
-from tests.support.plans import all_steps
+from tests.support.plans import all_steps, operators
 from tests.support.tables import assert_same_rows
 
 JOINING_JOBS = [
@@ -50,3 +50,21 @@ def test_an_audit_buffers_neither_pages_nor_their_texts(spark, awkward_dir):
     collecting = [details for _, details in steps if "partial_collect_set" in details]
     assert len(collecting) == 2 and not any("value#" in details for details in collecting)
     assert not any("RoundRobinPartitioning" in details for _, details in steps)
+
+
+@pytest.mark.parametrize(("count", "join"), [(8, "ShuffledHashJoin"), (9, "SortMergeJoin")])
+def test_ids_are_hashed_only_while_a_partition_can_hold_them(spark, settings, monkeypatch, count, join):
+    settings({"spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr(IdSet, "MAX_BROADCAST", 0)
+    monkeypatch.setattr(IdSet, "MAX_PER_PARTITION", 2)
+    rows = spark.createDataFrame([(3,), (3,), (None,), (7,), (20,)], "id bigint")
+    picked = IdSet(spark.range(count), "id").pick(rows)
+    assert join in operators(picked)
+    assert_same_rows(picked, [(3,), (3,), (7,)])
+
+
+@pytest.mark.parametrize("name", ["download_history_from_pages"])
+def test_a_large_load_picks_its_pages_without_sorting_them(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(IdSet, "MAX_BROADCAST", 0)
+    carrying = {step for step, details in all_steps(lambda: JOBS[name](spark, awkward_dir)) if "html#" in details}
+    assert "Exchange" in carrying and "Sort" not in carrying

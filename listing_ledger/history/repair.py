@@ -55,8 +55,13 @@ def repair_report(warehouse: Warehouse) -> DataFrame:
         "repaired_links": warehouse.repairs.read().select(*VISIT, "app_name").distinct(),
     }
     stacked = union_by_name([rows.withColumn(name, F.lit(True)) for name, rows in sources.items()])
-    report = stacked.groupBy(*APP_IN_BATCH).agg(
+    # For the maximum of a text, each task would sort all history rows that it reads, so they are first grouped by it.
+    counted = stacked.groupBy(*APP_IN_BATCH, "latest_installs").agg(
         *(F.count(name).alias(name) for name in sources),
+        *(F.max(name).alias(name) for name in ("release_date", "inserted_at")),
+    )
+    report = counted.groupBy(*APP_IN_BATCH).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in sources),
         *(F.max(name).alias(name) for name in summary),
         F.max("inserted_at").alias("loaded_at"),
     )

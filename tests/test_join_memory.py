@@ -68,3 +68,8 @@ def test_a_large_load_picks_its_pages_without_sorting_them(spark, awkward_dir, m
     monkeypatch.setattr(IdSet, "MAX_BROADCAST", 0)
     carrying = {step for step, details in all_steps(lambda: JOBS[name](spark, awkward_dir)) if "html#" in details}
     assert "Exchange" in carrying and "Sort" not in carrying
+
+
+def test_a_repair_report_counts_the_history_rows_before_it_sorts_any(spark, awkward_dir):
+    steps = operators(JOBS["repair_history"](spark, awkward_dir))
+    assert steps[steps.index("Union") + 1] == "HashAggregate"

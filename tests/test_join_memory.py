@@ -63,7 +63,7 @@ def test_ids_are_hashed_only_while_a_partition_can_hold_them(spark, settings, mo
     assert_same_rows(picked, [(3,), (3,), (7,)])
 
 
-@pytest.mark.parametrize("name", ["download_history_from_pages"])
+@pytest.mark.parametrize("name", ["download_history_from_pages", "scrape_to_history"])
 def test_a_large_load_picks_its_pages_without_sorting_them(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(IdSet, "MAX_BROADCAST", 0)
     carrying = {step for step, details in all_steps(lambda: JOBS[name](spark, awkward_dir)) if "html#" in details}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_ledger.llm.batches import small_batches, text_slices
+from listing_ledger.llm.batches import binary_rows, column, matrix_of, small_batches, text_slices
 from listing_ledger.llm.groups import id_and_text, one_per_id
 from listing_ledger.llm.hashing import GOLDEN, Words, mix, split_words
 from listing_ledger.llm.ragged import owners, run_bounds, sums
@@ -26,6 +26,10 @@ _KIND_OF_BYTE = np.array(
     [ord(char if char in string.punctuation else _KINDS.get(char, "a")) for char in map(chr, range(256))], np.uint64
 )
 
+# A model travels in rows of 2 ** _PART_BITS dimensions, so that no row is large however wide the model is.
+_PART_BITS = 12
+_STATE = "part int, state binary"
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -115,8 +119,8 @@ def train_quality_model(
     """Learn the column ``label`` of ``labels``, 0 or 1, from the text of the document with the same ``doc_id``.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. In each of the ``passes``,
-    the ``learners`` go through their shares in parallel, and their states are averaged. The model does not depend
-    on how the input is partitioned.
+    the ``learners`` go through their shares in parallel, and their states are averaged part by part in a shuffle.
+    Only the final weights are collected. The model does not depend on how the input is partitioned.
 
     Null ids and labels are ignored, a document with several labels counts once with their mean, and of rows that
     share an id the one with the greatest text counts. Other columns are ignored. Without examples every text
@@ -126,28 +130,60 @@ def train_quality_model(
     known = labels.groupBy(doc_id.alias("doc_id")).agg(F.avg(F.col(label).cast("double")).alias("label")).dropna()
     draw = F.xxhash64(doc_id)
     drawn = known.join(texts, "doc_id", "left_semi").orderBy(draw, doc_id).limit(max_examples)
-    state = np.zeros((2, 1 << features.bits))
+    everyone = F.explode(F.sequence(F.lit(0), F.lit(learners - 1))).alias("learner")
+    weights = _blank_state(features)[0]
     with Workspace() as space:
         examples = one_per_id(space.store(texts.join(F.broadcast(drawn), "doc_id")), "doc_id", "text")
-        shares = examples.repartitionById(learners, F.pmod(draw, F.lit(learners)).cast("int"))
+        shares = examples.withColumn("learner", F.pmod(draw, F.lit(learners)).cast("int"))
+        state = documents.sparkSession.createDataFrame([], _STATE).limit(0)
         for number in range(passes):
-            shuffled = shares.sortWithinPartitions(F.xxhash64(doc_id, F.lit(number)), doc_id)
-            learnt = shuffled.mapInArrow(partial(_learn, state, features, updates), "state binary").collect()
-            state = np.mean([np.frombuffer(row.state).reshape(state.shape) for row in learnt] or [state], axis=0)
-    return QualityModel(features, updates.weights(*state))
+            given = shares.unionByName(state.select("*", everyone), allowMissingColumns=True)
+            order = F.isnull("part"), F.xxhash64(doc_id, F.lit(number)), doc_id
+            shuffled = given.repartitionById(learners, "learner").sortWithinPartitions(*order)
+            learnt = shuffled.mapInArrow(partial(_learn, features, updates), f"learner int, {_STATE}")
+            state = space.store(learnt.repartitionById(learners, "part").groupBy("part").applyInArrow(_average, _STATE))
+        for part, values in state.mapInArrow(partial(_weigh, updates), "part int, weights binary").collect():
+            weights[part] = np.frombuffer(values)
+    return QualityModel(features, weights.flatten())
+
+
+def _blank_state(features: HashedNgrams) -> np.ndarray:
+    """The sums ``z`` and ``n`` before any example, each with a row for every part."""
+    return np.zeros((2, 1 << features.bits)).reshape(2, -1, 1 << min(features.bits, _PART_BITS))
 
 
-def _learn(
-    state: np.ndarray, features: HashedNgrams, updates: Ftrl, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    state, seen = state.copy(), 0
+def _learn(features: HashedNgrams, updates: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through one learner's rows: the parts of the state to start from, and then its examples."""
+    parts, learner = _blank_state(features), None
+    state = parts.reshape(2, -1)
     for batch in small_batches(batches):
-        dimensions, values, bounds = features.vectors(batch["text"])
-        for start, end, label in zip(bounds, bounds[1:], batch["label"].to_pylist()):
-            updates.learn(state, dimensions[start:end], values[start:end], label)
-        seen += len(batch)
-    if seen:
-        yield pa.record_batch({"state": [state.tobytes()]})
+        given = len(batch) - batch["part"].null_count
+        for row in batch[:given].to_pylist():
+            parts[:, row["part"]] = np.frombuffer(row["state"]).reshape(2, -1)
+        if len(examples := batch[given:]):
+            dimensions, values, bounds = features.vectors(examples["text"])
+            for start, end, label in zip(bounds, bounds[1:], examples["label"].to_pylist()):
+                updates.learn(state, dimensions[start:end], values[start:end], label)
+            learner = examples["learner"][0]
+    if learner is not None:
+        count = parts.shape[1]
+        yield pa.record_batch({
+            "learner": pa.repeat(learner, count),
+            "part": np.arange(count, dtype=np.int32),
+            "state": binary_rows(np.hstack(parts)),
+        })
+
+
+def _average(learnt: pa.Table) -> pa.Table:
+    """The mean state of one part. Adding up in the order of the learners gives the same rounding in every run."""
+    states = matrix_of(column(learnt.sort_by("learner"), "state"), np.float64)
+    return pa.table({"part": learnt["part"][:1], "state": [states.mean(axis=0).tobytes()]})
+
+
+def _weigh(updates: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        z, n = np.hsplit(matrix_of(batch["state"], np.float64), 2)
+        yield pa.record_batch({"part": batch["part"], "weights": binary_rows(updates.weights(z, n))})
 
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:

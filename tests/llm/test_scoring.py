@@ -144,6 +144,38 @@ def test_the_classifier_separates_held_out_documents_however_they_are_partitione
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_training_collects_only_the_final_weights(spark, monkeypatch):
+    documents = frame(spark, [(n, prose(random.Random(n), 10)) for n in range(30)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(30)], LABELS)
+    collect, sizes = type(documents).collect, []
+
+    def measured(rows):
+        collected = collect(rows)
+        sizes.extend(len(value) for row in collected for value in row if isinstance(value, bytes | bytearray))
+        return collected
+
+    monkeypatch.setattr(type(documents), "collect", measured)
+    model = train_quality_model(documents, labels)
+    assert sum(sizes) == model.weights.nbytes and max(sizes) <= 32 << 10
+
+
+@pytest.mark.parametrize(("count", "learners", "bits"), [(40, 3, 14), (2, 5, 6)])
+def test_each_pass_starts_from_the_mean_state_of_the_learners_that_have_examples(spark, count, learners, bits):
+    documents = frame(spark, [(n, prose(random.Random(n), 10)) for n in range(count)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(count)], LABELS)
+    features, updates, state = HashedNgrams(bits), Ftrl(), np.zeros((2, 1 << bits))
+    dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(learners)))
+    for number in range(2):
+        learnt = {}
+        for doc_id, text, learner in dealt.orderBy(F.xxhash64("doc_id", F.lit(number))).collect():
+            dimensions, values, _ = features.vectors(pa.array([text]))
+            updates.learn(learnt.setdefault(learner, state.copy()), dimensions, values, doc_id % 2)
+        state = np.mean([learnt[learner] for learner in sorted(learnt)], axis=0)
+
+    model = train_quality_model(documents, labels, passes=2, learners=learners, features=features)
+    assert model.weights.any() and np.array_equal(model.weights, updates.weights(*state))
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     model = train_quality_model(frame(spark, []), spark.createDataFrame([], LABELS))
     assert frame(spark, [(1, "any text"), (2, None)]).select(model.score("text")).distinct().collect() == [(0.5,)]
